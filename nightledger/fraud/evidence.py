@@ -12,7 +12,8 @@ from nightledger.fraud.patterns import (
     IN_OWN_VIEW,
     card_day,
     card_views,
-    latest_attempts,
+    last_attempts_per_second,
+    with_predecessors,
 )
 from nightledger.fraud.rules import (
     MULTI_CITY_SECONDS,
@@ -29,7 +30,7 @@ from nightledger.functions.banking import (
 )
 from nightledger.functions.clock import day_of, epoch_seconds, seconds_between
 from nightledger.history.cities import successes_by_city
-from nightledger.operators.ordered import Preceding, in_key_order, top_rows
+from nightledger.operators.ordered import Preceding, earlier_rows, in_key_order, top_rows
 from nightledger.operators.rows import union_all
 from nightledger.operators.skew import skew_join
 
@@ -58,7 +59,7 @@ def with_velocity(transactions: DataFrame, lookbacks: Lookbacks = STANDARD_LOOKB
         .groupBy(*CARD_DAY, "second")
         .agg(F.expr("max(trans_date) AS trans_date"), *(F.sum(c).alias(c) for c in counters))
     )
-    before = card_day("second").rowsBetween(Window.unboundedPreceding, -1)
+    before = earlier_rows(card_day("second"))
     moments = seconds.withColumns(
         {
             "attempts": _band_total("attempts", 1, lookbacks.probing),
@@ -120,16 +121,22 @@ def recent_attempts(transactions: DataFrame, lookback: int = PROBING_SECONDS) ->
     ``recency`` 1 is the latest attempt. ``prev_amt`` is what the probing rule compares its amount
     with: that of the attempt before, or one more than its own where that is missing.
     """
+    views = card_views(transactions, lookback)
+    # The first row of a second is preceded only by earlier seconds, so it speaks for the moment.
+    latest = (
+        with_predecessors(last_attempts_per_second(views), F.struct(*ATTEMPT_ORDER))
+        .where(f"{IN_OWN_VIEW} AND p1.trans_date < trans_date AND {_within('p3', lookback)}")
+        .selectExpr(*CARD_MOMENT, "p1", "p2", "p3", f"IF({_within('p4', lookback)}, p4, NULL) AS p4")
+    )
     bursts = (
-        card_views(transactions, lookback)
-        .groupBy(*CARD_DAY, "trans_date", "second")
+        views.groupBy(*CARD_DAY, "trans_date", "second")
         .agg(F.expr("count(*) AS attempts"), F.bool_or(is_success()).alias("succeeded"))
         .withColumn("attempts", _band_total("attempts", 1, lookback))
         .where(f"{IN_OWN_VIEW} AND succeeded AND attempts >= 3")
     )
     steps = "stack(3, 1, p1, p2, 2, p2, p3, 3, p3, p4) AS (recency, attempt, before)"
     return (
-        bursts.join(latest_attempts(transactions, lookback), CARD_MOMENT)
+        bursts.join(latest, CARD_MOMENT)
         .selectExpr(*CARD_MOMENT, "attempts", steps)
         .selectExpr(
             *CARD_MOMENT,
@@ -179,6 +186,10 @@ def failure_streaks(transactions: DataFrame, min_failures: int = 3) -> DataFrame
     return in_key_order(placed, ["card_num"], streaks)
 
 
+def _within(attempt: str, lookback: int) -> str:
+    return f"{attempt}.trans_date >= trans_date - INTERVAL {lookback} SECONDS"
+
+
 def _total_until(counter: str, seconds_ago: int) -> Column:
     frame = card_day("second").rangeBetween(Window.unboundedPreceding, -seconds_ago)
     return F.coalesce(F.sum(counter).over(frame), F.lit(0))

@@ -95,7 +95,7 @@ class Ownership:
             for links, periods in enumerate(stages, start=1)
         )
         reached = Timeline.of(materialize(progress, "progress"), CARDS.key)
-        furthest = reached.without_overlaps(precedence=["links"])
+        furthest = reached.extremes(links=(F.max, "links"))
         traced = furthest.look_up(transactions.where(is_success()), "trans_date", how="left")
         missing_link = F.get(F.lit(list(MISSING_LINKS)), F.expr("coalesce(links, 0)"))
         reason = F.when(F.isnull("trans_date"), "no_time").otherwise(missing_link)

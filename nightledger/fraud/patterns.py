@@ -1,114 +1,197 @@
-"""What a card did shortly before each moment: the look-backs of the two behavioural rules.
+"""What a card did shortly before each transaction: the look-backs of the behavioural rules.
 
-One card may carry a large share of all traffic, so its rows are never paired with each other or
-sent to one task. They are first reduced, before any shuffle, to a fixed-size summary of each
-second. Windows then run over one card and one day, which bounds a window by the seconds of a day
-however many rows the card has. Each row is visited a constant number of times.
+Rows are never paired with each other. One ordered scan over a card and a day finds both patterns,
+visiting each row a constant number of times, and all patterns share one shuffle and one sort.
 
-Results are keyed by (``card_num``, ``trans_date``) and state how far back the pattern reaches, so
-one pass serves every look-back up to the one asked for.
+A hot card's rows are first reduced, before any shuffle, to a fixed-size summary of each second.
+The same scan then runs over the summaries, so a window never holds more than the seconds of a day
+however busy the card is, and its answers are joined back to the rows.
+
+A pattern states how far back it reaches, so one scan serves every look-back up to the one given.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import ClassVar, Protocol
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nightledger.functions.banking import ATTEMPT_ORDER, has_card_and_time
+from nightledger.functions.banking import ATTEMPT_ORDER, has_card_and_time, is_failure, is_success
 from nightledger.functions.clock import seconds_between
-from nightledger.history.cities import with_city
-from nightledger.operators.ordered import daily_views, top_rows
+from nightledger.operators.ordered import daily_views, earlier_rows, top_rows
+from nightledger.operators.rows import union_all
+from nightledger.operators.skew import HotKeys, skew_join, window_limit
 from nightledger.operators.timeline import Timeline
 
 CARD_MOMENT = ["card_num", "trans_date"]
 CARD_DAY = ["card_num", "view_dt"]
 IN_OWN_VIEW = "view_dt = CAST(trans_date AS date)"
 
-# Probing is three failed attempts; the attempt before them can still disprove it.
+# The latest attempts, newest first. Three make up probing, and the fourth can disprove it.
 PREDECESSORS = ("p1", "p2", "p3", "p4")
 
 
-def card_views(transactions: DataFrame, lookback: int, visible: Column | None = None) -> DataFrame:
-    """Each day's view of the cards' activity. ``visible`` may filter on the row and ``view_dt``."""
-    views = daily_views(transactions.where(has_card_and_time()), "trans_date", lookback)
-    return views if visible is None else views.where(visible)
+class Pattern(Protocol):
+    """Something to look for in the ``lookback`` seconds before each transaction of a card."""
 
+    lookback: int
+    measures: ClassVar[tuple[str, ...]]
 
-def card_day(*order: str) -> WindowSpec:
-    """The window over one day's view of one card."""
-    return Window.partitionBy(*CARD_DAY).orderBy(*order)
+    def prepare(self, views: DataFrame) -> DataFrame:
+        """Add what the scan needs to know about each row."""
 
+    def summarise(self, views: DataFrame) -> DataFrame:
+        """A bounded number of prepared rows for each second, on which the scan answers the same."""
 
-def city_spans(
-    successes: DataFrame, stays: Timeline, lookback: int, visible: Column | None = None
-) -> DataFrame:
-    """The moments at which a card's successes of the last ``lookback`` seconds span two cities.
+    def scan(self, rows: DataFrame) -> DataFrame:
+        """Add the ``measures``, which are equal for all rows of one card and second."""
 
-    ``city_span`` is the shortest look-back that still sees two. An unknown terminal brings no
-    city, but its moment is judged like any other.
-    """
-    seconds = (
-        with_city(card_views(successes, lookback, visible), stays, "left")
-        .groupBy(*CARD_DAY, "trans_date")
-        .agg(F.expr("min(terminal_city) AS least"), F.expr("max(terminal_city) AS greatest"))
-    )
-    in_order = card_day("trans_date")
-    sighting = F.expr("IF(least IS NULL, NULL, struct(trans_date, least, greatest))")
-    previous = F.last(sighting, ignorenulls=True).over(
-        in_order.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    seen_elsewhere = F.expr(
-        """CASE WHEN least != greatest THEN trans_date
-                WHEN least != previous.least OR least != previous.greatest THEN previous.trans_date
-           END"""
-    )
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        seconds.withColumn("previous", previous)
-        .withColumn("last_elsewhere", F.max(seen_elsewhere).over(so_far))
-        .where(IN_OWN_VIEW)
-        .select(*CARD_MOMENT, seconds_between("last_elsewhere", "trans_date").alias("city_span"))
-        .where(f"city_span <= {lookback}")
-    )
-
-
-def latest_attempts(
-    transactions: DataFrame, lookback: int, visible: Column | None = None
-) -> DataFrame:
-    """The moments with at least three attempts 1 to ``lookback`` seconds before them.
 
-    ``p1`` to ``p4`` are the latest of those attempts, newest first; ``p4`` may be null.
+@dataclass(frozen=True)
+class SeveralCities:
+    """``city_span``: the shortest look-back in which the card's successes show two cities.
+
+    Its own second counts. An unknown terminal brings no city, but is judged like any other.
+    ``cities`` is the result of ``history.cities.city_ranges``.
     """
-    last_first = [F.desc(name) for name in ATTEMPT_ORDER[1:]]
-    views = card_views(transactions, lookback, visible).select(*CARD_DAY, *ATTEMPT_ORDER)
-    kept = top_rows(views, [*CARD_DAY, "trans_date"], last_first, len(PREDECESSORS), "position")
-    attempt, in_order = F.struct(*ATTEMPT_ORDER), card_day(*ATTEMPT_ORDER)
-    lags = {name: F.lag(attempt, n).over(in_order) for n, name in enumerate(PREDECESSORS, start=1)}
-    band_start = f"trans_date - INTERVAL {lookback} SECONDS"
-    # The first row of a second is preceded only by earlier seconds, so it speaks for the moment.
-    return (
-        kept.withColumns(lags)
-        .where(f"{IN_OWN_VIEW} AND p1.trans_date < trans_date AND p3.trans_date >= {band_start}")
-        .withColumn("p4", F.expr(f"IF(p4.trans_date >= {band_start}, p4, NULL)"))
-        .select(*CARD_MOMENT, *PREDECESSORS)
-    )
-
-
-def probing_runs(transactions: DataFrame, lookback: int, visible: Column | None = None) -> DataFrame:
-    """The moments that directly follow three failures at falling amounts.
+
+    cities: Timeline
+    lookback: int
+    measures: ClassVar[tuple[str, ...]] = ("city_span",)
+
+    def prepare(self, views: DataFrame) -> DataFrame:
+        """Add the least and greatest city of each success."""
+        visits = views.withColumn("visited", F.when(is_success(), F.col("terminal")))
+        return self.cities.look_up(visits, "trans_date", key="visited", how="left")
+
+    def summarise(self, views: DataFrame) -> DataFrame:
+        """The least and greatest city of each second with a success."""
+        extremes = ("min(least_city) AS least_city", "max(greatest_city) AS greatest_city")
+        sightings = self.prepare(views.where(is_success()))
+        return sightings.groupBy(*CARD_DAY, "trans_date").agg(*map(F.expr, extremes))
+
+    def scan(self, rows: DataFrame) -> DataFrame:
+        """Note each change of city, and measure back to the latest one."""
+        in_order = card_day("trans_date")
+        sighting = "IF(least_city IS NULL, NULL, struct(trans_date, least_city, greatest_city))"
+        previous = F.last(F.expr(sighting), ignorenulls=True).over(earlier_rows(in_order))
+        seen_elsewhere = F.expr(
+            """CASE WHEN least_city != greatest_city THEN trans_date
+                    WHEN least_city != previous.least_city OR least_city != previous.greatest_city
+                    THEN previous.trans_date END"""
+        )
+        return (
+            rows.withColumn("previous", previous)
+            .withColumn("last_elsewhere", F.max(seen_elsewhere).over(in_order))
+            .withColumn("city_span", seconds_between("last_elsewhere", "trans_date"))
+        )
+
+
+@dataclass(frozen=True)
+class FallingFailures:
+    """Three failures at falling amounts as the latest attempts before this second.
 
     ``probe_floor`` is the least of those amounts and ``probe_span`` the age of the first failure.
     ``spoiler_span`` is the age of a fourth attempt that breaks the fall, if there is one: a
     look-back that long no longer sees probing. A missing amount breaks no step.
     """
-    failures = (f"{name}.oper_result IS DISTINCT FROM 'SUCCESS'" for name in PREDECESSORS[:3])
-    spoiled = F.expr("p4.amt <= p3.amt")
-    return (
-        latest_attempts(transactions, lookback, visible)
-        .where(" AND ".join(failures))
-        .where("coalesce(p3.amt > p2.amt, true) AND coalesce(p2.amt > p1.amt, true)")
-        .select(
-            *CARD_MOMENT,
+
+    lookback: int
+    measures: ClassVar[tuple[str, ...]] = ("probe_floor", "probe_span", "spoiler_span")
+
+    def prepare(self, views: DataFrame) -> DataFrame:
+        """Attempts need nothing added."""
+        return views
+
+    def summarise(self, views: DataFrame) -> DataFrame:
+        """The last four attempts of each second."""
+        return last_attempts_per_second(views)
+
+    def scan(self, rows: DataFrame) -> DataFrame:
+        """Judge the first row of each second by its predecessors, and hand that on to its peers."""
+        attempt = F.struct("trans_date", "amt", is_failure().alias("failed"))
+        falling = F.expr(
+            """p1.trans_date < trans_date AND p1.failed AND p2.failed AND p3.failed
+               AND coalesce(p3.amt > p2.amt, true) AND coalesce(p2.amt > p1.amt, true)"""
+        )
+        spoiler_span = F.when(
+            F.expr("p4.amt <= p3.amt"), seconds_between("p4.trans_date", "trans_date")
+        )
+        run = F.struct(
+            "trans_date",
             F.expr("least(p1.amt, p2.amt, p3.amt) AS probe_floor"),
             seconds_between("p3.trans_date", "trans_date").alias("probe_span"),
-            F.when(spoiled, seconds_between("p4.trans_date", "trans_date")).alias("spoiler_span"),
+            spoiler_span.alias("spoiler_span"),
         )
-    )
+        latest_run = F.last(F.when(falling, run), ignorenulls=True).over(card_day("trans_date"))
+        own_run = {m: F.expr(f"IF(run.trans_date = trans_date, run.{m}, NULL)") for m in self.measures}
+        return with_predecessors(rows, attempt).withColumn("run", latest_run).withColumns(own_run)
+
+
+def hot_cards(transactions: DataFrame) -> HotKeys:
+    """The cards with too many rows to be scanned row by row."""
+    return HotKeys.find(transactions, ["card_num"], window_limit(transactions.sparkSession))
+
+
+def with_patterns(
+    transactions: DataFrame,
+    patterns: Sequence[Pattern],
+    visible: Column | None = None,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """The successes that have a card and a time, with the measures of each pattern.
+
+    ``visible`` says whether a transaction exists for the day ``view_dt``, either to be judged on
+    that day or as its look-back. Hot cards are found here unless given.
+    """
+    measures = [name for pattern in patterns for name in pattern.measures]
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return rows.where(IN_OWN_VIEW).where(is_success()).select(*transactions.columns, *measures)
+
+    def row_by_row(rows: DataFrame) -> DataFrame:
+        for pattern in patterns:
+            rows = pattern.prepare(rows)
+        for pattern in patterns:
+            rows = pattern.scan(rows)
+        return judged(rows)
+
+    def second_by_second(rows: DataFrame) -> DataFrame:
+        scanned = (pattern.scan(pattern.summarise(rows)).where(IN_OWN_VIEW) for pattern in patterns)
+        moments = (
+            union_all(scanned)
+            .dropna(how="all", subset=measures)
+            .groupBy(*CARD_MOMENT)
+            .agg(*(F.expr(f"max({name}) AS {name}") for name in measures))
+        )
+        return judged(skew_join(rows, moments, CARD_MOMENT, "left"))
+
+    views = card_views(transactions, max(pattern.lookback for pattern in patterns))
+    if visible is not None:
+        views = views.where(visible)
+    return (hot_cards(transactions) if hot is None else hot).route(views, row_by_row, second_by_second)
+
+
+def card_views(transactions: DataFrame, lookback: int) -> DataFrame:
+    """Each day's view of the cards' activity: its own rows and their look-back."""
+    return daily_views(transactions.where(has_card_and_time()), "trans_date", lookback)
+
+
+def card_day(*order: str) -> WindowSpec:
+    """The window over one day's view of one card."""
+    return Window.partitionBy(*CARD_DAY).orderBy(*order)
+
+
+def last_attempts_per_second(views: DataFrame) -> DataFrame:
+    """Of each card's second, only the attempts that can be predecessors of a later second."""
+    last_first = [F.desc(name) for name in ATTEMPT_ORDER[1:]]
+    attempts = views.select(*CARD_DAY, *ATTEMPT_ORDER)
+    return top_rows(attempts, [*CARD_DAY, "trans_date"], last_first, len(PREDECESSORS), "position")
+
+
+def with_predecessors(views: DataFrame, attempt: Column) -> DataFrame:
+    """Add ``attempt`` as it was on each of the four rows before, in order of attempts."""
+    in_order = card_day(*ATTEMPT_ORDER)
+    lags = {name: F.lag("attempt", n).over(in_order) for n, name in enumerate(PREDECESSORS, start=1)}
+    return views.withColumn("attempt", attempt).withColumns(lags)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from nightledger.fraud import casework, evidence, report, rules, tuning
 from nightledger.fraud.ownership import Ownership
-from nightledger.functions.banking import is_success
-from nightledger.history.cities import city_stays
+from nightledger.history.cities import city_ranges
 from nightledger.model import TERMINALS
 from nightledger.operators.rows import distinct_days
 from nightledger.sources.bank_data import BankData
@@ -71,8 +70,7 @@ def fraud_account(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_multi_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 3: successful transactions on a card used in several cities within an hour."""
     data = BankData(spark, data_dir)
-    successes = data.transactions().where(is_success())
-    hits = rules.multi_city_rows(successes, city_stays(data.history(TERMINALS)))
+    hits = rules.multi_city_rows(data.transactions(), city_ranges(data.history(TERMINALS)))
     return _ownership(data).owned_successes(hits).selectExpr("trans_id", "card_num", *_EVENT)
 
 

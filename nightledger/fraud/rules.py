@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from nightledger.concurrency import in_parallel
 from nightledger.fraud.ownership import Ownership
-from nightledger.fraud.patterns import CARD_MOMENT, city_spans, probing_runs
-from nightledger.functions.banking import expired_by, has_card_and_time, is_success
-from nightledger.functions.clock import day_of
+from nightledger.fraud.patterns import FallingFailures, SeveralCities, hot_cards, with_patterns
+from nightledger.functions.banking import expired_by
 from nightledger.functions.versions import DELETED
-from nightledger.history.cities import city_stays
+from nightledger.history.cities import city_ranges
 from nightledger.model import Ledger
-from nightledger.operators.rows import union_all
 from nightledger.operators.skew import skew_join
 from nightledger.operators.timeline import Timeline
 
@@ -101,42 +99,38 @@ def is_flagged() -> Column:
 
 
 def multi_city_rows(
-    successes: DataFrame, stays: Timeline, lookback: int = MULTI_CITY_SECONDS
+    transactions: DataFrame, cities: Timeline, lookback: int = MULTI_CITY_SECONDS
 ) -> DataFrame:
-    """The successful transactions that meet rule 3, with or without an owner."""
-    return skew_join(successes, city_spans(successes, stays, lookback), CARD_MOMENT, "left_semi")
+    """The transactions that meet rule 3, with or without an owner."""
+    judged = with_patterns(transactions, [SeveralCities(cities, lookback)])
+    return judged.where(multi_city_hit(lookback)).select(*transactions.columns)
 
 
 def probing_rows(transactions: DataFrame, lookback: int = PROBING_SECONDS) -> DataFrame:
-    """The successful transactions that meet rule 4, with or without an owner."""
-    runs = probing_runs(transactions, lookback)
-    suspects = skew_join(transactions.where(is_success()), runs, CARD_MOMENT)
-    return suspects.where(probing_hit(lookback)).select(*transactions.columns)
+    """The transactions that meet rule 4, with or without an owner."""
+    judged = with_patterns(transactions, [FallingFailures(lookback)])
+    return judged.where(probing_hit(lookback)).select(*transactions.columns)
 
 
-def with_card_patterns(
+def behaviour_flags(
     transactions: DataFrame,
-    stays: Timeline,
+    terminals: DataFrame,
     lookbacks: Lookbacks = STANDARD_LOOKBACKS,
     visible: Column | None = None,
-    how: str = "left",
 ) -> DataFrame:
-    """The successful transactions, with the columns that rules 3 and 4 need.
-
-    With ``how="inner"`` only those at a moment that shows either pattern remain.
-    """
-    successes = transactions.where(is_success())
-    found = union_all(
-        [
-            city_spans(successes, stays, lookbacks.multi_city, visible),
-            probing_runs(transactions, lookbacks.probing, visible),
-        ]
+    """Successes with a card and a time, with the measures and verdicts of rules 3 and 4."""
+    cities, hot = in_parallel(
+        transactions.sparkSession,
+        [partial(city_ranges, terminals), partial(hot_cards, transactions)],
+    )
+    # Probing needs the finer order, so it goes first and the city scan reuses its sort.
+    patterns = [FallingFailures(lookbacks.probing), SeveralCities(cities, lookbacks.multi_city)]
+    return with_patterns(transactions, patterns, visible, hot).withColumns(
+        {
+            Rule.MULTI_CITY.flag: multi_city_hit(lookbacks.multi_city),
+            Rule.PROBING.flag: probing_hit(lookbacks.probing),
+        }
     )
-    measures = (F.expr(f"max({c}) AS {c}") for c in found.columns if c not in CARD_MOMENT)
-    if visible is not None:
-        in_own_view = successes.withColumn("view_dt", day_of("trans_date"))
-        successes = in_own_view.where(visible).drop("view_dt")
-    return skew_join(successes, found.groupBy(*CARD_MOMENT).agg(*measures), CARD_MOMENT, how)
 
 
 def document_flags(transactions: DataFrame, listed_owners: Ownership) -> DataFrame:
@@ -154,19 +148,13 @@ def rule_flags(
     ``visible`` says whether a transaction exists for the day ``view_dt``, either to be judged on
     that day or as its look-back. Rows without an owner still serve as look-back.
     """
-    ownership, stays = in_parallel(
+    ownership, judged = in_parallel(
         ledger.transactions.sparkSession,
         [
             partial(Ownership.of, ledger.cards, ledger.accounts, ledger.clients),
-            partial(city_stays, ledger.terminals),
+            partial(behaviour_flags, ledger.transactions, ledger.terminals, lookbacks, visible),
         ],
     )
-    placed = ledger.transactions.where(has_card_and_time())
-    judged = with_card_patterns(placed, stays, lookbacks, visible).select(
-        *placed.columns,
-        multi_city_hit(lookbacks.multi_city).alias(Rule.MULTI_CITY.flag),
-        probing_hit(lookbacks.probing).alias(Rule.PROBING.flag),
-    )
     return document_flags(judged, ownership.with_listings(ledger.blacklist))
 
 

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from nightledger.fraud.rules import (
     Lookbacks,
     Rule,
+    behaviour_flags,
     is_flagged,
     multi_city_hit,
     probing_hit,
-    with_card_patterns,
 )
-from nightledger.history.cities import city_stays
 
 
 def backtest_lookbacks(
@@ -29,7 +28,8 @@ def backtest_lookbacks(
     setting = ["event_type", "window_seconds"]
 
     longest = Lookbacks(max(multi_city), max(probing))
-    suspects = with_card_patterns(transactions, city_stays(terminals), longest, how="inner")
+    judged = behaviour_flags(transactions, terminals, longest)
+    suspects = judged.where(f"{Rule.MULTI_CITY.flag} OR probe_span IS NOT NULL")
     meets_rule = F.when(
         F.col("event_type") == Rule.MULTI_CITY.value, multi_city_hit("window_seconds")
     ).otherwise(probing_hit("window_seconds"))

@@ -1,6 +1,7 @@
 """Where terminals stood."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightledger.functions.banking import is_success
 from nightledger.functions.versions import is_live
@@ -10,15 +11,30 @@ from nightledger.operators.timeline import Timeline
 
 def city_stays(terminals: DataFrame) -> Timeline:
     """Each terminal's unbroken stays in one known city, whatever its type and address did."""
-    located = terminals.where(is_live()).where("terminal_city IS NOT NULL")
-    return Timeline.of(located, TERMINALS.key).select("terminal_city").stays()
+    return _located(terminals).stays()
+
+
+def city_ranges(terminals: DataFrame) -> Timeline:
+    """The ``least_city`` and ``greatest_city`` of each terminal at each instant.
+
+    They differ only where overlapping versions disagree. That is enough to tell one city from
+    several, and unlike the cities themselves it never multiplies a transaction.
+    """
+    return _located(terminals).extremes(
+        least_city=(F.min, "terminal_city"), greatest_city=(F.max, "terminal_city")
+    )
 
 
-def with_city(rows: DataFrame, stays: Timeline, how: str = "inner") -> DataFrame:
+def with_city(rows: DataFrame, stays: Timeline) -> DataFrame:
     """Each transaction once for each distinct ``terminal_city`` of its terminal at its time."""
-    return stays.select("terminal_city").look_up(rows, "trans_date", key="terminal", how=how)
+    return stays.select("terminal_city").look_up(rows, "trans_date", key="terminal")
 
 
 def successes_by_city(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """The successful transactions whose city is known, with ``terminal_city``."""
     return with_city(transactions.where(is_success()), city_stays(terminals))
+
+
+def _located(terminals: DataFrame) -> Timeline:
+    located = terminals.where(is_live()).where("terminal_city IS NOT NULL")
+    return Timeline.of(located, TERMINALS.key).select("terminal_city")

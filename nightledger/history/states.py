@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.clock import day_of, moment
 from nightledger.functions.versions import DELETED, is_current, is_live
+from nightledger.operators.ordered import earlier_rows
 from nightledger.operators.rows import union_all
 from nightledger.operators.skew import skew_join
 
@@ -79,7 +80,7 @@ def live_counts(history: DataFrame, key: str) -> DataFrame:
     versions = history.where(f"{key} IS NOT NULL AND effective_from IS NOT NULL").withColumn(
         "change_dt", day_of("effective_from")
     )
-    earlier = Window.partitionBy(key).orderBy("change_dt").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = earlier_rows(Window.partitionBy(key).orderBy("change_dt"))
     steps = (
         versions.where(is_live())
         .groupBy(key, "change_dt")

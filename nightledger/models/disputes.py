@@ -9,11 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.fraud.rules import multi_city_hit, probing_hit, with_card_patterns
+from nightledger.fraud.rules import behaviour_flags, multi_city_hit, probing_hit
 from nightledger.functions.banking import is_night, is_success
 from nightledger.functions.clock import day_of
-from nightledger.history.cities import city_stays
 from nightledger.models.features import log_amount, shrunk_mean
+from nightledger.operators.ordered import earlier_rows
 from nightledger.operators.rows import union_all
 from nightledger.operators.skew import skew_join
 
@@ -38,16 +38,15 @@ def dispute_features(transactions: DataFrame, terminals: DataFrame) -> DataFrame
         {"trans_dt": day_of("trans_date"), "log_amt": log_amount()}
     )
     card_day = ["card_num", "trans_dt"]
-    earlier_days = (
-        Window.partitionBy("card_num").orderBy("trans_dt").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_days = earlier_rows(Window.partitionBy("card_num").orderBy("trans_dt"))
     habits = (
         dated.where(is_success())
         .groupBy(*card_day)
         .agg(F.expr("count(log_amt) AS earlier_rows"), F.expr("sum(log_amt) AS earlier_total"))
         .withColumns({c: F.sum(c).over(earlier_days) for c in ("earlier_rows", "earlier_total")})
     )
-    rows = skew_join(with_card_patterns(dated, city_stays(terminals)), habits, card_day, "left")
+    with_card = skew_join(behaviour_flags(dated, terminals), habits, card_day, "left")
+    rows = union_all([with_card, dated.where(is_success()).where("card_num IS NULL")])
     features = {
         "log_amt": F.col("log_amt"),
         "no_amount": F.isnull("amt"),

@@ -21,6 +21,11 @@ _COMBINE = {
 }
 
 
+def earlier_rows(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one. It only grows, so each row is added once."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
@@ -64,7 +69,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap
     in_order = Window.partitionBy(*keys).orderBy(start)
     opening = F.expr(f"IF({start} <= reach + INTERVAL {gap} SECONDS, NULL, {start})")
     return (
-        cells.withColumn("reach", F.max(end).over(_earlier(in_order)))
+        cells.withColumn("reach", F.max(end).over(earlier_rows(in_order)))
         .withColumn("chain_start", F.max(opening).over(in_order))
         .drop("reach")
     )
@@ -117,16 +122,16 @@ def preceding_in_blocks(
     cut = rows.repartitionByRange(*keys, *ordering).withColumn("_block", F.spark_partition_id())
     blocks = materialize(cut, "blocks")
     block_keys = [*keys, "_block"]
-    earlier_blocks = _earlier(Window.partitionBy(*keys).orderBy("_block"))
+    earlier_blocks = earlier_rows(Window.partitionBy(*keys).orderBy("_block"))
     carried = (
         blocks.groupBy(*block_keys)
         .agg(*(fold(column).alias(name) for name, (fold, column) in folds.items()))
         .withColumns({name: fold(name).over(earlier_blocks) for name, (fold, _) in folds.items()})
     )
-    earlier_rows = _earlier(Window.partitionBy(*block_keys).orderBy(*ordering))
+    in_block = earlier_rows(Window.partitionBy(*block_keys).orderBy(*ordering))
     return blocks.join(carried, block_keys).withColumns(
         {
-            name: _COMBINE[fold](F.col(name), fold(column).over(earlier_rows))
+            name: _COMBINE[fold](F.col(name), fold(column).over(in_block))
             for name, (fold, column) in folds.items()
         }
     )
@@ -139,13 +144,9 @@ def _preceding_in_window(
     descending: bool = False,
     **folds: Fold,
 ) -> DataFrame:
-    frame = _earlier(Window.partitionBy(*keys).orderBy(*_ordering(order, descending)))
+    frame = earlier_rows(Window.partitionBy(*keys).orderBy(*_ordering(order, descending)))
     return rows.withColumns({name: fold(col).over(frame) for name, (fold, col) in folds.items()})
 
 
 def _ordering(order: Sequence[str], descending: bool) -> list[Column | str]:
     return [F.desc(name) if descending else name for name in order]
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nightledger.functions.clock import day_of
-from nightledger.operators.skew import skew_join
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,9 +18,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str
+) -> DataFrame:
     """A few control values as a DataFrame. Going through Arrow keeps Python off the executors."""
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
@@ -31,13 +32,6 @@ def trim_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.rtrim(name) for name, kind in rows.dtypes if kind == "string"})
 
 
-def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal no row of ``others`` in ``columns``, where null equals null."""
-    known = others.selectExpr(*(f"{name} AS _other_{name}" for name in columns)).distinct()
-    same = " AND ".join(f"{name} <=> _other_{name}" for name in columns)
-    return skew_join(rows, known, F.expr(same), "left_anti")
-
-
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The days that occur in a date or timestamp column, oldest first. The calendar bounds them."""
     days = rows.where(f"{column} IS NOT NULL").select(day_of(column)).distinct()

@@ -26,8 +26,14 @@ from nightledger.functions.versions import (
     open_end,
 )
 from nightledger.operators.ordered import preceding_in_blocks
-from nightledger.operators.rows import union_all, without_matches
-from nightledger.operators.skew import HotKeys, group_limit, skew_join, window_limit
+from nightledger.operators.rows import union_all
+from nightledger.operators.skew import (
+    HotKeys,
+    group_limit,
+    skew_join,
+    window_limit,
+    without_matches,
+)
 from nightledger.storage.scratch import materialize
 
 _OPEN = f"TIMESTAMP_NTZ '{OPEN_END}'"

@@ -9,7 +9,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nightledger.operators.rows import small_table
 from nightledger.storage.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -17,6 +19,8 @@ Step = Callable[[DataFrame], DataFrame]
 MAX_WINDOW_ROWS = "spark.nightledger.maxWindowRows"
 MAX_GROUP_ROWS = "spark.nightledger.maxGroupRows"
 
+# Up to this many hot keys are fetched and put into the plan; more are kept in a scratch table.
+_FEW_KEYS = 1000
 _ALL_PARTITIONS = 2**31 - 1
 
 
@@ -42,7 +46,10 @@ class HotKeys:
         """Count the rows of each non-null key. This runs a job over the key columns only."""
         known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
         hot = rows.where(known).groupBy(*keys).count().where(f"count > {limit}")
-        return cls(tuple(keys), None if hot.isEmpty() else materialize(hot, "hot-keys"))
+        hottest = hot.orderBy(F.desc("count")).take(_FEW_KEYS + 1)
+        if len(hottest) > _FEW_KEYS:
+            return cls(tuple(keys), materialize(hot, "hot-keys"))
+        return cls(tuple(keys), small_table(rows.sparkSession, hottest, hot.schema) if hottest else None)
 
     def __bool__(self) -> bool:
         return self.found is not None
@@ -79,3 +86,13 @@ def skew_join(
     """
     joined = rows.coalesce(_ALL_PARTITIONS).join(other.coalesce(_ALL_PARTITIONS), on, how)
     return joined.coalesce(_ALL_PARTITIONS)
+
+
+def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that equal no row of ``others`` in ``columns``, where null equals null.
+
+    Spark cannot split the right side of an anti-join, so its copies are collapsed first.
+    """
+    known = others.selectExpr(*(f"{name} AS _other_{name}" for name in columns)).distinct()
+    same = " AND ".join(f"{name} <=> _other_{name}" for name in columns)
+    return skew_join(rows, known, F.expr(same), "left_anti")

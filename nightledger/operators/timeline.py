@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.clock import epoch_seconds, plus_seconds, seconds_between
 from nightledger.functions.versions import INTERVAL_COLUMNS, is_live
-from nightledger.operators.ordered import Preceding, in_key_order, preceding_in_blocks
+from nightledger.operators.ordered import Fold, Preceding, in_key_order, preceding_in_blocks
 from nightledger.operators.skew import HotKeys, group_limit, skew_join
 from nightledger.storage.scratch import materialize
 
@@ -104,69 +104,25 @@ class Timeline:
 
         return replace(self, versions=in_key_order(self.versions, keys, unite, self.hot))
 
-    def without_overlaps(self, precedence: Sequence[str] = ("effective_from",)) -> Timeline:
+    def without_overlaps(self) -> Timeline:
         """Keep at each instant only one version, so that a look-up never multiplies rows.
 
-        The version kept is the greatest by ``precedence`` and then by its attributes from left to
-        right, nulls least.
+        The version kept has the latest start, and then the greatest attributes from left to right,
+        nulls least.
         """
-        ranking = F.struct(*dict.fromkeys([*precedence, *self.attributes])).alias("rank")
-        ranked = self.versions.select(self.key, *INTERVAL_COLUMNS, ranking)
-        pieces = self.hot.route(ranked, self._winners_in_arrays, self._winners_in_cells)
-        attributes = (f"rank.{name}" for name in self.attributes)
-        return replace(self, versions=pieces.select(self.key, *INTERVAL_COLUMNS, *attributes))
-
-    def _winners_in_arrays(self, ranked: DataFrame) -> DataFrame:
-        """Cut each ordinary key's time at every start and end, and pick each piece's winner."""
-        edges = """array_sort(array_union(
-            versions.effective_from,
-            transform(versions, v -> v.effective_to + INTERVAL 1 SECOND)))"""
-        pieces = """transform(edges, (edge, i) -> named_struct(
-            'effective_from', edge,
-            'effective_to', get(edges, i + 1) - INTERVAL 1 SECOND,
-            'rank', array_max(
-                filter(versions, v -> v.effective_from <= edge AND edge <= v.effective_to).rank)))"""
-        return (
-            ranked.groupBy(self.key)
-            .agg(F.collect_list(F.struct(*INTERVAL_COLUMNS, "rank")).alias("versions"))
-            .withColumn("edges", F.expr(edges))
-            .select(self.key, F.inline(F.expr(pieces)))
-            .where("rank IS NOT NULL")
-        )
-
-    def _winners_in_cells(self, ranked: DataFrame) -> DataFrame:
-        """The same for hot keys, without comparing their versions with one another.
-
-        Time is divided into cells of 1, 2, 4, ... seconds. The first and last whole cell of each
-        size within a version cover it exactly. Each such cell keeps its best version, and a piece
-        takes the best of the few cells that hold its start.
-        """
-        spans = ranked.withColumn("beyond", plus_seconds("effective_to", 1))
-        best_in_cell = (
-            spans.withColumns({"lo": epoch_seconds("effective_from"), "hi": epoch_seconds("beyond")})
-            .selectExpr("*", _CELL_LEVELS)
-            .selectExpr("*", "-(-lo >> level) AS first_cell", "(hi >> level) - 1 AS last_cell")
-            .where("first_cell <= last_cell")
-            .withColumn("cell", F.explode(F.array("first_cell", "last_cell")))
-            .groupBy(self.key, "level", "cell")
-            .agg(F.max("rank").alias("rank"))
-        )
-        edges = spans.select(self.key, F.explode(F.array("effective_from", "beyond")).alias("edge"))
-        pieces = preceding_in_blocks(
-            [self.key], edges.distinct(), ["edge"], descending=True, next_edge=(F.min, "edge")
-        )
-        return (
-            pieces.withColumn("second", epoch_seconds("edge"))
-            .selectExpr("*", _CELL_LEVELS)
-            .withColumn("cell", F.expr("second >> level"))
-            .join(best_in_cell, [self.key, "level", "cell"])
-            .groupBy(
-                self.key,
-                F.col("edge").alias("effective_from"),
-                plus_seconds("next_edge", -1).alias("effective_to"),
-            )
-            .agg(F.max("rank").alias("rank"))
+        winners = self.extremes(winner=(F.max, F.struct("effective_from", *self.attributes)))
+        return winners.select(*(f"winner.{name}" for name in self.attributes))
+
+    def extremes(self, **folds: Fold) -> Timeline:
+        """Disjoint pieces of time, each with minima or maxima over the versions valid in it."""
+        values = self.select(*(_as_column(col).alias(name) for name, (_, col) in folds.items()))
+        functions = {name: fold for name, (fold, _) in folds.items()}
+        pieces = self.hot.route(
+            values.versions,
+            ordinary=partial(_extremes_in_arrays, key=self.key, folds=functions),
+            hot=partial(_extremes_in_cells, key=self.key, folds=functions),
         )
+        return replace(self, versions=pieces)
 
     def _join(self, rows: DataFrame, key: str, in_time: str, how: str) -> DataFrame:
         """An equi-join on the key, and on the slot if there are hot keys, filtered by time."""
@@ -212,6 +168,68 @@ class Timeline:
         return materialize(grid, "time-grid")
 
 
+def _as_column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
+def _extremes_in_arrays(versions: DataFrame, key: str, folds: Mapping[str, Callable]) -> DataFrame:
+    """Cut each ordinary key's time at every start and end, and fold each piece's versions."""
+    edges = """array_sort(array_union(
+        versions.effective_from, transform(versions, v -> v.effective_to + INTERVAL 1 SECOND)))"""
+    valid = "filter(versions, v -> v.effective_from <= edge AND edge <= v.effective_to)"
+    over_array = {F.min: F.array_min, F.max: F.array_max}
+    return (
+        versions.groupBy(key)
+        .agg(F.collect_list(F.struct(*INTERVAL_COLUMNS, *folds)).alias("versions"))
+        .withColumn("edges", F.expr(edges))
+        .selectExpr("*", "posexplode(edges) AS (position, edge)")
+        .withColumn("valid", F.expr(valid))
+        .where("size(valid) > 0")
+        .select(
+            key,
+            F.expr("edge AS effective_from"),
+            plus_seconds("get(edges, position + 1)", -1).alias("effective_to"),
+            *(over_array[fold](f"valid.{name}").alias(name) for name, fold in folds.items()),
+        )
+    )
+
+
+def _extremes_in_cells(versions: DataFrame, key: str, folds: Mapping[str, Callable]) -> DataFrame:
+    """The same for hot keys, without comparing their versions with one another.
+
+    Time is divided into cells of 1, 2, 4, ... seconds. The first and last whole cell of each size
+    within a version cover it exactly. Each such cell folds its versions, and a piece folds the few
+    cells that hold its start.
+    """
+    folded = [fold(name).alias(name) for name, fold in folds.items()]
+    spans = versions.withColumn("beyond", plus_seconds("effective_to", 1))
+    cells = (
+        spans.withColumns({"lo": epoch_seconds("effective_from"), "hi": epoch_seconds("beyond")})
+        .selectExpr("*", _CELL_LEVELS)
+        .selectExpr("*", "-(-lo >> level) AS first_cell", "(hi >> level) - 1 AS last_cell")
+        .where("first_cell <= last_cell")
+        .withColumn("cell", F.explode(F.array("first_cell", "last_cell")))
+        .groupBy(key, "level", "cell")
+        .agg(*folded)
+    )
+    edges = spans.select(key, F.explode(F.array("effective_from", "beyond")).alias("edge"))
+    pieces = preceding_in_blocks(
+        [key], edges.distinct(), ["edge"], descending=True, next_edge=(F.min, "edge")
+    )
+    return (
+        pieces.withColumn("second", epoch_seconds("edge"))
+        .selectExpr("*", _CELL_LEVELS)
+        .withColumn("cell", F.expr("second >> level"))
+        .join(cells, [key, "level", "cell"])
+        .groupBy(
+            key,
+            F.expr("edge AS effective_from"),
+            plus_seconds("next_edge", -1).alias("effective_to"),
+        )
+        .agg(*folded)
+    )
+
+
 def _slot_number(at: str) -> str:
     """Earlier and later times fall in a grid's first and last slot. Ordinary keys have one slot."""
     clamped = f"least(greatest({at}, _origin), _horizon)"

@@ -6,7 +6,7 @@ from nightledger.fraud import rules
 from nightledger.fraud.ownership import Ownership
 from nightledger.fraud.patterns import CARD_MOMENT
 from nightledger.functions.banking import ATTEMPT_ORDER, has_card_and_time, is_success
-from nightledger.history.cities import city_stays
+from nightledger.history.cities import city_ranges
 from nightledger.storage.warehouse import Load, Table
 from nightledger.streaming.runner import BatchStep
 from nightledger.streaming.standing import StandingQuery
@@ -18,7 +18,9 @@ DOCUMENT_ALERTS = Table(
     "trans_id string, event_dt timestamp_ntz, client_id string, passport string, "
     "event_type smallint",
 )
-CARD_SIGHTINGS = Table("card_sightings", f"{_ALERT}, terminal string", by_day="trans_date")
+CARD_SIGHTINGS = Table(
+    "card_sightings", f"{_ALERT}, terminal string, oper_result string", by_day="trans_date"
+)
 MULTI_CITY_ALERTS = Table("multi_city_alerts", _ALERT, by_day="trans_date")
 CARD_ATTEMPTS = Table(
     "card_attempts", f"{_ALERT}, amt decimal(18,2), oper_result string", by_day="trans_date"
@@ -40,14 +42,14 @@ def document_alerts(ownership: Ownership, blacklist: DataFrame) -> BatchStep:
 
 def multi_city_alerts(terminals: DataFrame, lookback: int = rules.MULTI_CITY_SECONDS) -> BatchStep:
     """Rule 3, without owners. A late row can reveal alerts on rows that came before it."""
-    stays = city_stays(terminals).stored()
+    cities = city_ranges(terminals).stored()
 
     def sightings(batch: DataFrame) -> DataFrame:
         successes = batch.where(is_success() & has_card_and_time())
-        return successes.select(*CARD_MOMENT, "trans_id", "terminal")
+        return successes.select(*CARD_MOMENT, "trans_id", "terminal", "oper_result")
 
     def alerted(seen: DataFrame) -> DataFrame:
-        return rules.multi_city_rows(seen, stays, lookback).drop("terminal").distinct()
+        return rules.multi_city_rows(seen, cities, lookback).drop("terminal", "oper_result").distinct()
 
     return StandingQuery(CARD_SIGHTINGS, MULTI_CITY_ALERTS, "card_num", lookback, sightings, alerted)
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.banking import MONEY_TOTAL, money_total
 from nightledger.model import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
-from nightledger.operators.rows import distinct_days, union_all, without_matches
+from nightledger.operators.rows import distinct_days, union_all
+from nightledger.operators.skew import without_matches
 from nightledger.plans import feeds
 from nightledger.sources.transaction_feed import check_lines
 from nightledger.storage.warehouse import Load, Table
