@@ -129,12 +129,11 @@ def preceding_in_blocks(
         .withColumns({name: fold(name).over(earlier_blocks) for name, (fold, _) in folds.items()})
     )
     in_block = earlier_rows(Window.partitionBy(*block_keys).orderBy(*ordering))
-    return blocks.join(carried, block_keys).withColumns(
-        {
-            name: _COMBINE[fold](F.col(name), fold(column).over(in_block))
-            for name, (fold, column) in folds.items()
-        }
-    )
+    totals = {
+        name: _COMBINE[fold](F.col(name), fold(column).over(in_block))
+        for name, (fold, column) in folds.items()
+    }
+    return blocks.join(carried, block_keys).withColumns(totals).drop("_block")
 
 
 def _preceding_in_window(

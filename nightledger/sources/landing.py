@@ -7,24 +7,22 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.feeds import FEED_EXTENSIONS, day_in_name, feed_of
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def list_files(spark: SparkSession, *folders: str) -> DataFrame:
-    """The files directly inside ``folders`` (globs allowed), with the name of their folder.
+    """The files directly inside ``folders`` (globs allowed), with the path of their folder.
 
     Contents are read only if the ``content`` column is used. Spark does not list empty files, so
     one counts as a missing feed and holds its day back.
     """
-    parts = F.split("path", "/")
-    return (
-        spark.read.format("binaryFile")
-        .load(list(folders))
-        .select(
-            F.element_at(parts, -2).alias("folder"),
-            F.element_at(parts, -1).alias("file_name"),
-            F.lit(True).alias("is_file"),
-            "content",
-        )
-    )
+    return _as_entries(spark.read.format("binaryFile").load(list(folders)))
+
+
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the entries that appear in ``folder``, without their contents."""
+    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(folder)
+    return _as_entries(files).drop("content")
 
 
 def classify_files(entries: DataFrame) -> DataFrame:
@@ -75,5 +73,14 @@ def gate_days(manifest: DataFrame, mark: date | None) -> DataFrame:
     return days.withColumn("status", status).withColumn("load_order", load_order)
 
 
+def _as_entries(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.lit(True).alias("is_file"),
+        "content",
+    )
+
+
 def _not_after(mark: date | None) -> Column:
     return F.lit(False) if mark is None else F.expr(f"file_dt <= DATE '{mark}'")
