@@ -42,10 +42,9 @@ def train_segments(
     scaler = StandardScaler(withMean=True, inputCol="traits", outputCol="features").fit(traits)
     points = scaler.transform(traits).select("features").persist()
     try:
-        runs = (
-            KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment")
-            for seed in range(restarts)
-        )
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        k_means = partial(KMeans, k=segments, maxIter=40, tol=0.01, solver="row")
+        runs = (k_means(seed=seed, predictionCol="segment") for seed in range(restarts))
         fitted = in_parallel(profiles.sparkSession, [partial(run.fit, points) for run in runs])
     finally:
         points.unpersist()

@@ -13,7 +13,7 @@ from nightledger.operators.rows import union_all
 from nightledger.operators.skew import skew_join
 from nightledger.storage.scratch import materialize, scratch_folder
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 10
 
 
 def connected_components(holdings: DataFrame) -> DataFrame:
@@ -73,35 +73,54 @@ def bipartite_page_rank(
     A side's scores depend only on the other side's previous scores. So each step crosses the edges
     in one direction only, carrying two successive iterations, which halves the rows shuffled.
     """
-    first, second = edges.columns
-    edges = materialize(edges.distinct(), "edges")
-    for side in (first, second):
-        degrees = edges.groupBy(side).agg(F.expr(f"count(*) AS {side}_degree"))
-        edges = skew_join(edges, degrees, side)
-    edges = materialize(edges, "degrees")
-    seeds = materialize(edges.select(first).intersect(sources), "seeds")
+    nodes, links = _numbered(materialize(edges.distinct(), "edges"), sources)
+    seeds = nodes.where("is_source").select("node")
     base = 1 / max(seeds.count(), 1)
-    restart = (1 - damping) * base
-    restarts = seeds.withColumns({"score": F.lit(restart), "next_score": F.lit(restart)})
+    restart = F.lit((1 - damping) * base)
+    restarts = seeds.withColumns({"score": restart, "next_score": restart})
+    outward = links.selectExpr("first AS node", "second AS target", "first_degree AS degree")
+    inward = links.selectExpr("second AS node", "first AS target", "second_degree AS degree")
 
-    side, other = first, second
     scores = restarts.withColumn("score", F.lit(base))
-    results = [edges.selectExpr(f"stack(2, '{first}', {first}, '{second}', {second})", "0D")]
+    finished = []
     for step in range(1, iterations + 1):
         if step == iterations or step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
         if step == iterations:
-            results.append(scores.selectExpr(f"'{side}'", side, "next_score"))
-        shares = skew_join(edges, scores, side).selectExpr(
-            other, *(f"{damping}D * {c} / {side}_degree AS {c}" for c in ("score", "next_score"))
+            finished.append(scores.selectExpr("node", "next_score AS score"))
+        shares = skew_join(outward if step % 2 else inward, scores, "node").selectExpr(
+            "target AS node",
+            f"{damping}D * score / degree AS score",
+            f"{damping}D * next_score / degree AS next_score",
         )
-        scores = (shares.unionByName(restarts) if other == first else shares).groupBy(other).agg(
+        received = shares if step % 2 else shares.unionByName(restarts)
+        scores = received.groupBy("node").agg(
             F.expr("sum(score) AS score"), F.expr("sum(next_score) AS next_score")
         )
-        side, other = other, side
-    results.append(scores.selectExpr(f"'{side}'", side, "score"))
-    nodes = union_all(rows.toDF("node_type", "node_id", "score") for rows in results)
-    return nodes.groupBy("node_type", "node_id").agg(F.expr("sum(score) AS score"))
+    scored = nodes.join(union_all([*finished, scores]), "node", "left")
+    return scored.selectExpr("node_type", "node_id", "coalesce(score, 0D) AS score")
+
+
+def _numbered(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes with a number each, and the edges between numbers, which are far cheaper to join."""
+    first, second = edges.columns
+    ends = edges.unpivot([], [first, second], "node_type", "node_id")
+    marks = sources.toDF("node_id").selectExpr("*", f"'{first}' AS node_type", "1 AS mark")
+    nodes = materialize(
+        union_all([ends, marks])
+        .groupBy("node_type", "node_id")
+        .agg(F.expr("count_if(mark IS NULL) AS degree"), F.expr("count(mark) > 0 AS is_source"))
+        .where("degree > 0")
+        .withColumn("node", F.monotonically_increasing_id()),
+        "nodes",
+    )
+    links = edges.toDF("first_id", "second_id")
+    for end, side in (("first", first), ("second", second)):
+        numbers = nodes.where(F.col("node_type") == side).selectExpr(
+            f"node_id AS {end}_id", f"node AS {end}", f"degree AS {end}_degree"
+        )
+        links = skew_join(links, numbers, f"{end}_id").drop(f"{end}_id")
+    return nodes, materialize(links, "links")
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

@@ -35,6 +35,10 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
     A missing, empty or damaged workbook gives no data rows but one row with a ``problem``.
     """
+    # Spark sizes its splits for far cheaper work than decoding XML, which can leave cores idle.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores)
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_SHEET_ROW)])
     return files.mapInArrow(partial(xlsx.decode_batches, width=len(TERMINAL_LAYOUT)), schema)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.clock import day_of, days_reached, whole_days
 from nightledger.operators.skew import Step, skew_join
+from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Load, Table
 
 
@@ -35,22 +36,29 @@ class StandingQuery:
         days = days_reached(added.days(self.evidence), self.reach)
         if not days:
             return
-        at = self.evidence.by_day
-        last_day = f"CAST({at} + INTERVAL {self.reach} SECONDS AS date)"
-        affected = self._key_days(added.read(self.evidence), f"CAST({at} AS date)", last_day)
-        needed = self._key_days(affected, "key_day", f"date_sub(key_day, {whole_days(self.reach)})")
-
+        scope = materialize(self._scope(added.read(self.evidence)), "scope")
+        affected = scope.where("affected")
         stored = load.read(self.evidence, days_reached(days, -self.reach))
-        derived = self.derive(self._select(stored, at, needed, "left_semi"))
-        fresh = self._select(derived, self.result.by_day, affected, "left_semi")
-        kept = self._select(load.read(self.result, days), self.result.by_day, affected, "left_anti")
+        context = materialize(self._select(stored, self.evidence, scope, "left_semi"), "context")
+        fresh = self._select(self.derive(context), self.result, affected, "left_semi")
+        kept = self._select(load.read(self.result, days), self.result, affected, "left_anti")
         load.replace(self.result, kept.unionByName(fresh), days)
 
-    def _key_days(self, rows: DataFrame, first: str, last: str) -> DataFrame:
-        days = f"explode(sequence(unix_date({first}), unix_date({last}))) AS day_number"
-        numbered = rows.selectExpr(self.key, days).distinct()
-        return numbered.select(self.key, F.date_from_unix_date("day_number").alias("key_day"))
+    def _scope(self, added: DataFrame) -> DataFrame:
+        """Each key's days whose results are ``affected``, and the days that those look into."""
+        at = self.evidence.by_day
+        own, reached = (
+            f"unix_date(CAST({at} + INTERVAL {seconds} SECONDS AS date))"
+            for seconds in (0, self.reach)
+        )
+        days = f"explode(sequence({own} - ({whole_days(self.reach)}), {reached})) AS day"
+        is_affected = f"day BETWEEN least({own}, {reached}) AND greatest({own}, {reached})"
+        return (
+            added.selectExpr("*", days)
+            .groupBy(self.key, F.expr("date_from_unix_date(day) AS key_day"))
+            .agg(F.expr(f"bool_or({is_affected}) AS affected"))
+        )
 
-    def _select(self, rows: DataFrame, at: str, key_days: DataFrame, how: str) -> DataFrame:
-        dated = rows.withColumn("key_day", day_of(at))
-        return skew_join(dated, key_days, [self.key, "key_day"], how).drop("key_day")
+    def _select(self, rows: DataFrame, table: Table, scope: DataFrame, how: str) -> DataFrame:
+        dated = rows.withColumn("key_day", day_of(table.by_day))
+        return skew_join(dated, scope, [self.key, "key_day"], how).drop("key_day")
