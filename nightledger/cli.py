@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from nightledger.catalog import ready_made_queries
 from nightledger.model import DIMENSIONS, SOURCE_DIMENSIONS
 from nightledger.plans import control, dimensions, reports
+from nightledger.plans.adoption import adopt_everything
 from nightledger.plans.branches import ingest_branches
 from nightledger.plans.nightly import run_nightly
 from nightledger.session import build_session
@@ -33,6 +34,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(args)
 
 
+def adopt(args: argparse.Namespace) -> None:
+    """Start a warehouse from existing history and fact tables, without copying them."""
+    with _warehouse(args).load() as load:
+        adopt_everything(load, BankData(_session(), args.data), args.source_mark, args.file_mark)
+
+
 def nightly(args: argparse.Namespace) -> None:
     """Merge the sources, load the inbox and report the new days."""
     spark = _session()
@@ -114,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nightledger", description=__doc__)
     parser.add_argument("--log-level", choices=("info", "warning", "error"), default="info")
     subparsers = parser.add_subparsers(required=True)
-    jobs = (nightly, live, branches, report, rebuild, resync, repair, status)
+    jobs = (nightly, live, adopt, branches, report, rebuild, resync, repair, status)
     commands = {}
     for run in (*jobs, query, queries):
         commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__)
@@ -135,7 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     option([branches], "folders", nargs="+", help="drop folders, or a glob of them")
     option([report], "days", nargs="*", type=date.fromisoformat, help="days to report again")
     option([query], "name", choices=list(ready_made_queries()), metavar="name")
-    option([query], "--data", required=True, help="folder of <table>.parquet")
+    option([adopt], "--source-mark", required=True, type=datetime.fromisoformat)
+    option([adopt], "--file-mark", required=True, type=date.fromisoformat)
+    option((adopt, query), "--data", required=True, help="folder of <table>.parquet")
     option([query], "--output", help="new folder for the result; by default a few rows are shown")
     return parser
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.fraud.rules import STANDARD_LOOKBACKS, Lookbacks, rule_flags, rule_hits
-from nightledger.functions.clock import day_array, day_of, on_days
+from nightledger.functions.clock import day_array, day_of, days_reached, on_days
 from nightledger.model import FINDING_COLUMNS, Ledger
 from nightledger.operators.ordered import top_rows
 from nightledger.operators.rows import union_all
@@ -27,6 +27,8 @@ def findings(
     visible = on_days("view_dt", days)
     if as_delivered:
         visible &= F.expr("load_dt <= view_dt")
+    if days:
+        ledger = _versions_during(ledger, min(days_reached(days, -lookbacks.longest)), max(days))
     hits = rule_hits(rule_flags(ledger, lookbacks, visible), ledger.blacklist)
     dated = hits.withColumns({"event_dt": F.col("trans_date"), "report_dt": day_of("trans_date")})
     return dated.select(*FINDING_COLUMNS)
@@ -63,3 +65,10 @@ def review_sample(daily_findings: DataFrame, per_stratum: int = 10, seed: int =
     drawn = top_rows(population, stratum, [lot, *FINDING_COLUMNS], per_stratum, "draw")
     sizes = population.groupBy(*stratum).agg(F.expr("count(*) AS stratum_size"))
     return drawn.join(sizes, stratum).select(*FINDING_COLUMNS, "stratum_size")
+
+
+def _versions_during(ledger: Ledger, first: date, last: date) -> Ledger:
+    """Leave out the history of other days, so a night's joins do not grow with the years."""
+    in_period = f"effective_to >= TIMESTAMP_NTZ '{first}' AND date(effective_from) <= DATE '{last}'"
+    histories = (ledger.cards, ledger.accounts, ledger.clients, ledger.terminals)
+    return Ledger(ledger.transactions, *(h.where(in_period) for h in histories), ledger.blacklist)

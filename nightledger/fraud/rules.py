@@ -169,4 +169,6 @@ def rule_hits(flags: DataFrame, blacklist: DataFrame) -> DataFrame:
         f"""passport = passport_num AND event_type = {Rule.PASSPORT.value}
             AND entry_dt <= CAST(trans_date AS date)"""
     )
-    return skew_join(hits.where("event_type IS NOT NULL"), blacklist, in_force, "left")
+    entries = blacklist.groupBy("passport_num", "entry_dt").agg(F.expr("int(count(*)) AS copies"))
+    listed = skew_join(hits.where("event_type IS NOT NULL"), entries, in_force, "left")
+    return listed.withColumn("entry_dt", F.expr("explode(array_repeat(entry_dt, nvl(copies, 1)))"))

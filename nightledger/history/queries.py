@@ -5,11 +5,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.defaults import FILE_MARK
+from nightledger.functions.versions import VERSION_COLUMNS
 from nightledger.history import states
 from nightledger.history.changes import attribute_changes
 from nightledger.history.cities import city_stays
 from nightledger.history.upkeep import timeline_faults
-from nightledger.model import CLIENTS, DIMENSIONS, TERMINALS
+from nightledger.model import CLIENTS, DIMENSIONS, TERMINALS, Dimension
 from nightledger.operators.scd import attribute_columns
 from nightledger.results import for_dimensions
 from nightledger.sources.bank_data import BankData
@@ -49,14 +50,12 @@ def terminal_city_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of live accounts, cards, clients and terminals after each day that changed any."""
-    data = BankData(spark, data_dir)
-    return for_dimensions(spark, DIMENSIONS, lambda d: states.live_counts(data.history(d), d.key))
+    return states.live_counts(_all_versions(spark, data_dir), "dimension", "entity_key")
 
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of any history with a gap, an overlap, a bad interval, or not one open version."""
-    data = BankData(spark, data_dir)
-    return for_dimensions(spark, DIMENSIONS, lambda d: timeline_faults(data.history(d), d.key))
+    return timeline_faults(_all_versions(spark, data_dir), ["dimension", "entity_key"])
 
 
 def expiry_watchlist(
@@ -65,3 +64,11 @@ def expiry_watchlist(
     """The passports and accounts that expire in the ``days`` after ``today``, with their cards."""
     histories = BankData(spark, data_dir).owner_histories()
     return states.expiring_documents(*histories, today + timedelta(1), today + timedelta(days))
+
+
+def _all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    def intervals(dimension: Dimension) -> DataFrame:
+        history = BankData(spark, data_dir).history(dimension)
+        return history.selectExpr(f"{dimension.key} AS entity_key", *VERSION_COLUMNS)
+
+    return for_dimensions(spark, DIMENSIONS, intervals)

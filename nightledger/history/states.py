@@ -71,34 +71,33 @@ def expiring_documents(
     )
 
 
-def live_counts(history: DataFrame, key: str) -> DataFrame:
-    """For each day on which versions start: how many, and how many keys were live at its end.
+def live_counts(histories: DataFrame, group: str, key: str) -> DataFrame:
+    """For each ``group`` and day on which versions start: how many, and the live keys at its end.
 
     Each key adds one where it becomes live and takes one off where it stops, and the days are then
     summed up in order. Both windows hold at most one row per calendar day.
     """
-    versions = history.where(f"{key} IS NOT NULL AND effective_from IS NOT NULL").withColumn(
-        "change_dt", day_of("effective_from")
-    )
-    earlier = earlier_rows(Window.partitionBy(key).orderBy("change_dt"))
+    placed = histories.dropna(subset=[key, "effective_from"])
+    versions = placed.withColumn("change_dt", day_of("effective_from"))
+    earlier = earlier_rows(Window.partitionBy(group, key).orderBy("change_dt"))
     steps = (
         versions.where(is_live())
-        .groupBy(key, "change_dt")
+        .groupBy(group, key, "change_dt")
         .agg(F.expr("CAST(max(effective_to) + INTERVAL 1 SECOND AS date) AS gone_dt"))
         .withColumn("counted_from", F.greatest("change_dt", F.max("gone_dt").over(earlier)))
         .where("counted_from < gone_dt")
-        .selectExpr("stack(2, counted_from, 1, gone_dt, -1) AS (change_dt, step)")
+        .selectExpr(group, "stack(2, counted_from, 1, gone_dt, -1) AS (change_dt, step)")
     )
     return (
-        union_all([versions.select("change_dt", "deleted_flg"), steps])
-        .groupBy("change_dt")
+        union_all([versions.select(group, "change_dt", "deleted_flg"), steps])
+        .groupBy(group, "change_dt")
         .agg(
             F.count_if(is_live()).alias("versions_started"),
             F.expr(f"count_if(deleted_flg = '{DELETED}') AS deletions"),
             F.expr("count_if(step IS NULL) AS starts"),
             F.expr("coalesce(sum(step), 0) AS step"),
         )
-        .withColumn("live_keys", F.sum("step").over(Window.orderBy("change_dt")))
+        .withColumn("live_keys", F.sum("step").over(Window.partitionBy(group).orderBy("change_dt")))
         .where("starts > 0")
         .drop("starts", "step")
     )

@@ -1,5 +1,7 @@
 """Checking and mending the timelines of a history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,12 @@ def with_right_ends(history: DataFrame, key: str) -> DataFrame:
     return end_at_successor(versions.where(placeable), [key]).unionByName(versions.where(~placeable))
 
 
-def timeline_faults(history: DataFrame, key: str) -> DataFrame:
+def timeline_faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that do not have exactly one open version on an unbroken, orderly timeline."""
     sound = "effective_from <= effective_to"
 
     def audit(versions: DataFrame, preceding: Preceding) -> DataFrame:
-        starts = versions.groupBy(key, "effective_from").agg(
+        starts = versions.groupBy(*keys, "effective_from").agg(
             F.expr("count(*) AS versions"),
             F.count_if(is_open()).alias("open_versions"),
             F.expr(f"count_if({sound}) AS sound"),
@@ -34,7 +36,7 @@ def timeline_faults(history: DataFrame, key: str) -> DataFrame:
         gap = "sound > 0 AND effective_from > reach + INTERVAL 1 SECOND"
         return (
             preceding(starts, ["effective_from"], reach=(F.max, "sound_to"))
-            .groupBy(F.col(key).alias("entity_key"))
+            .groupBy(*keys)
             .agg(
                 F.expr("sum(versions) AS versions"),
                 F.expr("sum(open_versions) AS open_versions"),
@@ -44,6 +46,6 @@ def timeline_faults(history: DataFrame, key: str) -> DataFrame:
             )
         )
 
-    keyed = history.where(f"{key} IS NOT NULL").select(key, *INTERVAL_COLUMNS)
+    keyed = history.dropna(subset=list(keys)).select(*keys, *INTERVAL_COLUMNS)
     faulty = "open_versions != 1 OR bad_intervals + overlap_count + gap_count > 0"
-    return in_key_order(keyed, [key], audit).where(faulty)
+    return in_key_order(keyed, keys, audit).where(faulty)

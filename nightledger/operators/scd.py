@@ -9,7 +9,7 @@ Every merge has the same three effects on the open versions:
 Closed versions and versions without a key pass through untouched, and are never shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +29,7 @@ from nightledger.operators.ordered import preceding_in_blocks
 from nightledger.operators.rows import union_all
 from nightledger.operators.skew import (
     HotKeys,
+    Step,
     group_limit,
     skew_join,
     window_limit,
@@ -137,7 +138,7 @@ def merge_changes(
     versions = union_all(
         [
             opened,
-            without_matches(incoming, current, attributes),
+            without_matches(incoming, current.select(*attributes).distinct()),
             tombstones(current, present_keys, keys, deleted_at),
         ]
     )
@@ -176,9 +177,9 @@ def merge_daily_snapshots(
     with_calendar, day_count = _calendars(days)
     hot = HotKeys.find(rows, keys, group_limit(history.sparkSession) + day_count)
     merged = hot.route(
-        with_calendar(rows),
-        ordinary=lambda part: _fold_each_key(part, keys, history.columns),
-        hot=lambda part: _merge_day_by_day(part, keys, history.columns, day_count),
+        rows,
+        ordinary=lambda part: _fold(with_calendar(_gather(part, keys))),
+        hot=lambda part: _merge_day_by_day(with_calendar(part), keys, day_count),
     )
     return untouched.unionByName(merged)
 
@@ -189,7 +190,7 @@ def _split_open(history: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     return history.where(mergeable), history.where(~mergeable)
 
 
-def _calendars(days: Sequence[date] | DataFrame) -> tuple[Callable[[DataFrame], DataFrame], int]:
+def _calendars(days: Sequence[date] | DataFrame) -> tuple[Step, int]:
     """A step that adds each row's snapshot days as ``calendar``, and the longest one's length."""
     if not isinstance(days, DataFrame):
         return (lambda rows: rows.withColumn("calendar", day_array(days))), len(days)
@@ -203,24 +204,24 @@ def _calendars(days: Sequence[date] | DataFrame) -> tuple[Callable[[DataFrame],
     return with_calendar, calendars.agg(F.max(F.size("calendar"))).first()[0] or 0
 
 
-def _fold_each_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    state = F.struct(*(name for name in columns if name not in VERSION_COLUMNS))
+def _gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with its open ``versions`` and the snapshot rows ``seen``."""
     version = f"struct(state, {', '.join(VERSION_COLUMNS)})"
     return (
-        rows.withColumn("state", state)
-        .groupBy(*keys, "calendar")
+        rows.withColumn("state", F.struct(*attribute_columns(rows.drop("snapshot_dt"))))
+        .groupBy(*keys)
         .agg(
             F.expr(f"collect_list({version}) FILTER (WHERE snapshot_dt IS NULL) AS versions"),
             F.expr("collect_list(struct(snapshot_dt, state)) AS seen"),
         )
-        .select(F.inline(F.expr(_FOLD_SNAPSHOTS)))
-        .select("state.*", *VERSION_COLUMNS)
     )
 
 
-def _merge_day_by_day(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], day_count: int
-) -> DataFrame:
+def _fold(gathered: DataFrame) -> DataFrame:
+    return gathered.select(F.inline(F.expr(_FOLD_SNAPSHOTS))).select("state.*", *VERSION_COLUMNS)
+
+
+def _merge_day_by_day(rows: DataFrame, keys: Sequence[str], day_count: int) -> DataFrame:
     rows = materialize(rows, "hot-snapshots")
     history = rows.where("snapshot_dt IS NULL").drop("snapshot_dt")
     for position in range(day_count):
@@ -232,4 +233,4 @@ def _merge_day_by_day(
             taken_at=F.expr(f"CAST({day} AS timestamp_ntz)"),
         )
         history = materialize(merged.unionByName(history.where(f"{day} IS NULL")), "hot-history")
-    return history.select(*columns)
+    return history.drop("calendar")

@@ -88,11 +88,11 @@ def skew_join(
     return joined.coalesce(_ALL_PARTITIONS)
 
 
-def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal no row of ``others`` in ``columns``, where null equals null.
+def without_matches(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``known`` in its columns, where null equals null.
 
-    Spark cannot split the right side of an anti-join, so its copies are collapsed first.
+    ``known`` should be free of copies, because Spark cannot split that side of an anti-join.
     """
-    known = others.selectExpr(*(f"{name} AS _other_{name}" for name in columns)).distinct()
-    same = " AND ".join(f"{name} <=> _other_{name}" for name in columns)
-    return skew_join(rows, known, F.expr(same), "left_anti")
+    same = " AND ".join(f"{name} <=> _known_{name}" for name in known.columns)
+    renamed = known.toDF(*(f"_known_{name}" for name in known.columns))
+    return skew_join(rows, renamed, F.expr(same), "left_anti")

@@ -1,6 +1,7 @@
 """Loading the inbox: whole days only, in order, each exactly once."""
 
 import logging
+from collections import defaultdict
 from datetime import date
 from functools import partial
 
@@ -55,9 +56,12 @@ def _admitted_days(manifest: DataFrame, mark: date | None) -> list[date]:
         log.info("Ignoring %r, which is not named like a daily file", stray.file_name)
     if len(strays) > _NAMES_IN_LOG:
         log.warning("Ignoring %d entries in all; the file manifest lists them", ignored.count())
+    by_status = defaultdict(list)
     for day in sorted(days, key=lambda row: row.file_dt):
-        if day.status == "incomplete":
-            log.warning("%s is not loaded: it lacks %s", day.file_dt, day.missing)
-        elif day.status != "admitted":
-            log.warning("%s is not loaded: it is %s", day.file_dt, day.status.replace("_", " "))
-    return sorted(day.file_dt for day in days if day.status == "admitted")
+        by_status[day.status].append(day.file_dt)
+        if day.missing:
+            log.warning("%s is incomplete: it lacks %s", day.file_dt, day.missing)
+    for status in ("blocked", "already_loaded"):
+        if held := by_status[status]:
+            log.warning("%d days from %s to %s are %s", len(held), held[0], held[-1], status)
+    return by_status["admitted"]

@@ -28,6 +28,7 @@ from nightledger.plans.nightly import run_nightly
 from nightledger.results import end_as_text, for_dimensions
 from nightledger.sources.bank_data import BankData
 from nightledger.sources.changes import changed_rows
+from nightledger.sources.database import Database
 from nightledger.sources.inbox import TableInbox
 from nightledger.sources.transaction_feed import read_lines, write_lines
 from nightledger.storage.scratch import scratch_folder, scratch_warehouse
@@ -119,14 +120,18 @@ def history_interval_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_change_extract(
-    spark: SparkSession, data_dir: str, *, mark: datetime = SOURCE_MARK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mark: datetime = SOURCE_MARK,
+    database: Database | None = None,
 ) -> DataFrame:
-    """The staging tables after extracting the source rows changed since ``mark``."""
-    data, warehouse = BankData(spark, data_dir), scratch_warehouse(spark)
+    """The staged rows changed since ``mark``, taken from ``database`` or else the stored tables."""
+    origin, warehouse = database or BankData(spark, data_dir), scratch_warehouse(spark)
 
     def extract(dimension: Dimension) -> DataFrame:
         with warehouse.load() as load:
-            dimensions.stage_source(load, dimension, data.source(dimension), mark)
+            dimensions.stage_source(load, dimension, origin.source(dimension), mark)
         return warehouse.read(dimension.staged_changes)
 
     return for_dimensions(spark, model.SOURCE_DIMENSIONS, extract)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.feeds import FILE_DAY_FORMAT, TRANSACTIONS_FEED, day_in_name
+from nightledger.functions.feeds import FILE_DAY_FORMAT, TRANSACTIONS_FEED
 from nightledger.model import TRANSACTION_COLUMNS
 
 
@@ -37,8 +37,11 @@ HEADER_SECOND_FIELD = "transaction_date"
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 AMOUNT_PATTERN = r"\A(-?\d{1,16}(,\d{1,2})?)?\z"
 
-_FILE_IN_PATH = rf"(?s)[/=]({TRANSACTIONS_FEED}.\d{{8}}\.txt)(/[^/]*)?\z"
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_TEXT_OPTIONS = {
+    "lineSep": "\n",
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": f"{{{TRANSACTIONS_FEED}?{'[0-9]' * 8},part-*}}.txt",
+}
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -115,8 +118,14 @@ def rejected_lines(checked: DataFrame, *also: str) -> DataFrame:
 
 
 def _dated_lines(text: DataFrame) -> DataFrame:
-    """Take the day from the file's name, or its folder's. Files named otherwise are left out."""
-    file_name = F.regexp_extract(F.url_decode("_metadata.file_path"), _FILE_IN_PATH, 1)
-    line = F.regexp_replace("value", r"\r\z", "")
-    dated = text.select(day_in_name(file_name).alias("file_dt"), line.alias("line"))
-    return dated.where("file_dt IS NOT NULL")
+    """Take the day from the file's name, or from its folder's if the file is one of several parts.
+
+    This runs for every line, where a regular expression would cost more than all the parsing.
+    """
+    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    name = f"IF(startswith(_metadata.file_name, 'part-'), {folder}, _metadata.file_name)"
+    dated = text.selectExpr(
+        f"try_to_date(substr({name}, -12, 8), '{FILE_DAY_FORMAT}') AS file_dt",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+    )
+    return dated.where("file_dt >= DATE '0001-01-01'")

@@ -36,7 +36,7 @@ def keep_first_copies(load: Load, batch: DataFrame) -> None:
     """Append the transactions not seen before. Copies share a day, so only those days are read."""
     rows = batch.select(*TRANSACTION_COLUMNS)
     seen = load.read(FIRST_COPIES, [*distinct_days(rows, "trans_date"), None])
-    load.append(FIRST_COPIES, without_matches(rows.distinct(), seen, TRANSACTION_COLUMNS))
+    load.append(FIRST_COPIES, without_matches(rows.distinct(), seen))
 
 
 def merge_terminal_snapshots(load: Load, batch: DataFrame) -> None:

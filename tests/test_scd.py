@@ -76,7 +76,7 @@ def test_history_of_clean_snapshots_is_unbroken_and_gives_each_back(spark):
     history = scd.merge_daily_snapshots(
         small_table(spark, [], HISTORY), small_table(spark, rows, SNAPSHOTS), ["id"], DAYS
     )
-    assert timeline_faults(history, "id").isEmpty()
+    assert timeline_faults(history, ["id"]).isEmpty()
     for day in DAYS:
         snapshot = [row[:2] for row in rows if row[2] == day]
         assert bag(live_as_of(history, midnight(day)).select("id", "value")) == bag(snapshot)
