@@ -25,7 +25,7 @@ def city_turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def blacklist_lookback_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each blacklisted passport's holders spent in the week before its listing, and since."""
     data = BankData(spark, data_dir)
-    ownership = Ownership.of(*data.owner_histories())
+    ownership = Ownership.of(*data.owner_histories(), traffic=data.transactions())
     return exposure.blacklist_exposure(data.transactions(), ownership, data.blacklist())
 
 
@@ -33,8 +33,8 @@ def phone_change_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of takeover: spending in the day after a phone change beside the week before it."""
     data = BankData(spark, data_dir)
     changes = change_moments(data.history(CLIENTS), CLIENTS.key, "phone")
-    owned = Ownership.of(*data.owner_histories()).owned_successes(data.transactions())
-    return exposure.spending_around(changes, owned)
+    ownership = Ownership.of(*data.owner_histories(), traffic=data.transactions())
+    return exposure.spending_around(changes, ownership.owned_successes(data.transactions()))
 
 
 def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,77 +1,48 @@
-"""The card activity behind the behavioural rules, laid out for investigators and models.
+"""The card activity behind the behavioural rules, laid out for investigators."""
 
-These follow the plan of ``patterns``: summarise each second, then scan one card and day at a time.
-"""
+from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.fraud.patterns import (
-    CARD_DAY,
+from nightledger.fraud.lookback import (
     CARD_MOMENT,
     IN_OWN_VIEW,
+    PREDECESSORS,
     card_day,
     card_views,
+    judge_predecessors,
     last_attempts_per_second,
-    with_predecessors,
+    with_patterns,
 )
-from nightledger.fraud.rules import (
-    MULTI_CITY_SECONDS,
-    PROBING_SECONDS,
-    STANDARD_LOOKBACKS,
-    Lookbacks,
-)
-from nightledger.functions.banking import (
-    ATTEMPT_ORDER,
-    MONEY_TOTAL,
-    has_card_and_time,
-    is_failure,
-    is_success,
-)
-from nightledger.functions.clock import day_of, epoch_seconds, seconds_between
+from nightledger.fraud.rules import MULTI_CITY_SECONDS, PROBING_SECONDS
+from nightledger.fraud.velocity import EarlierAttempts
+from nightledger.functions.banking import ATTEMPT_ORDER, has_card_and_time, is_failure, is_success
+from nightledger.functions.clock import seconds_between
 from nightledger.history.cities import successes_by_city
-from nightledger.operators.ordered import Preceding, earlier_rows, in_key_order, top_rows
-from nightledger.operators.rows import union_all
+from nightledger.operators.ordered import Preceding, in_key_order, top_rows
 from nightledger.operators.skew import skew_join
 
 
-def with_velocity(transactions: DataFrame, lookbacks: Lookbacks = STANDARD_LOOKBACKS) -> DataFrame:
-    """Each transaction that has a card and a time, with its card's recent activity.
+@dataclass(frozen=True)
+class LatestAttempts:
+    """``latest``: a struct of the four attempts before this second, newest first."""
 
-    ``attempts`` and ``failures`` cover the probing look-back and leave out the row's own second.
-    ``successes``, ``amount`` and distinct ``terminals`` cover the successes of the multi-city
-    look-back, own second included. ``idle_seconds`` reaches back however far it must.
-    """
-    placed = transactions.where(has_card_and_time())
-    views = card_views(placed, lookbacks.longest)
-    activity = views.select(
-        *CARD_DAY,
-        "second",
-        "trans_date",
-        F.lit(1).alias("attempts"),
-        is_failure().cast("int").alias("failures"),
-        is_success().cast("int").alias("successes"),
-        F.when(is_success(), F.col("amt")).alias("amount"),
-    )
-    counters = ("attempts", "failures", "successes", "amount", "terminals")
-    seconds = (
-        union_all([activity, _terminal_steps(views, lookbacks.multi_city), _last_seen(placed)])
-        .groupBy(*CARD_DAY, "second")
-        .agg(F.expr("max(trans_date) AS trans_date"), *(F.sum(c).alias(c) for c in counters))
-    )
-    before = earlier_rows(card_day("second"))
-    moments = seconds.withColumns(
-        {
-            "attempts": _band_total("attempts", 1, lookbacks.probing),
-            "failures": _band_total("failures", 1, lookbacks.probing),
-            "successes": _band_total("successes", 0, lookbacks.multi_city),
-            "amount": _band_total("amount", 0, lookbacks.multi_city).cast(MONEY_TOTAL),
-            "terminals": _total_until("terminals", 0),
-            "last_seen": F.max("trans_date").over(before),
-        }
-    ).where(IN_OWN_VIEW)
-    idle = seconds_between("last_seen", "trans_date").alias("idle_seconds")
-    return skew_join(placed, moments.select(*CARD_MOMENT, *counters, idle), CARD_MOMENT)
+    lookback: int
+    measures: ClassVar[tuple[str, ...]] = ("latest",)
+
+    def prepare(self, views: DataFrame) -> DataFrame:
+        """Attempts need nothing added."""
+        return views
+
+    def summarise(self, views: DataFrame) -> DataFrame:
+        """The last four attempts of each second."""
+        return last_attempts_per_second(views)
+
+    def scan(self, rows: DataFrame) -> DataFrame:
+        """Keep the attempts as they are."""
+        return judge_predecessors(rows, F.struct(*ATTEMPT_ORDER), F.struct(*PREDECESSORS), "latest")
 
 
 def city_hops(
@@ -95,11 +66,8 @@ def city_hops(
     in_order = card_day("trans_date")
     # Set where the previous second had a city other than this one's. Where it had not, the answer
     # of the previous second carries over.
-    hop = F.expr(
-        """CASE WHEN previous.city_1 != city_1 THEN struct(previous.trans_date, previous.city_1 AS city)
-                WHEN previous.city_2 != city_1 THEN struct(previous.trans_date, previous.city_2 AS city)
-           END"""
-    )
+    left_behind = "IF(previous.city_1 != city_1, previous.city_1, previous.city_2)"
+    hop = F.expr(f"nvl2({left_behind}, struct(previous.trans_date, {left_behind} AS city), NULL)")
     moments = (
         card_views(seconds, lookback)
         .withColumn("previous", F.lag(F.struct("trans_date", "city_1", "city_2")).over(in_order))
@@ -109,7 +77,7 @@ def city_hops(
         .withColumn("gap_seconds", seconds_between("previous_date", "trans_date"))
         .where(f"gap_seconds <= {lookback}")
     )
-    other_city = "CASE WHEN city_2 IS NULL THEN hop.city WHEN city = city_1 THEN city_2 ELSE city_1 END"
+    other_city = "IF(city_2 IS NULL, hop.city, IF(city = city_1, city_2, city_1))"
     return skew_join(sightings, moments, CARD_MOMENT).selectExpr(
         *CARD_MOMENT, "city", "previous_date", f"{other_city} AS previous_city", "gap_seconds"
     )
@@ -121,23 +89,14 @@ def recent_attempts(transactions: DataFrame, lookback: int = PROBING_SECONDS) ->
     ``recency`` 1 is the latest attempt. ``prev_amt`` is what the probing rule compares its amount
     with: that of the attempt before, or one more than its own where that is missing.
     """
-    views = card_views(transactions, lookback)
-    # The first row of a second is preceded only by earlier seconds, so it speaks for the moment.
-    latest = (
-        with_predecessors(last_attempts_per_second(views), F.struct(*ATTEMPT_ORDER))
-        .where(f"{IN_OWN_VIEW} AND p1.trans_date < trans_date AND {_within('p3', lookback)}")
-        .selectExpr(*CARD_MOMENT, "p1", "p2", "p3", f"IF({_within('p4', lookback)}, p4, NULL) AS p4")
-    )
-    bursts = (
-        views.groupBy(*CARD_DAY, "trans_date", "second")
-        .agg(F.expr("count(*) AS attempts"), F.bool_or(is_success()).alias("succeeded"))
-        .withColumn("attempts", _band_total("attempts", 1, lookback))
-        .where(f"{IN_OWN_VIEW} AND succeeded AND attempts >= 3")
-    )
-    steps = "stack(3, 1, p1, p2, 2, p2, p3, 3, p3, p4) AS (recency, attempt, before)"
+    steps = "stack(3, 1, p1, p2, 2, p2, p3, 3, p3, IF(attempts > 3, p4, NULL))"
     return (
-        bursts.join(latest, CARD_MOMENT)
-        .selectExpr(*CARD_MOMENT, "attempts", steps)
+        with_patterns(transactions, [EarlierAttempts(lookback), LatestAttempts(lookback)])
+        .where(is_success())
+        .where("attempts >= 3")
+        .select(*CARD_MOMENT, "attempts", "latest.*")
+        .distinct()
+        .selectExpr(*CARD_MOMENT, "attempts", f"{steps} AS (recency, attempt, before)")
         .selectExpr(
             *CARD_MOMENT,
             "recency",
@@ -184,44 +143,3 @@ def failure_streaks(transactions: DataFrame, min_failures: int = 3) -> DataFrame
 
     placed = transactions.where(has_card_and_time()).select("card_num", *ATTEMPT_ORDER)
     return in_key_order(placed, ["card_num"], streaks)
-
-
-def _within(attempt: str, lookback: int) -> str:
-    return f"{attempt}.trans_date >= trans_date - INTERVAL {lookback} SECONDS"
-
-
-def _total_until(counter: str, seconds_ago: int) -> Column:
-    frame = card_day("second").rangeBetween(Window.unboundedPreceding, -seconds_ago)
-    return F.coalesce(F.sum(counter).over(frame), F.lit(0))
-
-
-def _band_total(counter: str, newest: int, oldest: int) -> Column:
-    """A difference of running totals. Spark would re-add a sliding frame for every row."""
-    return _total_until(counter, newest) - _total_until(counter, oldest + 1)
-
-
-def _terminal_steps(views: DataFrame, lookback: int) -> DataFrame:
-    """Steps whose running total is the number of distinct terminals in the look-back.
-
-    A visit counts from its own second until it ages out or the next visit there takes over.
-    """
-    visits = views.where(is_success()).where("terminal IS NOT NULL")
-    next_visit = F.lead("second").over(Window.partitionBy(*CARD_DAY, "terminal").orderBy("second"))
-    return (
-        visits.select(*CARD_DAY, "terminal", "second")
-        .distinct()
-        .withColumn("lapse", F.least(next_visit, F.expr(f"second + {lookback + 1}")))
-        .selectExpr(*CARD_DAY, "stack(2, second, 1, lapse, -1) AS (second, terminals)")
-    )
-
-
-def _last_seen(placed: DataFrame) -> DataFrame:
-    """For each day on which a card was active, its last moment before that day."""
-    days = placed.groupBy("card_num", day_of("trans_date").alias("view_dt"))
-    in_order = Window.partitionBy("card_num").orderBy("view_dt")
-    return (
-        days.agg(F.expr("max(trans_date) AS latest"))
-        .select(*CARD_DAY, F.lag("latest").over(in_order).alias("trans_date"))
-        .where("trans_date IS NOT NULL")
-        .withColumn("second", epoch_seconds("trans_date"))
-    )

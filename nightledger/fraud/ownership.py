@@ -13,7 +13,7 @@ from nightledger.functions.banking import full_name, is_success
 from nightledger.functions.versions import INTERVAL_COLUMNS
 from nightledger.model import ACCOUNTS, CARDS, CLIENTS
 from nightledger.operators.rows import union_all
-from nightledger.operators.skew import skew_join
+from nightledger.operators.skew import HotKeys, skew_join
 from nightledger.operators.timeline import Timeline
 from nightledger.storage.scratch import materialize
 
@@ -38,14 +38,25 @@ class Ownership:
     stored_links: tuple[Timeline, ...] = ()
 
     @classmethod
-    def of(cls, cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> Ownership:
-        """Prepare the three histories for look-ups."""
-        keyed = ((cards, CARDS.key), (accounts, ACCOUNTS.key), (clients, CLIENTS.key))
-        card_line, account_line, client_line = in_parallel(
-            cards.sparkSession, [partial(Timeline.of, history, key) for history, key in keyed]
+    def of(
+        cls,
+        cards: DataFrame,
+        accounts: DataFrame,
+        clients: DataFrame,
+        traffic: DataFrame | None = None,
+    ) -> Ownership:
+        """Prepare the three histories for look-ups, salting the busiest cards of ``traffic``."""
+        card_line, account_line, client_line, busy_cards = in_parallel(
+            cards.sparkSession,
+            [
+                partial(Timeline.of, cards, CARDS.key),
+                partial(Timeline.of, accounts, ACCOUNTS.key),
+                partial(Timeline.of, clients, CLIENTS.key),
+                HotKeys if traffic is None else partial(HotKeys.estimate, traffic, [CARDS.key]),
+            ],
         )
         return cls(
-            card_line,
+            replace(card_line, busy=busy_cards),
             account_line.select(
                 F.expr("valid_to AS acc_valid_to"),
                 F.expr("deleted_flg AS acc_deleted_flg"),
@@ -95,7 +106,7 @@ class Ownership:
             for links, periods in enumerate(stages, start=1)
         )
         reached = Timeline.of(materialize(progress, "progress"), CARDS.key)
-        furthest = reached.extremes(links=(F.max, "links"))
+        furthest = replace(reached, busy=self.cards.busy).extremes(links=(F.max, "links"))
         traced = furthest.look_up(transactions.where(is_success()), "trans_date", how="left")
         missing_link = F.get(F.lit(list(MISSING_LINKS)), F.expr("coalesce(links, 0)"))
         reason = F.when(F.isnull("trans_date"), "no_time").otherwise(missing_link)

@@ -1,52 +1,25 @@
-"""What a card did shortly before each transaction: the look-backs of the behavioural rules.
+"""The patterns of the two behavioural rules, for ``lookback.with_patterns``.
 
-Rows are never paired with each other. One ordered scan over a card and a day finds both patterns,
-visiting each row a constant number of times, and all patterns share one shuffle and one sort.
-
-A hot card's rows are first reduced, before any shuffle, to a fixed-size summary of each second.
-The same scan then runs over the summaries, so a window never holds more than the seconds of a day
-however busy the card is, and its answers are joined back to the rows.
-
-A pattern states how far back it reaches, so one scan serves every look-back up to the one given.
+Each states how far back it reaches, so one scan serves every look-back up to the one given.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.banking import ATTEMPT_ORDER, has_card_and_time, is_failure, is_success
+from nightledger.fraud.lookback import (
+    CARD_DAY,
+    card_day,
+    judge_predecessors,
+    last_attempts_per_second,
+)
+from nightledger.functions.banking import is_failure, is_success
 from nightledger.functions.clock import seconds_between
-from nightledger.operators.ordered import daily_views, earlier_rows, top_rows
-from nightledger.operators.rows import union_all
-from nightledger.operators.skew import HotKeys, skew_join, window_limit
+from nightledger.operators.ordered import earlier_rows
 from nightledger.operators.timeline import Timeline
 
-CARD_MOMENT = ["card_num", "trans_date"]
-CARD_DAY = ["card_num", "view_dt"]
-IN_OWN_VIEW = "view_dt = CAST(trans_date AS date)"
-
-# The latest attempts, newest first. Three make up probing, and the fourth can disprove it.
-PREDECESSORS = ("p1", "p2", "p3", "p4")
-
-
-class Pattern(Protocol):
-    """Something to look for in the ``lookback`` seconds before each transaction of a card."""
-
-    lookback: int
-    measures: ClassVar[tuple[str, ...]]
-
-    def prepare(self, views: DataFrame) -> DataFrame:
-        """Add what the scan needs to know about each row."""
-
-    def summarise(self, views: DataFrame) -> DataFrame:
-        """A bounded number of prepared rows for each second, on which the scan answers the same."""
-
-    def scan(self, rows: DataFrame) -> DataFrame:
-        """Add the ``measures``, which are equal for all rows of one card and second."""
-
 
 @dataclass(frozen=True)
 class SeveralCities:
@@ -62,14 +35,15 @@ class SeveralCities:
 
     def prepare(self, views: DataFrame) -> DataFrame:
         """Add the least and greatest city of each success."""
-        visits = views.withColumn("visited", F.when(is_success(), F.col("terminal")))
-        return self.cities.look_up(visits, "trans_date", key="visited", how="left")
+        located = self.cities.look_up(views, "trans_date", key="terminal", how="left")
+        return located.withColumns(
+            {city: F.when(is_success(), F.col(city)) for city in self.cities.attributes}
+        )
 
     def summarise(self, views: DataFrame) -> DataFrame:
-        """The least and greatest city of each second with a success."""
+        """The least and greatest city of each second."""
         extremes = ("min(least_city) AS least_city", "max(greatest_city) AS greatest_city")
-        sightings = self.prepare(views.where(is_success()))
-        return sightings.groupBy(*CARD_DAY, "trans_date").agg(*map(F.expr, extremes))
+        return self.prepare(views).groupBy(*CARD_DAY, "trans_date").agg(*map(F.expr, extremes))
 
     def scan(self, rows: DataFrame) -> DataFrame:
         """Note each change of city, and measure back to the latest one."""
@@ -90,15 +64,15 @@ class SeveralCities:
 
 @dataclass(frozen=True)
 class FallingFailures:
-    """Three failures at falling amounts as the latest attempts before this second.
+    """``probe``: set where the three latest attempts before this second failed at falling amounts.
 
-    ``probe_floor`` is the least of those amounts and ``probe_span`` the age of the first failure.
-    ``spoiler_span`` is the age of a fourth attempt that breaks the fall, if there is one: a
-    look-back that long no longer sees probing. A missing amount breaks no step.
+    It holds the ``least_amt`` of the three and the age of the first (``span``). ``spoiler_span`` is
+    the age of a fourth attempt that breaks the fall, if there is one: a look-back that long no
+    longer sees probing. A missing amount breaks no step.
     """
 
     lookback: int
-    measures: ClassVar[tuple[str, ...]] = ("probe_floor", "probe_span", "spoiler_span")
+    measures: ClassVar[tuple[str, ...]] = ("probe",)
 
     def prepare(self, views: DataFrame) -> DataFrame:
         """Attempts need nothing added."""
@@ -109,89 +83,16 @@ class FallingFailures:
         return last_attempts_per_second(views)
 
     def scan(self, rows: DataFrame) -> DataFrame:
-        """Judge the first row of each second by its predecessors, and hand that on to its peers."""
-        attempt = F.struct("trans_date", "amt", is_failure().alias("failed"))
+        """Compare the latest attempts with each other."""
         falling = F.expr(
-            """p1.trans_date < trans_date AND p1.failed AND p2.failed AND p3.failed
+            """p1.failed AND p2.failed AND p3.failed
                AND coalesce(p3.amt > p2.amt, true) AND coalesce(p2.amt > p1.amt, true)"""
         )
-        spoiler_span = F.when(
-            F.expr("p4.amt <= p3.amt"), seconds_between("p4.trans_date", "trans_date")
-        )
-        run = F.struct(
-            "trans_date",
-            F.expr("least(p1.amt, p2.amt, p3.amt) AS probe_floor"),
-            seconds_between("p3.trans_date", "trans_date").alias("probe_span"),
-            spoiler_span.alias("spoiler_span"),
+        spoiler = "IF(p4.amt <= p3.amt, p4.trans_date, NULL)"
+        probe = F.struct(
+            F.expr("least(p1.amt, p2.amt, p3.amt) AS least_amt"),
+            seconds_between("p3.trans_date", "trans_date").alias("span"),
+            seconds_between(spoiler, "trans_date").alias("spoiler_span"),
         )
-        latest_run = F.last(F.when(falling, run), ignorenulls=True).over(card_day("trans_date"))
-        own_run = {m: F.expr(f"IF(run.trans_date = trans_date, run.{m}, NULL)") for m in self.measures}
-        return with_predecessors(rows, attempt).withColumn("run", latest_run).withColumns(own_run)
-
-
-def hot_cards(transactions: DataFrame) -> HotKeys:
-    """The cards with too many rows to be scanned row by row."""
-    return HotKeys.find(transactions, ["card_num"], window_limit(transactions.sparkSession))
-
-
-def with_patterns(
-    transactions: DataFrame,
-    patterns: Sequence[Pattern],
-    visible: Column | None = None,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """The successes that have a card and a time, with the measures of each pattern.
-
-    ``visible`` says whether a transaction exists for the day ``view_dt``, either to be judged on
-    that day or as its look-back. Hot cards are found here unless given.
-    """
-    measures = [name for pattern in patterns for name in pattern.measures]
-
-    def judged(rows: DataFrame) -> DataFrame:
-        return rows.where(IN_OWN_VIEW).where(is_success()).select(*transactions.columns, *measures)
-
-    def row_by_row(rows: DataFrame) -> DataFrame:
-        for pattern in patterns:
-            rows = pattern.prepare(rows)
-        for pattern in patterns:
-            rows = pattern.scan(rows)
-        return judged(rows)
-
-    def second_by_second(rows: DataFrame) -> DataFrame:
-        scanned = (pattern.scan(pattern.summarise(rows)).where(IN_OWN_VIEW) for pattern in patterns)
-        moments = (
-            union_all(scanned)
-            .dropna(how="all", subset=measures)
-            .groupBy(*CARD_MOMENT)
-            .agg(*(F.expr(f"max({name}) AS {name}") for name in measures))
-        )
-        return judged(skew_join(rows, moments, CARD_MOMENT, "left"))
-
-    views = card_views(transactions, max(pattern.lookback for pattern in patterns))
-    if visible is not None:
-        views = views.where(visible)
-    return (hot_cards(transactions) if hot is None else hot).route(views, row_by_row, second_by_second)
-
-
-def card_views(transactions: DataFrame, lookback: int) -> DataFrame:
-    """Each day's view of the cards' activity: its own rows and their look-back."""
-    return daily_views(transactions.where(has_card_and_time()), "trans_date", lookback)
-
-
-def card_day(*order: str) -> WindowSpec:
-    """The window over one day's view of one card."""
-    return Window.partitionBy(*CARD_DAY).orderBy(*order)
-
-
-def last_attempts_per_second(views: DataFrame) -> DataFrame:
-    """Of each card's second, only the attempts that can be predecessors of a later second."""
-    last_first = [F.desc(name) for name in ATTEMPT_ORDER[1:]]
-    attempts = views.select(*CARD_DAY, *ATTEMPT_ORDER)
-    return top_rows(attempts, [*CARD_DAY, "trans_date"], last_first, len(PREDECESSORS), "position")
-
-
-def with_predecessors(views: DataFrame, attempt: Column) -> DataFrame:
-    """Add ``attempt`` as it was on each of the four rows before, in order of attempts."""
-    in_order = card_day(*ATTEMPT_ORDER)
-    lags = {name: F.lag("attempt", n).over(in_order) for n, name in enumerate(PREDECESSORS, start=1)}
-    return views.withColumn("attempt", attempt).withColumns(lags)
+        attempt = F.struct("trans_date", "amt", is_failure().alias("failed"))
+        return judge_predecessors(rows, attempt, F.when(falling, probe), "probe")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.fraud import casework, evidence, report, rules, tuning
+from nightledger.fraud import casework, evidence, report, rules, tuning, velocity
 from nightledger.fraud.ownership import Ownership
 from nightledger.history.cities import city_ranges
 from nightledger.model import TERMINALS
@@ -32,7 +32,7 @@ def unenriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_ownership_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each card had one account version and one client version."""
-    periods = _ownership(BankData(spark, data_dir)).periods()
+    periods = Ownership.of(*BankData(spark, data_dir).owner_histories()).periods()
     return periods.selectExpr(
         "card_num",
         "account_num",
@@ -103,7 +103,7 @@ def transaction_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its card's activity over the last twenty minutes and the last hour."""
-    return evidence.with_velocity(BankData(spark, data_dir).transactions()).selectExpr(
+    return velocity.with_velocity(BankData(spark, data_dir).transactions()).selectExpr(
         "trans_id",
         "card_num",
         "trans_date",
@@ -160,4 +160,4 @@ def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ownership(data: BankData) -> Ownership:
-    return Ownership.of(*data.owner_histories())
+    return Ownership.of(*data.owner_histories(), traffic=data.transactions())

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import in_parallel
+from nightledger.fraud.lookback import with_patterns
 from nightledger.fraud.ownership import Ownership
-from nightledger.fraud.patterns import FallingFailures, SeveralCities, hot_cards, with_patterns
-from nightledger.functions.banking import expired_by
+from nightledger.fraud.patterns import FallingFailures, SeveralCities
+from nightledger.functions.banking import expired_by, is_success
 from nightledger.functions.versions import DELETED
 from nightledger.history.cities import city_ranges
 from nightledger.model import Ledger
@@ -89,8 +90,8 @@ def multi_city_hit(seconds: int | str = MULTI_CITY_SECONDS) -> Column:
 
 def probing_hit(seconds: int | str = PROBING_SECONDS) -> Column:
     """Rule 4, for a look-back given as a number or a column name."""
-    unspoiled = f"coalesce(spoiler_span > {seconds}, true)"
-    return F.expr(f"coalesce(amt < probe_floor AND probe_span <= {seconds} AND {unspoiled}, false)")
+    in_reach = f"probe.span <= {seconds} AND coalesce(probe.spoiler_span > {seconds}, true)"
+    return F.expr(f"coalesce(amt < probe.least_amt AND {in_reach}, false)")
 
 
 def is_flagged() -> Column:
@@ -103,13 +104,13 @@ def multi_city_rows(
 ) -> DataFrame:
     """The transactions that meet rule 3, with or without an owner."""
     judged = with_patterns(transactions, [SeveralCities(cities, lookback)])
-    return judged.where(multi_city_hit(lookback)).select(*transactions.columns)
+    return judged.where(is_success() & multi_city_hit(lookback)).select(*transactions.columns)
 
 
 def probing_rows(transactions: DataFrame, lookback: int = PROBING_SECONDS) -> DataFrame:
     """The transactions that meet rule 4, with or without an owner."""
     judged = with_patterns(transactions, [FallingFailures(lookback)])
-    return judged.where(probing_hit(lookback)).select(*transactions.columns)
+    return judged.where(is_success() & probing_hit(lookback)).select(*transactions.columns)
 
 
 def behaviour_flags(
@@ -119,13 +120,11 @@ def behaviour_flags(
     visible: Column | None = None,
 ) -> DataFrame:
     """Successes with a card and a time, with the measures and verdicts of rules 3 and 4."""
-    cities, hot = in_parallel(
-        transactions.sparkSession,
-        [partial(city_ranges, terminals), partial(hot_cards, transactions)],
-    )
+    cities = city_ranges(terminals)
     # Probing needs the finer order, so it goes first and the city scan reuses its sort.
     patterns = [FallingFailures(lookbacks.probing), SeveralCities(cities, lookbacks.multi_city)]
-    return with_patterns(transactions, patterns, visible, hot).withColumns(
+    successes = with_patterns(transactions, patterns, visible).where(is_success())
+    return successes.withColumns(
         {
             Rule.MULTI_CITY.flag: multi_city_hit(lookbacks.multi_city),
             Rule.PROBING.flag: probing_hit(lookbacks.probing),
@@ -148,10 +147,11 @@ def rule_flags(
     ``visible`` says whether a transaction exists for the day ``view_dt``, either to be judged on
     that day or as its look-back. Rows without an owner still serve as look-back.
     """
+    owner_histories = (ledger.cards, ledger.accounts, ledger.clients)
     ownership, judged = in_parallel(
         ledger.transactions.sparkSession,
         [
-            partial(Ownership.of, ledger.cards, ledger.accounts, ledger.clients),
+            partial(Ownership.of, *owner_histories, traffic=ledger.transactions),
             partial(behaviour_flags, ledger.transactions, ledger.terminals, lookbacks, visible),
         ],
     )

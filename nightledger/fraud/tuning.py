@@ -29,7 +29,7 @@ def backtest_lookbacks(
 
     longest = Lookbacks(max(multi_city), max(probing))
     judged = behaviour_flags(transactions, terminals, longest)
-    suspects = judged.where(f"{Rule.MULTI_CITY.flag} OR probe_span IS NOT NULL")
+    suspects = judged.where(f"{Rule.MULTI_CITY.flag} OR probe IS NOT NULL")
     meets_rule = F.when(
         F.col("event_type") == Rule.MULTI_CITY.value, multi_city_hit("window_seconds")
     ).otherwise(probing_hit("window_seconds"))

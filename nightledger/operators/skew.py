@@ -21,6 +21,8 @@ MAX_GROUP_ROWS = "spark.nightledger.maxGroupRows"
 
 # Up to this many hot keys are fetched and put into the plan; more are kept in a scratch table.
 _FEW_KEYS = 1000
+_ESTIMATE_ONE_IN = 100
+_SALTS = 64
 _ALL_PARTITIONS = 2**31 - 1
 
 
@@ -38,8 +40,8 @@ def group_limit(spark: SparkSession) -> int:
 class HotKeys:
     """The keys of a table with more rows than some limit, and their counts. False if none."""
 
-    keys: tuple[str, ...]
-    found: DataFrame | None
+    keys: tuple[str, ...] = ()
+    found: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> HotKeys:
@@ -47,9 +49,20 @@ class HotKeys:
         known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
         hot = rows.where(known).groupBy(*keys).count().where(f"count > {limit}")
         hottest = hot.orderBy(F.desc("count")).take(_FEW_KEYS + 1)
-        if len(hottest) > _FEW_KEYS:
-            return cls(tuple(keys), materialize(hot, "hot-keys"))
-        return cls(tuple(keys), small_table(rows.sparkSession, hottest, hot.schema) if hottest else None)
+        if not hottest:
+            return cls(tuple(keys))
+        if len(hottest) <= _FEW_KEYS:
+            return cls(tuple(keys), small_table(rows.sparkSession, hottest, hot.schema))
+        return cls(tuple(keys), materialize(hot, "hot-keys"))
+
+    @classmethod
+    def estimate(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Roughly the keys with more rows than one task should get, at a fraction of the shuffle.
+
+        This is for ``salted_join``, which joins every row whichever keys are named here.
+        """
+        glimpse = rows.select(*keys).sample(1 / _ESTIMATE_ONE_IN, seed=0)
+        return cls.find(glimpse, keys, window_limit(rows.sparkSession) // _ESTIMATE_ONE_IN)
 
     def __bool__(self) -> bool:
         return self.found is not None
@@ -72,6 +85,32 @@ class HotKeys:
         others = skew_join(rows, self.found, list(self.keys), "left_anti")
         return ordinary(others).unionByName(hot(self.among(rows)))
 
+    def salted_join(
+        self,
+        rows: DataFrame,
+        spread_by: str,
+        other: DataFrame,
+        other_keys: Sequence[str],
+        on: Column,
+        how: str,
+    ) -> DataFrame:
+        """An inner or left join in which the hot keys of ``rows`` are spread over many tasks.
+
+        Each of their rows gets a salt from its own ``spread_by`` value, so a retried task sends it
+        to the same place. Their few partners in ``other`` are copied to every salt.
+        """
+        if not self:
+            return skew_join(rows, other, on, how)
+
+        def with_salt(side: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+            hot = self.found.toDF(*keys, "_hot")
+            return skew_join(side, hot, list(keys), "left").selectExpr(*side.columns, salt)
+
+        salts = f"nvl2(_hot, {_SALTS}, 1)"
+        scattered = with_salt(rows, self.keys, f"pmod(hash({spread_by}), {salts}) AS _salt")
+        copied = with_salt(other, other_keys, f"explode(sequence(0, {salts} - 1)) AS _copy")
+        return skew_join(scattered, copied, on & F.expr("_salt = _copy"), how).drop("_salt", "_copy")
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | list[str] | Column, how: str = "inner"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,14 @@ from nightledger.storage.scratch import materialize
 # Cells of up to 2**38 seconds cover any interval within the years 1 to 9999.
 _CELL_LEVELS = "explode(sequence(0, 38)) AS level"
 
+_JOIN_NAMES = {
+    "effective_from": "_from",
+    "effective_to": "_to",
+    "_slot": "_version_slot",
+    "_first_slot": "_version_first_slot",
+}
+_JOIN_COLUMNS = ("_key", "_slot", "_first_slot", *_JOIN_NAMES.values())
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -25,11 +33,13 @@ class Timeline:
 
     Versions may overlap, repeat and leave gaps. ``hot`` names the keys with so many versions that
     trying each in turn would be slow; every operation has a separate, exact plan for those.
+    ``busy`` may name keys that very many rows will look up, which ``look_up`` then salts.
     """
 
     versions: DataFrame
     key: str
     hot: HotKeys
+    busy: HotKeys = field(default_factory=HotKeys)
 
     @classmethod
     def of(cls, history: DataFrame, key: str) -> Timeline:
@@ -61,23 +71,25 @@ class Timeline:
 
         ``key`` is the rows' key column, if it is named differently. ``how`` is inner or left.
         """
+        key = key or self.key
         if self.hot:
-            rows = self._on_grid(rows, key or self.key, F.expr(_slot(at)))
-        valid = f"{at} BETWEEN _from AND _to"
-        return self._join(rows, key or self.key, valid, how).drop("_from", "_to")
+            rows = self._on_grid(rows, key, F.expr(f"{_slot_number(at)} AS _slot"))
+        valid = self._same_place(key) & F.expr(f"{at} BETWEEN _from AND _to")
+        joined = self.busy.salted_join(rows, at, self._join_side(), ["_key"], valid, how)
+        return joined.drop(*_JOIN_COLUMNS)
 
-    def intersect(self, periods: DataFrame, key: str | None = None) -> DataFrame:
+    def intersect(self, periods: DataFrame) -> DataFrame:
         """Cut each period down to its overlap with each version, and add that one's attributes."""
         overlap = "effective_from <= _to AND _from <= effective_to"
         if self.hot:
-            periods = self._on_grid(periods, key or self.key, _covered_slots())
+            periods = self._on_grid(periods, self.key, _covered_slots())
             # A pair may share several slots, and counts only in the first of them.
             overlap += " AND (_first_slot OR _version_first_slot)"
         return (
-            self._join(periods, key or self.key, overlap, "inner")
+            skew_join(periods, self._join_side(), self._same_place(self.key) & F.expr(overlap))
             .withColumn("effective_from", F.greatest("effective_from", "_from"))
             .withColumn("effective_to", F.least("effective_to", "_to"))
-            .drop("_from", "_to")
+            .drop(*_JOIN_COLUMNS)
         )
 
     def stays(self) -> Timeline:
@@ -124,23 +136,15 @@ class Timeline:
         )
         return replace(self, versions=pieces)
 
-    def _join(self, rows: DataFrame, key: str, in_time: str, how: str) -> DataFrame:
-        """An equi-join on the key, and on the slot if there are hot keys, filtered by time."""
-        versions, same_key = self.versions, f"{key} = _key"
+    def _join_side(self) -> DataFrame:
+        """The versions under names that cannot clash, once for each slot if there are hot keys."""
+        versions = self.versions
         if self.hot:
             versions = self._on_grid(versions, self.key, _covered_slots())
-            same_key += " AND _slot = _version_slot"
-        versions = versions.withColumnsRenamed(
-            {
-                self.key: "_key",
-                "effective_from": "_from",
-                "effective_to": "_to",
-                "_slot": "_version_slot",
-                "_first_slot": "_version_first_slot",
-            }
-        )
-        joined = skew_join(rows, versions, F.expr(f"{same_key} AND {in_time}"), how)
-        return joined.drop("_key", "_slot", "_version_slot", "_first_slot", "_version_first_slot")
+        return versions.withColumnsRenamed({self.key: "_key", **_JOIN_NAMES})
+
+    def _same_place(self, key: str) -> Column:
+        return F.expr(f"{key} = _key AND _slot = _version_slot" if self.hot else f"{key} = _key")
 
     def _on_grid(self, rows: DataFrame, key: str, slots: Column) -> DataFrame:
         """Add the slot columns that ``slots`` computes from the grid of each row's key."""
@@ -236,12 +240,7 @@ def _slot_number(at: str) -> str:
     return f"coalesce(CAST({clamped} - _origin AS bigint) DIV _width, 0)"
 
 
-def _slot(at: str) -> str:
-    return f"{_slot_number(at)} AS _slot"
-
-
 def _covered_slots() -> Column:
     slots = f"sequence({_slot_number('effective_from')}, {_slot_number('effective_to')})"
-    return F.inline(
-        F.expr(f"transform({slots}, (slot, i) -> named_struct('_slot', slot, '_first_slot', i = 0))")
-    )
+    numbered = "(slot, position) -> named_struct('_slot', slot, '_first_slot', position = 0)"
+    return F.inline(F.expr(f"transform({slots}, {numbered})"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from nightledger.fraud import rules
+from nightledger.fraud.lookback import CARD_MOMENT
 from nightledger.fraud.ownership import Ownership
-from nightledger.fraud.patterns import CARD_MOMENT
 from nightledger.functions.banking import ATTEMPT_ORDER, has_card_and_time, is_success
 from nightledger.history.cities import city_ranges
 from nightledger.storage.warehouse import Load, Table

@@ -87,6 +87,18 @@ def test_the_owner_join_splits_a_hot_card(at_scale):
     assert "skew=true" in plan_of(owned)
 
 
+def test_a_busy_card_is_salted_long_before_spark_would_split_it(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set(MAX_WINDOW_ROWS, "5000")
+    book, payments = ledger(session, []), a_third_on_one_card(session, seconds=86_399)
+    ownership = Ownership.of(book.cards, book.accounts, book.clients, traffic=payments)
+    tasks = ownership.owned_successes(payments).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(rows for _, rows in tasks) == 40_000
+    assert max(rows for _, rows in tasks) < 20_000
+
+
 def test_a_join_between_aggregates_of_its_key_is_still_split(at_scale):
     at_scale.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     payments = a_third_on_one_card(at_scale, seconds=86_399)
