@@ -36,7 +36,7 @@ def spending_around(
     seconds_before: int = 7 * DAY_SECONDS,
     seconds_after: int = DAY_SECONDS,
 ) -> DataFrame:
-    """For each (``client_id``, ``changed_at``) with spending after it: that, and the spending before.
+    """The spending after and before each (``client_id``, ``changed_at``) that has any after it.
 
     Changes and transactions are not paired. Each change places three markers on its client's
     timeline, and its totals are differences of the running totals at the markers.

@@ -29,19 +29,24 @@ def client_rings(clients: DataFrame) -> DataFrame:
     )
     everyone = clients.select("client_id").where("client_id IS NOT NULL").distinct()
     return everyone.join(linked, "client_id", "left").selectExpr(
-        "client_id", "coalesce(ring_id, client_id) AS ring_id", "coalesce(ring_size, 1) AS ring_size"
+        "client_id",
+        "coalesce(ring_id, client_id) AS ring_id",
+        "coalesce(ring_size, 1) AS ring_size",
     )
 
 
 def distances_to_blacklist(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     """How many links separate each connected client from a holder of a blacklisted passport."""
     passports = blacklist.select("passport_num").distinct()
-    listed = skew_join(clients.where("client_id IS NOT NULL"), passports, "passport_num", "left_semi")
-    reached = nearest_sources(held_identifiers(clients), listed.selectExpr("client_id AS node"))
+    listed = skew_join(clients, passports, "passport_num", "left_semi")
+    sources = listed.selectExpr("client_id AS node").dropna()
+    reached = nearest_sources(held_identifiers(clients), sources)
     return reached.toDF("client_id", "hops", "nearest_listed")
 
 
-def spread_suspicion(transactions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def spread_suspicion(
+    transactions: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Score cards and terminals by how close successful payments put them to disputed cards."""
     edges = transactions.where(is_success()).selectExpr("card_num AS card", "terminal").dropna()
     disputed_cards = transactions.where("disputed").select("card_num")

@@ -1,4 +1,6 @@
-WITH listed AS (SELECT passport_num, min(entry_dt) AS listed_dt FROM (${blacklist_entries}) GROUP BY ALL),
+WITH listed AS (
+    SELECT passport_num, min(entry_dt) AS listed_dt FROM (${blacklist_entries}) GROUP BY ALL
+),
 spent AS (
     SELECT passport_num, listed_dt, amt, listed_dt - trans_date::DATE AS days_before
     FROM (${owned_successes}) JOIN listed ON passport = passport_num

@@ -24,7 +24,7 @@ def repeated_ids(transactions: DataFrame) -> DataFrame:
 
 
 def arrival_lags(transactions: DataFrame) -> DataFrame:
-    """For each transaction day, how many of its rows came before, with and after that day's file."""
+    """For each transaction day, how many of its rows came before, with and after its own file."""
     deliveries = transactions.groupBy(day_of("trans_date").alias("trans_dt"), "load_dt").agg(
         F.expr("count(*) AS rows"), money_total(where=is_success()).alias("amt")
     )

@@ -18,17 +18,19 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     days = day_array(distinct_days(snapshots, "file_dt"))
     comparison = ["position", "terminal_id"]
     presence = [F.expr("bool_or(now) AS now"), F.expr("bool_or(before) AS before")]
+    one_sided = F.expr("bool_or(now != before)")
+    roles = "stack(2, next - 1, true, false, next, false, true) AS (position, now, before)"
     change_type = "CASE WHEN NOT before THEN 'added' WHEN NOT now THEN 'removed' ELSE 'changed' END"
     return (
         snapshots.where("terminal_id IS NOT NULL")
         .withColumn("next", F.array_position(days, F.col("file_dt")).cast("int"))
-        .selectExpr("*", "stack(2, next - 1, true, false, next, false, true) AS (position, now, before)")
+        .selectExpr("*", roles)
         .groupBy(*comparison, "terminal_city", "terminal_type", "terminal_address")
         .agg(*presence)
         .groupBy(*comparison, "terminal_city")
-        .agg(*presence, F.expr("bool_or(now != before) AS differs"))
+        .agg(*presence, one_sided.alias("differs"))
         .groupBy(*comparison)
-        .agg(*presence, F.expr("bool_or(differs) AS differs"), F.expr("bool_or(now != before) AS moved"))
+        .agg(*presence, F.expr("bool_or(differs) AS differs"), one_sided.alias("moved"))
         .where("differs")
         .select(
             F.get(days, "position").alias("file_dt"),

@@ -16,7 +16,7 @@ _PARENTS = {CARDS: ("account_num", ACCOUNTS), ACCOUNTS: ("client", CLIENTS)}
 
 
 def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faults of keys, stamps and parent links in the source tables that would damage history."""
+    """The faulty keys, stamps and parent links of the source tables that would damage history."""
     data = BankData(spark, data_dir)
 
     def audit(dimension: Dimension) -> DataFrame:

@@ -88,16 +88,20 @@ def likely_duplicate_clients(clients: DataFrame, max_edits: int = 2) -> DataFram
         .where("document IS NOT NULL")
         .distinct()
     )
-    names = people.groupBy("block", "text").agg(F.expr("min(client_id) != max(client_id) AS shared"))
+    names = people.groupBy("block", "text").agg(
+        F.expr("min(client_id) != max(client_id) AS shared")
+    )
     namesakes = names.where("shared").selectExpr(
         "block", "text AS text_a", "text AS text_b", "0 AS distance"
     )
     alike = similar_texts(names.drop("shared"), max_edits).unionByName(namesakes)
     first = people.toDF("block", "text_a", "id_a", "document")
     second = people.toDF("block", "text_b", "id_b", "document")
+    with_partner = skew_join(first, alike, ["block", "text_a"])
     return (
-        skew_join(skew_join(first, alike, ["block", "text_a"]), second, ["block", "text_b", "document"])
+        skew_join(with_partner, second, ["block", "text_b", "document"])
         .where("id_a != id_b")
-        .groupBy(F.expr("least(id_a, id_b) AS client_a"), F.expr("greatest(id_a, id_b) AS client_b"))
-        .agg(F.expr("min(distance) AS distance"), F.expr("bool_or(document != '') AS same_passport"))
+        .selectExpr("*", "least(id_a, id_b) AS client_a", "greatest(id_a, id_b) AS client_b")
+        .groupBy("client_a", "client_b")
+        .agg(F.expr("min(distance) AS distance"), F.expr("max(document != '') AS same_passport"))
     )

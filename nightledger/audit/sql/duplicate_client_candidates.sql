@@ -1,7 +1,7 @@
 WITH named AS (
     SELECT client_id, date_of_birth, passport_num,
-        lower(rtrim(format('{} {} {}', last_name, ifnull(first_name, ''), ifnull(patronymic, '')), ' '))
-            AS name
+        lower(rtrim(format('{} {} {}', last_name, ifnull(first_name, ''),
+            ifnull(patronymic, '')), ' ')) AS name
     FROM (${source_rows})
     WHERE client_id IS NOT NULL AND last_name IS NOT NULL
 ),
@@ -9,7 +9,8 @@ compared AS (
     -- levenshtein() counts bytes, so each pair is first spelled with one byte for each letter.
     SELECT a.client_id AS client_a, b.client_id AS client_b,
         (a.passport_num = b.passport_num) IS TRUE AS same_passport,
-        array_to_string(list_distinct(regexp_extract_all(a.name || b.name, '(?s).')), '') AS letters,
+        array_to_string(list_distinct(regexp_extract_all(a.name || b.name, '(?s).')), '')
+            AS letters,
         array_to_string([chr(code::INTEGER) FOR code IN range(1, 128)], '') AS bytes,
         levenshtein(translate(a.name, letters, bytes), translate(b.name, letters, bytes)) AS edits
     FROM named a

@@ -1,7 +1,8 @@
 WITH source AS (${source_states}),
 keyed AS (
     SELECT *, CASE dimension WHEN 'cards' THEN state.account_num ELSE state.client END AS parent,
-        CASE dimension WHEN 'cards' THEN 'accounts' WHEN 'accounts' THEN 'clients' END AS parent_table,
+        CASE dimension WHEN 'cards' THEN 'accounts' WHEN 'accounts' THEN 'clients' END
+            AS parent_table,
         count(*) OVER same_key AS copies, count(DISTINCT state) OVER same_key AS variants
     FROM source
     WHERE entity_key IS NOT NULL

@@ -9,17 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import in_parallel
+from nightledger.fraud.lookback import CARD_MOMENT
 from nightledger.functions.banking import full_name, is_success
-from nightledger.functions.versions import INTERVAL_COLUMNS
+from nightledger.functions.versions import is_live
 from nightledger.model import ACCOUNTS, CARDS, CLIENTS
-from nightledger.operators.rows import union_all
 from nightledger.operators.skew import HotKeys, skew_join
 from nightledger.operators.timeline import Timeline
 from nightledger.storage.scratch import materialize
 
-# Why a successful transaction has no owner, by how far the chain of look-ups gets.
-MISSING_LINKS = ("unknown_card", "deleted_card", "no_account", "no_client")
-
 # Flattening the histories pays off while hot keys add at most this many periods per card version.
 _MAX_PERIODS_PER_VERSION = 4
 
@@ -95,22 +92,32 @@ class Ownership:
 
     def unowned_successes(self, transactions: DataFrame) -> DataFrame:
         """The successful transactions without any complete chain, with the first missing link."""
-        stages = (
-            self.cards.versions,
-            self._live_cards().versions,
-            self._periods_on_accounts(),
-            self.periods(),
-        )
-        progress = union_all(
-            periods.select(CARDS.key, *INTERVAL_COLUMNS, F.lit(links).alias("links"))
-            for links, periods in enumerate(stages, start=1)
+        suspects = transactions.where(is_success())
+        first_link, *further_links = self._links()
+        if not further_links:
+            # One look-up clears most rows, so that only the rest are followed link by link.
+            unowned = first_link.look_up(suspects, "trans_date", how="left_anti")
+            suspects = materialize(unowned, "unowned")
+
+        traced = suspects.select(*CARD_MOMENT).dropna().distinct()
+        live_account = F.when(is_live(), F.col(ACCOUNTS.key)).alias(ACCOUNTS.key)
+        for link in (
+            self.cards.select(live_account, "deleted_flg"),
+            self.accounts.select("client_id", "acc_deleted_flg"),
+            self.clients.select("fio"),
+        ):
+            traced = link.look_up(traced, "trans_date", how="left")
+        missing_link = (
+            F.when(F.count("deleted_flg") == 0, "unknown_card")
+            .when(F.count_if(is_live()) == 0, "deleted_card")
+            .when(F.count("acc_deleted_flg") == 0, "no_account")
+            .when(F.count("fio") == 0, "no_client")
         )
-        reached = Timeline.of(materialize(progress, "progress"), CARDS.key)
-        furthest = replace(reached, busy=self.cards.busy).extremes(links=(F.max, "links"))
-        traced = furthest.look_up(transactions.where(is_success()), "trans_date", how="left")
-        missing_link = F.get(F.lit(list(MISSING_LINKS)), F.expr("coalesce(links, 0)"))
-        reason = F.when(F.isnull("trans_date"), "no_time").otherwise(missing_link)
-        return traced.withColumn("reason", reason).where("reason IS NOT NULL").drop("links")
+        reasons = traced.groupBy(*CARD_MOMENT).agg(missing_link.alias("reason"))
+        reason = """CASE WHEN trans_date IS NULL THEN 'no_time'
+                         WHEN card_num IS NULL THEN 'unknown_card' ELSE reason END"""
+        explained = skew_join(suspects, reasons, CARD_MOMENT, "left")
+        return explained.withColumn("reason", F.expr(reason)).where("reason IS NOT NULL")
 
     def _links(self) -> tuple[Timeline, ...]:
         """The look-ups that lead from a card to its owner.

@@ -49,7 +49,10 @@ def corrections(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         union_all(sides)
         .groupBy(*FINDING_COLUMNS)
-        .agg(F.expr("count_if(NOT rebuilt) AS rows_before"), F.expr("count_if(rebuilt) AS rows_after"))
+        .agg(
+            F.expr("count_if(NOT rebuilt) AS rows_before"),
+            F.expr("count_if(rebuilt) AS rows_after"),
+        )
         .where("rows_before != rows_after")
     )
 

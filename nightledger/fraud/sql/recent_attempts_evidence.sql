@@ -1,7 +1,9 @@
 WITH bands AS (
     SELECT a.card_num, a.trans_date, list(e ORDER BY
         e.trans_date, e.trans_id NULLS FIRST, e.amt NULLS FIRST, e.oper_result NULLS FIRST) AS band
-    FROM (SELECT DISTINCT card_num, trans_date FROM card_transactions WHERE oper_result = 'SUCCESS') a
+    FROM (
+        SELECT DISTINCT card_num, trans_date FROM card_transactions WHERE oper_result = 'SUCCESS'
+    ) a
     JOIN card_transactions e ON e.card_num = a.card_num
         AND date_diff('second', e.trans_date, a.trans_date) BETWEEN 1 AND 1200
     GROUP BY a.card_num, a.trans_date

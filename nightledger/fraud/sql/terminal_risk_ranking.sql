@@ -1,7 +1,8 @@
 WITH flags AS MATERIALIZED (${transaction_rule_flags}),
 totals AS (
     SELECT terminal_city, terminal, count(*) AS total_rows,
-        count(*) FILTER (passport_hit OR account_hit OR multi_city_hit OR probing_hit) AS flagged_rows
+        count(*) FILTER (passport_hit OR account_hit OR multi_city_hit OR probing_hit)
+            AS flagged_rows
     FROM flags t, LATERAL (
         SELECT DISTINCT terminal_city FROM terminal_hist h
         WHERE h.terminal_id = t.terminal AND h.deleted_flg = 'N' AND h.terminal_city IS NOT NULL

@@ -28,7 +28,8 @@ def attribute_changes(history: DataFrame, key: str, attributes: Sequence[str]) -
         return met.selectExpr(*handover, unpivoted).distinct()
 
     old, new = values(ending, starting, "old_value"), values(starting, ending, "new_value")
-    return skew_join(old, new, [*handover, "attribute"]).where("old_value IS DISTINCT FROM new_value")
+    compared = skew_join(old, new, [*handover, "attribute"])
+    return compared.where("old_value IS DISTINCT FROM new_value")
 
 
 def change_moments(history: DataFrame, key: str, attribute: str) -> DataFrame:

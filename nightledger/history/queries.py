@@ -31,7 +31,7 @@ def dimensions_as_of(
 
 
 def client_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Client history as a log of the old and new value of every changed field, deletions included."""
+    """Client history as a log of the old and new value of each changed field or deletion flag."""
     clients = BankData(spark, data_dir).history(CLIENTS)
     fields = [*attribute_columns(clients.drop(CLIENTS.key)), "deleted_flg"]
     return attribute_changes(clients, CLIENTS.key, fields)

@@ -47,7 +47,9 @@ def expiring_documents(
     """
     in_period = f"expires BETWEEN DATE '{first}' AND DATE '{last}'"
     card_rows = current_rows(cards, "card_num", "account_num")
-    account_rows = current_rows(accounts, "account_num", "client AS client_id", "valid_to AS expires")
+    account_rows = current_rows(
+        accounts, "account_num", "client AS client_id", "valid_to AS expires"
+    )
     expiring_accounts = account_rows.where(in_period)
     passports = current_rows(
         clients, "client_id", "passport_num AS document", "passport_valid_to AS expires"
@@ -60,11 +62,11 @@ def expiring_documents(
     holders = passports.select("client_id").distinct()
     holdings = skew_join(account_rows.drop("expires").distinct(), holders, "client_id", "left_semi")
     holders_cards = skew_join(card_rows, holdings, "account_num")
+    by_passport = with_card_count(passports, holders_cards, "client_id")
+    by_account = with_card_count(expiring_accounts, card_rows, "account_num")
     listed = [
-        with_card_count(passports, holders_cards, "client_id").withColumn("kind", F.lit("passport")),
-        with_card_count(expiring_accounts, card_rows, "account_num").selectExpr(
-            "*", "account_num AS document", "'account' AS kind"
-        ),
+        by_passport.selectExpr("*", "'passport' AS kind"),
+        by_account.selectExpr("*", "'account' AS kind", "account_num AS document"),
     ]
     return union_all(listed).selectExpr(
         "kind", "client_id", "document", "expires", "coalesce(cards, 0) AS cards"

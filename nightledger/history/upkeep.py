@@ -17,7 +17,8 @@ def with_right_ends(history: DataFrame, key: str) -> DataFrame:
     """
     versions = history.withColumn("stored_to", F.col("effective_to"))
     placeable = F.expr(f"{key} IS NOT NULL AND effective_from IS NOT NULL")
-    return end_at_successor(versions.where(placeable), [key]).unionByName(versions.where(~placeable))
+    ended = end_at_successor(versions.where(placeable), [key])
+    return ended.unionByName(versions.where(~placeable))
 
 
 def timeline_faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:

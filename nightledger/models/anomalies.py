@@ -52,8 +52,12 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
         f"""IF(size < usual, {_LOW_AMOUNT_WEIGHT}D, 1) * pow(size - usual, 2)
             / (2 * greatest(usual_square - usual * usual, {_LEAST_VARIANCE}D))"""
     )
-    own_rhythm = F.expr(f"IF(night, own_nights / {night_share}D, (1 - own_nights) / {1 - night_share}D)")
+    own_rhythm = F.expr(
+        f"IF(night, own_nights / {night_share}D, (1 - own_nights) / {1 - night_share}D)"
+    )
     hour_surprise = -F.log(F.get(F.lit(hour_shares), "hour") * own_rhythm)
-    return skew_join(rows, habits, "card_num").select(
-        "trans_id", "card_num", "trans_date", "amt", (amount_surprise + hour_surprise).alias("score")
+    return (
+        skew_join(rows, habits, "card_num")
+        .withColumn("score", amount_surprise + hour_surprise)
+        .select("trans_id", "card_num", "trans_date", "amt", "score")
     )

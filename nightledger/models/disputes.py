@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.fraud.rules import behaviour_flags, multi_city_hit, probing_hit
+from nightledger.fraud.rules import behaviour_flags
 from nightledger.functions.banking import is_night, is_success
 from nightledger.functions.clock import day_of
 from nightledger.models.features import log_amount, shrunk_mean
@@ -17,18 +17,20 @@ from nightledger.operators.ordered import earlier_rows
 from nightledger.operators.rows import union_all
 from nightledger.operators.skew import skew_join
 
-FEATURES = (
-    "log_amt",
-    "no_amount",
-    "above_habit",
-    "log_earlier_rows",
-    "at_night",
-    "cash_out",
-    "transfer",
-    "multi_city",
-    "rare_multi_city",
-    "probing",
-)
+# Each feature as an SQL expression. One that cannot be computed for a row counts as zero.
+FEATURES = {
+    "size": "log_amt",
+    "no_amount": "amt IS NULL",
+    "above_habit": "log_amt - usual_log_amt",
+    "card_activity": "log1p(earlier_rows)",
+    "at_night": "night",
+    "cash_out": "oper_type = 'CASHOUT'",
+    "transfer": "oper_type = 'TRANSFER'",
+    "multi_city": "multi_city_hit",
+    # A card that many people use at once is always in several cities, which then says little.
+    "telling_multi_city": "int(multi_city_hit) / (1 + coalesce(earlier_rows, 0) / 100)",
+    "probing": "probing_hit",
+}
 SCORED_COLUMNS = ("trans_id", "card_num", "trans_date", "amt", "disputed")
 
 
@@ -47,21 +49,10 @@ def dispute_features(transactions: DataFrame, terminals: DataFrame) -> DataFrame
     )
     with_card = skew_join(behaviour_flags(dated, terminals), habits, card_day, "left")
     rows = union_all([with_card, dated.where(is_success()).where("card_num IS NULL")])
-    features = {
-        "log_amt": F.col("log_amt"),
-        "no_amount": F.isnull("amt"),
-        "above_habit": F.col("log_amt") - shrunk_mean("earlier_total", "earlier_rows", "log_amt", 1),
-        "log_earlier_rows": F.log1p("earlier_rows"),
-        "at_night": is_night(),
-        "cash_out": F.expr("oper_type = 'CASHOUT'"),
-        "transfer": F.expr("oper_type = 'TRANSFER'"),
-        "multi_city": multi_city_hit(),
-        # A card that many people use at once is always in several cities.
-        "rare_multi_city": multi_city_hit().cast("int") / F.expr("1 + coalesce(earlier_rows, 0) / 100"),
-        "probing": probing_hit(),
-    }
-    numbers = (features[name].cast("double").alias(name) for name in FEATURES)
-    return rows.select(*SCORED_COLUMNS, *numbers).fillna(0.0, list(FEATURES))
+    usual = shrunk_mean("earlier_total", "earlier_rows", prior="log_amt", prior_rows=1)
+    numbers = (f"coalesce(double({value}), 0D) AS {name}" for name, value in FEATURES.items())
+    described = rows.withColumns({"usual_log_amt": usual, "night": is_night()})
+    return described.selectExpr(*SCORED_COLUMNS, *numbers)
 
 
 def train_dispute_model(features: DataFrame, before: date, model_path: str) -> None:

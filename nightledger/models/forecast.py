@@ -22,7 +22,9 @@ def daily_city_counts(transactions: DataFrame, terminals: DataFrame) -> DataFram
     )
 
 
-def forecast_volume(counts: DataFrame, start: date, horizon: int = 7, memory: int = 21) -> DataFrame:
+def forecast_volume(
+    counts: DataFrame, start: date, horizon: int = 7, memory: int = 21
+) -> DataFrame:
     """Forecast ``horizon`` days from ``start`` out of the ``memory`` days before, beside actuals.
 
     Small cities borrow the rhythm of the whole bank, since a few weeks of their own are noise.
@@ -35,7 +37,9 @@ def forecast_volume(counts: DataFrame, start: date, horizon: int = 7, memory: in
     profile = [F.expr(f"array({by_weekday}) AS totals"), F.expr(f"sum(actual) / {memory} AS level")]
 
     totals, level = known.agg(*profile).first()
-    rhythm = [totals[d] / (occurrences[d] * level) if level and occurrences[d] else 1.0 for d in range(7)]
+    rhythm = [
+        totals[d] / (occurrences[d] * level) if level and occurrences[d] else 1.0 for d in range(7)
+    ]
 
     weekday = F.weekday("trans_dt")
     seen = F.get("totals", weekday) + _PRIOR_TRANSACTIONS * F.get(F.lit(rhythm), weekday)

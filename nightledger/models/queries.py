@@ -13,7 +13,11 @@ from nightledger.storage.scratch import materialize, scratch_folder
 
 
 def dispute_classifier(
-    spark: SparkSession, data_dir: str, *, start: date = HOLDOUT_START, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = HOLDOUT_START,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Learn from the disputes before ``start``, and score the successes from that day on."""
     data = BankData(spark, data_dir)
@@ -33,7 +37,8 @@ def card_behaviour_segments(
     spark: SparkSession, data_dir: str, *, model_path: str | None = None
 ) -> DataFrame:
     """Each card's traits and its place among five behaviour segments."""
-    profiles = materialize(segments.card_profiles(BankData(spark, data_dir).transactions()), "cards")
+    transactions = BankData(spark, data_dir).transactions()
+    profiles = materialize(segments.card_profiles(transactions), "profiles")
     if profiles.isEmpty():
         return profiles.drop("log_transactions").withColumn("segment", F.lit(0))
     model_path = model_path or scratch_folder(spark, "model").path("segments")

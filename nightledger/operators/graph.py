@@ -38,8 +38,9 @@ def nearest_sources(holdings: DataFrame, sources: DataFrame) -> DataFrame:
     the last two levels or the next, so the cost of a step does not grow with the nodes visited.
     """
     spark = holdings.sparkSession
-    shared = holdings.groupBy("token").agg(F.expr("min(node) != max(node) AS shared")).where("shared")
-    links = materialize(skew_join(holdings, shared, "token", "left_semi").distinct(), "links")
+    usage = holdings.groupBy("token").agg(F.expr("min(node) != max(node) AS shared"))
+    shared = skew_join(holdings, usage.where("shared"), "token", "left_semi")
+    links = materialize(shared.distinct(), "links")
     levels = scratch_folder(spark, "levels")
     frontier = sources.distinct().selectExpr("node", "0 AS hops", "node AS source")
     read_levels = spark.read.schema(frontier.schema).option("recursiveFileLookup", True).parquet
@@ -102,7 +103,7 @@ def bipartite_page_rank(
 
 
 def _numbered(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes with a number each, and the edges between numbers, which are far cheaper to join."""
+    """The nodes with a number each, and the edges between numbers, which join faster than ids."""
     first, second = edges.columns
     ends = edges.unpivot([], [first, second], "node_type", "node_id")
     marks = sources.toDF("node_id").selectExpr("*", f"'{first}' AS node_type", "1 AS mark")

@@ -45,10 +45,11 @@ def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
         for shift in range(-part, part + 1)
         if abs(shorter_by - shift) <= max_edits - part
     ]
+    each_probe = f"stack({len(probes)}, {', '.join(probes)}) AS (shorter_by, part, shift)"
     start, end = f"part * size DIV {parts}", f"(part + 1) * size DIV {parts}"
     segment = f"substr(text, {start} + shift + 1, {end} - {start})"
     return (
-        texts.selectExpr("*", f"stack({len(probes)}, {', '.join(probes)}) AS (shorter_by, part, shift)")
+        texts.selectExpr("*", each_probe)
         .withColumn("size", F.expr("length(text) - shorter_by"))
         .where(f"size >= 0 AND {start} + shift >= 0")
         .selectExpr(

@@ -94,7 +94,7 @@ class HotKeys:
         on: Column,
         how: str,
     ) -> DataFrame:
-        """An inner or left join in which the hot keys of ``rows`` are spread over many tasks.
+        """An inner or any left join in which the hot keys of ``rows`` are spread over many tasks.
 
         Each of their rows gets a salt from its own ``spread_by`` value, so a retried task sends it
         to the same place. Their few partners in ``other`` are copied to every salt.
@@ -109,7 +109,8 @@ class HotKeys:
         salts = f"nvl2(_hot, {_SALTS}, 1)"
         scattered = with_salt(rows, self.keys, f"pmod(hash({spread_by}), {salts}) AS _salt")
         copied = with_salt(other, other_keys, f"explode(sequence(0, {salts} - 1)) AS _copy")
-        return skew_join(scattered, copied, on & F.expr("_salt = _copy"), how).drop("_salt", "_copy")
+        joined = skew_join(scattered, copied, on & F.expr("_salt = _copy"), how)
+        return joined.drop("_salt", "_copy")
 
 
 def skew_join(

@@ -16,7 +16,7 @@ from nightledger.operators.skew import HotKeys, group_limit, skew_join
 from nightledger.storage.scratch import materialize
 
 # Cells of up to 2**38 seconds cover any interval within the years 1 to 9999.
-_CELL_LEVELS = "explode(sequence(0, 38)) AS level"
+_TOP_LEVEL = 38
 
 _JOIN_NAMES = {
     "effective_from": "_from",
@@ -58,7 +58,8 @@ class Timeline:
 
     def select(self, *attributes: Column | str) -> Timeline:
         """This timeline with other attributes."""
-        return replace(self, versions=self.versions.select(self.key, *INTERVAL_COLUMNS, *attributes))
+        versions = self.versions.select(self.key, *INTERVAL_COLUMNS, *attributes)
+        return replace(self, versions=versions)
 
     def stored(self) -> Timeline:
         """This timeline written to scratch space, for use in many plans."""
@@ -69,7 +70,7 @@ class Timeline:
     ) -> DataFrame:
         """Add to each row the attributes of every version valid at its time ``at``.
 
-        ``key`` is the rows' key column, if it is named differently. ``how`` is inner or left.
+        ``key`` is the rows' key column, if named differently. ``how`` is any left join or inner.
         """
         key = key or self.key
         if self.hot:
@@ -100,19 +101,18 @@ class Timeline:
         """
         keys = [self.key, *self.attributes]
 
-        def unite(versions: DataFrame, preceding: Preceding) -> DataFrame:
-            starts = versions.groupBy(*keys, "effective_from").agg(
-                F.expr("max(effective_to) AS effective_to"), F.expr("count(*) AS versions")
+        def by_start(versions: DataFrame) -> DataFrame:
+            return versions.groupBy(*keys, "effective_from").agg(
+                F.expr("max(effective_to) AS effective_to"), F.expr("sum(versions) AS versions")
             )
+
+        def unite(versions: DataFrame, preceding: Preceding) -> DataFrame:
+            starts = by_start(versions.withColumn("versions", F.lit(1)))
             starts = preceding(starts, ["effective_from"], reach=(F.max, "effective_to"))
             opening = "IF(effective_from <= reach + INTERVAL 1 SECOND, NULL, effective_from)"
             starts = starts.withColumn("opening", F.expr(opening))
-            starts = preceding(starts, ["effective_from"], last_opening=(F.max, "opening"))
-            return (
-                starts.withColumn("effective_from", F.coalesce("opening", "last_opening"))
-                .groupBy(*keys, "effective_from")
-                .agg(F.expr("max(effective_to) AS effective_to"), F.expr("sum(versions) AS versions"))
-            )
+            starts = preceding(starts, ["effective_from"], opened=(F.max, "opening"))
+            return by_start(starts.withColumn("effective_from", F.coalesce("opening", "opened")))
 
         return replace(self, versions=in_key_order(self.versions, keys, unite, self.hot))
 
@@ -209,7 +209,7 @@ def _extremes_in_cells(versions: DataFrame, key: str, folds: Mapping[str, Callab
     spans = versions.withColumn("beyond", plus_seconds("effective_to", 1))
     cells = (
         spans.withColumns({"lo": epoch_seconds("effective_from"), "hi": epoch_seconds("beyond")})
-        .selectExpr("*", _CELL_LEVELS)
+        .selectExpr("*", "explode(sequence(0, int(log2(hi - lo + 1)))) AS level")
         .selectExpr("*", "-(-lo >> level) AS first_cell", "(hi >> level) - 1 AS last_cell")
         .where("first_cell <= last_cell")
         .withColumn("cell", F.explode(F.array("first_cell", "last_cell")))
@@ -222,7 +222,7 @@ def _extremes_in_cells(versions: DataFrame, key: str, folds: Mapping[str, Callab
     )
     return (
         pieces.withColumn("second", epoch_seconds("edge"))
-        .selectExpr("*", _CELL_LEVELS)
+        .selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
         .withColumn("cell", F.expr("second >> level"))
         .join(cells, [key, "level", "cell"])
         .groupBy(

@@ -48,7 +48,8 @@ def ingest_branches(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         lines = check_lines(split_text_files(candidates.where(is_text)))
         sheets = materialize(workbooks.decode_workbooks(candidates.where(~is_text)), "workbooks")
 
-        faults = [lines.where("line IS NULL OR reason IS NOT NULL"), sheets.where("problem IS NOT NULL")]
+        bad_lines = lines.where("line IS NULL OR reason IS NOT NULL")
+        faults = [bad_lines, workbooks.unreadable_workbooks(sheets)]
         tried = materialize(_tried_days(candidates, faults), "branch-days")
         loaded = tried.where("status = 'loaded'").select(*_FOLDER_DAY)
         good_lines, good_sheets = (
@@ -107,7 +108,8 @@ def _tried_days(candidates: DataFrame, faults: list[DataFrame]) -> DataFrame:
 
 def _write_transactions(load: Load, lines: DataFrame) -> DataFrame:
     added = load.append(BRANCH_TRANSACTIONS, valid_transactions(lines, "folder"))
-    return added.read(BRANCH_TRANSACTIONS).selectExpr("folder", "load_dt", "amt", "1 AS transaction")
+    stored = added.read(BRANCH_TRANSACTIONS)
+    return stored.selectExpr("folder", "load_dt", "amt", "1 AS transaction")
 
 
 def _write_blacklist(load: Load, sheets: DataFrame) -> DataFrame:

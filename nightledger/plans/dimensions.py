@@ -129,7 +129,9 @@ def _claim_run(load: Load, job: str, run_time: datetime) -> bool:
     return True
 
 
-def _extract(load: Load, dimension: Dimension, table: DataFrame, since: datetime | None) -> DataFrame:
+def _extract(
+    load: Load, dimension: Dimension, table: DataFrame, since: datetime | None
+) -> DataFrame:
     """Stage the source and advance its mark. Returns the staged rows that have a key."""
     stage_source(load, dimension, table, since)
     staged = load.read(dimension.staged_changes)

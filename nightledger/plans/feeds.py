@@ -37,7 +37,7 @@ def as_facts(transactions: DataFrame) -> DataFrame:
 
 
 def store_lines(load: Load, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append valid lines to the facts and invalid ones to the quarantine. Returns both as stored."""
+    """Append valid lines to the facts and the rest to the quarantine. Returns both as stored."""
     checked = check_lines(lines)
     facts, rejects = in_parallel(
         load.spark,

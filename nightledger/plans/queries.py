@@ -32,7 +32,7 @@ from nightledger.sources.database import Database
 from nightledger.sources.inbox import TableInbox
 from nightledger.sources.transaction_feed import read_lines, write_lines
 from nightledger.storage.scratch import scratch_folder, scratch_warehouse
-from nightledger.storage.warehouse import Warehouse
+from nightledger.storage.warehouse import Load, Warehouse
 
 
 def nightly_warehouse_run(
@@ -65,21 +65,33 @@ def history_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_history_merge(
-    spark: SparkSession, data_dir: str, *, mark: datetime = SOURCE_MARK, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mark: datetime = SOURCE_MARK,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Account history after merging the accounts changed since ``mark`` and those deleted."""
     return _merged_history(BankData(spark, data_dir), model.ACCOUNTS, mark, run_time)
 
 
 def card_history_merge(
-    spark: SparkSession, data_dir: str, *, mark: datetime = SOURCE_MARK, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mark: datetime = SOURCE_MARK,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Card history after merging the cards changed since ``mark`` and those deleted."""
     return _merged_history(BankData(spark, data_dir), model.CARDS, mark, run_time)
 
 
 def client_history_merge(
-    spark: SparkSession, data_dir: str, *, mark: datetime = SOURCE_MARK, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mark: datetime = SOURCE_MARK,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Client history after merging the clients changed since ``mark`` and those deleted."""
     return _merged_history(BankData(spark, data_dir), model.CLIENTS, mark, run_time)
@@ -95,7 +107,9 @@ def client_history_resync(
     return end_as_text(warehouse.read(model.CLIENTS.history))
 
 
-def terminal_history_merge(spark: SparkSession, data_dir: str, *, mark: date = FILE_MARK) -> DataFrame:
+def terminal_history_merge(
+    spark: SparkSession, data_dir: str, *, mark: date = FILE_MARK
+) -> DataFrame:
     """Terminal history after folding in every daily snapshot later than ``mark``."""
     data = BankData(spark, data_dir)
     warehouse = _with_terminals(data, mark)
@@ -146,16 +160,17 @@ def load_marks_advance(
         for dimension in (model.ACCOUNTS, model.CARDS):
             control.advance_mark(load, dimension.name, mark)
 
+    def extract(load: Load, dimension: Dimension) -> tuple:
+        since = control.read_mark(load, dimension.name)
+        extracted = changed_rows(data.source(dimension), dimension, since)
+        return dimension.name, *astuple(dimensions.mark_extracted(load, dimension, extracted))
+
     moves = []
     for run_no in range(1, runs + 1):
+        # Each run opens the warehouse anew, so it knows only the marks that were stored.
         with Warehouse(spark, warehouse.root.location).load() as load:
-            steps = {}
-            for dimension in model.SOURCE_DIMENSIONS:
-                since = control.read_mark(load, dimension.name)
-                extracted = changed_rows(data.source(dimension), dimension, since)
-                steps[dimension.name] = partial(dimensions.mark_extracted, load, dimension, extracted)
-            done = zip(steps, in_parallel(spark, steps.values()), strict=True)
-        moves += [(run_no, name, *astuple(move)) for name, move in done]
+            extracts = [partial(extract, load, dimension) for dimension in model.SOURCE_DIMENSIONS]
+            moves += [(run_no, *move) for move in in_parallel(spark, extracts)]
     columns = (
         "run_no int, dimension string, old_mark timestamp_ntz, rows_extracted bigint, "
         "new_mark timestamp_ntz"

@@ -119,13 +119,11 @@ def report_summary(state: Snapshot) -> DataFrame:
         state.spark, control.reported_days(state).items(), "report_dt date, attempt int"
     )
     own = "CAST(event_dt AS date) = report_dt"
+    by_rule = (f"count_if({own} AND event_type = {r.value}) AS {r.label}_rows" for r in Rule)
     counts = (
         state.read(FRAUD_REPORT)
         .groupBy("report_dt")
-        .agg(
-            F.expr(f"count_if(NOT {own}) AS carried_rows"),
-            *(F.expr(f"count_if({own} AND event_type = {r.value}) AS {r.label}_rows") for r in Rule),
-        )
+        .agg(F.expr(f"count_if(NOT {own}) AS carried_rows"), *map(F.expr, by_rule))
     )
     return completed.join(counts, "report_dt", "left").fillna(0)
 

@@ -8,7 +8,8 @@ grown AS (
     SELECT DISTINCT dimension, entity_key, state, start_dt, TIMESTAMP '9999-12-31', 'N'
     FROM incoming i
     WHERE entity_key IS NOT NULL AND NOT EXISTS (
-        SELECT 1 FROM held h WHERE h.dimension = i.dimension AND h.state IS NOT DISTINCT FROM i.state
+        SELECT 1 FROM held h
+        WHERE h.dimension = i.dimension AND h.state IS NOT DISTINCT FROM i.state
     )
     UNION ALL
     SELECT dimension, entity_key, state, TIMESTAMP '2024-04-05 02:30:00', effective_to, 'Y'

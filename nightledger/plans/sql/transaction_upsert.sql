@@ -8,5 +8,5 @@ FROM card_transactions t
 WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.trans_id = t.trans_id)
 UNION ALL
 SELECT * EXCLUDE (line_id),
-    CASE WHEN trans_id IN (SELECT trans_id FROM card_transactions) THEN 'updated' ELSE 'inserted' END
+    if(trans_id IN (SELECT trans_id FROM card_transactions), 'updated', 'inserted')
 FROM winners

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    "spark.app.name": "nightledger",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Joins leave their strategy, and the splitting of hot keys, to measured sizes.
@@ -18,7 +19,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master`` it is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("nightledger").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -71,7 +71,7 @@ class FolderInbox:
         # A damaged snapshot must not pass for an empty one, which would delete every terminal.
         damaged = workbooks.unreadable_workbooks(decoded).orderBy("file_dt").first()
         if damaged:
-            log.error("Loading stops at %s, which is unreadable: %s", damaged.file_name, damaged.problem)
+            log.error("Stopping at the unreadable %s: %s", damaged.file_name, damaged.problem)
             days = [day for day in days if day < damaged.file_dt]
         return DailyFeeds(
             days,

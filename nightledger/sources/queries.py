@@ -35,7 +35,7 @@ def transaction_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_workbook_scan(
     spark: SparkSession, data_dir: str, *, unreadable_path: str | None = None
 ) -> DataFrame:
-    """The rows of all raw terminal workbooks. Unreadable ones are listed at ``unreadable_path``."""
+    """The rows of all terminal workbooks. Unreadable ones are listed at ``unreadable_path``."""
     rows = workbooks.terminal_rows(_scan(spark, data_dir, TERMINALS_FEED, unreadable_path))
     return rows.select(*_SHEET_ROW, *workbooks.TERMINAL_LAYOUT)
 
@@ -43,7 +43,7 @@ def terminal_workbook_scan(
 def blacklist_workbook_scan(
     spark: SparkSession, data_dir: str, *, unreadable_path: str | None = None
 ) -> DataFrame:
-    """The rows of all raw blacklist workbooks. Unreadable ones are listed at ``unreadable_path``."""
+    """The rows of all blacklist workbooks. Unreadable ones are listed at ``unreadable_path``."""
     rows = workbooks.blacklist_rows(_scan(spark, data_dir, BLACKLIST_FEED, unreadable_path))
     return rows.select(*_SHEET_ROW, "entry_ts", "passport_num", "is_new")
 

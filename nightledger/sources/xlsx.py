@@ -89,8 +89,10 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The parts that ``part`` points to, both by link id and by kind."""
     folder, name = posixpath.split(part)
     listing = posixpath.join(folder, "_rels", f"{name}.rels")
+    if listing not in package.namelist():
+        return {}
     links = {}
-    for link in _elements(package, listing, "Relationship") if listing in package.namelist() else ():
+    for link in _elements(package, listing, "Relationship"):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         links[link.attrib["Id"]] = links[posixpath.basename(link.get("Type", ""))] = target
     return links

@@ -205,9 +205,10 @@ class Warehouse(Snapshot):
         """Writes that were superseded or never published. Housekeeping may archive them."""
         unused = []
         for name, entry in self._record["tables"].items():
+            table_folder = self.root.child(name)
             in_use = {folder.split("/")[1] for folder in entry["folders"]}
-            written = self.root.child(name).names() if self.root.has(name) else []
-            unused += [self.root.path(f"{name}/{write}") for write in written if write not in in_use]
+            written = table_folder.names() if self.root.has(name) else []
+            unused += [table_folder.path(write) for write in written if write not in in_use]
         return unused
 
 

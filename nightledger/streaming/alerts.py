@@ -49,9 +49,12 @@ def multi_city_alerts(terminals: DataFrame, lookback: int = rules.MULTI_CITY_SEC
         return successes.select(*CARD_MOMENT, "trans_id", "terminal", "oper_result")
 
     def alerted(seen: DataFrame) -> DataFrame:
-        return rules.multi_city_rows(seen, cities, lookback).drop("terminal", "oper_result").distinct()
+        hits = rules.multi_city_rows(seen, cities, lookback)
+        return hits.drop("terminal", "oper_result").distinct()
 
-    return StandingQuery(CARD_SIGHTINGS, MULTI_CITY_ALERTS, "card_num", lookback, sightings, alerted)
+    return StandingQuery(
+        CARD_SIGHTINGS, MULTI_CITY_ALERTS, "card_num", lookback, sightings, alerted
+    )
 
 
 def probing_alerts(lookback: int = rules.PROBING_SECONDS) -> BatchStep:

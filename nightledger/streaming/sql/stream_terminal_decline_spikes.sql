@@ -1,4 +1,5 @@
-SELECT terminal, time_bucket(INTERVAL 15 MINUTE, trans_date) - to_minutes(15 * back) AS window_start,
+SELECT terminal,
+    time_bucket(INTERVAL 15 MINUTE, trans_date) - to_minutes(15 * back) AS window_start,
     count(*) AS attempts, count(*) FILTER (oper_result IS DISTINCT FROM 'SUCCESS') AS failures,
     coalesce(sum(amt) FILTER (oper_result IS DISTINCT FROM 'SUCCESS'), 0)::DECIMAL(28, 2)
         AS failed_amount

@@ -69,7 +69,9 @@ class _MessyBank(random.Random):
             ),
             "transaction_lines": [(3 * n, *line) for n, line in enumerate(lines)],
             "terminal_snapshots": self.repeat(
-                (day, *row) for day in _FILE_DAYS for row in self.snapshot(_TERMINALS, self.terminal)
+                (day, *row)
+                for day in _FILE_DAYS
+                for row in self.snapshot(_TERMINALS, self.terminal)
             ),
             "blacklist_drops": self.repeat(self.listing() for _ in range(40)),
             "landing_files": [
@@ -117,7 +119,8 @@ class _MessyBank(random.Random):
         return [describe(key) for key in (*listed, None)]
 
     def source(self, keys, describe):
-        stamps = [None, LONG_AGO, SOURCE_MARK, SOURCE_MARK + _SECOND, datetime(2024, 3, 30), RUN_TIME]
+        stamps = [None, LONG_AGO, SOURCE_MARK, SOURCE_MARK + _SECOND]
+        stamps += [datetime(2024, 3, 30), RUN_TIME]
         return self.repeat(
             (*(self.pad(value) for value in row), self.choice(stamps), self.choice(stamps))
             for row in self.snapshot([*keys, "new"], describe)
@@ -127,13 +130,15 @@ class _MessyBank(random.Random):
         return value + " " * self.randrange(3) if isinstance(value, str) else value
 
     def instant(self, days):
-        return datetime.combine(self.choice(days), time.min) + self.choice([0, 1, 600, -1]) * _SECOND
+        midnight = datetime.combine(self.choice(days), time.min)
+        return midnight + self.choice([0, 1, 600, -1]) * _SECOND
 
     def history(self, keys, describe):
         versions = []
         for key in (*keys, None):
             days = _STORED_DAYS + _FILE_DAYS[:3]
-            starts = [LONG_AGO, *sorted(self.instant(days) for _ in range(self.choice([0, 1, 3, 6])))]
+            changes = self.choice([0, 1, 3, 6])
+            starts = [LONG_AGO, *sorted(self.instant(days) for _ in range(changes))]
             for start, end in zip(starts, [*(s - _SECOND for s in starts[1:]), OPEN_END]):
                 end = self.choices([end, OPEN_END, self.instant(days)], [8, 1, 1])[0]
                 flag = "Y" if self.random() < 0.15 else "N"
@@ -141,7 +146,7 @@ class _MessyBank(random.Random):
         return self.repeat(versions)
 
     def payments(self, day):
-        """Bursts around midnight, mostly at falling amounts, so both behavioural rules are close."""
+        """Bursts around midnight, mostly at falling amounts, on the edge of rules 3 and 4."""
         for card in self.sample([*_CARDS, "c1 ", None], 7):
             when, amount = self.instant([day]) - self.choice(_GAPS) * _SECOND, 40
             gaps = self.choice([_GAPS, _GAPS[:9]])
@@ -163,7 +168,8 @@ class _MessyBank(random.Random):
         return min(max(delivered, _STORED_DAYS[1]), _STORED_DAYS[-1])
 
     def lines(self, day):
-        lines = [HEADER, "", "1;2", "1;2024-02-30 00:00:00;1;c;t;r;T", "1;2024-03-29 00:00:00;1.5;;;;"]
+        lines = [HEADER, "", "1;2"]
+        lines += ["1;2024-02-30 00:00:00;1;c;t;r;T", "1;2024-03-29 00:00:00;1.5;;;;"]
         for trans_id, when, card, kind, amount, result, terminal in self.payments(day):
             fields = (trans_id, when, amount, card, kind, result, terminal)
             lines.append(";".join("" if v is None else str(v).replace(".", ",") for v in fields))

@@ -37,11 +37,14 @@ def table(spark, name, rows):
     return small_table(spark, rows, SCHEMAS[name])
 
 
-def payment(seconds, amt=100, result="SUCCESS", terminal="A", card="c1", trans_id=None, loaded=None):
+def payment(
+    seconds, amt=100, result="SUCCESS", terminal="A", card="c1", trans_id=None, loaded=None
+):
     when = None if seconds is None else at(seconds)
     amount = None if amt is None else Decimal(amt)
     load_dt = loaded or (when or MIDNIGHT).date()
-    return (trans_id or f"t{seconds}", when, card, "PURCHASE", amount, result, terminal, load_dt, None)
+    trans_id = trans_id or f"t{seconds}"
+    return (trans_id, when, card, "PURCHASE", amount, result, terminal, load_dt, None)
 
 
 def client(client_id="p1", passport="P1", expires=None, phone="555", names=("Li", "Al", "Jo")):

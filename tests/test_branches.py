@@ -20,7 +20,12 @@ TABLES = (
 )
 
 # Ways to damage a file on purpose, made up for the test.
-DAMAGE = (lambda _: None, lambda _: b"", lambda data: data[:-30] + b"\n;", lambda data: data[:9] + b"\xff")
+DAMAGE = (
+    lambda _: None,
+    lambda _: b"",
+    lambda content: content[:-30] + b"\n;",
+    lambda content: content[:9] + b"\xff",
+)
 
 
 class Drop(NamedTuple):
@@ -44,7 +49,7 @@ def random_drops(seed, faults=(None,) * 8 + ("damaged", "damaged", "incomplete")
             day,
             some(lambda: chance.choice(["", "1,5", "-20", "300,25"])),
             some(lambda: (chance.choice([*DAYS, "yesterday"]), chance.choice(["P1", None]))),
-            some(lambda: (chance.choice(["A", "A", "B", None]), "POS", chance.choice(["Омск", None]))),
+            some(lambda: (chance.choice([*"AAB", None]), "POS", chance.choice(["Омск", None]))),
             chance.choice(faults),
         )
         for number in range(25)
@@ -83,7 +88,8 @@ def loaded_one_by_one(drops):
             continue
         versions = 0
         for key in "AB":
-            snapshot, held = {t for t in terminals if t[0] == key}, current.get((folder, key), set())
+            snapshot = {terminal for terminal in terminals if terminal[0] == key}
+            held = current.get((folder, key), set())
             versions += len(snapshot - held if snapshot else held)
             current[folder, key] = (snapshot - held or held) if snapshot else set()
         total = sum(Decimal(amount.replace(",", ".") or 0) for amount in amounts)

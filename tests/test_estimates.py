@@ -32,7 +32,8 @@ def many_payments(spark, count, card, day="0"):
 
 
 def test_active_cards_are_close_to_the_true_counts(spark, data):
-    visits = f"SELECT terminal_city, trans_date::DATE, card_num FROM ({plain_sql('located_successes')})"
+    located = plain_sql("located_successes")
+    visits = f"SELECT terminal_city, trans_date::DATE, card_num FROM ({located})"
     cards = defaultdict(set)
     for city, day, card in run_sql(data, f"{visits} WHERE card_num IS NOT NULL"):
         cards[city, day].add(card)

@@ -35,9 +35,13 @@ def adopted(warehouse, data):
 def jobs(data):
     """Each job as a function of the warehouse, with the tables that it writes."""
     clients = {"dimension": CLIENTS, "table": data.source(CLIENTS), "run_time": RUN_TIME}
-    lines, stored_lines = data.table("transaction_lines"), [model.TRANSACTIONS, model.REJECTED_LINES]
+    lines = data.table("transaction_lines")
+    stored_lines = [model.TRANSACTIONS, model.REJECTED_LINES]
     return {
-        "merge": (partial(dimensions.merge_source, **clients), [CLIENTS.history, CLIENTS.quarantine]),
+        "merge": (
+            partial(dimensions.merge_source, **clients),
+            [CLIENTS.history, CLIENTS.quarantine],
+        ),
         "resync": (partial(dimensions.resync_source, **clients), [CLIENTS.history]),
         "repair": (partial(dimensions.repair_history, dimension=CLIENTS), [CLIENTS.history]),
         "transactions": (partial(feeds.load_transaction_files, lines=lines), stored_lines),
@@ -84,7 +88,8 @@ def test_a_job_that_is_stopped_or_repeated_takes_effect_once(spark, adopted, dat
 
 
 def test_any_source_table_can_be_given_a_history(spark, warehouse):
-    first = small_table(spark, [(1, "North ", at(0), None), (2, "South", at(0), at(5))], BRANCH_SOURCE)
+    rows = [(1, "North ", at(0), None), (2, "South", at(0), at(5))]
+    first = small_table(spark, rows, BRANCH_SOURCE)
     later = small_table(spark, [(1, "West", at(0), at(9))], BRANCH_SOURCE)
     dimensions.start_history(warehouse, BRANCHES, first)
     dimensions.start_history(warehouse, BRANCHES, first)
@@ -140,7 +145,8 @@ def test_completed_reports_are_not_built_again(adopted, data):
 def test_an_upsert_rewrites_only_the_days_of_the_rows_it_replaces(spark, warehouse):
     fill(warehouse, ledger(spark, [payment(0), payment(None, trans_id="t0"), payment(86_400)]))
     spared = files_of(warehouse, model.TRANSACTIONS, DAYS[1])
-    lines = [(9, DAYS[0], feed_line(0, "1")), (1, DAYS[1], feed_line(0, "2")), (2, DAYS[1], feed_line(0, "3"))]
+    sent = [(9, DAYS[0], "1"), (1, DAYS[1], "2"), (2, DAYS[1], "3")]
+    lines = [(line_id, day, feed_line(0, amount)) for line_id, day, amount in sent]
     merged = facts.upsert_transactions(warehouse, table(spark, "transaction_lines", lines))
     expected = [("t0", 3, "updated"), ("t86400", 100, "kept")]
     assert bag(merged.select("trans_id", "amt", "outcome")) == bag(expected)

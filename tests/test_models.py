@@ -32,7 +32,7 @@ def area_under_curve(rows):
 
 
 def spread(points, labels):
-    return sum(((points[labels == k] - points[labels == k].mean(0)) ** 2).sum() for k in set(labels))
+    return sum(points[labels == k].var(0).sum() * (labels == k).sum() for k in set(labels))
 
 
 def converged_k_means(points, seed):
@@ -67,10 +67,9 @@ def test_the_classifier_sees_neither_later_rows_nor_scored_labels(spark, messy_d
     scored = queries.dispute_classifier(spark, messy_data)
     assert bag(scored.drop("score")) == bag(run_sql(messy_data, SCORED))
     assert all(0 <= row.score <= 1 for row in scored.collect())
-    before, after = (
-        sorted(row.score for row in rows.where(f"{cutoff} AND trans_date >= '{HOLDOUT_START}'").collect())
-        for rows in (scored, rescored)
-    )
+    compared = f"{cutoff} AND trans_date >= '{HOLDOUT_START}'"
+    before = sorted(row.score for row in scored.where(compared).collect())
+    after = sorted(row.score for row in rescored.where(compared).collect())
     assert before and after == pytest.approx(before)
 
 
@@ -114,7 +113,7 @@ def test_segments_are_as_tight_as_good_k_means(spark, request, tmp_path, data):
 def test_the_forecast_beats_each_citys_daily_mean(spark, medium_data):
     visits = f"SELECT terminal_city, trans_date::DATE FROM ({plain_sql('located_successes')})"
     counts = Counter(run_sql(medium_data, visits))
-    known = Counter(city for city, day in counts.elements() if date(2024, 3, 1) <= day < HOLDOUT_START)
+    known = Counter(c for c, day in counts.elements() if date(2024, 3, 1) <= day < HOLDOUT_START)
     week = [HOLDOUT_START + timedelta(n) for n in range(7)]
     rows = queries.city_volume_forecast(spark, medium_data).collect()
     assert bag(row[:3] for row in rows) == bag((c, d, counts[c, d]) for c in known for d in week)

@@ -57,7 +57,8 @@ class Site:
 
     def contents(self):
         warehouse = self.warehouse
-        tables = {*DECLARED_TABLES, *(t for d in model.DIMENSIONS for t in (d.history, d.quarantine))}
+        tables = {table for d in model.DIMENSIONS for table in (d.history, d.quarantine)}
+        tables.update(DECLARED_TABLES)
         rows = {table.name: bag(warehouse.read(table)) for table in tables}
         return rows, warehouse.control(control.LOAD_MARKS), control.pending_days(warehouse)
 

@@ -95,7 +95,8 @@ def test_running_totals_carry_across_blocks(either_spark):
     def job(part, preceding):
         return preceding(part, ["position"], total=(F.sum, "value"), peak=(F.max, "value"))
 
-    result = in_key_order(small_table(either_spark, rows, "id int, position int, value int"), ["id"], job)
+    values = small_table(either_spark, rows, "id int, position int, value int")
+    result = in_key_order(values, ["id"], job)
     assert result.count() == len(rows)
     for row in result.collect():
         before = [v for key, n, v in rows if key == row.id and n < row.position and v is not None]
@@ -128,8 +129,9 @@ def test_nearest_source_breaks_ties_towards_the_least(either_spark):
         small_table(either_spark, holdings, "node int, token string"),
         small_table(either_spark, [(9,), (7,), (7,), (30,)], "node int"),
     )
-    expected = [(9, 0, 9), (1, 1, 9), (2, 2, 7), (3, 1, 7), (7, 0, 7), (4, 1, 7), (5, 2, 7), (6, 3, 7)]
-    assert bag(reached) == bag([*expected, (30, 0, 30)])
+    expected = [(9, 0, 9), (1, 1, 9), (2, 2, 7), (3, 1, 7), (7, 0, 7)]
+    expected += [(4, 1, 7), (5, 2, 7), (6, 3, 7), (30, 0, 30)]
+    assert bag(reached) == bag(expected)
 
 
 @pytest.mark.parametrize(("iterations", "sources"), [(0, "a"), (1, "a"), (3, "abz"), (2, "z")])

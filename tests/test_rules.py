@@ -77,8 +77,9 @@ def test_behavioural_rules(either_spark, cases, column, rule):
 
 @pytest.mark.parametrize(("expiry", "expected"), [(YESTERDAY, [1, 2]), (DAY, []), (None, [])])
 def test_documents_hold_through_their_last_day(spark, expiry, expected):
-    owner = {"accounts": [("a1", expiry, "p1", *ALWAYS)], "clients": [(*client(expires=expiry), *ALWAYS)]}
-    assert event_types(ledger(spark, [payment(86399)], **owner)) == expected
+    accounts, clients = [("a1", expiry, "p1", *ALWAYS)], [(*client(expires=expiry), *ALWAYS)]
+    book = ledger(spark, [payment(86399)], accounts=accounts, clients=clients)
+    assert event_types(book) == expected
 
 
 def test_each_blacklist_entry_in_force_is_a_finding(spark):
@@ -104,7 +105,8 @@ def test_a_terminal_in_two_cities_at_once_flags_its_transaction_once(spark):
 def test_full_name_keeps_inner_spaces_only(spark):
     names = [("Li", None, "Jo"), ("Li", "Al", None), (None, "Al", "Jo"), (None, None, None)]
     book = ledger(spark, [payment(0)], clients=[(*client(names=n), *ALWAYS) for n in names])
-    assert {row.fio for row in rules.rule_flags(book).collect()} == {"Li  Jo", "Li Al", " Al Jo", ""}
+    full_names = {row.fio for row in rules.rule_flags(book).collect()}
+    assert full_names == {"Li  Jo", "Li Al", " Al Jo", ""}
 
 
 def test_look_back_reaches_into_a_day_that_is_not_reported(spark):

@@ -93,8 +93,10 @@ def test_all_days_at_once_equals_one_day_per_run(spark, seed):
     stored = [(*state(), chance.choice(starts), OPEN_END, chance.choice("NNY")) for _ in range(120)]
     snapshots = small_table(spark, [(*state(), chance.choice(DAYS)) for _ in range(500)], SNAPSHOTS)
 
-    at_once = scd.merge_daily_snapshots(small_table(spark, stored, HISTORY), snapshots, ["id"], DAYS)
+    history = small_table(spark, stored, HISTORY)
+    at_once = scd.merge_daily_snapshots(history, snapshots, ["id"], DAYS)
     for day in DAYS:
-        history, snapshot = small_table(spark, stored, HISTORY), snapshots.where(f"snapshot_dt = '{day}'")
+        snapshot = snapshots.where(f"snapshot_dt = '{day}'")
         stored = scd.merge_snapshot(history, snapshot, ["id"], moment(day)).collect()
-    assert bag(at_once) == bag(stored)
+        history = small_table(spark, stored, HISTORY)
+    assert bag(at_once) == bag(history)

@@ -1,6 +1,6 @@
 """File names, transaction lines, workbooks and database extracts."""
 
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import duckdb
@@ -112,7 +112,7 @@ def test_lines_survive_being_written_as_files(spark, tmp_path):
 
 @pytest.mark.parametrize("shared", [False, True])
 def test_workbook_cells_come_back_as_written(spark, shared):
-    rows = [(" T1", None, "Омск ", 'a;"b" <&>'), (), (None, None, None, None, "beyond"), (7, "", "x")]
+    rows = [(" T1", None, "Омск ", 'a;"b" <&>'), (), (*[None] * 4, "beyond"), (7, "", "x")]
     rows += [(f"T{n}", "POS", "Тверь", str(n)) for n in range(12_000)]
     found = workbooks.terminal_rows(decoded(spark, "t", workbook(rows, shared=shared)))
     expected = [(2, *rows[0]), (5, "7", None, "x", None)]
@@ -127,13 +127,15 @@ def test_workbook_text_in_its_rarer_forms(spark):
         '<c t="str"><f>A1</f><v>computed</v></c><c t="s"><v>1</v></c><c r="AA2"><v>1</v></c>'
     )
     shared = f"<si>{rich}</si><si><t>a_x000D_b_x005F_x0041_</t></si>"
-    found = workbooks.terminal_rows(decoded(spark, "t", workbook_of_xml(f"<row/><row>{cells}</row>", shared)))
+    content = workbook_of_xml(f"<row/><row>{cells}</row>", shared)
+    found = workbooks.terminal_rows(decoded(spark, "t", content))
     assert bag(found) == bag([("t", 2, "Омск", "Омск", "computed", "a\rb_x0041_")])
 
 
 def test_blacklist_date_cells(spark):
-    rows = [(DAY, "a "), (45361.5, "b"), (45360.999999, 12), ("45361", "d"), (1e300,), (None, None, "x")]
-    found = workbooks.blacklist_rows(decoded(spark, "passport_blacklist_10032024.xlsx", workbook(rows)))
+    rows = [(DAY, "a "), (45361.5, "b"), (45360.999999, 12), ("45361", "d"), (1e300,)]
+    content = workbook([*rows, (None, None, "beyond")])
+    found = workbooks.blacklist_rows(decoded(spark, "passport_blacklist_10032024.xlsx", content))
     assert bag(found.select("entry_ts", "passport_num", "is_new")) == bag(
         [
             (at(0), "a ", True),
@@ -183,12 +185,12 @@ def test_extract_takes_rows_strictly_after_the_mark(spark):
 @pytest.mark.parametrize("connections", [1, 4, 500])
 def test_database_ranges_read_every_row_once(spark, monkeypatch, tmp_path, connections):
     keys = [None, "it's", "it's", *["hot"] * 30, *map(str, range(40))]
-    folder = write_tables(tmp_path, {"bank_cards": [(k, "a", datetime(2024, 1, 1), None) for k in keys]})
+    folder = write_tables(tmp_path, {"bank_cards": [(k, "a", at(0), None) for k in keys]})
 
     def answer_with_sql(_, url, source, predicates, properties):
         """Stands in for the JDBC reader, running the same SQL over the Parquet file."""
         source = source.replace("info.cards", f"'{folder}/bank_cards.parquet'")
-        parts = (f"SELECT * FROM {source} WHERE {condition}" for condition in predicates or ["true"])
+        parts = (f"SELECT * FROM {source} WHERE {part}" for part in predicates or ["true"])
         rows = pa.concat_tables(duckdb.sql(part).to_arrow_table() for part in parts)
         return spark.createDataFrame(rows.select([0, 1]))
 

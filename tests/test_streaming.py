@@ -40,7 +40,8 @@ def test_a_late_row_reveals_an_alert_on_the_next_day(spark, tmp_path):
 
 def test_late_rows_raise_and_then_withdraw_a_probing_alert(spark, tmp_path):
     feed = Feed(spark, tmp_path, alerts.probing_alerts(), alerts.PROBING_ALERTS)
-    assert feed.deliver(payment(-30, 400, "REJECT"), payment(5, 200, None), payment(9, 100)).isEmpty()
+    two_failures = [payment(-30, 400, "REJECT"), payment(5, 200, None)]
+    assert feed.deliver(*two_failures, payment(9, 100)).isEmpty()
     assert bag(feed.deliver(payment(-20, 300, "REJECT"))) == bag([("c1", at(9), "t9", 100)])
     assert feed.deliver(payment(-40, 50)).isEmpty()
 
