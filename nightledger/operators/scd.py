@@ -6,22 +6,24 @@ Every merge has the same three effects on the open versions:
 2. a current version whose key is gone gets a tombstone that keeps its attributes;
 3. an open version ends one second before the next later start among the open versions of its key.
 
-Closed versions and versions without a key pass through untouched, and are never shuffled.
+An ordinary key's few rows are gathered and merged on their own, so any number of successive merges
+takes one shuffle. Hot keys go through joins, one merge at a time, which spread them over many
+tasks. Closed versions and versions without a key pass through untouched, and are never shuffled.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.clock import day_array, epoch_seconds, plus_seconds
+from nightledger.functions.clock import day_array, epoch_seconds, moment, plus_seconds
 from nightledger.functions.versions import (
     DELETED,
     LIVE,
     OPEN_END,
     VERSION_COLUMNS,
-    is_live,
+    is_current,
     is_open,
     open_end,
 )
@@ -37,35 +39,81 @@ from nightledger.operators.skew import (
 )
 from nightledger.storage.scratch import materialize
 
+_MERGE_TIMES = "array<timestamp_ntz>"
+
+# One merge of one key, as array expressions. `known` holds the key's versions so far, `now` is the
+# time of the merge, and `seen` holds what any merge has seen of the key.
 _OPEN = f"TIMESTAMP_NTZ '{OPEN_END}'"
+_VERSION = "struct({} AS state, {} AS effective_from, {} AS effective_to, {} AS deleted_flg)"
+_HELD = f"filter(known, v -> v.effective_to = {_OPEN} AND v.deleted_flg = '{LIVE}').state"
+_ADDED = f"""array_distinct(transform(
+    filter(seen, s -> s.merged_at = now AND s.is_change AND NOT array_contains({_HELD}, s.state)),
+    s -> {_VERSION.format("s.state", "s.start_dt", _OPEN, repr(LIVE))}))"""
+_BURIED = f"""IF(array_contains(seen.merged_at, now), array(), transform(
+    {_HELD}, held -> {_VERSION.format("held", "now", _OPEN, repr(DELETED))}))"""
+_NEXT_START = f"""array_min(filter(
+    grown, later -> later.effective_to = {_OPEN} AND later.effective_from > v.effective_from
+).effective_from)"""
+_END = f"nvl(IF(v.effective_to = {_OPEN}, {_NEXT_START} - INTERVAL 1 SECOND, NULL), v.effective_to)"
+_ENDED = _VERSION.format("v.state", "v.effective_from", _END, "v.deleted_flg")
+# The one-element array only serves to give the grown list a name.
+_MERGED = f"""transform(
+    array(concat(known, {_ADDED}, {_BURIED})), grown -> transform(grown, v -> {_ENDED}))[0]"""
 
-# Applies the three effects to one key's `versions` for each day of its `calendar`, where `seen`
-# holds its snapshot rows. One-element arrays give a name to a value that is used several times.
-_FOLD_SNAPSHOTS = f"""
-aggregate(calendar, versions, (known, day) -> transform(
-    transform(
-        array(named_struct(
-            'listed', filter(seen, s -> s.snapshot_dt = day).state,
-            'held', filter(known, v -> v.effective_to = {_OPEN} AND v.deleted_flg = '{LIVE}').state
-        )),
-        now -> concat(known, transform(
-            IF(size(now.listed) = 0, now.held, array_except(now.listed, now.held)),
-            state -> named_struct(
-                'state', state,
-                'effective_from', CAST(day AS timestamp_ntz),
-                'effective_to', {_OPEN},
-                'deleted_flg', IF(size(now.listed) = 0, '{DELETED}', '{LIVE}'))))),
-    grown -> transform(grown, v -> named_struct(
-        'state', v.state,
-        'effective_from', v.effective_from,
-        'effective_to', IF(v.effective_to != {_OPEN}, v.effective_to, coalesce(
-            array_min(filter(grown, later ->
-                later.effective_to = {_OPEN} AND later.effective_from > v.effective_from
-            ).effective_from) - INTERVAL 1 SECOND,
-            {_OPEN})),
-        'deleted_flg', v.deleted_flg))
-)[0])
-"""
+
+def merge_changes(
+    history: DataFrame,
+    changes: DataFrame,
+    present_keys: DataFrame,
+    keys: Sequence[str],
+    run_time: datetime,
+) -> DataFrame:
+    """The whole history after one incremental merge.
+
+    ``changes`` holds the history's attributes and the ``start_dt`` of each row. A key that is
+    neither there nor in ``present_keys`` is deleted as of ``run_time``.
+    """
+    seen = [
+        changes.select(*attribute_columns(history), "start_dt", F.lit(True).alias("is_change")),
+        present_keys.select(*keys, F.lit(False).alias("is_change")),
+    ]
+    return _merge_once(history, union_all(seen), keys, run_time)
+
+
+def merge_snapshot(
+    history: DataFrame, snapshot: DataFrame, keys: Sequence[str], taken_at: datetime
+) -> DataFrame:
+    """The whole history after merging one full list of its entities."""
+    return _merge_once(history, _seen_in(snapshot, history, moment(taken_at)), keys, taken_at)
+
+
+def merge_daily_snapshots(
+    history: DataFrame,
+    snapshots: DataFrame,
+    keys: Sequence[str],
+    days: Sequence[date] | DataFrame,
+) -> DataFrame:
+    """The whole history after merging the snapshots of ``days``, oldest first, each at midnight.
+
+    ``snapshots`` holds the history's attributes and ``snapshot_dt``. A listed day without rows
+    deletes every key. Where groups of keys have their own days, ``days`` is a DataFrame of the
+    columns that identify a group and ``snapshot_dt``.
+    """
+    midnight = F.expr("CAST(snapshot_dt AS timestamp_ntz)")
+    seen = _seen_in(snapshots, history, midnight)
+    if not isinstance(days, DataFrame):
+        times = day_array(days).cast(_MERGE_TIMES)
+        return _merge(history, seen, keys, lambda rows: rows.withColumn("times", times), len(days))
+
+    group = days.drop("snapshot_dt").columns
+    calendars = days.groupBy(*group).agg(F.sort_array(F.collect_set(midnight)).alias("times"))
+
+    def with_times(rows: DataFrame) -> DataFrame:
+        joined = skew_join(rows, calendars, group, "left")
+        return joined.withColumn("times", F.coalesce("times", F.array().cast(_MERGE_TIMES)))
+
+    most_days = calendars.agg(F.max(F.size("times"))).first()[0] or 0
+    return _merge(history, seen, keys, with_times, most_days)
 
 
 def attribute_columns(history: DataFrame) -> list[str]:
@@ -74,29 +122,24 @@ def attribute_columns(history: DataFrame) -> list[str]:
 
 
 def open_versions(
-    rows: DataFrame, attributes: Sequence[str], start: Column, flag: str = LIVE
+    rows: DataFrame, attributes: Sequence[str], start: Column | str, flag: str = LIVE
 ) -> DataFrame:
     """Turn rows into open versions that begin at ``start``."""
-    return rows.select(*attributes, start, open_end(), F.lit(flag)).toDF(
-        *attributes, *VERSION_COLUMNS
-    )
+    versions = rows.select(*attributes, start, open_end(), F.lit(flag))
+    return versions.toDF(*attributes, *VERSION_COLUMNS)
 
 
-def tombstones(
-    current: DataFrame, present_keys: DataFrame, keys: Sequence[str], deleted_at: Column
-) -> DataFrame:
+def tombstones(current: DataFrame, present_keys: DataFrame, deleted_at: Column) -> DataFrame:
     """A deletion marker for each current version whose key is not among ``present_keys``."""
-    gone = skew_join(current, present_keys.select(*keys).distinct(), list(keys), "left_anti")
+    gone = skew_join(current, present_keys.distinct(), present_keys.columns, "left_anti")
     return open_versions(gone, attribute_columns(current), deleted_at, DELETED)
 
 
-def end_at_successor(
-    versions: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
-) -> DataFrame:
+def end_at_successor(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """End each version one second before the next later start of its key, or leave it open.
 
     Equal starts get equal ends. A version without a start has no successor and is nobody's.
-    Keys must not be null. Hot keys are found here unless given.
+    Keys must not be null.
     """
 
     def in_window(rows: DataFrame) -> DataFrame:
@@ -112,125 +155,78 @@ def end_at_successor(
         )
         return skew_join(rows, successors, [*keys, "effective_from"], "left")
 
-    if hot is None:
-        hot = HotKeys.find(versions, keys, window_limit(versions.sparkSession))
+    hot = HotKeys.find(versions, keys, window_limit(versions.sparkSession))
     end = F.coalesce(plus_seconds("_next_from", -1), open_end())
     ended = hot.route(versions, in_window, in_blocks).withColumn("effective_to", end)
     return ended.select(*versions.columns)
 
 
-def merge_changes(
-    history: DataFrame,
-    changes: DataFrame,
-    present_keys: DataFrame,
-    keys: Sequence[str],
-    deleted_at: Column,
-) -> DataFrame:
-    """The whole history after one merge.
-
-    ``changes`` holds the history's attributes and the ``start_dt`` of each row. ``present_keys``
-    holds every key that still exists; the others are deleted as of ``deleted_at``.
-    """
-    attributes = attribute_columns(history)
-    opened, untouched = _split_open(history, keys)
-    current = opened.where(is_live())
-    incoming = open_versions(changes, attributes, F.col("start_dt")).distinct()
-    versions = union_all(
-        [
-            opened,
-            without_matches(incoming, current.select(*attributes).distinct()),
-            tombstones(current, present_keys, keys, deleted_at),
-        ]
-    )
-    # The inputs bound the open versions of a key, so the joins need not run to find hot keys.
-    inputs = union_all(rows.select(*keys) for rows in (opened, changes))
-    hot = HotKeys.find(inputs, keys, window_limit(history.sparkSession))
-    return untouched.unionByName(end_at_successor(versions, keys, hot))
+def _seen_in(snapshots: DataFrame, history: DataFrame, taken_at: Column) -> DataFrame:
+    stamps = (taken_at.alias("start_dt"), taken_at.alias("merged_at"))
+    return snapshots.select(*attribute_columns(history), *stamps, F.lit(True).alias("is_change"))
 
 
-def merge_snapshot(
-    history: DataFrame, snapshot: DataFrame, keys: Sequence[str], taken_at: Column
+def _merge_once(
+    history: DataFrame, seen: DataFrame, keys: Sequence[str], at: datetime
 ) -> DataFrame:
-    """The whole history after merging one full list of its entities, taken at ``taken_at``."""
-    changes = snapshot.withColumn("start_dt", taken_at)
-    return merge_changes(history, changes, snapshot, keys, taken_at)
+    seen, times = seen.withColumn("merged_at", moment(at)), F.array(moment(at))
+    return _merge(history, seen, keys, lambda rows: rows.withColumn("times", times), 1)
 
 
-def merge_daily_snapshots(
-    history: DataFrame,
-    snapshots: DataFrame,
-    keys: Sequence[str],
-    days: Sequence[date] | DataFrame,
+def _merge(
+    history: DataFrame, seen: DataFrame, keys: Sequence[str], with_times: Step, most_merges: int
 ) -> DataFrame:
-    """The whole history after merging the snapshots of ``days``, oldest first, each at midnight.
-
-    ``snapshots`` holds the history's attributes and ``snapshot_dt``. A listed day without rows
-    deletes every key. Where groups of keys have their own days, ``days`` is a DataFrame of the
-    columns that identify a group and ``snapshot_dt``.
+    """Apply, in order, the merges whose ``times`` the step ``with_times`` gives each key.
 
-    Any number of days takes one shuffle, because each ordinary key is folded on its own. Hot keys
-    are merged one day at a time instead, with joins that spread them over many tasks.
+    A row of ``seen`` says that its key exists at the merge ``merged_at``. If it ``is_change``, it
+    also brings attributes that hold from ``start_dt``.
     """
-    opened, untouched = _split_open(history, keys)
-    listed = snapshots.select(*attribute_columns(history), "snapshot_dt")
-    rows = union_all([opened, listed])
-    with_calendar, day_count = _calendars(days)
-    hot = HotKeys.find(rows, keys, group_limit(history.sparkSession) + day_count)
+    attributes = attribute_columns(history)
+    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    mergeable = is_open() & has_key
+    rows = union_all([history.where(mergeable), seen.where(has_key)])
+    hot = HotKeys.find(rows, keys, group_limit(history.sparkSession) + most_merges)
     merged = hot.route(
         rows,
-        ordinary=lambda part: _fold(with_calendar(_gather(part, keys))),
-        hot=lambda part: _merge_day_by_day(with_calendar(part), keys, day_count),
+        ordinary=lambda part: _merge_in_arrays(part, keys, attributes, with_times),
+        hot=lambda part: _merge_with_joins(with_times(part), keys, attributes, most_merges),
     )
-    return untouched.unionByName(merged)
-
+    return history.where(~mergeable).unionByName(merged)
 
-def _split_open(history: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The versions that a merge may change, and all the others."""
-    mergeable = is_open() & F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return history.where(mergeable), history.where(~mergeable)
-
-
-def _calendars(days: Sequence[date] | DataFrame) -> tuple[Step, int]:
-    """A step that adds each row's snapshot days as ``calendar``, and the longest one's length."""
-    if not isinstance(days, DataFrame):
-        return (lambda rows: rows.withColumn("calendar", day_array(days))), len(days)
-    group = [name for name in days.columns if name != "snapshot_dt"]
-    calendars = days.groupBy(*group).agg(F.expr("sort_array(collect_set(snapshot_dt)) AS calendar"))
-
-    def with_calendar(rows: DataFrame) -> DataFrame:
-        joined = skew_join(rows, calendars, group, "left")
-        return joined.withColumn("calendar", F.coalesce("calendar", day_array([])))
 
-    return with_calendar, calendars.agg(F.max(F.size("calendar"))).first()[0] or 0
-
-
-def _gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, with its open ``versions`` and the snapshot rows ``seen``."""
-    version = f"struct(state, {', '.join(VERSION_COLUMNS)})"
-    return (
-        rows.withColumn("state", F.struct(*attribute_columns(rows.drop("snapshot_dt"))))
+def _merge_in_arrays(
+    rows: DataFrame, keys: Sequence[str], attributes: Sequence[str], with_times: Step
+) -> DataFrame:
+    stored = _VERSION.format("_state", *VERSION_COLUMNS)
+    gathered = (
+        rows.repartition(*keys)
+        .withColumn("_state", F.struct(*attributes))
         .groupBy(*keys)
         .agg(
-            F.expr(f"collect_list({version}) FILTER (WHERE snapshot_dt IS NULL) AS versions"),
-            F.expr("collect_list(struct(snapshot_dt, state)) AS seen"),
+            F.expr(f"collect_list({stored}) FILTER (WHERE merged_at IS NULL) AS versions"),
+            F.expr("collect_list(struct(merged_at, is_change, start_dt, _state AS state)) AS seen"),
         )
     )
+    merged = F.expr(f"aggregate(times, versions, (known, now) -> {_MERGED})")
+    return with_times(gathered).select(F.inline(merged)).select("state.*", *VERSION_COLUMNS)
 
 
-def _fold(gathered: DataFrame) -> DataFrame:
-    return gathered.select(F.inline(F.expr(_FOLD_SNAPSHOTS))).select("state.*", *VERSION_COLUMNS)
-
-
-def _merge_day_by_day(rows: DataFrame, keys: Sequence[str], day_count: int) -> DataFrame:
-    rows = materialize(rows, "hot-snapshots")
-    history = rows.where("snapshot_dt IS NULL").drop("snapshot_dt")
-    for position in range(day_count):
-        day = f"get(calendar, {position})"
-        merged = merge_snapshot(
-            history.where(f"{day} IS NOT NULL"),
-            rows.where(f"snapshot_dt = {day}"),
-            keys,
-            taken_at=F.expr(f"CAST({day} AS timestamp_ntz)"),
-        )
-        history = materialize(merged.unionByName(history.where(f"{day} IS NULL")), "hot-history")
-    return history.drop("calendar")
+def _merge_with_joins(
+    rows: DataFrame, keys: Sequence[str], attributes: Sequence[str], most_merges: int
+) -> DataFrame:
+    rows = materialize(rows, "hot-rows")
+    carried = [*attributes, "times"]
+    history = rows.where("merged_at IS NULL").select(*carried, *VERSION_COLUMNS)
+    for position in range(most_merges):
+        now = F.get("times", position)
+        due = now.isNotNull() & is_open()
+        current, seen = history.where(due & is_current()), rows.where(F.col("merged_at") == now)
+        incoming = open_versions(seen.where("is_change"), carried, "start_dt").distinct()
+        grown = [
+            history.where(due),
+            without_matches(incoming, current.select(*attributes).distinct()),
+            tombstones(current, seen.select(*keys), now),
+        ]
+        ended = end_at_successor(materialize(union_all(grown), "hot-versions"), keys)
+        history = materialize(ended.unionByName(history.where(~due)), "hot-history")
+    return history.drop("times")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import in_parallel
-from nightledger.functions.clock import moment
 from nightledger.history.upkeep import with_right_ends
 from nightledger.model import Dimension
 from nightledger.operators import scd
@@ -82,13 +81,9 @@ def merge_source(
         if not _claim_run(load, f"merge {dimension.name}", run_time):
             return
         changes = _extract(load, dimension, table, since=read_mark(load, dimension.name))
-        merged = scd.merge_changes(
-            _history_so_far(load, dimension, changes),
-            changes,
-            load.read(dimension.staged_keys),
-            [dimension.key],
-            deleted_at=moment(run_time),
-        )
+        history = _history_so_far(load, dimension, changes)
+        surviving = load.read(dimension.staged_keys)
+        merged = scd.merge_changes(history, changes, surviving, [dimension.key], run_time)
         load.replace(dimension.history, merged)
 
 
@@ -104,7 +99,7 @@ def resync_source(
             return
         snapshot = _extract(load, dimension, table, since=None)
         history = _history_so_far(load, dimension, snapshot)
-        merged = scd.merge_snapshot(history, snapshot, [dimension.key], moment(run_time))
+        merged = scd.merge_snapshot(history, snapshot, [dimension.key], run_time)
         load.replace(dimension.history, merged)
 
 

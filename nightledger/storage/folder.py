@@ -26,14 +26,13 @@ class Folder:
         """A subfolder, which need not exist yet."""
         return Folder(self.spark, self.path(name))
 
-    def create(self, *, until_exit: bool = False) -> None:
-        """Make the folder. With ``until_exit`` it must be new, and goes when Spark exits."""
-        path = self._hadoop_path(self.location)
-        if until_exit and self._file_system.exists(path):
-            raise FileExistsError(self.location)
+    def temporary_child(self, label: str) -> Folder:
+        """Make a subfolder with a new, unique name. Only that folder goes when Spark exits."""
+        child = self.child(f"{label}-{uuid4().hex}")
+        path = self._hadoop_path(child.location)
         self._file_system.mkdirs(path)
-        if until_exit:
-            self._file_system.deleteOnExit(path)
+        self._file_system.deleteOnExit(path)
+        return child
 
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""

@@ -1,7 +1,6 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +12,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new, empty folder that every executor can reach. It lasts as long as the application."""
-    folder = Folder(spark, _shared_root(spark)).child(f"{label}-{uuid4().hex}")
-    folder.create(until_exit=True)
-    return folder
+    return Folder(spark, _shared_root(spark)).temporary_child(label)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

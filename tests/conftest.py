@@ -52,6 +52,11 @@ def medium_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_data(tmp_path_factory):
     return write_messy_bank(tmp_path_factory.mktemp("messy"), seed=7)

@@ -2,11 +2,10 @@
 
 import random
 from datetime import timedelta
-from decimal import Decimal
-from typing import NamedTuple
 
 from nightledger.plans import branches
 from nightledger.plans.queries import branch_drop_ingest
+from tests.branch_model import Drop, loaded_one_by_one
 from tests.messy_bank import write_tables
 from tests.support import DAY, bag, drop_files, feed_line, stopping_at, table
 
@@ -28,15 +27,6 @@ DAMAGE = (
 )
 
 
-class Drop(NamedTuple):
-    folder: str
-    day: object
-    amounts: list
-    listed: list
-    terminals: list
-    fault: str | None
-
-
 def random_drops(seed, faults=(None,) * 8 + ("damaged", "damaged", "incomplete")):
     chance = random.Random(seed)
 
@@ -76,26 +66,6 @@ def landing_rows(drops):
     return rows
 
 
-def loaded_one_by_one(drops):
-    stopped, current = set(), {}
-    for folder, day, amounts, listed, terminals, fault in drops:
-        if folder in stopped:
-            continue
-        if fault:
-            stopped.add(folder)
-            if fault == "damaged":
-                yield folder, day, "failed", 0, 0, 0, 0
-            continue
-        versions = 0
-        for key in "AB":
-            snapshot = {terminal for terminal in terminals if terminal[0] == key}
-            held = current.get((folder, key), set())
-            versions += len(snapshot - held if snapshot else held)
-            current[folder, key] = (snapshot - held or held) if snapshot else set()
-        total = sum(Decimal(amount.replace(",", ".") or 0) for amount in amounts)
-        yield folder, day, "loaded", len(amounts), total, sum(d == day for d, _ in listed), versions
-
-
 def test_every_folder_loads_as_it_would_alone(either_spark, tmp_path):
     drops = random_drops(1)
     inbox = [("inbox", *row[1:]) for row in landing_rows(drops[:1])]

@@ -5,7 +5,6 @@ from datetime import datetime, time, timedelta
 
 import pytest
 
-from nightledger.functions.clock import moment
 from nightledger.functions.versions import OPEN_END
 from nightledger.history.states import live_as_of
 from nightledger.history.upkeep import timeline_faults
@@ -30,7 +29,7 @@ def merged(spark, history, changes, present):
             small_table(spark, changes, "id string, value string, start_dt timestamp_ntz"),
             small_table(spark, [(key,) for key in present], "id string"),
             ["id"],
-            deleted_at=moment(at(100)),
+            run_time=at(100),
         )
     )
 
@@ -83,7 +82,7 @@ def test_history_of_clean_snapshots_is_unbroken_and_gives_each_back(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_all_days_at_once_equals_one_day_per_run(spark, seed):
+def test_all_days_at_once_equals_one_day_per_run(spark, hot_spark, seed):
     chance = random.Random(seed)
 
     def state():
@@ -96,7 +95,7 @@ def test_all_days_at_once_equals_one_day_per_run(spark, seed):
     history = small_table(spark, stored, HISTORY)
     at_once = scd.merge_daily_snapshots(history, snapshots, ["id"], DAYS)
     for day in DAYS:
+        history = small_table(hot_spark, stored, HISTORY)
         snapshot = snapshots.where(f"snapshot_dt = '{day}'")
-        stored = scd.merge_snapshot(history, snapshot, ["id"], moment(day)).collect()
-        history = small_table(spark, stored, HISTORY)
-    assert bag(at_once) == bag(history)
+        stored = scd.merge_snapshot(history, snapshot, ["id"], midnight(day)).collect()
+    assert bag(at_once) == bag(stored)
