@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.catalog import ready_made_queries
 from nightledger.model import DIMENSIONS, SOURCE_DIMENSIONS
 from nightledger.plans import control, dimensions, reports
-from nightledger.plans.adoption import adopt_everything
+from nightledger.plans.adoption import adopt_warehouse
 from nightledger.plans.branches import ingest_branches
 from nightledger.plans.nightly import run_nightly
 from nightledger.session import build_session
@@ -36,8 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def adopt(args: argparse.Namespace) -> None:
     """Start a warehouse from existing history and fact tables, without copying them."""
-    with _warehouse(args).load() as load:
-        adopt_everything(load, BankData(_session(), args.data), args.source_mark, args.file_mark)
+    data = BankData(_session(), args.data)
+    adopt_warehouse(_warehouse(args), data, args.source_mark, args.file_mark)
 
 
 def nightly(args: argparse.Namespace) -> None:
@@ -102,13 +102,15 @@ def status(args: argparse.Namespace) -> None:
     print(json.dumps(state, indent=2, default=str))
 
 
+def sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the warehouse's tables."""
+    _warehouse(args).create_views()
+    _deliver(_session().sql(args.statement), args.output)
+
+
 def query(args: argparse.Namespace) -> None:
-    """Run a ready-made query over a folder of tables."""
-    result = ready_made_queries()[args.name](_session(), args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    """Run a ready-made query over a warehouse or a folder of tables."""
+    _deliver(ready_made_queries()[args.name](_session(), args.data), args.output)
 
 
 def queries(_: argparse.Namespace) -> None:
@@ -121,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nightledger", description=__doc__)
     parser.add_argument("--log-level", choices=("info", "warning", "error"), default="info")
     subparsers = parser.add_subparsers(required=True)
-    jobs = (nightly, live, adopt, branches, report, rebuild, resync, repair, status)
+    jobs = (nightly, live, adopt, branches, report, rebuild, resync, repair, status, sql)
     commands = {}
     for run in (*jobs, query, queries):
         commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__)
@@ -141,11 +143,12 @@ def _parser() -> argparse.ArgumentParser:
     option([live], "--interval", help="such as '1 minute'; by default, end when caught up")
     option([branches], "folders", nargs="+", help="drop folders, or a glob of them")
     option([report], "days", nargs="*", type=date.fromisoformat, help="days to report again")
+    option([sql], "statement")
     option([query], "name", choices=list(ready_made_queries()), metavar="name")
     option([adopt], "--source-mark", required=True, type=datetime.fromisoformat)
     option([adopt], "--file-mark", required=True, type=date.fromisoformat)
     option((adopt, query), "--data", required=True, help="folder of <table>.parquet")
-    option([query], "--output", help="new folder for the result; by default a few rows are shown")
+    option((sql, query), "--output", help="new folder for the result; else a few rows are shown")
     return parser
 
 
@@ -164,5 +167,12 @@ def _source(args: argparse.Namespace) -> Source:
     return Database(_session(), args.source, args.source_schema, properties).source
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _now() -> datetime:
     return datetime.now().replace(microsecond=0)

@@ -13,7 +13,7 @@ from nightledger.fraud.lookback import CARD_MOMENT
 from nightledger.functions.banking import full_name, is_success
 from nightledger.functions.versions import is_live
 from nightledger.model import ACCOUNTS, CARDS, CLIENTS
-from nightledger.operators.skew import HotKeys, skew_join
+from nightledger.operators.skew import HotKeys, skew_join, window_limit
 from nightledger.operators.timeline import Timeline
 from nightledger.storage.scratch import materialize
 
@@ -49,7 +49,7 @@ class Ownership:
                 partial(Timeline.of, cards, CARDS.key),
                 partial(Timeline.of, accounts, ACCOUNTS.key),
                 partial(Timeline.of, clients, CLIENTS.key),
-                HotKeys if traffic is None else partial(HotKeys.estimate, traffic, [CARDS.key]),
+                partial(_busy_cards, traffic),
             ],
         )
         return cls(
@@ -144,3 +144,9 @@ class Ownership:
             self.accounts.hot.pairs_with(self.cards.versions) <= budget
             and self.clients.hot.pairs_with(self._periods_on_accounts()) <= budget
         )
+
+
+def _busy_cards(traffic: DataFrame | None) -> HotKeys:
+    if traffic is None:
+        return HotKeys()
+    return HotKeys.find(traffic, [CARDS.key], window_limit(traffic.sparkSession))

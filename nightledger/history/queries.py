@@ -67,8 +67,10 @@ def expiry_watchlist(
 
 
 def _all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = BankData(spark, data_dir)
+
     def intervals(dimension: Dimension) -> DataFrame:
-        history = BankData(spark, data_dir).history(dimension)
+        history = data.history(dimension)
         return history.selectExpr(f"{dimension.key} AS entity_key", *VERSION_COLUMNS)
 
     return for_dimensions(spark, DIMENSIONS, intervals)

@@ -71,7 +71,8 @@ def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
-    others = right.selectExpr("block", "signature", "text AS other")
+    # Spark's size estimate ignores the explosion, so it must not be left to broadcast a side.
+    others = right.selectExpr("block", "signature", "text AS other").hint("merge")
     return (
         left.join(others, ["block", "signature"])
         .where("text != other")

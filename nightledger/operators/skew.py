@@ -21,7 +21,9 @@ MAX_GROUP_ROWS = "spark.nightledger.maxGroupRows"
 
 # Up to this many hot keys are fetched and put into the plan; more are kept in a scratch table.
 _FEW_KEYS = 1000
-_ESTIMATE_ONE_IN = 100
+# A key at the limit keeps at least this many rows when only a share of them is counted.
+_ROWS_TO_TELL = 1000
+# Adaptive execution splits further any salt that is still too large.
 _SALTS = 64
 _ALL_PARTITIONS = 2**31 - 1
 
@@ -45,9 +47,18 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> HotKeys:
-        """Count the rows of each non-null key. This runs a job over the key columns only."""
-        known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-        hot = rows.where(known).groupBy(*keys).count().where(f"count > {limit}")
+        """Count the rows of each non-null key. This runs a job over the key columns only.
+
+        A limit up to a thousand is checked exactly. For a larger one, counting a random share of
+        the rows is right to within a few percent and saves nearly all of the shuffle. Either way
+        the answer only picks a plan, and every row goes through that plan.
+        """
+        one_in = max(limit // _ROWS_TO_TELL, 1)
+        counted = rows.select(*keys).dropna()
+        if one_in > 1:
+            counted = counted.sample(1 / one_in, seed=0)
+        sizes = counted.groupBy(*keys).agg(F.expr(f"count(*) * {one_in} AS count"))
+        hot = sizes.where(f"count > {limit}")
         hottest = hot.orderBy(F.desc("count")).take(_FEW_KEYS + 1)
         if not hottest:
             return cls(tuple(keys))
@@ -55,15 +66,6 @@ class HotKeys:
             return cls(tuple(keys), small_table(rows.sparkSession, hottest, hot.schema))
         return cls(tuple(keys), materialize(hot, "hot-keys"))
 
-    @classmethod
-    def estimate(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Roughly the keys with more rows than one task should get, at a fraction of the shuffle.
-
-        This is for ``salted_join``, which joins every row whichever keys are named here.
-        """
-        glimpse = rows.select(*keys).sample(1 / _ESTIMATE_ONE_IN, seed=0)
-        return cls.find(glimpse, keys, window_limit(rows.sparkSession) // _ESTIMATE_ONE_IN)
-
     def __bool__(self) -> bool:
         return self.found is not None
 
@@ -97,7 +99,7 @@ class HotKeys:
         """An inner or any left join in which the hot keys of ``rows`` are spread over many tasks.
 
         Each of their rows gets a salt from its own ``spread_by`` value, so a retried task sends it
-        to the same place. Their few partners in ``other`` are copied to every salt.
+        to the same place. Their partners in ``other`` are copied to every salt.
         """
         if not self:
             return skew_join(rows, other, on, how)

@@ -224,7 +224,7 @@ def _extremes_in_cells(versions: DataFrame, key: str, folds: Mapping[str, Callab
         pieces.withColumn("second", epoch_seconds("edge"))
         .selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
         .withColumn("cell", F.expr("second >> level"))
-        .join(cells, [key, "level", "cell"])
+        .join(cells.hint("merge"), [key, "level", "cell"])
         .groupBy(
             key,
             F.expr("edge AS effective_from"),

@@ -4,13 +4,24 @@ from collections.abc import Iterable
 from datetime import date, datetime
 
 from nightledger.model import BLACKLIST, SOURCE_DIMENSIONS, TERMINALS, TRANSACTIONS, Dimension
+from nightledger.operators.rows import distinct_days
 from nightledger.plans.control import advance_file_mark, advance_mark
+from nightledger.plans.reports import write_findings
 from nightledger.sources.bank_data import HISTORY_TABLES, SCHEMAS, BankData
-from nightledger.storage.warehouse import Load
+from nightledger.storage.warehouse import Load, Warehouse
 
 
-def adopt_everything(load: Load, data: BankData, source_mark: datetime, file_mark: date) -> None:
-    """Take over all that the nightly run starts from, complete up to the two marks."""
+def adopt_warehouse(
+    warehouse: Warehouse, data: BankData, source_mark: datetime, file_mark: date
+) -> None:
+    """Take over the tables, and store their findings so that later reports can repeat them."""
+    with warehouse.load() as load:
+        adopt_tables(load, data, source_mark, file_mark)
+        write_findings(load, distinct_days(data.transactions(), "load_dt"))
+
+
+def adopt_tables(load: Load, data: BankData, source_mark: datetime, file_mark: date) -> None:
+    """Take over the histories, facts and blacklist, which are complete up to the two marks."""
     adopt_histories(load, data, SOURCE_DIMENSIONS, source_mark)
     adopt_histories(load, data, [TERMINALS])
     adopt_transactions(load, data)

@@ -63,5 +63,5 @@ def _admitted_days(manifest: DataFrame, mark: date | None) -> list[date]:
             log.warning("%s is incomplete: it lacks %s", day.file_dt, day.missing)
     for status in ("blocked", "already_loaded"):
         if held := by_status[status]:
-            log.warning("%d days from %s to %s are %s", len(held), held[0], held[-1], status)
+            log.warning("Not loading %s to %s: %s", held[0], held[-1], status.replace("_", " "))
     return by_status["admitted"]

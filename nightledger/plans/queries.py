@@ -18,9 +18,9 @@ from nightledger.operators.rows import distinct_days, small_table
 from nightledger.plans import control, dimensions, facts, feeds, reports
 from nightledger.plans.adoption import (
     adopt_blacklist,
-    adopt_everything,
     adopt_histories,
     adopt_transactions,
+    adopt_warehouse,
 )
 from nightledger.plans.branches import ingest_branches
 from nightledger.plans.drops import ingest_inbox
@@ -46,9 +46,7 @@ def nightly_warehouse_run(
     """One whole night: merge the sources, load the inbox, and return the last day's full report."""
     data = BankData(spark, data_dir)
     warehouse = scratch_warehouse(spark)
-    with warehouse.load() as load:
-        adopt_everything(load, data, source_mark, file_mark)
-        reports.write_findings(load, distinct_days(data.transactions(), "load_dt"))
+    adopt_warehouse(warehouse, data, source_mark, file_mark)
     inbox = TableInbox.of_folder(data, INBOX_FOLDER)
     return run_nightly(spark, data.source, inbox, warehouse.root.location, run_time)
 

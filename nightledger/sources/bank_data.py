@@ -1,11 +1,13 @@
-"""A folder that holds a bank's tables as ``<name>.parquet``."""
+"""A bank's tables: a folder of ``<name>.parquet``, or a warehouse that the jobs have filled."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.model import (
     ACCOUNTS,
+    BLACKLIST,
     CARDS,
     CLIENTS,
     TERMINAL_SCHEMA,
@@ -16,6 +18,7 @@ from nightledger.model import (
     Ledger,
 )
 from nightledger.sources.blacklist import blacklist_entries
+from nightledger.storage.warehouse import Warehouse
 
 _STAMPS = "create_dt timestamp_ntz, update_dt timestamp_ntz"
 _CLIENT = (
@@ -47,7 +50,10 @@ HISTORY_TABLES = {
 
 @dataclass(frozen=True)
 class BankData:
-    """Source tables, warehouse tables and daily files, read with declared schemas on demand."""
+    """Source tables, warehouse tables and daily files, read with declared schemas on demand.
+
+    If the folder is a warehouse, its histories, transactions and blacklist are read instead.
+    """
 
     spark: SparkSession
     folder: str
@@ -66,6 +72,8 @@ class BankData:
 
     def history(self, dimension: Dimension) -> DataFrame:
         """The versioned history of a dimension."""
+        if self._warehouse.has(dimension.history):
+            return self._warehouse.read(dimension.history)
         return self.table(HISTORY_TABLES[dimension])
 
     def owner_histories(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -74,10 +82,14 @@ class BankData:
 
     def transactions(self) -> DataFrame:
         """The stored card transactions."""
+        if self._warehouse.has(TRANSACTIONS):
+            return self._warehouse.read(TRANSACTIONS)
         return self.table("card_transactions")
 
     def blacklist(self) -> DataFrame:
         """The entries that the blacklist files have brought."""
+        if self._warehouse.has(BLACKLIST):
+            return self._warehouse.read(BLACKLIST)
         return blacklist_entries(self.table("blacklist_drops"))
 
     def ledger(self) -> Ledger:
@@ -85,3 +97,7 @@ class BankData:
         return Ledger(
             self.transactions(), *self.owner_histories(), self.history(TERMINALS), self.blacklist()
         )
+
+    @cached_property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.folder)

@@ -22,6 +22,10 @@ class Folder:
         """The full path of an entry of this folder."""
         return f"{self.location.rstrip('/')}/{name}"
 
+    def absolute(self) -> str:
+        """The location as a full URI, which means the same from any working directory."""
+        return self._file_system.makeQualified(self._hadoop_path(self.location)).toString()
+
     def child(self, name: str) -> Folder:
         """A subfolder, which need not exist yet."""
         return Folder(self.spark, self.path(name))

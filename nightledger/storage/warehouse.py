@@ -81,6 +81,11 @@ class Snapshot:
         dated = on_days(table.by_day, wanted - {None})
         return rows.where(dated | rows[table.by_day].isNull() if None in wanted else dated)
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name, as it is now."""
+        for name in self._record["tables"]:
+            self.read(Table(name)).createOrReplaceTempView(name)
+
     def days(self, table: Table) -> set[date | None]:
         """The days for which the warehouse has written rows; ``None`` stands for undated rows."""
         return {_day(name) for name in self._entry(table)["folders"]}
@@ -118,7 +123,7 @@ class Load(Snapshot):
         entry = self._entry(table)
         if entry["folders"] or entry["attached"]:
             raise ValueError(f"{table.name} already holds data")
-        self._update(table, columns=columns, attached=[path])
+        self._update(table, columns=columns, attached=[Folder(self.spark, path).absolute()])
 
     def append(self, table: Table, rows: DataFrame) -> Snapshot:
         """Add rows to a table. The snapshot returned holds just these rows, as stored."""

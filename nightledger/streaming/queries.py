@@ -13,7 +13,7 @@ from nightledger.defaults import FILE_MARK, INBOX_FOLDER, RUN_TIME, SOURCE_MARK
 from nightledger.fraud.ownership import Ownership
 from nightledger.functions.feeds import day_in_name
 from nightledger.model import FINDINGS, TERMINALS
-from nightledger.plans.adoption import adopt_everything
+from nightledger.plans.adoption import adopt_tables
 from nightledger.results import end_as_text
 from nightledger.sources.bank_data import BankData
 from nightledger.sources.inbox import TableInbox
@@ -89,7 +89,7 @@ def stream_live_warehouse(
     """The findings of the days that the warehouse admits while the inbox's files arrive."""
     data, warehouse = BankData(spark, data_dir), scratch_warehouse(spark)
     with warehouse.load() as load:
-        adopt_everything(load, data, source_mark, file_mark)
+        adopt_tables(load, data, source_mark, file_mark)
     job = partial(
         keep_warehouse_live,
         warehouse=warehouse,

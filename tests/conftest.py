@@ -18,6 +18,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             # The clocks of this zone jump within the sample days, which no result may notice.
             "spark.sql.session.timeZone": "America/New_York",

@@ -28,7 +28,7 @@ def data(spark, messy_data):
 @pytest.fixture
 def adopted(warehouse, data):
     with warehouse.load() as load:
-        adoption.adopt_everything(load, data, SOURCE_MARK, date(2024, 3, 28))
+        adoption.adopt_tables(load, data, SOURCE_MARK, date(2024, 3, 28))
     return warehouse
 
 

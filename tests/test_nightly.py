@@ -2,17 +2,31 @@
 
 import json
 import logging
+import re
 from datetime import timedelta
 
 import pytest
 
 from nightledger import cli, model
+from nightledger.defaults import FILE_MARK, SOURCE_MARK
+from nightledger.plain_sql import plain_sql
 from nightledger.plans import control
 from nightledger.plans.nightly import DECLARED_TABLES, run_nightly
 from nightledger.sources.bank_data import BankData
+from nightledger.sources.inbox import FolderInbox
 from nightledger.storage.warehouse import Warehouse
 from tests.messy_bank import write_tables
-from tests.support import DAY, LONG_AGO, at, bag, client, drop_files, feed_line, stopping_at
+from tests.support import (
+    DAY,
+    LONG_AGO,
+    at,
+    bag,
+    client,
+    drop_files,
+    feed_line,
+    run_sql,
+    stopping_at,
+)
 
 DAYS = [DAY + timedelta(n) for n in range(3)]
 RUN_TIME = at(4 * 86_400)
@@ -133,6 +147,22 @@ def test_a_damaged_workbook_holds_back_its_day_until_it_is_sent_again(site, clea
     assert site.contents() == clean.contents()
 
 
+@pytest.mark.parametrize("separator", [" ", "*", "%"])
+def test_any_character_may_precede_the_day_in_a_name(spark, site, separator):
+    renamed = {re.sub(r"_(?=\d)", separator, name): content for name, content in DROPS[1].items()}
+    site.deliver(DROPS[0], renamed)
+    feeds = FolderInbox(spark, str(site.inbox)).read(DAYS[1:2])
+    assert [rows.count() for rows in (feeds.lines, feeds.blacklist, feeds.terminals)] == [3, 1, 1]
+
+
+def test_adopted_findings_are_repeated_in_the_next_report(site, messy_data):
+    marks = ("--source-mark", str(SOURCE_MARK), "--file-mark", str(FILE_MARK))
+    site.command("adopt", "--data", messy_data, *marks)
+    site.deliver(drop_files(FILE_MARK + timedelta(5)))
+    earlier = run_sql(messy_data, plain_sql("fraud_report_build"))
+    assert bag(site.run().drop("report_dt")) == bag(finding[:-1] for finding in earlier)
+
+
 def test_an_empty_inbox_still_merges_the_sources(site):
     assert site.run().isEmpty()
     assert site.warehouse.read(model.CARDS.history).count() == 1
@@ -151,6 +181,15 @@ def test_the_command_line_runs_a_night_and_its_upkeep(site, clean, capsys):
     assert json.loads(capsys.readouterr().out)["pending_days"] == []
 
 
+def test_the_warehouse_answers_sql_and_ready_made_queries(spark, clean, tmp_path):
+    counts, ranking = str(tmp_path / "counts"), str(tmp_path / "ranking")
+    statement = "SELECT count(*) AS findings FROM fraud_report GROUP BY report_dt"
+    clean.command("sql", statement, "--output", counts)
+    assert bag(spark.read.parquet(counts)) == bag([(1,), (2,), (4,)])
+    cli.main(["query", "client_risk_ranking", "--data", clean.location, "--output", ranking])
+    assert bag(spark.read.parquet(ranking).select("client_id", "rules_hit")) == bag([("p1", 4)])
+
+
 def test_the_live_warehouse_waits_for_a_day_to_be_complete(site, clean):
     early, *rest = DROPS[1].items()
     for arrived, loaded in (([DROPS[0], dict([early])], DAYS[:1]), ([dict(rest), DROPS[2]], DAYS)):

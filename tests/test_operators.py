@@ -110,6 +110,12 @@ def test_any_number_of_hot_keys_is_found(spark):
     assert not HotKeys.find(rows, ["id"], limit=3)
 
 
+def test_a_large_limit_is_told_apart_closely(spark):
+    rows = spark.range(400_000).selectExpr("IF(id < 115000, -1, IF(id < 200000, -2, NULL))")
+    hot = HotKeys.find(rows.toDF("id"), ["id"], limit=100_000)
+    assert dict(hot.found.collect()) == {-1: pytest.approx(115_000, rel=0.1)}
+
+
 def chain_holdings(nodes):
     return [(node, f"{a}-{b}") for a, b in pairwise(nodes) for node in (a, b)]
 
