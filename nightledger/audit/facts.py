@@ -1,12 +1,24 @@
-"""Repeated and late rows among the stored transactions."""
+"""Repeated, late and malformed rows among the stored transactions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.banking import is_success, money_total
 from nightledger.functions.clock import day_of
+from nightledger.history.cities import city_ranges
 from nightledger.model import TRANSACTION_COLUMNS
 
+# Values that load without complaint, but hide a transaction from a rule or mislead one.
+BLIND_SPOTS = {
+    "no_time": "trans_date IS NULL",
+    "no_card": "card_num IS NULL",
+    "padded_card": "card_num != trim(card_num)",
+    "misspelt_success": "upper(trim(oper_result)) = 'SUCCESS' AND oper_result != 'SUCCESS'",
+    "no_amount": "amt IS NULL",
+    "no_city": "least_city IS NULL",
+    "ambiguous_city": "least_city != greatest_city",
+}
+
 
 def repeated_ids(transactions: DataFrame) -> DataFrame:
     """The ids stored more than once. One of ``variants`` means mere copies; more, a conflict."""
@@ -43,3 +55,10 @@ def arrival_lags(transactions: DataFrame) -> DataFrame:
         .join(report_days, "trans_dt", "left")
         .fillna({"has_report": False})
     )
+
+
+def blind_spots(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
+    """For each delivery day, its rows and how many of them have each of the ``BLIND_SPOTS``."""
+    located = city_ranges(terminals).look_up(transactions, "trans_date", "terminal", how="left")
+    counts = (F.expr(f"count_if({test}) AS {name}") for name, test in BLIND_SPOTS.items())
+    return located.groupBy("load_dt").agg(F.expr("count(*) AS transactions"), *counts)

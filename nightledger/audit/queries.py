@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.audit import facts, feeds, sources
 from nightledger.defaults import SOURCE_MARK
-from nightledger.model import ACCOUNTS, CARDS, CLIENTS, SOURCE_DIMENSIONS, Dimension
+from nightledger.model import ACCOUNTS, CARDS, CLIENTS, SOURCE_DIMENSIONS, TERMINALS, Dimension
 from nightledger.results import for_dimensions
 from nightledger.sources.bank_data import BankData
 from nightledger.sources.changes import changed_rows, present_keys
@@ -68,5 +68,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.arrival_lags(BankData(spark, data_dir).transactions())
 
 
+def rule_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each delivery's rows have values that hide them from the rules or mislead one."""
+    data = BankData(spark, data_dir)
+    return facts.blind_spots(data.transactions(), data.history(TERMINALS))
+
+
 def _full_extract(data: BankData, dimension: Dimension) -> DataFrame:
     return changed_rows(data.source(dimension), dimension)

@@ -21,7 +21,6 @@ from nightledger.functions.clock import day_array, epoch_seconds, moment, plus_s
 from nightledger.functions.versions import (
     DELETED,
     LIVE,
-    OPEN_END,
     VERSION_COLUMNS,
     is_current,
     is_open,
@@ -41,25 +40,6 @@ from nightledger.storage.scratch import materialize
 
 _MERGE_TIMES = "array<timestamp_ntz>"
 
-# One merge of one key, as array expressions. `known` holds the key's versions so far, `now` is the
-# time of the merge, and `seen` holds what any merge has seen of the key.
-_OPEN = f"TIMESTAMP_NTZ '{OPEN_END}'"
-_VERSION = "struct({} AS state, {} AS effective_from, {} AS effective_to, {} AS deleted_flg)"
-_HELD = f"filter(known, v -> v.effective_to = {_OPEN} AND v.deleted_flg = '{LIVE}').state"
-_ADDED = f"""array_distinct(transform(
-    filter(seen, s -> s.merged_at = now AND s.is_change AND NOT array_contains({_HELD}, s.state)),
-    s -> {_VERSION.format("s.state", "s.start_dt", _OPEN, repr(LIVE))}))"""
-_BURIED = f"""IF(array_contains(seen.merged_at, now), array(), transform(
-    {_HELD}, held -> {_VERSION.format("held", "now", _OPEN, repr(DELETED))}))"""
-_NEXT_START = f"""array_min(filter(
-    grown, later -> later.effective_to = {_OPEN} AND later.effective_from > v.effective_from
-).effective_from)"""
-_END = f"nvl(IF(v.effective_to = {_OPEN}, {_NEXT_START} - INTERVAL 1 SECOND, NULL), v.effective_to)"
-_ENDED = _VERSION.format("v.state", "v.effective_from", _END, "v.deleted_flg")
-# The one-element array only serves to give the grown list a name.
-_MERGED = f"""transform(
-    array(concat(known, {_ADDED}, {_BURIED})), grown -> transform(grown, v -> {_ENDED}))[0]"""
-
 
 def merge_changes(
     history: DataFrame,
@@ -197,7 +177,7 @@ def _merge(
 def _merge_in_arrays(
     rows: DataFrame, keys: Sequence[str], attributes: Sequence[str], with_times: Step
 ) -> DataFrame:
-    stored = _VERSION.format("_state", *VERSION_COLUMNS)
+    stored = f"struct(_state AS state, {', '.join(VERSION_COLUMNS)})"
     gathered = (
         rows.repartition(*keys)
         .withColumn("_state", F.struct(*attributes))
@@ -207,10 +187,38 @@ def _merge_in_arrays(
             F.expr("collect_list(struct(merged_at, is_change, start_dt, _state AS state)) AS seen"),
         )
     )
-    merged = F.expr(f"aggregate(times, versions, (known, now) -> {_MERGED})")
+    merged = F.aggregate("times", "versions", _merge_one_key)
     return with_times(gathered).select(F.inline(merged)).select("state.*", *VERSION_COLUMNS)
 
 
+def _merge_one_key(versions: Column, now: Column) -> Column:
+    """The three effects of the merge at time ``now`` on one key's array of versions."""
+    seen = F.filter("seen", lambda s: s.merged_at == now)
+    current = F.filter(versions, lambda v: (v.effective_to == open_end()) & (v.deleted_flg == LIVE))
+    changes = F.filter(seen, lambda s: s.is_change & ~F.array_contains(current.state, s.state))
+    added = F.transform(changes, lambda s: _version(s.state, s.start_dt, LIVE))
+    buried = F.transform(current, lambda v: _version(v.state, now, DELETED))
+    grown = F.concat(versions, F.when(F.size(seen) > 0, F.array_distinct(added)).otherwise(buried))
+    # Passing the array through a lambda computes it once, however often it is used there.
+    return F.transform(F.array(grown), _end_superseded)[0]
+
+
+def _end_superseded(versions: Column) -> Column:
+    open_starts = F.filter(versions, lambda v: v.effective_to == open_end()).effective_from
+
+    def ended(version: Column) -> Column:
+        next_start = F.array_min(F.filter(open_starts, lambda at: at > version.effective_from))
+        end = F.when(version.effective_to == open_end(), next_start - F.expr("INTERVAL 1 SECOND"))
+        return version.withField("effective_to", F.coalesce(end, version.effective_to))
+
+    return F.transform(versions, ended)
+
+
+def _version(state: Column, start: Column, flag: str) -> Column:
+    fields = zip(("state", *VERSION_COLUMNS), (state, start, open_end(), F.lit(flag)), strict=True)
+    return F.struct(*(value.alias(name) for name, value in fields))
+
+
 def _merge_with_joins(
     rows: DataFrame, keys: Sequence[str], attributes: Sequence[str], most_merges: int
 ) -> DataFrame:

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.defaults import FILE_MARK
+from nightledger.defaults import FILE_MARK, INBOX_FOLDER
 from nightledger.functions.feeds import BLACKLIST_FEED, TERMINALS_FEED
 from nightledger.sources import workbooks
 from nightledger.sources.bank_data import BankData
+from nightledger.sources.faults import file_faults
 from nightledger.sources.landing import classify_files, gate_days
 from nightledger.sources.transaction_feed import check_lines, rejected_lines
 from nightledger.storage.scratch import materialize, scratch_folder
@@ -48,6 +49,12 @@ def blacklist_workbook_scan(
     return rows.select(*_SHEET_ROW, "entry_ts", "passport_num", "is_new")
 
 
+def branch_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each branch must mend for its days to load: every bad line and unreadable file."""
+    files = BankData(spark, data_dir).table("landing_files")
+    return file_faults(files.where(files.folder != INBOX_FOLDER))
+
+
 def _scan(spark: SparkSession, data_dir: str, feed: str, unreadable_path: str | None) -> DataFrame:
     files = workbooks.workbooks_of(BankData(spark, data_dir).table("landing_files"), feed)
     decoded = materialize(workbooks.decode_workbooks(files.drop("is_file")), "workbooks")

@@ -65,13 +65,14 @@ def write_lines(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -
 
 
 def split_text_files(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its lines. A byte-order mark and CRLF are allowed.
+    """Replace each file's ``content`` by its lines, numbered from 1 in ``line_no``.
 
-    A file that is missing, empty or not UTF-8 gives one null ``line``.
+    A byte-order mark and CRLF are allowed. A missing, empty or non-UTF-8 file gives one null line.
     """
     text = F.expr("IF(length(content) > 0, try_validate_utf8(CAST(content AS string)), NULL)")
     lines = F.split(F.regexp_replace(text, "\\A\ufeff", ""), "\r?\n")
-    return files.withColumn("line", F.explode_outer(lines)).drop("content")
+    numbered = files.select("*", F.posexplode_outer(lines).alias("line_no", "line"))
+    return numbered.withColumn("line_no", F.expr("line_no + 1")).drop("content")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
+            # Some tests lose shuffle output far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "20",
             # The clocks of this zone jump within the sample days, which no result may notice.
             "spark.sql.session.timeZone": "America/New_York",
         },

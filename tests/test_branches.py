@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from nightledger.plans import branches
 from nightledger.plans.queries import branch_drop_ingest
+from nightledger.sources.queries import branch_file_faults
 from tests.branch_model import Drop, loaded_one_by_one
 from tests.messy_bank import write_tables
 from tests.support import DAY, bag, drop_files, feed_line, stopping_at, table
@@ -91,5 +92,11 @@ def test_later_runs_continue_from_the_mark_of_each_folder(spark, warehouse):
     assert [bag(warehouse.read(stored)) for stored in TABLES] == complete
 
 
-def test_no_folders_give_no_rows(spark, tmp_path):
-    assert branch_drop_ingest(spark, write_tables(tmp_path, {})).isEmpty()
+def test_each_damaged_day_has_its_fault_listed(spark, tmp_path):
+    drops = random_drops(3)
+    slip = drop_files(DAY, [feed_line(0), "", feed_line(1, "1.5")])
+    files = landing_rows(drops) + [("slip", name, True, content) for name, content in slip.items()]
+    faults = branch_file_faults(spark, write_tables(tmp_path, {"landing_files": files})).collect()
+    damaged = {drop[:2] for drop in drops if drop.fault == "damaged"}
+    assert {(fault.folder, fault.file_dt) for fault in faults} == {*damaged, ("slip", DAY)}
+    assert [f[3:] for f in faults if f.folder == "slip"] == [(4, "bad_amount", feed_line(1, "1.5"))]
