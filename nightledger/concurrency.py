@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,8 +15,9 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T
     """Run the steps side by side, so that one's last tasks do not leave the cluster idle.
 
     Results come in the order of the steps. All steps end before the first error is raised, and
-    each inherits the caller's job group and scheduler pool.
+    each inherits the caller's job group, scheduler pool and scratch scope.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
     return [step.result() for step in started]

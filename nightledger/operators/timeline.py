@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.clock import epoch_seconds, plus_seconds, seconds_between
+from nightledger.functions.clock import epoch_seconds, plus_seconds
 from nightledger.functions.versions import INTERVAL_COLUMNS, is_live
 from nightledger.operators.ordered import Fold, Preceding, in_key_order, preceding_in_blocks
 from nightledger.operators.skew import HotKeys, group_limit, skew_join
+from nightledger.operators.time_grid import TimeGrid
 from nightledger.storage.scratch import materialize
 
 # Cells of up to 2**38 seconds cover any interval within the years 1 to 9999.
@@ -72,22 +73,29 @@ class Timeline:
 
         ``key`` is the rows' key column, if named differently. ``how`` is any left join or inner.
         """
-        key = key or self.key
+        key, versions = key or self.key, self.versions
+        valid = f"{key} = _key AND {at} BETWEEN _from AND _to"
         if self.hot:
-            rows = self._on_grid(rows, key, F.expr(f"{_slot_number(at)} AS _slot"))
-        valid = self._same_place(key) & F.expr(f"{at} BETWEEN _from AND _to")
-        joined = self.busy.salted_join(rows, at, self._join_side(), ["_key"], valid, how)
+            grid = TimeGrid.over(self.hot.among(versions), self.key)
+            rows = grid.place_moments(rows, key, at)
+            versions = grid.place_periods(versions, self.key)
+            valid += " AND _slot = _version_slot"
+        versions = self._renamed(versions)
+        joined = self.busy.salted_join(rows, at, versions, ["_key"], F.expr(valid), how)
         return joined.drop(*_JOIN_COLUMNS)
 
     def intersect(self, periods: DataFrame) -> DataFrame:
         """Cut each period down to its overlap with each version, and add that one's attributes."""
-        overlap = "effective_from <= _to AND _from <= effective_to"
+        versions = self.versions
+        overlap = f"{self.key} = _key AND effective_from <= _to AND _from <= effective_to"
         if self.hot:
-            periods = self._on_grid(periods, self.key, _covered_slots())
+            grid = TimeGrid.over(self.hot.among(versions), self.key)
+            periods = grid.place_periods(periods, self.key)
+            versions = grid.place_periods(versions, self.key)
             # A pair may share several slots, and counts only in the first of them.
-            overlap += " AND (_first_slot OR _version_first_slot)"
+            overlap += " AND _slot = _version_slot AND (_first_slot OR _version_first_slot)"
         return (
-            skew_join(periods, self._join_side(), self._same_place(self.key) & F.expr(overlap))
+            skew_join(periods, self._renamed(versions), F.expr(overlap))
             .withColumn("effective_from", F.greatest("effective_from", "_from"))
             .withColumn("effective_to", F.least("effective_to", "_to"))
             .drop(*_JOIN_COLUMNS)
@@ -136,41 +144,9 @@ class Timeline:
         )
         return replace(self, versions=pieces)
 
-    def _join_side(self) -> DataFrame:
-        """The versions under names that cannot clash, once for each slot if there are hot keys."""
-        versions = self.versions
-        if self.hot:
-            versions = self._on_grid(versions, self.key, _covered_slots())
+    def _renamed(self, versions: DataFrame) -> DataFrame:
         return versions.withColumnsRenamed({self.key: "_key", **_JOIN_NAMES})
 
-    def _same_place(self, key: str) -> Column:
-        return F.expr(f"{key} = _key AND _slot = _version_slot" if self.hot else f"{key} = _key")
-
-    def _on_grid(self, rows: DataFrame, key: str, slots: Column) -> DataFrame:
-        """Add the slot columns that ``slots`` computes from the grid of each row's key."""
-        placed = skew_join(rows, self._grid, F.expr(f"{key} = _grid_key"), "left")
-        return placed.select(*rows.columns, slots)
-
-    @cached_property
-    def _grid(self) -> DataFrame:
-        """For each hot key, equal slots of time between its first and last start.
-
-        A slot is as wide as the key's mean version or the mean distance between starts, whichever
-        is more. So a version covers few slots and a slot holds few versions, unless they overlap.
-        """
-        versions = self.hot.among(self.versions)
-        extent = versions.groupBy(self.key).agg(
-            F.min("effective_from").alias("_origin"), F.max("effective_from").alias("_horizon")
-        )
-        mean_life = F.avg(seconds_between("effective_from", "least(effective_to, _horizon)"))
-        mean_step = seconds_between("_origin", "_horizon") / F.count("*")
-        grid = (
-            skew_join(versions, extent, self.key)
-            .groupBy(F.col(self.key).alias("_grid_key"), "_origin", "_horizon")
-            .agg((F.floor(F.greatest(mean_life, mean_step)) + 1).alias("_width"))
-        )
-        return materialize(grid, "time-grid")
-
 
 def _as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
@@ -232,15 +208,3 @@ def _extremes_in_cells(versions: DataFrame, key: str, folds: Mapping[str, Callab
         )
         .agg(*folded)
     )
-
-
-def _slot_number(at: str) -> str:
-    """Earlier and later times fall in a grid's first and last slot. Ordinary keys have one slot."""
-    clamped = f"least(greatest({at}, _origin), _horizon)"
-    return f"coalesce(CAST({clamped} - _origin AS bigint) DIV _width, 0)"
-
-
-def _covered_slots() -> Column:
-    slots = f"sequence({_slot_number('effective_from')}, {_slot_number('effective_to')})"
-    numbered = "(slot, position) -> named_struct('_slot', slot, '_first_slot', position = 0)"
-    return F.inline(F.expr(f"transform({slots}, {numbered})"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -30,14 +31,27 @@ class Folder:
         """A subfolder, which need not exist yet."""
         return Folder(self.spark, self.path(name))
 
-    def temporary_child(self, label: str) -> Folder:
-        """Make a subfolder with a new, unique name. Only that folder goes when Spark exits."""
+    def new_child(self, label: str) -> Folder:
+        """Make a subfolder with a new, unique name."""
         child = self.child(f"{label}-{uuid4().hex}")
-        path = self._hadoop_path(child.location)
-        self._file_system.mkdirs(path)
-        self._file_system.deleteOnExit(path)
+        self._file_system.mkdirs(self._hadoop_path(child.location))
         return child
 
+    def new_child_until_exit(self, label: str) -> Folder:
+        """Make a new subfolder. That folder alone is removed when Spark exits."""
+        child = self.new_child(label)
+        self._file_system.deleteOnExit(self._hadoop_path(child.location))
+        return child
+
+    @contextmanager
+    def new_child_for_now(self, label: str) -> Iterator[Folder]:
+        """Make a new subfolder. That folder alone is removed when the block ends."""
+        child = self.new_child(label)
+        try:
+            yield child
+        finally:
+            self._file_system.delete(self._hadoop_path(child.location), True)
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._file_system.exists(self._hadoop_path(self.path(name)))

@@ -1,6 +1,9 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +12,28 @@ from nightledger.storage.warehouse import Warehouse
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new, empty folder that every executor can reach. It lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).temporary_child(label)
+    """A new, empty folder that every executor can reach.
+
+    It lasts as long as the application, or as the enclosing ``scratch_scope`` if there is one.
+    """
+    if scope := _scope.get():
+        return scope.new_child(label)
+    return Folder(spark, _shared_root(spark)).new_child_until_exit(label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space that the block takes, so an endless job does not pile it up."""
+    with Folder(spark, _shared_root(spark)).new_child_for_now("scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

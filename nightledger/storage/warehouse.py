@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import threading
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ from pyspark.sql.types import StructType
 from nightledger.functions.clock import day_of, on_days
 from nightledger.storage.folder import Folder
 
+MAX_PIECES = 32
+
 _DAY_COLUMN = "day"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _MAX_LOADS = 2**26
@@ -126,11 +129,18 @@ class Load(Snapshot):
         self._update(table, columns=columns, attached=[Folder(self.spark, path).absolute()])
 
     def append(self, table: Table, rows: DataFrame) -> Snapshot:
-        """Add rows to a table. The snapshot returned holds just these rows, as stored."""
-        folders = self._write(table, rows)
-        self._update(table, folders=self._entry(table)["folders"] + folders)
-        added = {**self._entry(table), "attached": [], "folders": folders}
-        return Snapshot(self.root, {"tables": {table.name: added}, "control": {}})
+        """Add rows to a table. The snapshot returned holds just these rows, as stored.
+
+        A day that many appends have cut into small pieces is written again as one.
+        """
+        added = self._write(table, rows)
+        folders = self._entry(table)["folders"] + added
+        pieces = Counter(map(_day, folders))
+        if scattered := [name for name in folders if pieces[_day(name)] > MAX_PIECES]:
+            gathered = self._write(table, self._only(table, scattered).read(table))
+            folders = [name for name in folders if pieces[_day(name)] <= MAX_PIECES] + gathered
+        self._update(table, folders=folders)
+        return self._only(table, added)
 
     def replace(
         self, table: Table, rows: DataFrame, days: Collection[date | None] | None = None
@@ -149,6 +159,10 @@ class Load(Snapshot):
         for record in (self._record, self.changes):
             record["control"].setdefault(control, {})[str(key)] = value
 
+    def _only(self, table: Table, folders: list[str]) -> Snapshot:
+        entry = {**self._entry(table), "attached": [], "folders": folders}
+        return Snapshot(self.root, {"tables": {table.name: entry}, "control": {}})
+
     def _update(self, table: Table, **fields: Any) -> None:
         entry = {**self._entry(table), **fields}
         self._record["tables"][table.name] = self.changes["tables"][table.name] = entry
@@ -237,5 +251,6 @@ def _column_list(schema: StructType) -> str:
 
 
 def _day(folder: str) -> date | None:
-    value = folder.rpartition("=")[2]
-    return None if value == _UNDATED else date.fromisoformat(value)
+    """The day of a folder's rows; ``None`` if they are undated or their table is not by day."""
+    value = folder.partition(f"/{_DAY_COLUMN}=")[2]
+    return None if value in ("", _UNDATED) else date.fromisoformat(value)

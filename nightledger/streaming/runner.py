@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nightledger.storage.scratch import scratch_scope
 from nightledger.storage.warehouse import Load, Warehouse
 
 BatchStep = Callable[[Load, DataFrame], None]
@@ -30,6 +31,7 @@ def follow(
     ``afterwards`` runs after each batch, replayed ones too, and must be safe to repeat.
     """
 
+    @scratch_scope(warehouse.spark)
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > warehouse.control(STREAM_BATCHES).get(name, -1):
             with warehouse.load() as load:

@@ -76,6 +76,25 @@ def test_copies_are_dropped_even_without_a_time(spark, tmp_path):
     assert feed.deliver(payment(0), payment(0, 7), payment(None, None)).count() == 3
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    stream = spark.readStream.schema(TRANSACTIONS.columns).parquet(str(landing))
+    query = follow(stream, warehouse, "job", loads.keep_first_copies, interval="100 milliseconds")
+    try:
+        for delivered in (1, 2):
+            rows = table(spark, "card_transactions", map(payment, range(delivered)))
+            rows.coalesce(1).write.mode("append").parquet(str(landing))
+            for _ in range(600):
+                if warehouse.read(loads.FIRST_COPIES).count() == delivered:
+                    break
+                query.awaitTermination(0.1)
+            assert warehouse.read(loads.FIRST_COPIES).count() == delivered
+        assert query.isActive
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_a_batch_that_is_interrupted_counts_exactly_once(spark, tmp_path, after_publishing):
     feed = Feed(spark, tmp_path, activity.card_sessions(), activity.CARD_SESSIONS)

@@ -3,12 +3,19 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from nightledger.concurrency import in_parallel
 from nightledger.operators.rows import small_table
 from nightledger.plans import control
-from nightledger.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from nightledger.storage.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from nightledger.storage.warehouse import SchemaDrift, Table, Warehouse
 from tests.support import at, bag
 
@@ -48,6 +55,19 @@ def test_one_day_is_read_and_replaced_alone(warehouse, notes):
     assert bag(earlier_reader) == bag(ROWS)
 
 
+@pytest.mark.parametrize("stored", [NOTES, Table("undivided", NOTES.columns)])
+def test_many_small_appends_are_gathered(warehouse, notes, monkeypatch, stored):
+    monkeypatch.setattr("nightledger.storage.warehouse.MAX_PIECES", 2)
+    first_day = notes.where("note = 'a'").coalesce(1)
+    with warehouse.load() as load:
+        load.append(stored, notes.coalesce(1))
+        for _ in range(2):
+            assert bag(load.append(stored, first_day).read(stored)) == bag(ROWS[:1])
+    assert bag(warehouse.read(stored)) == bag(ROWS + ROWS[:1] * 2)
+    files = warehouse.read(stored, [FIRST] if stored.by_day else None).inputFiles()
+    assert len({Path(file).parent for file in files}) == 1
+
+
 def test_rows_of_another_shape_are_refused(warehouse, notes):
     derived = Table("derived")
     with warehouse.load() as load:
@@ -105,6 +125,18 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, notes):
     assert bag(stored) == bag(ROWS)
 
 
+def test_a_scope_gives_back_only_the_scratch_space_taken_within_it(spark, notes):
+    def is_on_disk(rows):
+        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    before = materialize(notes)
+    with scratch_scope(spark):
+        within = [materialize(notes), *in_parallel(spark, [lambda: materialize(notes)])]
+        assert all(map(is_on_disk, within))
+    assert not any(map(is_on_disk, within))
+    assert is_on_disk(before) and is_on_disk(materialize(notes))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
