@@ -198,9 +198,12 @@ def _merge_one_key(versions: Column, now: Column) -> Column:
     changes = F.filter(seen, lambda s: s.is_change & ~F.array_contains(current.state, s.state))
     added = F.transform(changes, lambda s: _version(s.state, s.start_dt, LIVE))
     buried = F.transform(current, lambda v: _version(v.state, now, DELETED))
-    grown = F.concat(versions, F.when(F.size(seen) > 0, F.array_distinct(added)).otherwise(buried))
+    present = F.size(seen) > 0
+    grown = F.concat(versions, F.when(present, F.array_distinct(added)).otherwise(buried))
     # Passing the array through a lambda computes it once, however often it is used there.
-    return F.transform(F.array(grown), _end_superseded)[0]
+    merged = F.transform(F.array(grown), _end_superseded)[0]
+    nothing_to_do = (F.size(versions) == 1) & present & (F.size(changes) == 0)
+    return F.when(nothing_to_do, versions).otherwise(merged)
 
 
 def _end_superseded(versions: Column) -> Column:

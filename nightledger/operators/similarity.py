@@ -63,7 +63,10 @@ def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
 
 def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
     """What is left of each text after deleting up to ``max_edits`` characters, left to right."""
-    variants = texts.selectExpr("block", "text", "text AS variant", "1 AS cut")
+    # A fixed number of partitions stops Spark from merging them while the rows still look few.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = texts.repartition(partitions, "text")
+    variants = spread.selectExpr("block", "text", "text AS variant", "1 AS cut")
     for _ in range(max_edits):
         variants = variants.withColumn("cut", F.expr("explode(sequence(cut, length(variant) + 1))"))
         variants = variants.withColumn("variant", F.expr("overlay(variant, '', cut, 1)"))
@@ -74,7 +77,7 @@ def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
     # Spark's size estimate ignores the explosion, so it must not be left to broadcast a side.
     others = right.selectExpr("block", "signature", "text AS other").hint("merge")
     return (
-        left.join(others, ["block", "signature"])
+        left.join(others, ["signature", "block"])
         .where("text != other")
         .selectExpr("block", "least(text, other) AS text_a", "greatest(text, other) AS text_b")
     )
