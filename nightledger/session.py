@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Small shuffles keep several tasks, so that many small days are written side by side.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # One night's plans hold several hundred generated classes, and a stream reuses them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes building plans several times slower.
