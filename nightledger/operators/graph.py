@@ -19,11 +19,20 @@ _STEPS_PER_CHECKPOINT = 10
 def connected_components(holdings: DataFrame) -> DataFrame:
     """The least node (``component``) of the component of each (``node``, ``token``) holder.
 
-    Nodes that are the least of their component are left out. This is the alternating large-star,
-    small-star method (Kiveris et al., 2014), whose passes grow with the logarithm of chain length.
+    Nodes that are the least of their component are left out.
     """
     firsts = holdings.groupBy("token").agg(F.expr("min(node) AS parent"))
-    edges = skew_join(holdings, firsts, "token").where("node != parent").select("node", "parent")
+    return components_of_links(skew_join(holdings, firsts, "token").select("node", "parent"))
+
+
+def components_of_links(links: DataFrame) -> DataFrame:
+    """The same as ``connected_components`` for a table of two columns, the ends of each link.
+
+    This is the alternating large-star, small-star method (Kiveris et al., 2014), whose passes grow
+    with the logarithm of chain length.
+    """
+    ends = links.toDF("one", "other").where("one != other")
+    edges = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
     while True:
         edges = materialize(edges.distinct(), "edges")
         if _only_stars(edges):

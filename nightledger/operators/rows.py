@@ -27,6 +27,14 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of ``rows`` has, in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def trim_text(rows: DataFrame) -> DataFrame:
     """Strip the trailing spaces that fixed-width database columns pad text with."""
     return rows.withColumns({name: F.rtrim(name) for name, kind in rows.dtypes if kind == "string"})
