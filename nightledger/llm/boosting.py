@@ -35,7 +35,11 @@ class BoostedTrees:
     def fit(
         cls, rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, learning_rate: float
     ) -> BoostedTrees:
-        """Minimise log loss by Newton steps. Without rows, everything belongs to class 1."""
+        """Minimise log loss by Newton steps. Without rows, everything belongs to class 1.
+
+        Each tree sees a random half of the features, so that the model does not rest on the first
+        one that happens to divide the training rows.
+        """
         share = np.clip(labels.mean() if len(labels) else 1, _PRIOR_MARGIN, 1 - _PRIOR_MARGIN)
         nodes = 2**depth - 1
         model = cls(
@@ -49,12 +53,15 @@ class BoostedTrees:
         edges = np.stack([_bin_edges(column) for column in rows.T])
         binned = np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)])
         margins, everyone = np.full(len(labels), model.prior), np.arange(len(labels))
+        generator = np.random.default_rng(0)
         for tree in range(trees):
+            seen = generator.permutation(len(edges))[len(edges) // 2 :]
             chances = sigmoid(margins)
             gradients, hessians = labels - chances, chances * (1 - chances)
             place = np.zeros(len(labels), np.int64)
             for width in 2 ** np.arange(depth):
-                feature, cut = _best_splits(binned, place, width, gradients, hessians)
+                choice, cut = _best_splits(binned[seen], place, width, gradients, hessians)
+                feature = seen[choice]
                 model.features[tree, width - 1 : 2 * width - 1] = feature
                 model.thresholds[tree, width - 1 : 2 * width - 1] = edges[feature, cut]
                 place = 2 * place + (binned[feature[place], everyone] > cut[place])

@@ -1,17 +1,35 @@
 """Ready-made queries over a folder with ``documents``, ``labels``, ``embeddings`` and ``pages``."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.llm.mixing import cycled_weights, plan_mix, with_copies, word_count
 from nightledger.llm.near_duplicates import near_duplicate_groups
+from nightledger.llm.neighbours import quantised, top_inner_products
+from nightledger.llm.pieces import Vocabulary, load_vocabulary
 from nightledger.llm.quality import QualityClassifier
 from nightledger.llm.recompression import remove_repeated_passages
 from nightledger.llm.suffixes import remove_earlier_strings
+from nightledger.llm.tokenizing import encode_documents
+from nightledger.llm.toxicity import fit_toxicity
+from nightledger.llm.urls import Rule, filter_urls
 from nightledger.storage.scratch import materialize
 
 QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.5
+PIECE_MODEL = "piece_bpe_32k.model"
+
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+# Words of gambling, drug-selling, adult and spam sites. A page that has one is labelled bad.
+SPAM_WORDS = ("casino", "poker", "bets", "betting", "pills", "viagra", "adult", "porn", "spam")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +43,20 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    rows = read_table(spark, data_dir, "embeddings")
+    vectors = rows.select("vec_id", quantised("embedding").alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned without a fifth of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    scorer = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _scored(docs, scorer.score("text"), held_out, TOXICITY_THRESHOLD)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a classifier that has not seen a quarter of the labels."""
     docs = read_table(spark, data_dir, "documents")
@@ -37,6 +69,14 @@ def quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
     return QualityClassifier.fit(docs, labels.where(~_quality_hold_out()))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict by ``URL_RULES``, or else by the share of spam in its path template."""
+    is_spam = F.lower("html").rlike(rf"(?<![a-z])(?:{'|'.join(SPAM_WORDS)})(?![a-z])")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", is_spam.alias("is_spam"))
+    judged = filter_urls(pages, F.col("is_spam"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes from each document."""
     docs = read_table(spark, data_dir, "documents")
@@ -78,6 +118,16 @@ def earlier_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    return encode_documents(read_table(spark, data_dir, "documents"), standard_vocabulary())
+
+
+def standard_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The ``PIECE_MODEL`` in this folder, or else in the one that TOKENIZER_DIR names."""
+    return load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 

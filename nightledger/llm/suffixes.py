@@ -42,6 +42,7 @@ from nightledger.llm.windows import (
     outside_spans,
     windows_of,
 )
+from nightledger.operators.rows import unused_name
 
 _ANCHORS_PER_BUCKET = 500_000
 _SUFFIXES_PER_BUCKET = 1_000_000
@@ -72,11 +73,10 @@ def remove_earlier_strings(docs: DataFrame, min_length: int = 50) -> DataFrame:
     corpus = Corpus.of(docs)
 
     def columns(found: Column) -> dict[str, Column]:
-        spans = F.coalesce(found["spans"], F.array().cast(SPANS))
+        spans = _spans(found)
         removed = F.aggregate(spans, F.lit(0), lambda total, s: total + (s["end"] - s["start"]))
-        characters = text_function(_kept_characters, "binary")("text", spans)
         return {
-            "text": F.when(F.isnotnull("text"), characters.cast("string")),
+            "text": _kept_text(spans),
             "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),
             "n_removed": removed.cast("long"),
             "removed_spans": spans,
@@ -86,7 +86,22 @@ def remove_earlier_strings(docs: DataFrame, min_length: int = 50) -> DataFrame:
     return corpus.with_findings(_covered_spans(corpus, min_length), columns)
 
 
-def later_suffixes(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, depth: int) -> np.ndarray:
+def cut_earlier_strings(docs: DataFrame, min_length: int = 50) -> DataFrame:
+    """Like ``remove_earlier_strings``, but changes only ``text``. Rows that lose all of it go."""
+    corpus, is_lost = Corpus.of(docs), unused_name(docs, "is_lost")
+
+    def columns(found: Column) -> dict[str, Column]:
+        spans, size = _spans(found), F.octet_length("text")
+        covers_all = F.exists(spans, lambda span: span["end"] - span["start"] == size)
+        return {"text": _kept_text(spans), is_lost: covers_all}
+
+    cut = corpus.with_findings(_covered_spans(corpus, min_length), columns)
+    return cut.where(~F.col(is_lost)).drop(is_lost)
+
+
+def later_suffixes(
+    data: np.ndarray, starts: np.ndarray, docs: np.ndarray, depth: int
+) -> np.ndarray:
     """The numbers of the suffixes whose first ``depth`` bytes also begin one of a smaller document.
 
     ``docs`` must be in ascending order. Each pass sorts, stably, the groups in which the next digit
@@ -220,6 +235,15 @@ def _later_windows(records: pa.Table, width: int) -> pa.Table:
     return pa.table(ranges).filter(later[positions])
 
 
+def _spans(found: Column) -> Column:
+    return F.coalesce(found["spans"], F.array().cast(SPANS))
+
+
+def _kept_text(spans: Column) -> Column:
+    characters = text_function(_kept_characters, "binary")("text", spans)
+    return F.when(F.isnotnull("text"), characters.cast("string"))
+
+
 def _kept_bytes(column: pa.Array, spans: pa.Array) -> pa.Array:
     texts = Texts.of(column)
     return _selected(texts, outside_spans(spans, texts.offsets))
