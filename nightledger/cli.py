@@ -14,14 +14,15 @@ from nightledger.catalog import ready_made_queries
 from nightledger.model import DIMENSIONS, SOURCE_DIMENSIONS
 from nightledger.plans import control, dimensions, reports
 from nightledger.plans.adoption import adopt_warehouse
-from nightledger.plans.branches import ingest_branches
+from nightledger.plans.branches import ingest_branches, screen_branches
+from nightledger.plans.migration import migrate_warehouse
 from nightledger.plans.nightly import run_nightly
 from nightledger.session import build_session
 from nightledger.sources.bank_data import BankData
 from nightledger.sources.changes import Source
 from nightledger.sources.database import Database
 from nightledger.sources.inbox import FolderInbox
-from nightledger.sources.landing import list_files, watch_files
+from nightledger.sources.landing import list_all_files, watch_files
 from nightledger.storage.warehouse import Warehouse
 from nightledger.streaming.live import keep_warehouse_live
 
@@ -35,11 +36,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def adopt(args: argparse.Namespace) -> None:
-    """Start a warehouse from existing history and fact tables, without copying them."""
+    """Start a warehouse from existing tables, copying only the facts and the blacklist."""
     data = BankData(_session(), args.data)
     adopt_warehouse(_warehouse(args), data, args.source_mark, args.file_mark)
 
 
+def migrate(args: argparse.Namespace) -> None:
+    """Start a warehouse from full copies of existing tables, checked by control totals."""
+    data = BankData(_session(), args.data)
+    totals = migrate_warehouse(_warehouse(args), data, args.source_mark, args.file_mark)
+    totals.groupBy("table_name").sum("row_count").show()
+
+
 def nightly(args: argparse.Namespace) -> None:
     """Merge the sources, load the inbox and report the new days."""
     spark = _session()
@@ -59,10 +67,15 @@ def live(args: argparse.Namespace) -> None:
 
 def branches(args: argparse.Namespace) -> None:
     """Load the drop folders of branch offices."""
-    days = ingest_branches(_warehouse(args), list_files(_session(), *args.folders))
+    days = ingest_branches(_warehouse(args), list_all_files(_session(), *args.folders))
     days.groupBy("status").count().show()
 
 
+def screen(args: argparse.Namespace) -> None:
+    """Apply the fraud rules to the transactions that the branches have loaded."""
+    print(f"{screen_branches(_warehouse(args), args.since).count()} findings")
+
+
 def report(args: argparse.Namespace) -> None:
     """Report the pending days, and any given days again."""
     warehouse = _warehouse(args)
@@ -123,7 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nightledger", description=__doc__)
     parser.add_argument("--log-level", choices=("info", "warning", "error"), default="info")
     subparsers = parser.add_subparsers(required=True)
-    jobs = (nightly, live, adopt, branches, report, rebuild, resync, repair, status, sql)
+    jobs = (nightly, live, adopt, migrate, branches, screen)
+    jobs += (report, rebuild, resync, repair, status, sql)
     commands = {}
     for run in (*jobs, query, queries):
         commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__)
@@ -139,15 +153,17 @@ def _parser() -> argparse.ArgumentParser:
     option(extracting, "--source-schema", default="info", help="database schema of the source")
     option(extracting, "--source-properties", type=Path, help="JSON file of JDBC properties")
     option((nightly, live), "--inbox", required=True, help="folder in which the daily files land")
-    option((nightly, resync), "--run-time", type=datetime.fromisoformat, default=_now())
+    option([nightly], "--run-time", type=datetime.fromisoformat, help="a stopped run's, else now")
+    option([resync], "--run-time", type=datetime.fromisoformat, default=_now())
+    option([screen], "--since", type=date.fromisoformat, default=date.min, help="first day judged")
     option([live], "--interval", help="such as '1 minute'; by default, end when caught up")
     option([branches], "folders", nargs="+", help="drop folders, or a glob of them")
     option([report], "days", nargs="*", type=date.fromisoformat, help="days to report again")
     option([sql], "statement")
     option([query], "name", choices=list(ready_made_queries()), metavar="name")
-    option([adopt], "--source-mark", required=True, type=datetime.fromisoformat)
-    option([adopt], "--file-mark", required=True, type=date.fromisoformat)
-    option((adopt, query), "--data", required=True, help="folder of <table>.parquet")
+    option((adopt, migrate), "--source-mark", required=True, type=datetime.fromisoformat)
+    option((adopt, migrate), "--file-mark", required=True, type=date.fromisoformat)
+    option((adopt, migrate, query), "--data", required=True, help="folder of <table>.parquet")
     option((sql, query), "--output", help="new folder for the result; else a few rows are shown")
     return parser
 

@@ -1,6 +1,6 @@
 """The fraud report: each day's findings, and the cumulative form in which they are published."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,10 +19,12 @@ def findings(
     *,
     as_delivered: bool = False,
     lookbacks: Lookbacks = STANDARD_LOOKBACKS,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """One row per rule hit on a transaction dated one of ``days``, all days in a single plan.
 
     With ``as_delivered`` a day sees only the transactions loaded by then, as its own night did.
+    ``also`` names further columns of the transactions to keep.
     """
     visible = on_days("view_dt", days)
     if as_delivered:
@@ -31,7 +33,7 @@ def findings(
         ledger = _versions_during(ledger, min(days_reached(days, -lookbacks.longest)), max(days))
     hits = rule_hits(rule_flags(ledger, lookbacks, visible), ledger.blacklist)
     dated = hits.withColumns({"event_dt": F.col("trans_date"), "report_dt": day_of("trans_date")})
-    return dated.select(*FINDING_COLUMNS)
+    return dated.select(*also, *FINDING_COLUMNS)
 
 
 def cumulative_reports(daily_findings: DataFrame, days: Collection[date]) -> DataFrame:

@@ -49,6 +49,12 @@ def plus_seconds(column: str, seconds: int) -> Column:
     return F.expr(f"{column} + INTERVAL {seconds} SECONDS")
 
 
+def nearest_second(instant: Column) -> Column:
+    """A zone-less timestamp rounded to whole seconds, halves up."""
+    later = instant + F.expr("INTERVAL 0.5 SECONDS")
+    return later - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), later) % 1)
+
+
 def whole_days(seconds: int) -> int:
     """How many midnights a step of ``seconds`` can cross; negative for a step back."""
     return int(math.copysign(math.ceil(abs(seconds) / DAY_SECONDS), seconds))

@@ -7,7 +7,7 @@ A version is valid over the closed interval from ``effective_from`` to ``effecti
 
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.clock import moment
@@ -41,11 +41,14 @@ def is_current() -> Column:
 
 
 def source_stamp() -> Column:
-    """When a row of an overwrite-in-place source table last changed."""
-    return F.coalesce("update_dt", "create_dt")
+    """When a row of an overwrite-in-place source table last changed, without a zone.
+
+    A date stands for its midnight, and a timestamp with a zone for its time in the session's zone.
+    """
+    return F.coalesce(*(F.col(name).cast("timestamp_ntz") for name in ("update_dt", "create_dt")))
 
 
-def stamped_after(mark: datetime | None) -> Column:
+def stamped_after(table: DataFrame, mark: datetime | None) -> Column:
     """Whether a source row changed strictly after ``mark``; every row when there is no mark.
 
     Written as a disjunction because a database source can evaluate that form itself, while a
@@ -53,5 +56,8 @@ def stamped_after(mark: datetime | None) -> Column:
     """
     if mark is None:
         return F.lit(True)
-    bound = f"TIMESTAMP_NTZ '{mark}'"
-    return F.expr(f"update_dt > {bound} OR (update_dt IS NULL AND create_dt > {bound})")
+    zoned = {name.lower() for name, kind in table.dtypes if kind == "timestamp"}
+    created, updated = (
+        f"{name} > TIMESTAMP_{'LTZ' if name in zoned else 'NTZ'} '{mark}'" for name in STAMP_COLUMNS
+    )
+    return F.expr(f"{updated} OR (update_dt IS NULL AND {created})")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.versions import INTERVAL_COLUMNS, is_open
 from nightledger.operators.ordered import Preceding, in_key_order
+from nightledger.operators.rows import quoted, unused_name
 from nightledger.operators.scd import end_at_successor
 
 
@@ -16,9 +17,11 @@ def with_right_ends(history: DataFrame, key: str) -> DataFrame:
     Versions without a key or a start cannot be placed, and keep their end.
     """
     versions = history.withColumn("stored_to", F.col("effective_to"))
-    placeable = F.expr(f"{key} IS NOT NULL AND effective_from IS NOT NULL")
-    ended = end_at_successor(versions.where(placeable), [key])
-    return ended.unionByName(versions.where(~placeable))
+    placeable = F.expr(f"{quoted(key)} IS NOT NULL AND effective_from IS NOT NULL")
+    plain_key = unused_name(versions, "entity")
+    renamed = versions.where(placeable).withColumnRenamed(key, plain_key)
+    ended = end_at_successor(renamed, [plain_key]).toDF(*versions.columns)
+    return ended.union(versions.where(~placeable))
 
 
 def timeline_faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:

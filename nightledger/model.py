@@ -83,7 +83,9 @@ DIMENSIONS = (*SOURCE_DIMENSIONS, TERMINALS)
 TRANSACTIONS = Table(
     "transactions", f"{TRANSACTION_SCHEMA}, load_dt date, disputed boolean", by_day="trans_date"
 )
-REJECTED_LINES = Table("rejected_lines", "file_dt date, reason string, line string")
+REJECTED_LINES = Table(
+    "rejected_lines", "file_dt date, reason string, line string", by_day="file_dt"
+)
 BLACKLIST = Table("passport_blacklist", "passport_num string, entry_dt date")
 FILE_AUDIT = Table(
     "file_audit",

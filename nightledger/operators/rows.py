@@ -27,6 +27,11 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark takes literally, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``rows`` has, in any letter case."""
     taken = {name.lower() for name in rows.columns}
@@ -37,7 +42,8 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 def trim_text(rows: DataFrame) -> DataFrame:
     """Strip the trailing spaces that fixed-width database columns pad text with."""
-    return rows.withColumns({name: F.rtrim(name) for name, kind in rows.dtypes if kind == "string"})
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: F.rtrim(quoted(name)) for name in texts})
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:

@@ -27,7 +27,7 @@ from nightledger.functions.versions import (
     open_end,
 )
 from nightledger.operators.ordered import preceding_in_blocks
-from nightledger.operators.rows import union_all
+from nightledger.operators.rows import quoted, union_all
 from nightledger.operators.skew import (
     HotKeys,
     Step,
@@ -50,12 +50,14 @@ def merge_changes(
 ) -> DataFrame:
     """The whole history after one incremental merge.
 
-    ``changes`` holds the history's attributes and the ``start_dt`` of each row. A key that is
+    ``changes`` holds the history's attributes and, last, the start of each row. A key that is
     neither there nor in ``present_keys`` is deleted as of ``run_time``.
     """
+    names = _WorkingNames(history)
+    start = F.col(quoted(changes.columns[-1])).alias("start_dt")
     seen = [
-        changes.select(*attribute_columns(history), "start_dt", F.lit(True).alias("is_change")),
-        present_keys.select(*keys, F.lit(False).alias("is_change")),
+        changes.select(*names.columns(), start, F.lit(True).alias("is_change")),
+        present_keys.select(*names.columns(keys), F.lit(False).alias("is_change")),
     ]
     return _merge_once(history, union_all(seen), keys, run_time)
 
@@ -85,11 +87,11 @@ def merge_daily_snapshots(
         times = day_array(days).cast(_MERGE_TIMES)
         return _merge(history, seen, keys, lambda rows: rows.withColumn("times", times), len(days))
 
-    group = days.drop("snapshot_dt").columns
-    calendars = days.groupBy(*group).agg(F.sort_array(F.collect_set(midnight)).alias("times"))
+    groups = days.groupBy(*_WorkingNames(history).columns(days.drop("snapshot_dt").columns))
+    calendars = groups.agg(F.sort_array(F.collect_set(midnight)).alias("times"))
 
     def with_times(rows: DataFrame) -> DataFrame:
-        joined = skew_join(rows, calendars, group, "left")
+        joined = skew_join(rows, calendars, calendars.columns[:-1], "left")
         return joined.withColumn("times", F.coalesce("times", F.array().cast(_MERGE_TIMES)))
 
     most_days = calendars.agg(F.max(F.size("times"))).first()[0] or 0
@@ -105,7 +107,7 @@ def open_versions(
     rows: DataFrame, attributes: Sequence[str], start: Column | str, flag: str = LIVE
 ) -> DataFrame:
     """Turn rows into open versions that begin at ``start``."""
-    versions = rows.select(*attributes, start, open_end(), F.lit(flag))
+    versions = rows.select(*map(quoted, attributes), start, open_end(), F.lit(flag))
     return versions.toDF(*attributes, *VERSION_COLUMNS)
 
 
@@ -138,12 +140,23 @@ def end_at_successor(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot = HotKeys.find(versions, keys, window_limit(versions.sparkSession))
     end = F.coalesce(plus_seconds("_next_from", -1), open_end())
     ended = hot.route(versions, in_window, in_blocks).withColumn("effective_to", end)
-    return ended.select(*versions.columns)
+    return ended.select(*map(quoted, versions.columns))
+
+
+class _WorkingNames:
+    """Numbered stand-ins for a history's attributes. They need no quoting and cannot collide."""
+
+    def __init__(self, history: DataFrame) -> None:
+        self.of = {name: f"a{number}" for number, name in enumerate(attribute_columns(history))}
+
+    def columns(self, names: Sequence[str] | None = None) -> list[Column]:
+        return [F.col(quoted(name)).alias(self.of[name]) for name in names or self.of]
 
 
 def _seen_in(snapshots: DataFrame, history: DataFrame, taken_at: Column) -> DataFrame:
     stamps = (taken_at.alias("start_dt"), taken_at.alias("merged_at"))
-    return snapshots.select(*attribute_columns(history), *stamps, F.lit(True).alias("is_change"))
+    attributes = _WorkingNames(history).columns()
+    return snapshots.select(*attributes, *stamps, F.lit(True).alias("is_change"))
 
 
 def _merge_once(
@@ -159,9 +172,11 @@ def _merge(
     """Apply, in order, the merges whose ``times`` the step ``with_times`` gives each key.
 
     A row of ``seen`` says that its key exists at the merge ``merged_at``. If it ``is_change``, it
-    also brings attributes that hold from ``start_dt``.
+    also brings attributes that hold from ``start_dt``. It has them under their working names.
     """
-    attributes = attribute_columns(history)
+    names = _WorkingNames(history)
+    history = history.select(*names.columns(), *VERSION_COLUMNS)
+    attributes, keys = list(names.of.values()), [names.of[key] for key in keys]
     has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     mergeable = is_open() & has_key
     rows = union_all([history.where(mergeable), seen.where(has_key)])
@@ -171,7 +186,7 @@ def _merge(
         ordinary=lambda part: _merge_in_arrays(part, keys, attributes, with_times),
         hot=lambda part: _merge_with_joins(with_times(part), keys, attributes, most_merges),
     )
-    return history.where(~mergeable).unionByName(merged)
+    return history.where(~mergeable).unionByName(merged).toDF(*names.of, *VERSION_COLUMNS)
 
 
 def _merge_in_arrays(

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import partial
 
+from nightledger.concurrency import in_parallel
 from nightledger.model import BLACKLIST, SOURCE_DIMENSIONS, TERMINALS, TRANSACTIONS, Dimension
-from nightledger.operators.rows import distinct_days
 from nightledger.plans.control import advance_file_mark, advance_mark
-from nightledger.plans.reports import write_findings
+from nightledger.plans.reports import judge_delivered_days
 from nightledger.sources.bank_data import HISTORY_TABLES, SCHEMAS, BankData
 from nightledger.storage.warehouse import Load, Warehouse
 
@@ -17,15 +18,21 @@ def adopt_warehouse(
     """Take over the tables, and store their findings so that later reports can repeat them."""
     with warehouse.load() as load:
         adopt_tables(load, data, source_mark, file_mark)
-        write_findings(load, distinct_days(data.transactions(), "load_dt"))
+        judge_delivered_days(load)
 
 
 def adopt_tables(load: Load, data: BankData, source_mark: datetime, file_mark: date) -> None:
-    """Take over the histories, facts and blacklist, which are complete up to the two marks."""
+    """Take over the histories, facts and blacklist, which are complete up to the two marks.
+
+    The facts are copied into one folder per day, so that each night reads only its own days.
+    """
     adopt_histories(load, data, SOURCE_DIMENSIONS, source_mark)
     adopt_histories(load, data, [TERMINALS])
-    adopt_transactions(load, data)
-    adopt_blacklist(load, data, through=file_mark)
+    copies = [
+        partial(load.append, TRANSACTIONS, data.transactions()),
+        partial(adopt_blacklist, load, data, through=file_mark),
+    ]
+    in_parallel(load.spark, copies)
     advance_file_mark(load, file_mark)
 
 
@@ -40,8 +47,8 @@ def adopt_histories(
             advance_mark(load, dimension.name, mark)
 
 
-def adopt_transactions(load: Load, data: BankData) -> None:
-    """Take over the stored transactions where they lie."""
+def attach_transactions(load: Load, data: BankData) -> None:
+    """Use the stored transactions where they lie, which suits a single job over all their days."""
     load.attach(TRANSACTIONS, data.path("card_transactions"), SCHEMAS["card_transactions"])
 
 

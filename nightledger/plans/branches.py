@@ -5,18 +5,30 @@ tables keyed by ``folder``. Branch files are held to a stricter standard than th
 line or unreadable file fails the whole day, and holds back that folder's later days.
 """
 
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import in_parallel
+from nightledger.fraud.report import findings
 from nightledger.functions.banking import money_total
 from nightledger.functions.feeds import BLACKLIST_FEED, TERMINALS_FEED, TRANSACTIONS_FEED
-from nightledger.model import BLACKLIST, TERMINAL_SCHEMA, TERMINALS, TRANSACTION_SCHEMA
-from nightledger.operators.rows import union_all
+from nightledger.model import (
+    BLACKLIST,
+    FINDING_SCHEMA,
+    TERMINAL_SCHEMA,
+    TERMINALS,
+    TRANSACTION_SCHEMA,
+)
+from nightledger.operators.rows import distinct_days, union_all
 from nightledger.operators.scd import merge_daily_snapshots
 from nightledger.operators.skew import skew_join
+from nightledger.plans.dimensions import store_versions
+from nightledger.plans.notices import BRANCH_NOTICES, write_notices
+from nightledger.plans.reports import fact_days, read_ledger
 from nightledger.sources import workbooks
 from nightledger.sources.landing import classify_files, gate_days
 from nightledger.sources.transaction_feed import check_lines, split_text_files, valid_transactions
@@ -24,7 +36,7 @@ from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Load, Table, Warehouse
 
 BRANCH_TRANSACTIONS = Table(
-    "branch_transactions", f"folder string, {TRANSACTION_SCHEMA}, load_dt date", by_day="load_dt"
+    "branch_transactions", f"folder string, {TRANSACTION_SCHEMA}, load_dt date", by_day="trans_date"
 )
 BRANCH_BLACKLIST = Table("branch_blacklist", f"folder string, {BLACKLIST.columns}")
 BRANCH_TERMINALS = Table("branch_terminals_history", f"folder string, {TERMINALS.history.columns}")
@@ -32,6 +44,8 @@ BRANCH_QUARANTINE = Table(
     "branch_terminals_quarantine", f"folder string, file_dt date, {TERMINAL_SCHEMA}"
 )
 BRANCH_MARKS = Table("branch_marks", "folder string, mark date")
+BRANCH_DAYS = Table("branch_days", "folder string, file_dt date")
+BRANCH_FINDINGS = Table("branch_findings", f"folder string, {FINDING_SCHEMA}", by_day="report_dt")
 
 _FOLDER_DAY = ["folder", "file_dt"]
 
@@ -39,11 +53,15 @@ _FOLDER_DAY = ["folder", "file_dt"]
 def ingest_branches(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Load each folder's complete days after its own mark. Returns one row per day tried.
 
-    A failed day writes nothing and is tried again by the next run.
+    A failed day writes nothing and is tried again by the next run. Failed and held-back days are
+    listed in the ``BRANCH_NOTICES`` beside the warehouse.
     """
     with warehouse.load() as load:
         marks = load.read(BRANCH_MARKS)
-        candidates = materialize(_candidate_files(files, marks), "branch-files")
+        manifest = classify_files(files.drop("content"))
+        gate = gate_days(manifest, mark=None).join(marks, "folder", "left")
+        waiting = gate.where("mark IS NULL OR file_dt > mark")
+        candidates = materialize(_candidate_files(files, manifest, waiting), "branch-files")
         is_text = F.col("feed") == TRANSACTIONS_FEED
         lines = check_lines(split_text_files(candidates.where(is_text)))
         sheets = materialize(workbooks.decode_workbooks(candidates.where(~is_text)), "workbooks")
@@ -56,15 +74,17 @@ def ingest_branches(warehouse: Warehouse, files: DataFrame) -> DataFrame:
             skew_join(rows, loaded, _FOLDER_DAY, "left_semi") for rows in (lines, sheets)
         )
         new_marks = marks.union(loaded).groupBy("folder").agg(F.expr("max(mark) AS mark"))
-        *written, _ = in_parallel(
+        written = in_parallel(
             load.spark,
             [
                 partial(_write_transactions, load, good_lines),
                 partial(_write_blacklist, load, good_sheets),
                 partial(_write_terminals, load, good_sheets, loaded),
                 partial(load.replace, BRANCH_MARKS, new_marks),
+                partial(load.append, BRANCH_DAYS, loaded),
+                partial(write_notices, warehouse, BRANCH_NOTICES, manifest, _held(waiting, tried)),
             ],
-        )
+        )[:3]
     return (
         union_all([tried.withColumnRenamed("file_dt", "load_dt"), *written])
         .groupBy("folder", "load_dt")
@@ -79,15 +99,46 @@ def ingest_branches(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_files(files: DataFrame, marks: DataFrame) -> DataFrame:
-    """The chosen files of the days that pass the gate and lie after their folder's mark."""
-    manifest = classify_files(files.drop("content"))
-    days = (
-        gate_days(manifest, mark=None)
-        .where("status = 'admitted'")
-        .join(marks, "folder", "left")
-        .where("mark IS NULL OR file_dt > mark")
-    )
+def screen_branches(warehouse: Warehouse, since: date = date.min) -> DataFrame:
+    """Judge the branches' transactions from ``since`` on, replacing those days' stored findings.
+
+    A transaction is reported if its own folder has loaded its day. A card is followed through all
+    branches and the central facts, and all blacklists count, but a terminal id only means something
+    in its own folder. Returns the findings written.
+    """
+    with warehouse.load() as load:
+        loaded = load.read(BRANCH_DAYS).withColumnRenamed("file_dt", "report_dt")
+        days = [day for day in distinct_days(loaded, "report_dt") if day >= since]
+        central = read_ledger(load, days)
+        transactions = [central.transactions, load.read(BRANCH_TRANSACTIONS, fact_days(days))]
+        pooled = replace(
+            central,
+            transactions=_pooled(transactions, "terminal"),
+            terminals=_pooled([central.terminals, load.read(BRANCH_TERMINALS)], TERMINALS.key),
+            blacklist=central.blacklist.unionByName(load.read(BRANCH_BLACKLIST).drop("folder")),
+        )
+        found = findings(pooled, days, also=["folder"])
+        own = skew_join(found, loaded, ["folder", "report_dt"], "left_semi")
+        load.replace(BRANCH_FINDINGS, own, days)
+    return warehouse.read(BRANCH_FINDINGS, days)
+
+
+def _pooled(tables: list[DataFrame], terminal: str) -> DataFrame:
+    """Central rows and those of all folders, with terminal ids that no two origins can share."""
+    origin = "coalesce(concat(length(folder), ':', folder), ':')"
+    return union_all(tables).withColumn(terminal, F.expr(f"concat({origin}, {terminal})"))
+
+
+def _held(waiting: DataFrame, tried: DataFrame) -> DataFrame:
+    """The waiting days that were not loaded. A failed day blocks those after it."""
+    outcomes = waiting.join(tried.withColumnRenamed("status", "outcome"), _FOLDER_DAY, "left")
+    status = F.expr("coalesce(outcome, nullif(status, 'admitted'), 'blocked')")
+    return outcomes.withColumn("status", status).where("status != 'loaded'")
+
+
+def _candidate_files(files: DataFrame, manifest: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The chosen files of the waiting days that pass the gate."""
+    days = waiting.where("status = 'admitted'")
     chosen = manifest.where("status = 'chosen'").join(days, _FOLDER_DAY, "left_semi")
     contents = files.select("folder", "file_name", "content")
     return contents.join(chosen.select(*_FOLDER_DAY, "file_name", "feed"), ["folder", "file_name"])
@@ -124,12 +175,12 @@ def _write_terminals(load: Load, sheets: DataFrame, loaded: DataFrame) -> DataFr
     rows = rows.select(*_FOLDER_DAY, *workbooks.TERMINAL_LAYOUT)
     load.append(BRANCH_QUARANTINE, rows.where("terminal_id IS NULL"))
     merged = merge_daily_snapshots(
-        load.read(BRANCH_TERMINALS),
+        load.read_unsettled(BRANCH_TERMINALS),
         rows.where("terminal_id IS NOT NULL").withColumnRenamed("file_dt", "snapshot_dt"),
         ["folder", TERMINALS.key],
         days=loaded.withColumnRenamed("file_dt", "snapshot_dt"),
     )
-    load.replace(BRANCH_TERMINALS, merged)
+    store_versions(load, BRANCH_TERMINALS, merged)
     return load.read(BRANCH_TERMINALS).selectExpr(
         "folder", "CAST(effective_from AS date) AS load_dt", "1 AS version"
     )

@@ -11,6 +11,7 @@ from nightledger.storage.warehouse import Load, Snapshot
 LOAD_MARKS = "load_marks"
 LOADED_DAYS = "loaded_days"
 REPORTED_DAYS = "reported_days"
+UNFINISHED_RUNS = "unfinished_runs"
 
 # The source name under which the last loaded day of the daily files is marked.
 DAILY_FILES = "daily_files"
@@ -47,6 +48,22 @@ def advance_file_mark(load: Load, day: date) -> None:
     advance_mark(load, DAILY_FILES, datetime.combine(day, time.min))
 
 
+def begin_run(load: Load, job: str, run_time: datetime | None) -> datetime:
+    """Note and return a run's time: the one given, else that of an unfinished run, else now."""
+    unfinished = load.control(UNFINISHED_RUNS).get(job)
+    if run_time is None:
+        now = datetime.now().replace(microsecond=0)
+        run_time = datetime.fromisoformat(unfinished) if unfinished else now
+    if unfinished != str(run_time):
+        load.record(UNFINISHED_RUNS, job, str(run_time))
+    return run_time
+
+
+def finish_run(load: Load, job: str) -> None:
+    """Let the next run of a job have a time of its own."""
+    load.record(UNFINISHED_RUNS, job, None)
+
+
 def queue_reports(load: Load, days: Iterable[date]) -> None:
     """Make days pending, including any that have been reported before."""
     for day in days:

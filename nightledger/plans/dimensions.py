@@ -2,20 +2,23 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import in_parallel
+from nightledger.functions.clock import moment
+from nightledger.functions.versions import is_current, is_open
 from nightledger.history.upkeep import with_right_ends
 from nightledger.model import Dimension
 from nightledger.operators import scd
+from nightledger.operators.rows import quoted
 from nightledger.plans.control import advance_mark, read_mark
-from nightledger.sources.changes import changed_rows, keyless_rows, present_keys
+from nightledger.sources.changes import changed_rows, keyless_rows, measure_changes, present_keys
 from nightledger.storage.scratch import materialize
-from nightledger.storage.warehouse import Load, Warehouse
+from nightledger.storage.warehouse import Load, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +51,31 @@ def stage_source(
     in_parallel(load.spark, [partial(load.replace, *extract) for extract in extracts.items()])
 
 
-def mark_extracted(load: Load, dimension: Dimension, extracted: DataFrame) -> MarkMove:
-    """Advance a source's mark to the greatest stamp among its extracted rows."""
-    old_mark = read_mark(load, dimension.name)
-    rows, newest = extracted.selectExpr("count(*)", "max(start_dt)").first()
-    advance_mark(load, dimension.name, newest)
-    log.info("Extracted %d rows of %s", rows, dimension.name)
-    return MarkMove(old_mark, rows, read_mark(load, dimension.name))
+def extract_changes(
+    load: Load, dimension: Dimension, table: DataFrame, since: datetime | None
+) -> MarkMove:
+    """Stage the rows changed ``since``, and advance the source's mark to their greatest stamp.
+
+    That stamp is read first. The parts of a live source are read at different moments, so a later
+    stamp in one part must not carry the mark past a change that another part missed. If the source
+    did change meanwhile, the mark stays a second short, and the next extract covers that second.
+    """
+    old_mark, before = read_mark(load, dimension.name), measure_changes(table, since)
+    stage_source(load, dimension, table, since)
+    reached = before.rounded
+    if reached and measure_changes(table, since) != before:
+        reached -= timedelta(seconds=1)
+    advance_mark(load, dimension.name, reached)
+    log.info("Extracted %d rows of %s", before.rows, dimension.name)
+    return MarkMove(old_mark, before.rows, read_mark(load, dimension.name))
+
+
+def store_versions(load: Load, history: Table, versions: DataFrame) -> None:
+    """Store what a merge made of ``load.read_unsettled(history)``.
+
+    Closed versions never change, so later merges neither read nor write them.
+    """
+    load.revise(history, versions, is_final=~is_open())
 
 
 def start_history(warehouse: Warehouse, dimension: Dimension, table: DataFrame) -> None:
@@ -65,8 +86,8 @@ def start_history(warehouse: Warehouse, dimension: Dimension, table: DataFrame)
     if warehouse.has(dimension.history):
         return
     with warehouse.load() as load:
-        rows = _extract(load, dimension, table, since=None)
-        load.replace(dimension.history, _as_versions(rows).distinct())
+        extract_changes(load, dimension, table, since=None)
+        load.replace(dimension.history, _as_versions(_staged(load, dimension)).distinct())
 
 
 def merge_source(
@@ -75,16 +96,20 @@ def merge_source(
     """Merge the rows changed since the mark, and the deletions, into a dimension's history.
 
     A change starts at its own stamp. The source does not say when a row vanished, so a deletion
-    starts at ``run_time``. Repeating a completed run does nothing.
+    starts at ``run_time``. Repeating a completed run does nothing, and a run that finds neither
+    changes nor deletions writes no history.
     """
     with warehouse.load() as load:
         if not _claim_run(load, f"merge {dimension.name}", run_time):
             return
-        changes = _extract(load, dimension, table, since=read_mark(load, dimension.name))
+        move = extract_changes(load, dimension, table, since=read_mark(load, dimension.name))
+        changes, surviving = _staged(load, dimension), load.read(dimension.staged_keys)
         history = _history_so_far(load, dimension, changes)
-        surviving = load.read(dimension.staged_keys)
+        if load.has(dimension.history) and not move.rows_extracted:
+            if scd.tombstones(history.where(is_current()), surviving, moment(run_time)).isEmpty():
+                return
         merged = scd.merge_changes(history, changes, surviving, [dimension.key], run_time)
-        load.replace(dimension.history, merged)
+        store_versions(load, dimension.history, merged)
 
 
 def resync_source(
@@ -97,10 +122,11 @@ def resync_source(
     with warehouse.load() as load:
         if not _claim_run(load, f"resync {dimension.name}", run_time):
             return
-        snapshot = _extract(load, dimension, table, since=None)
+        extract_changes(load, dimension, table, since=None)
+        snapshot = _staged(load, dimension)
         history = _history_so_far(load, dimension, snapshot)
         merged = scd.merge_snapshot(history, snapshot, [dimension.key], run_time)
-        load.replace(dimension.history, merged)
+        store_versions(load, dimension.history, merged)
 
 
 def repair_history(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
@@ -124,21 +150,16 @@ def _claim_run(load: Load, job: str, run_time: datetime) -> bool:
     return True
 
 
-def _extract(
-    load: Load, dimension: Dimension, table: DataFrame, since: datetime | None
-) -> DataFrame:
-    """Stage the source and advance its mark. Returns the staged rows that have a key."""
-    stage_source(load, dimension, table, since)
-    staged = load.read(dimension.staged_changes)
-    mark_extracted(load, dimension, staged)
-    return staged.where(f"{dimension.key} IS NOT NULL")
+def _staged(load: Load, dimension: Dimension) -> DataFrame:
+    return load.read(dimension.staged_changes).where(F.isnotnull(quoted(dimension.key)))
 
 
 def _as_versions(changes: DataFrame) -> DataFrame:
-    return scd.open_versions(changes, changes.drop("start_dt").columns, F.col("start_dt"))
+    *attributes, start = changes.columns
+    return scd.open_versions(changes, attributes, start)
 
 
 def _history_so_far(load: Load, dimension: Dimension, changes: DataFrame) -> DataFrame:
     if load.has(dimension.history):
-        return load.read(dimension.history)
+        return load.read_unsettled(dimension.history)
     return _as_versions(changes).limit(0)

@@ -1,35 +1,48 @@
 """Loading the inbox: whole days only, in order, each exactly once."""
 
 import logging
-from collections import defaultdict
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightledger.concurrency import in_parallel
+from nightledger.functions.clock import on_days
+from nightledger.operators.rows import distinct_days
 from nightledger.plans import feeds
 from nightledger.plans.control import queue_reports, read_file_mark
-from nightledger.sources.inbox import Inbox
+from nightledger.plans.notices import INBOX_NOTICES, write_notices
+from nightledger.sources.inbox import DailyFeeds, Inbox
 from nightledger.sources.landing import classify_files, gate_days
 from nightledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_NAMES_IN_LOG = 100
-
 
 def ingest_inbox(warehouse: Warehouse, inbox: Inbox) -> list[date]:
     """Load every admitted day and queue it for reporting. Returns the days loaded.
 
     All days are read in one scan per feed. Their three feeds, the audit, the file mark and the
-    pending reports are published together. Other days are logged and leave no trace.
+    pending reports are published together. Other days leave no trace in the warehouse: each of
+    them, and each ignored name, goes to the ``INBOX_NOTICES`` beside it.
     """
-    days = _admitted_days(classify_files(inbox.entries()), read_file_mark(warehouse))
-    drop = inbox.read(days) if days else None
-    if drop is None or not drop.days:
+    manifest = classify_files(inbox.entries())
+    gate = gate_days(manifest, read_file_mark(warehouse))
+    admitted = distinct_days(gate.where("status = 'admitted'"), "file_dt")
+    drop = inbox.read(admitted) if admitted else None
+    days = list(drop.days) if drop else []
+    held = _held_days(gate, days)
+    steps = [partial(write_notices, warehouse, INBOX_NOTICES, manifest, held)]
+    if days:
+        steps.append(partial(_load_days, warehouse, drop))
+    else:
         log.warning("There are no files to load")
-        return []
+    in_parallel(warehouse.spark, steps)
+    return days
+
+
+def _load_days(warehouse: Warehouse, drop: DailyFeeds) -> None:
     with warehouse.load() as load:
         audits = in_parallel(
             load.spark,
@@ -42,26 +55,10 @@ def ingest_inbox(warehouse: Warehouse, inbox: Inbox) -> list[date]:
         feeds.record_audit(load, audits, drop.days)
         queue_reports(load, drop.days)
     log.info("Loaded the files of %s", ", ".join(map(str, drop.days)))
-    return list(drop.days)
 
 
-def _admitted_days(manifest: DataFrame, mark: date | None) -> list[date]:
-    """Pass the inbox through the gate, and tell the operator about everything held back."""
-    ignored = manifest.where("feed IS NULL").select("file_name").orderBy("file_name")
-    strays, days = in_parallel(
-        manifest.sparkSession,
-        [ignored.limit(_NAMES_IN_LOG + 1).collect, gate_days(manifest, mark).collect],
-    )
-    for stray in strays[:_NAMES_IN_LOG]:
-        log.info("Ignoring %r, which is not named like a daily file", stray.file_name)
-    if len(strays) > _NAMES_IN_LOG:
-        log.warning("Ignoring %d entries in all; the file manifest lists them", ignored.count())
-    by_status = defaultdict(list)
-    for day in sorted(days, key=lambda row: row.file_dt):
-        by_status[day.status].append(day.file_dt)
-        if day.missing:
-            log.warning("%s is incomplete: it lacks %s", day.file_dt, day.missing)
-    for status in ("blocked", "already_loaded"):
-        if held := by_status[status]:
-            log.warning("Not loading %s to %s: %s", held[0], held[-1], status.replace("_", " "))
-    return by_status["admitted"]
+def _held_days(gate: DataFrame, loaded: list[date]) -> DataFrame:
+    """The days that do not load. The first admitted one is unreadable, and blocks the others."""
+    reason = f"""CASE WHEN status != 'admitted' THEN status
+                      WHEN load_order = {len(loaded) + 1} THEN 'unreadable' ELSE 'blocked' END"""
+    return gate.where(~on_days("file_dt", loaded)).withColumn("status", F.expr(reason))

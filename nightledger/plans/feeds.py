@@ -23,6 +23,7 @@ from nightledger.model import BLACKLIST, FILE_AUDIT, REJECTED_LINES, TERMINALS,
 from nightledger.operators.rows import distinct_days, union_all
 from nightledger.operators.scd import merge_daily_snapshots
 from nightledger.plans.control import advance_file_mark, read_file_mark
+from nightledger.plans.dimensions import store_versions
 from nightledger.sources.blacklist import blacklist_entries
 from nightledger.sources.transaction_feed import check_lines, rejected_lines, valid_transactions
 from nightledger.sources.workbooks import TERMINAL_LAYOUT
@@ -84,8 +85,9 @@ def fold_terminal_snapshots(load: Load, file_rows: DataFrame, days: Sequence[dat
     before = load.read(TERMINALS.history)
 
     def merge() -> None:
-        merged = merge_daily_snapshots(before, snapshots, [TERMINALS.key], days)
-        load.replace(TERMINALS.history, merged)
+        unsettled = load.read_unsettled(TERMINALS.history)
+        merged = merge_daily_snapshots(unsettled, snapshots, [TERMINALS.key], days)
+        store_versions(load, TERMINALS.history, merged)
 
     quarantine = partial(load.append, TERMINALS.quarantine, rows.where("terminal_id IS NULL"))
     in_parallel(load.spark, [merge, quarantine])

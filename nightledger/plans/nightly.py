@@ -13,7 +13,7 @@ from nightledger.plans.drops import ingest_inbox
 from nightledger.plans.reports import report_pending_days
 from nightledger.sources.changes import Source
 from nightledger.sources.inbox import FolderInbox, Inbox
-from nightledger.storage.warehouse import Warehouse
+from nightledger.storage.warehouse import Load, Warehouse
 
 DECLARED_TABLES = (
     model.TRANSACTIONS,
@@ -27,18 +27,27 @@ DECLARED_TABLES = (
 
 
 def run_nightly(
-    spark: SparkSession, source: Source, inbox: Inbox | str, location: str, run_time: datetime
+    spark: SparkSession,
+    source: Source,
+    inbox: Inbox | str,
+    location: str,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Bring the warehouse at ``location`` up to date, and return the newest report it wrote.
 
     ``inbox`` is the input folder, or any other ``Inbox``. The result is empty if no day was
-    pending. After a stop, run again with the same ``run_time``: finished steps are skipped, and
-    the tables end up as after one clean run.
+    pending. ``run_time`` defaults to now. After a stop, simply run again: the stopped run's time
+    is taken up, finished steps are skipped, and the tables end up as after one clean run.
     """
     warehouse = Warehouse(spark, location)
     drops = FolderInbox(spark, inbox) if isinstance(inbox, str) else inbox
+    with warehouse.load() as load:
+        create_missing_tables(load)
+        run_time = control.begin_run(load, "nightly", run_time)
     load_everything(warehouse, source, drops, run_time)
     reported = report_pending_days(warehouse)
+    with warehouse.load() as load:
+        control.finish_run(load, "nightly")
     return warehouse.read(model.FRAUD_REPORT, reported[-1:])
 
 
@@ -46,7 +55,6 @@ def load_everything(
     warehouse: Warehouse, source: Source, inbox: Inbox, run_time: datetime
 ) -> list[date]:
     """Merge the three source tables and ingest the inbox, side by side. Returns the days loaded."""
-    create_missing_tables(warehouse)
     merges = [
         partial(merge_source, warehouse, dimension, source(dimension), run_time)
         for dimension in model.SOURCE_DIMENSIONS
@@ -54,10 +62,9 @@ def load_everything(
     return in_parallel(warehouse.spark, [partial(ingest_inbox, warehouse, inbox), *merges])[0]
 
 
-def create_missing_tables(warehouse: Warehouse) -> None:
+def create_missing_tables(load: Load) -> None:
     """Create the typed tables and the load marks that the warehouse does not have yet."""
-    with warehouse.load() as load:
-        for table in DECLARED_TABLES:
-            load.create(table)
-        for name in (*(d.name for d in model.SOURCE_DIMENSIONS), control.DAILY_FILES):
-            control.ensure_mark(load, name)
+    for table in DECLARED_TABLES:
+        load.create(table)
+    for name in (*(d.name for d in model.SOURCE_DIMENSIONS), control.DAILY_FILES):
+        control.ensure_mark(load, name)

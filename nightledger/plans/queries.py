@@ -19,15 +19,15 @@ from nightledger.plans import control, dimensions, facts, feeds, reports
 from nightledger.plans.adoption import (
     adopt_blacklist,
     adopt_histories,
-    adopt_transactions,
     adopt_warehouse,
+    attach_transactions,
 )
-from nightledger.plans.branches import ingest_branches
+from nightledger.plans.branches import ingest_branches, screen_branches
 from nightledger.plans.drops import ingest_inbox
+from nightledger.plans.migration import migrate_warehouse
 from nightledger.plans.nightly import run_nightly
 from nightledger.results import end_as_text, for_dimensions
 from nightledger.sources.bank_data import BankData
-from nightledger.sources.changes import changed_rows
 from nightledger.sources.database import Database
 from nightledger.sources.inbox import TableInbox
 from nightledger.sources.transaction_feed import read_lines, write_lines
@@ -51,6 +51,18 @@ def nightly_warehouse_run(
     return run_nightly(spark, data.source, inbox, warehouse.root.location, run_time)
 
 
+def warehouse_migration(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source_mark: datetime = SOURCE_MARK,
+    file_mark: date = FILE_MARK,
+) -> DataFrame:
+    """Copy an existing warehouse into a new one, and return the control totals that prove it."""
+    data = BankData(spark, data_dir)
+    return migrate_warehouse(scratch_warehouse(spark), data, source_mark, file_mark)
+
+
 def history_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three histories after their first load from full source extracts."""
     data, warehouse = BankData(spark, data_dir), scratch_warehouse(spark)
@@ -160,8 +172,8 @@ def load_marks_advance(
 
     def extract(load: Load, dimension: Dimension) -> tuple:
         since = control.read_mark(load, dimension.name)
-        extracted = changed_rows(data.source(dimension), dimension, since)
-        return dimension.name, *astuple(dimensions.mark_extracted(load, dimension, extracted))
+        move = dimensions.extract_changes(load, dimension, data.source(dimension), since)
+        return dimension.name, *astuple(move)
 
     moves = []
     for run_no in range(1, runs + 1):
@@ -190,6 +202,14 @@ def branch_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_branches(scratch_warehouse(spark), files.where(files.folder != INBOX_FOLDER))
 
 
+def branch_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings on the branches' transactions, following each card through the whole bank."""
+    data = BankData(spark, data_dir)
+    files, warehouse = data.table("landing_files"), _with_ledger(data)
+    ingest_branches(warehouse, files.where(files.folder != INBOX_FOLDER))
+    return screen_branches(warehouse)
+
+
 def transaction_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after reading every transaction file as text and appending its valid lines."""
     files = scratch_folder(spark, "feed").path("files")
@@ -213,7 +233,7 @@ def transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after merging the waiting transaction files into it by transaction id."""
     data, warehouse = BankData(spark, data_dir), scratch_warehouse(spark)
     with warehouse.load() as load:
-        adopt_transactions(load, data)
+        attach_transactions(load, data)
     return facts.upsert_transactions(warehouse, data.table("transaction_lines")).drop("disputed")
 
 
@@ -222,7 +242,7 @@ def transaction_wide_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     data = BankData(spark, data_dir)
     warehouse = _with_histories(data, *model.DIMENSIONS)
     with warehouse.load() as load:
-        adopt_transactions(load, data)
+        attach_transactions(load, data)
     facts.build_wide_mart(warehouse)
     return warehouse.read(facts.WIDE_TRANSACTIONS)
 
@@ -302,11 +322,18 @@ def _with_blacklist_files(data: BankData) -> Warehouse:
     return warehouse
 
 
-def _with_all_days_pending(data: BankData) -> Warehouse:
+def _with_ledger(data: BankData) -> Warehouse:
     warehouse = scratch_warehouse(data.spark)
     with warehouse.load() as load:
         adopt_histories(load, data, model.DIMENSIONS)
-        adopt_transactions(load, data)
+        attach_transactions(load, data)
         adopt_blacklist(load, data)
-        control.queue_reports(load, distinct_days(data.transactions(), "load_dt"))
+    return warehouse
+
+
+def _with_all_days_pending(data: BankData) -> Warehouse:
+    delivered = partial(distinct_days, data.transactions(), "load_dt")
+    warehouse, days = in_parallel(data.spark, [partial(_with_ledger, data), delivered])
+    with warehouse.load() as load:
+        control.queue_reports(load, days)
     return warehouse

@@ -26,7 +26,7 @@ from nightledger.model import (
     Ledger,
 )
 from nightledger.operators.ordered import daily_views
-from nightledger.operators.rows import small_table
+from nightledger.operators.rows import distinct_days, small_table
 from nightledger.plans import control
 from nightledger.storage.warehouse import Load, Snapshot, Warehouse
 
@@ -34,13 +34,20 @@ log = logging.getLogger(__name__)
 
 # The control table of the last delivery day that each day's findings take into account.
 DELIVERIES_SEEN = "deliveries_seen"
+# The control table of each day's newest fact folder when no findings were last known outdated.
+FACTS_CHECKED = "facts_checked"
+
+
+def fact_days(days: Collection[date]) -> set[date]:
+    """The days whose facts are needed to judge ``days``."""
+    return days_reached(days, -STANDARD_LOOKBACKS.longest)
 
 
 def read_ledger(state: Snapshot, days: Collection[date] | None = None) -> Ledger:
     """The warehouse as the rules read it. With ``days``, only the facts needed to judge those."""
-    fact_days = None if days is None else days_reached(days, -STANDARD_LOOKBACKS.longest)
+    facts = state.read(TRANSACTIONS, None if days is None else fact_days(days))
     histories = (state.read(d.history) for d in (CARDS, ACCOUNTS, CLIENTS, TERMINALS))
-    return Ledger(state.read(TRANSACTIONS, fact_days), *histories, state.read(BLACKLIST))
+    return Ledger(facts, *histories, state.read(BLACKLIST))
 
 
 def write_findings(load: Load, days: Collection[date], *, as_delivered: bool = False) -> None:
@@ -52,6 +59,12 @@ def write_findings(load: Load, days: Collection[date], *, as_delivered: bool = F
         load.record(DELIVERIES_SEEN, day, str(day if as_delivered else last_delivery))
 
 
+def judge_delivered_days(load: Load) -> None:
+    """Store the findings of every day on which the stored facts were delivered."""
+    write_findings(load, distinct_days(load.read(TRANSACTIONS), "load_dt"))
+    _confirm_up_to_date(load)
+
+
 def write_reports(load: Load, days: Collection[date]) -> None:
     """Publish the cumulative report of each of ``days`` from the stored findings."""
     load.replace(FRAUD_REPORT, report.cumulative_reports(load.read(FINDINGS), days), days)
@@ -82,14 +95,19 @@ def report_pending_days(
 
 
 def outdated_days(state: Snapshot) -> list[date]:
-    """The judged days that a later delivery can affect, directly or as look-back over midnight."""
+    """The judged days that a later delivery can affect, directly or as look-back over midnight.
+
+    Only the days that have received facts since the last correction are read.
+    """
     seen = {
         date.fromisoformat(day): date.fromisoformat(delivery)
         for day, delivery in state.control(DELIVERIES_SEEN).items()
     }
     if not seen:
         return []
-    late = state.read(TRANSACTIONS).where(
+    checked, written = state.control(FACTS_CHECKED), state.latest_writes(TRANSACTIONS)
+    touched = [day for day, folder in written.items() if checked.get(str(day)) != folder]
+    late = state.read(TRANSACTIONS, None if state.is_attached(TRANSACTIONS) else touched).where(
         f"load_dt > DATE '{min(seen.values())}' AND load_dt > CAST(trans_date AS date)"
     )
     views = daily_views(late, "trans_date", STANDARD_LOOKBACKS.longest)
@@ -134,3 +152,5 @@ def _confirm_up_to_date(load: Load) -> None:
     last_delivery = max(seen.values(), default=None)
     for day in seen:
         load.record(DELIVERIES_SEEN, day, last_delivery)
+    for day, folder in load.latest_writes(TRANSACTIONS).items():
+        load.record(FACTS_CHECKED, day, folder)

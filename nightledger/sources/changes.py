@@ -3,11 +3,18 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
-from nightledger.functions.versions import STAMP_COLUMNS, source_stamp, stamped_after
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from nightledger.functions.clock import nearest_second
+from nightledger.functions.versions import (
+    STAMP_COLUMNS,
+    VERSION_COLUMNS,
+    source_stamp,
+    stamped_after,
+)
 from nightledger.model import Dimension
-from nightledger.operators.rows import trim_text
+from nightledger.operators.rows import quoted, trim_text, unused_name
 
 # Gives the source table of a dimension, for example `BankData.source` or `Database.source`.
 Source = Callable[[Dimension], DataFrame]
@@ -16,17 +23,36 @@ Source = Callable[[Dimension], DataFrame]
 def changed_rows(table: DataFrame, dimension: Dimension, mark: datetime | None = None) -> DataFrame:
     """The rows stamped after ``mark`` (all rows without one), in the history's terms.
 
-    Text is right-trimmed, columns are renamed, and the two stamps become ``start_dt``.
+    Text is right-trimmed and columns are renamed. The two stamps become the last column,
+    ``start_dt``, in whole seconds. No attribute is lost to a clash of names: the stamp gives way to
+    an attribute, and an attribute to a column of every history, by taking a trailing underscore.
     """
-    stamped = table.where(stamped_after(mark)).withColumn("start_dt", source_stamp())
-    return trim_text(stamped.drop(*STAMP_COLUMNS)).withColumnsRenamed(dict(dimension.renames))
+    changed = table.where(stamped_after(table, mark))
+    rows = trim_text(changed).withColumnsRenamed(dict(dimension.renames))
+    attributes = [
+        F.col(quoted(name)).alias(
+            unused_name(rows, name.lower()) if name.lower() in VERSION_COLUMNS else name
+        )
+        for name in rows.drop(*STAMP_COLUMNS).columns
+    ]
+    start = nearest_second(source_stamp())
+    return rows.select(*attributes, start.alias(unused_name(rows, "start_dt")))
+
+
+def measure_changes(table: DataFrame, mark: datetime | None) -> Row:
+    """The ``rows`` stamped after ``mark``, and their greatest stamp: ``exact``, and ``rounded``."""
+    newest = F.max(source_stamp())
+    measured = table.where(stamped_after(table, mark)).select(
+        F.count("*").alias("rows"), newest.alias("exact"), nearest_second(newest).alias("rounded")
+    )
+    return measured.first()
 
 
 def present_keys(table: DataFrame, dimension: Dimension) -> DataFrame:
     """The right-trimmed key of every row. A key that is not among them has been deleted."""
-    return trim_text(table.select(dimension.source_key)).toDF(dimension.key)
+    return trim_text(table.select(quoted(dimension.source_key))).toDF(dimension.key)
 
 
 def keyless_rows(table: DataFrame, dimension: Dimension) -> DataFrame:
     """The rows that cannot enter history because they have no key, exactly as they are."""
-    return table.where(f"{dimension.source_key} IS NULL")
+    return table.where(F.isnull(quoted(dimension.source_key)))

@@ -26,7 +26,8 @@ class Database:
 
     def source(self, dimension: Dimension) -> DataFrame:
         """The table named after a dimension."""
-        table, key = f"{self.schema}.{dimension.name}", dimension.source_key
+        table = f"{_identifier(self.schema)}.{_identifier(dimension.name)}"
+        key = _identifier(dimension.source_key)
         return self._read(table, key_ranges(key, self._range_starts(table, key)))
 
     def _range_starts(self, table: str, key: str) -> list[object]:
@@ -58,5 +59,10 @@ def key_ranges(key: str, cuts: Sequence[object]) -> list[str] | None:
     ]
 
 
+def _identifier(name: str) -> str:
+    """Plain names stay unquoted, so that the database matches them in its usual letter case."""
+    return name if name.isascii() and name.isidentifier() else '"' + name.replace('"', '""') + '"'
+
+
 def _literal(value: object) -> str:
     return str(value) if isinstance(value, Number) else "'" + str(value).replace("'", "''") + "'"

@@ -1,11 +1,13 @@
 """Landing folders: which files count, and which days may load."""
 
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.feeds import FEED_EXTENSIONS, day_in_name, feed_of
+from nightledger.operators.rows import small_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -19,6 +21,14 @@ def list_files(spark: SparkSession, *folders: str) -> DataFrame:
     return _as_entries(spark.read.format("binaryFile").load(list(folders)))
 
 
+def list_all_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """The same as ``list_files``, with the empty files too. Spark knows them, but scans none."""
+    files = spark.read.format("binaryFile").load(list(folders)).select("path", "content")
+    known = [(unquote(uri).replace(":///", ":/", 1), b"") for uri in files.inputFiles()]
+    empty = small_table(spark, known, files.schema).join(files.select("path"), "path", "left_anti")
+    return _as_entries(files.union(empty))
+
+
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the entries that appear in ``folder``, without their contents."""
     files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(folder)

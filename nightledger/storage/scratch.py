@@ -38,7 +38,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in scratch space."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse").location)
+    return Warehouse(spark, scratch_folder(spark, "site").path("warehouse"))
 
 
 def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:

@@ -7,6 +7,7 @@ stops early leaves only folders that nothing names, and can simply be run again.
 
     <warehouse>/_loads/0000000007.json
     <warehouse>/transactions/<write id>/day=2024-03-29/part-*.parquet
+    <warehouse>/cards_history/<write id>/final=true/part-*.parquet
 
 One application writes to a warehouse at a time.
 """
@@ -24,15 +25,19 @@ from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightledger.functions.clock import day_of, on_days
+from nightledger.operators.rows import quoted, unused_name
 from nightledger.storage.folder import Folder
 
 MAX_PIECES = 32
 
 _DAY_COLUMN = "day"
+_FINAL_COLUMN = "final"
+_GATHERED = "gathered-"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _MAX_LOADS = 2**26
 
@@ -76,14 +81,19 @@ class Snapshot:
         paths = [*entry["attached"], *map(self.root.path, folders)]
         if not paths:
             fields = StructType.fromDDL(entry["columns"])
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+            return self.spark.sql("SELECT 1 LIMIT 0").select(*nulls)
         rows = self.spark.read.schema(entry["columns"]).parquet(*paths)
         if wanted is None or not entry["attached"]:
             return rows
         dated = on_days(table.by_day, wanted - {None})
         return rows.where(dated | rows[table.by_day].isNull() if None in wanted else dated)
 
+    def read_unsettled(self, table: Table) -> DataFrame:
+        """The table's rows without those that ``Load.revise`` has stored as final."""
+        folders = [name for name in self._entry(table)["folders"] if not _is_final(name)]
+        return self._as_if(table, folders=folders).read(table)
+
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name, as it is now."""
         for name in self._record["tables"]:
@@ -93,6 +103,10 @@ class Snapshot:
         """The days for which the warehouse has written rows; ``None`` stands for undated rows."""
         return {_day(name) for name in self._entry(table)["folders"]}
 
+    def latest_writes(self, table: Table) -> dict[date | None, str]:
+        """The newest folder of each day, which changes whenever the day's rows do."""
+        return {_day(name): name for name in self._entry(table)["folders"]}
+
     def is_attached(self, table: Table) -> bool:
         """Whether part of the table is outside data, which is not laid out by day."""
         return bool(self._entry(table)["attached"])
@@ -105,6 +119,10 @@ class Snapshot:
         absent = {"columns": table.columns, "attached": [], "folders": []}
         return self._record["tables"].get(table.name, absent)
 
+    def _as_if(self, table: Table, **fields: Any) -> Snapshot:
+        entry = {**self._entry(table), **fields}
+        return Snapshot(self.root, {"tables": {table.name: entry}, "control": {}})
+
 
 class Load(Snapshot):
     """Changes that will be published together. Reading from a load shows its own changes.
@@ -131,16 +149,19 @@ class Load(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> Snapshot:
         """Add rows to a table. The snapshot returned holds just these rows, as stored.
 
-        A day that many appends have cut into small pieces is written again as one.
+        The small pieces that many appends have added to a day are written again as one. That one
+        is left alone from then on, so no row is copied more than once.
         """
         added = self._write(table, rows)
         folders = self._entry(table)["folders"] + added
-        pieces = Counter(map(_day, folders))
-        if scattered := [name for name in folders if pieces[_day(name)] > MAX_PIECES]:
-            gathered = self._write(table, self._only(table, scattered).read(table))
-            folders = [name for name in folders if pieces[_day(name)] <= MAX_PIECES] + gathered
+        loose = [name for name in folders if f"/{_GATHERED}" not in name]
+        pieces = Counter(map(_day, loose))
+        if scattered := [name for name in loose if pieces[_day(name)] > MAX_PIECES]:
+            their_rows = self._as_if(table, attached=[], folders=scattered).read(table)
+            folders = [name for name in folders if name not in scattered]
+            folders += self._write(table, their_rows, _GATHERED)
         self._update(table, folders=folders)
-        return self._only(table, added)
+        return self._as_if(table, attached=[], folders=added)
 
     def replace(
         self, table: Table, rows: DataFrame, days: Collection[date | None] | None = None
@@ -154,30 +175,35 @@ class Load(Snapshot):
             kept = [name for name in self._entry(table)["folders"] if _day(name) not in replaced]
         self._update(table, attached=[], folders=kept + self._write(table, rows))
 
+    def revise(self, table: Table, rows: DataFrame, is_final: Column) -> None:
+        """Put ``rows`` in place of ``read_unsettled``. Final rows keep their files from now on."""
+        kept = [name for name in self._entry(table)["folders"] if _is_final(name)]
+        rows, column = self._conform(table, rows), unused_name(rows, _FINAL_COLUMN)
+        added = self._write_divided(_new_folder(table), rows.withColumn(column, is_final), column)
+        self._update(table, attached=[], folders=kept + added)
+
     def record(self, control: str, key: object, value: Any) -> None:
         """Set one row of a control table. The value must be expressible in JSON."""
         for record in (self._record, self.changes):
             record["control"].setdefault(control, {})[str(key)] = value
 
-    def _only(self, table: Table, folders: list[str]) -> Snapshot:
-        entry = {**self._entry(table), "attached": [], "folders": folders}
-        return Snapshot(self.root, {"tables": {table.name: entry}, "control": {}})
-
     def _update(self, table: Table, **fields: Any) -> None:
         entry = {**self._entry(table), **fields}
         self._record["tables"][table.name] = self.changes["tables"][table.name] = entry
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        rows = self._conform(table, rows)
-        folder = f"{table.name}/{uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame, prefix: str = "") -> list[str]:
+        rows, folder = self._conform(table, rows), _new_folder(table, prefix)
         if table.by_day is None:
             rows.write.parquet(self.root.path(folder))
             return [folder]
         # Rebalancing gathers each day into few files, yet splits a large day over many tasks.
         dated = rows.withColumn(_DAY_COLUMN, day_of(table.by_day)).hint("rebalance", _DAY_COLUMN)
-        dated.write.partitionBy(_DAY_COLUMN).parquet(self.root.path(folder))
+        return self._write_divided(folder, dated, _DAY_COLUMN)
+
+    def _write_divided(self, folder: str, rows: DataFrame, column: str) -> list[str]:
+        rows.write.partitionBy(column).parquet(self.root.path(folder))
         names = self.root.child(folder).names()
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{_DAY_COLUMN}=")]
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
 
     def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
         columns = self._entry(table)["columns"]
@@ -187,7 +213,7 @@ class Load(Snapshot):
         expected = StructType.fromDDL(columns)
         if sorted(rows.dtypes) != sorted((f.name, f.dataType.simpleString()) for f in expected):
             raise SchemaDrift(f"{table.name} has ({columns}), not ({_column_list(rows.schema)})")
-        return rows if rows.columns == expected.names else rows.select(*expected.names)
+        return rows if rows.columns == expected.names else rows.select(*map(quoted, expected.names))
 
 
 class Warehouse(Snapshot):
@@ -247,7 +273,15 @@ def _record_name(number: int) -> str:
 
 
 def _column_list(schema: StructType) -> str:
-    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+
+
+def _new_folder(table: Table, prefix: str = "") -> str:
+    return f"{table.name}/{prefix}{uuid4().hex}"
+
+
+def _is_final(folder: str) -> bool:
+    return f"/{_FINAL_COLUMN}" in folder and folder.endswith("=true")
 
 
 def _day(folder: str) -> date | None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.plans import reports
-from nightledger.plans.nightly import load_everything
+from nightledger.plans.nightly import create_missing_tables, load_everything
 from nightledger.sources.changes import Source
 from nightledger.sources.inbox import Inbox
 from nightledger.storage.warehouse import Load, Table, Warehouse
@@ -33,6 +33,7 @@ def keep_warehouse_live(
     """
 
     def note_arrivals(load: Load, batch: DataFrame) -> None:
+        create_missing_tables(load)
         load.append(ARRIVALS, batch.select("folder", "file_name", "is_file"))
 
     def catch_up() -> None:

@@ -3,12 +3,14 @@
 import random
 from datetime import timedelta
 
+from nightledger import cli, model
 from nightledger.plans import branches
+from nightledger.plans.notices import BRANCH_NOTICES, read_notices
 from nightledger.plans.queries import branch_drop_ingest
 from nightledger.sources.queries import branch_file_faults
 from tests.branch_model import Drop, loaded_one_by_one
 from tests.messy_bank import write_tables
-from tests.support import DAY, bag, drop_files, feed_line, stopping_at, table
+from tests.support import DAY, at, bag, drop_files, feed_line, ledger, payment, stopping_at, table
 
 DAYS = [DAY + timedelta(n) for n in range(4)]
 TABLES = (
@@ -100,3 +102,40 @@ def test_each_damaged_day_has_its_fault_listed(spark, tmp_path):
     damaged = {drop[:2] for drop in drops if drop.fault == "damaged"}
     assert {(fault.folder, fault.file_dt) for fault in faults} == {*damaged, ("slip", DAY)}
     assert [f[3:] for f in faults if f.folder == "slip"] == [(4, "bad_amount", feed_line(1, "1.5"))]
+
+
+def test_a_zero_byte_file_fails_its_day_and_holds_back_the_next(warehouse, tmp_path):
+    folder = tmp_path / "branch 1%"
+    folder.mkdir()
+    emptied = {f"transactions_{DAYS[1]:%d%m%Y}.txt": b""}
+    for files in (*map(drop_files, DAYS[:3]), emptied):
+        for name, content in files.items():
+            (folder / name).write_bytes(content)
+    cli.main(["branches", "--warehouse", warehouse.root.location, str(folder)])
+    notices = read_notices(warehouse, BRANCH_NOTICES).select("file_dt", "status")
+    assert bag(notices) == bag([(DAYS[1], "failed"), (DAYS[2], "blocked")])
+
+
+def test_screening_follows_a_card_through_all_branches_and_the_centre(spark, warehouse):
+    def drop(folder, day, seconds, city, listed=(), amount="1"):
+        lines = [feed_line(second, amount) for second in seconds]
+        files = drop_files(day, lines, listed, [("A", "POS", city)])
+        return [(folder, name, True, content) for name, content in files.items()]
+
+    files = [
+        *drop("north", DAY, [60, 2 * 86_400], "North"),
+        *drop("south", DAY, [3660, 7261], "South"),
+        *drop("south", DAYS[2], [2 * 86_400 + 9000], "South", [(DAYS[2], "P1")]),
+        *drop("failed", DAY, [7260], "West", [(DAY, "P1")], amount="not a number"),
+    ]
+    book = ledger(spark, [payment(0), payment(3 * 86_400 - 1)])
+    with warehouse.load() as load:
+        load.append(model.TRANSACTIONS, book.transactions)
+        for dimension in model.DIMENSIONS:
+            load.append(dimension.history, getattr(book, dimension.name))
+    expected = [("north", at(60), 3), ("south", at(3660), 3), ("south", at(2 * 86_400 + 9000), 1)]
+    for _ in range(2):
+        branches.ingest_branches(warehouse, table(spark, "landing_files", files))
+        branches.screen_branches(warehouse)
+        found = warehouse.read(branches.BRANCH_FINDINGS)
+        assert bag(found.select("folder", "event_dt", "event_type")) == bag(expected)

@@ -6,12 +6,12 @@ from functools import partial
 import pytest
 
 from nightledger import model
-from nightledger.defaults import RUN_TIME, SOURCE_MARK
+from nightledger.defaults import FILE_MARK, RUN_TIME, SOURCE_MARK
 from nightledger.functions.versions import OPEN_END
 from nightledger.operators.rows import distinct_days, small_table
-from nightledger.plans import adoption, control, dimensions, facts, feeds, reports
+from nightledger.plans import adoption, control, dimensions, facts, feeds, migration, reports
 from nightledger.sources.bank_data import BankData
-from nightledger.storage.warehouse import SchemaDrift, Warehouse
+from nightledger.storage.warehouse import SchemaDrift, Snapshot, Warehouse
 from tests.support import DAY, at, bag, feed_line, ledger, payment, stopping_at, table
 
 CLIENTS = model.CLIENTS
@@ -164,3 +164,45 @@ def test_rebuilding_a_day_of_the_wide_mart_replaces_its_rows(spark, warehouse):
     ids = [row.trans_id for row in warehouse.read(facts.WIDE_TRANSACTIONS).collect()]
     assert sorted(ids) == ["t0", "t5", "t86400"]
     assert files_of(warehouse, facts.WIDE_TRANSACTIONS, DAYS[1]) == spared
+
+
+def test_a_report_day_scans_only_its_own_adopted_facts_and_the_day_before(spark, adopted, data):
+    files = reports.read_ledger(adopted, [date(2024, 3, 15)]).transactions.inputFiles()
+    needed = data.transactions().where("date(trans_date) IN ('2024-03-14', '2024-03-15')")
+    assert spark.read.parquet(*files).count() == needed.count()
+    assert 0 < needed.count() < data.transactions().count() / 3
+
+
+def test_the_search_for_late_rows_reads_only_days_with_new_facts(spark, warehouse, monkeypatch):
+    fill(warehouse, ledger(spark, [payment(n * 86_400) for n in range(3)]))
+    with warehouse.load() as load:
+        reports.judge_delivered_days(load)
+        late = table(spark, "card_transactions", [payment(5, loaded=DAYS[3])])
+        load.append(model.TRANSACTIONS, late)
+    opened, read = [], Snapshot.read
+    monkeypatch.setattr(Snapshot, "read", lambda *args: opened.append(args[2]) or read(*args))
+    assert reports.outdated_days(warehouse) == [DAY] and opened == [[DAY]]
+
+
+def test_a_migration_copies_everything_once(spark, warehouse, data):
+    migrate = partial(migration.migrate_warehouse, warehouse, data, SOURCE_MARK, FILE_MARK)
+    with stopping_at(0):
+        migrate()
+    assert bag(migrate()) == bag(migrate())
+    stored = Warehouse(spark, warehouse.root.location)
+    assert bag(stored.read(model.TRANSACTIONS)) == bag(data.transactions())
+    for dimension in model.DIMENSIONS:
+        history = stored.read(dimension.history)
+        assert bag(history) == bag(data.history(dimension))
+        assert all(warehouse.root.location in file for file in history.inputFiles())
+
+
+def test_a_migration_that_loses_rows_publishes_nothing(spark, warehouse, data, monkeypatch):
+    def lossy(load, history, versions):
+        dimensions.store_versions(load, history, versions.distinct())
+
+    monkeypatch.setattr(migration, "store_versions", lossy)
+    with pytest.raises(migration.TotalsDiffer):
+        migration.migrate_warehouse(warehouse, data, SOURCE_MARK, FILE_MARK)
+    stored = Warehouse(spark, warehouse.root.location)
+    assert not stored.has(model.TRANSACTIONS) and not stored.control(control.LOAD_MARKS)

@@ -12,6 +12,7 @@ from nightledger.defaults import FILE_MARK, SOURCE_MARK
 from nightledger.plain_sql import plain_sql
 from nightledger.plans import control
 from nightledger.plans.nightly import DECLARED_TABLES, run_nightly
+from nightledger.plans.notices import INBOX_NOTICES, read_notices
 from nightledger.sources.bank_data import BankData
 from nightledger.sources.inbox import FolderInbox
 from nightledger.storage.warehouse import Warehouse
@@ -69,6 +70,10 @@ class Site:
     def warehouse(self):
         return Warehouse(self.spark, self.location)
 
+    def notices(self):
+        written = read_notices(self.warehouse, INBOX_NOTICES)
+        return bag(written.select("file_name", "file_dt", "status"))
+
     def contents(self):
         warehouse = self.warehouse
         tables = {table for d in model.DIMENSIONS for table in (d.history, d.quarantine)}
@@ -141,12 +146,47 @@ def test_a_damaged_workbook_holds_back_its_day_until_it_is_sent_again(site, clea
     with caplog.at_level(logging.INFO, logger="nightledger"):
         site.run()
     assert control.loaded_days(site.warehouse) == DAYS[:1]
-    assert "unreadable" in caplog.text and "notes.txt" in caplog.text
+    assert "unreadable" in caplog.text
+    assert site.notices() == bag(
+        [("notes.txt", None, "ignored"), (None, DAYS[1], "unreadable"), (None, DAYS[2], "blocked")]
+    )
     site.deliver(*DROPS)
     site.run()
     assert site.contents() == clean.contents()
 
 
+def test_every_stray_name_and_held_day_is_reported_and_leaves_no_trace(site, clean):
+    site.deliver(*DROPS)
+    site.run()
+    strays = {f"stray {number}.txt": b"-" for number in range(250)}
+    incomplete, *blocked = (DAYS[2] + timedelta(n) for n in range(1, 5))
+    site.deliver(strays, dict(list(drop_files(incomplete).items())[:2]), *map(drop_files, blocked))
+    site.run()
+    assert site.notices() == bag(
+        [
+            *((name, None, "ignored") for name in strays),
+            *((None, day, "already_loaded") for day in DAYS),
+            (None, incomplete, "incomplete"),
+            *((None, day, "blocked") for day in blocked),
+        ]
+    )
+    assert site.contents() == clean.contents()
+
+
+def test_a_plain_restart_dates_deletions_by_the_stopped_run(site, tmp_path):
+    site.run()
+    write_tables(tmp_path, {})
+    stopped_at = RUN_TIME + timedelta(1)
+    with stopping_at(2):
+        site.run(stopped_at)
+    site.command("nightly", "--source", site.source, "--inbox", str(site.inbox))
+    for dimension in model.SOURCE_DIMENSIONS:
+        deleted = site.warehouse.read(dimension.history).where("deleted_flg = 'Y'")
+        assert bag(deleted.select("effective_from")) == bag([(stopped_at,)])
+    with site.warehouse.load() as load:
+        assert control.begin_run(load, "nightly", None) > stopped_at
+
+
 @pytest.mark.parametrize("separator", [" ", "*", "%"])
 def test_any_character_may_precede_the_day_in_a_name(spark, site, separator):
     renamed = {re.sub(r"_(?=\d)", separator, name): content for name, content in DROPS[1].items()}
@@ -155,9 +195,10 @@ def test_any_character_may_precede_the_day_in_a_name(spark, site, separator):
     assert [rows.count() for rows in (feeds.lines, feeds.blacklist, feeds.terminals)] == [3, 1, 1]
 
 
-def test_adopted_findings_are_repeated_in_the_next_report(site, messy_data):
+@pytest.mark.parametrize("command", ["adopt", "migrate"])
+def test_adopted_findings_are_repeated_in_the_next_report(site, messy_data, command):
     marks = ("--source-mark", str(SOURCE_MARK), "--file-mark", str(FILE_MARK))
-    site.command("adopt", "--data", messy_data, *marks)
+    site.command(command, "--data", messy_data, *marks)
     site.deliver(drop_files(FILE_MARK + timedelta(5)))
     earlier = run_sql(messy_data, plain_sql("fraud_report_build"))
     assert bag(site.run().drop("report_dt")) == bag(finding[:-1] for finding in earlier)

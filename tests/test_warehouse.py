@@ -68,6 +68,16 @@ def test_many_small_appends_are_gathered(warehouse, notes, monkeypatch, stored):
     assert len({Path(file).parent for file in files}) == 1
 
 
+def test_gathered_appends_are_never_copied_again(warehouse, notes, monkeypatch):
+    monkeypatch.setattr("nightledger.storage.warehouse.MAX_PIECES", 2)
+    stored, files = Table("undivided", NOTES.columns), []
+    with warehouse.load() as load:
+        for _ in range(6):
+            load.append(stored, notes)
+            files.append(set(load.read(stored).inputFiles()))
+    assert files[2] < files[5] and bag(warehouse.read(stored)) == bag(ROWS * 6)
+
+
 def test_rows_of_another_shape_are_refused(warehouse, notes):
     derived = Table("derived")
     with warehouse.load() as load:
