@@ -8,7 +8,7 @@ from nightledger.functions.banking import has_card_and_time, is_success, money_t
 from nightledger.functions.clock import DAY_SECONDS
 from nightledger.operators.ordered import Preceding, in_key_order
 from nightledger.operators.rows import union_all
-from nightledger.operators.skew import skew_join
+from nightledger.operators.skew import skew_join, spread_join
 from nightledger.storage.scratch import materialize
 
 
@@ -88,7 +88,7 @@ def shared_purchase_points(
     visits = placed.where(is_success()).where("terminal IS NOT NULL")
     exposed = f"trans_date < dispute AND trans_date >= dispute - INTERVAL {seconds_before} SECONDS"
     return (
-        skew_join(visits, victims, "card_num", "left")
+        spread_join(visits, victims, "card_num", "trans_date", "left")
         .groupBy("terminal", "card_num")
         .agg(F.expr(f"bool_or({exposed}) AS exposed"))
         .groupBy("terminal")

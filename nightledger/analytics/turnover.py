@@ -21,7 +21,8 @@ def account_turnover(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     card_accounts = Timeline.of(assigned, CARDS.key).select("account_num").stays()
     incoming = F.coalesce(F.col("oper_type").isin(*INFLOW_TYPES), F.lit(False))
     days = (
-        card_accounts.look_up(transactions.where(is_success()), "trans_date")
+        card_accounts.salted_for(transactions)
+        .look_up(transactions.where(is_success()), "trans_date")
         .groupBy("account_num", day_of("trans_date").alias("trans_dt"))
         .agg(
             F.expr("count(*) AS transactions"),
@@ -41,7 +42,8 @@ def city_turnover(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     into its four levels.
     """
     levels = ("terminal_city", "terminal_type", "trans_dt")
-    placed = terminal_states(terminals).look_up(transactions, "trans_date", "terminal", how="left")
+    states = terminal_states(terminals).salted_for(transactions, "terminal")
+    placed = states.look_up(transactions, "trans_date", "terminal", how="left")
     totals = (
         placed.withColumn("trans_dt", day_of("trans_date"))
         .groupBy(*levels, "card_num")

@@ -59,6 +59,7 @@ def arrival_lags(transactions: DataFrame) -> DataFrame:
 
 def blind_spots(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """For each delivery day, its rows and how many of them have each of the ``BLIND_SPOTS``."""
-    located = city_ranges(terminals).look_up(transactions, "trans_date", "terminal", how="left")
+    cities = city_ranges(terminals).salted_for(transactions, "terminal")
+    located = cities.look_up(transactions, "trans_date", "terminal", how="left")
     counts = (F.expr(f"count_if({test}) AS {name}") for name, test in BLIND_SPOTS.items())
     return located.groupBy("load_dt").agg(F.expr("count(*) AS transactions"), *counts)

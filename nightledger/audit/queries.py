@@ -3,9 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightledger.audit import facts, feeds, sources
-from nightledger.defaults import SOURCE_MARK
+from nightledger.audit import facts, feeds, lengths, sources
+from nightledger.defaults import INBOX_FOLDER, SOURCE_MARK
 from nightledger.model import ACCOUNTS, CARDS, CLIENTS, SOURCE_DIMENSIONS, TERMINALS, Dimension
 from nightledger.results import for_dimensions
 from nightledger.sources.bank_data import BankData
@@ -58,6 +59,17 @@ def lost_blacklist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.never_loaded_passports(data.table("blacklist_drops"), data.history(CLIENTS))
 
 
+def workbook_length_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each workbook and text column, how many values are longer than the column is wide."""
+    data = BankData(spark, data_dir)
+    terminals, blacklist = (
+        data.table(name).withColumn("folder", F.lit(INBOX_FOLDER))
+        for name in ("terminal_snapshots", "blacklist_drops")
+    )
+    branch_files = data.table("landing_files").where(F.col("folder") != INBOX_FOLDER)
+    return lengths.length_audit(terminals, blacklist).union(lengths.audit_workbooks(branch_files))
+
+
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids stored more than once, telling mere copies from conflicts."""
     return facts.repeated_ids(BankData(spark, data_dir).transactions())

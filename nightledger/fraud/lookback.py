@@ -8,8 +8,10 @@ fixed-size summary of each second. The same scan runs over the summaries, so its
 by the seconds of a day, and its answers are joined back to the rows.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
-from typing import ClassVar, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from nightledger.functions.banking import ATTEMPT_ORDER, has_card_and_time
 from nightledger.operators.ordered import daily_views, top_rows
 from nightledger.operators.rows import union_all
 from nightledger.operators.skew import HotKeys, skew_join, window_limit
+from nightledger.storage.scratch import materialize
 
 CARD_MOMENT = ["card_num", "trans_date"]
 CARD_DAY = ["card_num", "view_dt"]
@@ -43,13 +46,31 @@ class Pattern(Protocol):
         """Add the ``measures``, which are equal for all rows of one card and second."""
 
 
+class Traffic(NamedTuple):
+    """The cards' days, the cards and the terminals that have very many transactions."""
+
+    card_days: HotKeys
+    cards: HotKeys
+    terminals: HotKeys
+
+    @classmethod
+    def of(cls, transactions: DataFrame, lookback: int, visible: Column | None = None) -> Traffic:
+        """Find all three in one scan of their key columns."""
+        views = card_views(transactions, lookback, visible)
+        key_sets = [CARD_DAY, ["card_num"], ["terminal"]]
+        return cls(*HotKeys.find_each(views, key_sets, window_limit(views.sparkSession)))
+
+
 def with_patterns(
-    transactions: DataFrame, patterns: Sequence[Pattern], visible: Column | None = None
+    transactions: DataFrame,
+    patterns: Sequence[Pattern],
+    visible: Column | None = None,
+    busy_days: HotKeys | None = None,
 ) -> DataFrame:
     """The transactions that have a card and a time, with the measures of each pattern.
 
     ``visible`` says whether a transaction exists for the day ``view_dt``, either to be judged on
-    that day or as its look-back.
+    that day or as its look-back. The ``busy_days`` of cards are found here unless given.
     """
     measures = [name for pattern in patterns for name in pattern.measures]
 
@@ -64,6 +85,7 @@ def with_patterns(
         return own_rows(rows)
 
     def second_by_second(rows: DataFrame) -> DataFrame:
+        rows = materialize(rows, "busy-days")
         scanned = (pattern.scan(pattern.summarise(rows)) for pattern in patterns)
         moments = (
             union_all(scanned)
@@ -74,16 +96,16 @@ def with_patterns(
         )
         return own_rows(skew_join(rows, moments, CARD_MOMENT, "left"))
 
-    views = card_views(transactions, max(pattern.lookback for pattern in patterns))
-    if visible is not None:
-        views = views.where(visible)
-    hot = HotKeys.find(views, CARD_DAY, window_limit(transactions.sparkSession))
-    return hot.route(views, row_by_row, second_by_second)
+    views = card_views(transactions, max(pattern.lookback for pattern in patterns), visible)
+    if busy_days is None:
+        busy_days = HotKeys.find(views, CARD_DAY, window_limit(transactions.sparkSession))
+    return busy_days.route(views, row_by_row, second_by_second)
 
 
-def card_views(transactions: DataFrame, lookback: int) -> DataFrame:
+def card_views(transactions: DataFrame, lookback: int, visible: Column | None = None) -> DataFrame:
     """Each day's view of the cards' activity: its own rows and their look-back."""
-    return daily_views(transactions.where(has_card_and_time()), "trans_date", lookback)
+    views = daily_views(transactions.where(has_card_and_time()), "trans_date", lookback)
+    return views if visible is None else views.where(visible)
 
 
 def card_day(*order: str) -> WindowSpec:

@@ -43,17 +43,17 @@ class Ownership:
         traffic: DataFrame | None = None,
     ) -> Ownership:
         """Prepare the three histories for look-ups, salting the busiest cards of ``traffic``."""
-        card_line, account_line, client_line, busy_cards = in_parallel(
+        card_line, account_line, client_line, busy = in_parallel(
             cards.sparkSession,
             [
-                partial(Timeline.of, cards, CARDS.key),
+                partial(Timeline.of, cards, CARDS.key, keyless=True),
                 partial(Timeline.of, accounts, ACCOUNTS.key),
                 partial(Timeline.of, clients, CLIENTS.key),
-                partial(_busy_cards, traffic),
+                partial(busy_cards, traffic),
             ],
         )
         return cls(
-            replace(card_line, busy=busy_cards),
+            replace(card_line, busy=busy),
             account_line.select(
                 F.expr("valid_to AS acc_valid_to"),
                 F.expr("deleted_flg AS acc_deleted_flg"),
@@ -75,9 +75,29 @@ class Ownership:
         clients = skew_join(self.clients.versions, listed, "passport", "left")
         return Ownership(self.cards, self.accounts, replace(self.clients, versions=clients))
 
+    def salted(self, busy: HotKeys) -> Ownership:
+        """This ownership with the look-ups of some cards spread over many tasks."""
+        first = tuple(replace(link, busy=busy) for link in self.stored_links[:1])
+        cards = replace(self.cards, busy=busy)
+        return replace(self, cards=cards, stored_links=first + self.stored_links[1:])
+
     def periods(self) -> DataFrame:
-        """The intervals in which a card had one account version and one client version."""
-        return self.clients.intersect(self._periods_on_accounts())
+        """The intervals in which a card, numbered or not, had one account and client version."""
+        return self.clients.intersect(self.periods_on_accounts())
+
+    def periods_on_accounts(self) -> DataFrame:
+        """The intervals in which a live card had one account version."""
+        return self.accounts.intersect(self._live_cards().versions)
+
+    def flattens_compactly(self) -> bool:
+        """False if an account or client has both very many versions and very many cards."""
+        if not (self.accounts.hot or self.clients.hot):
+            return True
+        budget = _MAX_PERIODS_PER_VERSION * self.cards.versions.count()
+        return (
+            self.accounts.hot.pairs_with(self.cards.versions) <= budget
+            and self.clients.hot.pairs_with(self.periods_on_accounts()) <= budget
+        )
 
     def stored(self) -> Ownership:
         """This ownership with its joins done and written out, for looking up many batches."""
@@ -125,28 +145,16 @@ class Ownership:
         The three histories are normally flattened first, so the facts are shuffled once and not
         three times. If that would multiply the history, the facts follow the chain link by link.
         """
-        if self._flattens_compactly():
+        if self.flattens_compactly():
             return (replace(self.cards, versions=self.periods()),)
         return self._live_cards(), self.accounts, self.clients
 
     def _live_cards(self) -> Timeline:
         return self.cards.live().select(ACCOUNTS.key)
 
-    def _periods_on_accounts(self) -> DataFrame:
-        return self.accounts.intersect(self._live_cards().versions)
-
-    def _flattens_compactly(self) -> bool:
-        """False if an account or client has both very many versions and very many cards."""
-        if not (self.accounts.hot or self.clients.hot):
-            return True
-        budget = _MAX_PERIODS_PER_VERSION * self.cards.versions.count()
-        return (
-            self.accounts.hot.pairs_with(self.cards.versions) <= budget
-            and self.clients.hot.pairs_with(self._periods_on_accounts()) <= budget
-        )
-
 
-def _busy_cards(traffic: DataFrame | None) -> HotKeys:
+def busy_cards(traffic: DataFrame | None) -> HotKeys:
+    """The cards that have very many of these transactions."""
     if traffic is None:
         return HotKeys()
     return HotKeys.find(traffic, [CARDS.key], window_limit(traffic.sparkSession))

@@ -1,8 +1,12 @@
 """Ready-made queries for the fraud team: the rules one by one, their evidence, and case work."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.concurrency import in_parallel
 from nightledger.fraud import casework, evidence, report, rules, tuning, velocity
 from nightledger.fraud.ownership import Ownership
 from nightledger.history.cities import city_ranges
@@ -70,15 +74,18 @@ def fraud_account(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_multi_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 3: successful transactions on a card used in several cities within an hour."""
     data = BankData(spark, data_dir)
-    hits = rules.multi_city_rows(data.transactions(), city_ranges(data.history(TERMINALS)))
-    return _ownership(data).owned_successes(hits).selectExpr("trans_id", "card_num", *_EVENT)
+
+    def hits() -> DataFrame:
+        return rules.multi_city_rows(data.transactions(), city_ranges(data.history(TERMINALS)))
+
+    return _owned(data, hits).selectExpr("trans_id", "card_num", *_EVENT)
 
 
 def fraud_amount_probing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 4: a success for a still lower amount after three failures at falling amounts."""
     data = BankData(spark, data_dir)
-    hits = rules.probing_rows(data.transactions())
-    return _ownership(data).owned_successes(hits).selectExpr("trans_id", "card_num", "amt", *_EVENT)
+    hits = partial(rules.probing_rows, data.transactions())
+    return _owned(data, hits).selectExpr("trans_id", "card_num", "amt", *_EVENT)
 
 
 def fraud_report_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +168,8 @@ def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ownership(data: BankData) -> Ownership:
     return Ownership.of(*data.owner_histories(), traffic=data.transactions())
+
+
+def _owned(data: BankData, find_hits: Callable[[], DataFrame]) -> DataFrame:
+    ownership, hits = in_parallel(data.spark, [partial(_ownership, data), find_hits])
+    return ownership.owned_successes(hits)

@@ -6,7 +6,7 @@
 4. The success follows three failures at falling amounts within twenty minutes, and is for less.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
 from functools import partial
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import in_parallel
-from nightledger.fraud.lookback import with_patterns
+from nightledger.fraud.lookback import Traffic, with_patterns
 from nightledger.fraud.ownership import Ownership
 from nightledger.fraud.patterns import FallingFailures, SeveralCities
 from nightledger.functions.banking import expired_by, is_success
@@ -103,7 +103,9 @@ def multi_city_rows(
     transactions: DataFrame, cities: Timeline, lookback: int = MULTI_CITY_SECONDS
 ) -> DataFrame:
     """The transactions that meet rule 3, with or without an owner."""
-    judged = with_patterns(transactions, [SeveralCities(cities, lookback)])
+    traffic = Traffic.of(transactions, lookback)
+    pattern = SeveralCities(replace(cities, busy=traffic.terminals), lookback)
+    judged = with_patterns(transactions, [pattern], busy_days=traffic.card_days)
     return judged.where(is_success() & multi_city_hit(lookback)).select(*transactions.columns)
 
 
@@ -114,22 +116,10 @@ def probing_rows(transactions: DataFrame, lookback: int = PROBING_SECONDS) -> Da
 
 
 def behaviour_flags(
-    transactions: DataFrame,
-    terminals: DataFrame,
-    lookbacks: Lookbacks = STANDARD_LOOKBACKS,
-    visible: Column | None = None,
+    transactions: DataFrame, terminals: DataFrame, lookbacks: Lookbacks = STANDARD_LOOKBACKS
 ) -> DataFrame:
     """Successes with a card and a time, with the measures and verdicts of rules 3 and 4."""
-    cities = city_ranges(terminals)
-    # Probing needs the finer order, so it goes first and the city scan reuses its sort.
-    patterns = [FallingFailures(lookbacks.probing), SeveralCities(cities, lookbacks.multi_city)]
-    successes = with_patterns(transactions, patterns, visible).where(is_success())
-    return successes.withColumns(
-        {
-            Rule.MULTI_CITY.flag: multi_city_hit(lookbacks.multi_city),
-            Rule.PROBING.flag: probing_hit(lookbacks.probing),
-        }
-    )
+    return _behaviour_and_traffic(transactions, terminals, lookbacks, visible=None)[0]
 
 
 def document_flags(transactions: DataFrame, listed_owners: Ownership) -> DataFrame:
@@ -148,14 +138,12 @@ def rule_flags(
     that day or as its look-back. Rows without an owner still serve as look-back.
     """
     owner_histories = (ledger.cards, ledger.accounts, ledger.clients)
-    ownership, judged = in_parallel(
+    facts = (ledger.transactions, ledger.terminals, lookbacks, visible)
+    ownership, (judged, traffic) = in_parallel(
         ledger.transactions.sparkSession,
-        [
-            partial(Ownership.of, *owner_histories, traffic=ledger.transactions),
-            partial(behaviour_flags, ledger.transactions, ledger.terminals, lookbacks, visible),
-        ],
+        [partial(Ownership.of, *owner_histories), partial(_behaviour_and_traffic, *facts)],
     )
-    return document_flags(judged, ownership.with_listings(ledger.blacklist))
+    return document_flags(judged, ownership.with_listings(ledger.blacklist).salted(traffic.cards))
 
 
 def rule_hits(flags: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -172,3 +160,19 @@ def rule_hits(flags: DataFrame, blacklist: DataFrame) -> DataFrame:
     entries = blacklist.groupBy("passport_num", "entry_dt").agg(F.expr("int(count(*)) AS copies"))
     listed = skew_join(hits.where("event_type IS NOT NULL"), entries, in_force, "left")
     return listed.withColumn("entry_dt", F.expr("explode(array_repeat(entry_dt, nvl(copies, 1)))"))
+
+
+def _behaviour_and_traffic(
+    transactions: DataFrame, terminals: DataFrame, lookbacks: Lookbacks, visible: Column | None
+) -> tuple[DataFrame, Traffic]:
+    probe = partial(Traffic.of, transactions, lookbacks.longest, visible)
+    traffic, cities = in_parallel(terminals.sparkSession, [probe, partial(city_ranges, terminals)])
+    cities = replace(cities, busy=traffic.terminals)
+    # Probing needs the finer order, so it goes first and the city scan reuses its sort.
+    patterns = [FallingFailures(lookbacks.probing), SeveralCities(cities, lookbacks.multi_city)]
+    judged = with_patterns(transactions, patterns, visible, traffic.card_days)
+    verdicts = {
+        Rule.MULTI_CITY.flag: multi_city_hit(lookbacks.multi_city),
+        Rule.PROBING.flag: probing_hit(lookbacks.probing),
+    }
+    return judged.where(is_success()).withColumns(verdicts), traffic

@@ -6,5 +6,4 @@ FROM card_hist c
 JOIN account_hist a ON a.account_num = c.account_num AND a.effective_from IS NOT NULL
 JOIN client_hist p ON p.client_id = a.client AND p.effective_from IS NOT NULL
 WHERE c.deleted_flg = 'N' AND p.deleted_flg = 'N' AND c.effective_from IS NOT NULL
-    AND c.card_num IS NOT NULL
     AND period_from <= least(c.effective_to, a.effective_to, p.effective_to)

@@ -32,7 +32,8 @@ def with_city(rows: DataFrame, stays: Timeline) -> DataFrame:
 
 def successes_by_city(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """The successful transactions whose city is known, with ``terminal_city``."""
-    return with_city(transactions.where(is_success()), city_stays(terminals))
+    successes = transactions.where(is_success())
+    return with_city(successes, city_stays(terminals).salted_for(successes, "terminal"))
 
 
 def _located(terminals: DataFrame) -> Timeline:

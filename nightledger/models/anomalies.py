@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.banking import has_card_and_time, is_night, is_success
 from nightledger.models.features import log_amount, shrunk_mean
-from nightledger.operators.skew import skew_join
+from nightledger.operators.skew import spread_join
 
 # A card's own habits outweigh the bank's once it has this many transactions.
 _PRIOR_ROWS = 8
@@ -57,7 +57,7 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     )
     hour_surprise = -F.log(F.get(F.lit(hour_shares), "hour") * own_rhythm)
     return (
-        skew_join(rows, habits, "card_num")
+        spread_join(rows, habits, "card_num", "trans_date")
         .withColumn("score", amount_surprise + hour_surprise)
         .select("trans_id", "card_num", "trans_date", "amt", "score")
     )

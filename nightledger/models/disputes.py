@@ -55,12 +55,14 @@ def dispute_features(transactions: DataFrame, terminals: DataFrame) -> DataFrame
     return described.selectExpr(*SCORED_COLUMNS, *numbers)
 
 
+def outcomes_before(features: DataFrame, before: date) -> set[bool]:
+    """The labels that occur before a day. A model can only be learned if both do."""
+    return set(_examples(features, before).agg(F.collect_set("disputed")).first()[0])
+
+
 def train_dispute_model(features: DataFrame, before: date, model_path: str) -> None:
     """Learn from the labelled rows dated before a day, and save the model at a new path."""
-    labelled = features.where(f"trans_date < DATE '{before}' AND disputed IS NOT NULL")
-    # One blank example of each outcome keeps the model defined before any dispute has been seen.
-    blanks = features.sparkSession.sql("SELECT explode(array(true, false)) AS disputed")
-    examples = union_all([labelled, blanks]).fillna(0.0, list(FEATURES))
+    examples = _examples(features, before)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
@@ -74,3 +76,7 @@ def score_disputes(features: DataFrame, model_path: str) -> DataFrame:
     """Each row's estimated chance of a dispute, according to a saved model."""
     predicted = PipelineModel.load(model_path).transform(features)
     return predicted.select(*SCORED_COLUMNS, vector_to_array("probability")[1].alias("score"))
+
+
+def _examples(features: DataFrame, before: date) -> DataFrame:
+    return features.where(f"trans_date < DATE '{before}' AND disputed IS NOT NULL")

@@ -19,13 +19,20 @@ def dispute_classifier(
     start: date = HOLDOUT_START,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Learn from the disputes before ``start``, and score the successes from that day on."""
+    """Learn from the disputes before ``start``, and score the successes from that day on.
+
+    Unless both outcomes occurred before, no model is saved and all rows score alike: 1 if every
+    labelled row was disputed, and otherwise 0.
+    """
     data = BankData(spark, data_dir)
     model_path = model_path or scratch_folder(spark, "model").path("disputes")
     described = disputes.dispute_features(data.transactions(), data.history(TERMINALS))
     features = materialize(described, "features")
+    later = features.where(f"trans_date >= DATE '{start}'")
+    if len(outcomes := disputes.outcomes_before(features, start)) < 2:
+        return later.select(*disputes.SCORED_COLUMNS, F.lit(float(any(outcomes))).alias("score"))
     disputes.train_dispute_model(features, start, model_path)
-    return disputes.score_disputes(features.where(f"trans_date >= DATE '{start}'"), model_path)
+    return disputes.score_disputes(later, model_path)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

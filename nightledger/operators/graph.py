@@ -14,25 +14,17 @@ from nightledger.operators.skew import skew_join
 from nightledger.storage.scratch import materialize, scratch_folder
 
 _STEPS_PER_CHECKPOINT = 10
+_FIRST_PRUNING = 2
 
 
 def connected_components(holdings: DataFrame) -> DataFrame:
     """The least node (``component``) of the component of each (``node``, ``token``) holder.
 
-    Nodes that are the least of their component are left out.
+    Nodes that are the least of their component are left out. This is the alternating large-star,
+    small-star method (Kiveris et al., 2014), whose passes grow with the logarithm of chain length.
     """
     firsts = holdings.groupBy("token").agg(F.expr("min(node) AS parent"))
-    return components_of_links(skew_join(holdings, firsts, "token").select("node", "parent"))
-
-
-def components_of_links(links: DataFrame) -> DataFrame:
-    """The same as ``connected_components`` for a table of two columns, the ends of each link.
-
-    This is the alternating large-star, small-star method (Kiveris et al., 2014), whose passes grow
-    with the logarithm of chain length.
-    """
-    ends = links.toDF("one", "other").where("one != other")
-    edges = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
+    edges = skew_join(holdings, firsts, "token").where("node != parent").select("node", "parent")
     while True:
         edges = materialize(edges.distinct(), "edges")
         if _only_stars(edges):
@@ -45,6 +37,9 @@ def nearest_sources(holdings: DataFrame, sources: DataFrame) -> DataFrame:
 
     A breadth-first search from all sources at once. A neighbour of the frontier can only lie in
     the last two levels or the next, so the cost of a step does not grow with the nodes visited.
+
+    A search that goes beyond a few hops first drops the components without a frontier node. Then,
+    and each time the hops have doubled, it drops the links of the nodes that it has left behind.
     """
     spark = holdings.sparkSession
     usage = holdings.groupBy("token").agg(F.expr("min(node) != max(node) AS shared"))
@@ -60,6 +55,11 @@ def nearest_sources(holdings: DataFrame, sources: DataFrame) -> DataFrame:
         frontier = read_levels(levels.path(str(hops)))
         if frontier.isEmpty():
             break
+        if hops == _FIRST_PRUNING:
+            links = _within_reach(links, frontier)
+        if hops >= _FIRST_PRUNING and hops.bit_count() == 1:
+            behind = read_levels(levels.location).where(f"hops < {hops}")
+            links = materialize(skew_join(links, behind, "node", "left_anti"), "links")
         recent = [*recent[-1:], frontier]
         tokens = links.join(frontier, "node").groupBy("token").agg(F.expr("min(source) AS source"))
         neighbours = skew_join(links, tokens, "token").withColumn("hops", F.lit(hops + 1))
@@ -111,6 +111,18 @@ def bipartite_page_rank(
     return scored.selectExpr("node_type", "node_id", "coalesce(score, 0D) AS score")
 
 
+def _within_reach(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """The links of the components that hold one of the ``starts``."""
+    members = connected_components(links)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        joined = skew_join(rows, members, "node", "left")
+        return joined.withColumn("component", F.coalesce("component", "node"))
+
+    reached = placed(starts).select("component").distinct()
+    return skew_join(placed(links), reached, "component", "left_semi").drop("component")
+
+
 def _numbered(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes with a number each, and the edges between numbers, which join faster than ids."""
     first, second = edges.columns

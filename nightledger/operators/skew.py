@@ -40,10 +40,14 @@ def group_limit(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table with more rows than some limit, and their counts. False if none."""
+    """The keys of a table with more rows than some limit, and their counts. False if none.
+
+    If they are few and of one text column, they are also ``listed``, to be tested without a join.
+    """
 
     keys: tuple[str, ...] = ()
     found: DataFrame | None = None
+    listed: tuple[str, ...] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> HotKeys:
@@ -53,18 +57,39 @@ class HotKeys:
         the rows is right to within a few percent and saves nearly all of the shuffle. Either way
         the answer only picks a plan, and every row goes through that plan.
         """
+        return cls.find_each(rows, [keys], limit)[0]
+
+    @classmethod
+    def find_each(
+        cls, rows: DataFrame, key_sets: Sequence[Sequence[str]], limit: int
+    ) -> list[HotKeys]:
+        """The same as ``find`` for several sets of key columns, all from one scan."""
+        columns = list(dict.fromkeys(name for keys in key_sets for name in keys))
         one_in = max(limit // _ROWS_TO_TELL, 1)
-        counted = rows.select(*keys).dropna()
+        counted = rows.select(*columns)
         if one_in > 1:
             counted = counted.sample(1 / one_in, seed=0)
-        sizes = counted.groupBy(*keys).agg(F.expr(f"count(*) * {one_in} AS count"))
+        sizes = counted.groupingSets(key_sets, *columns).agg(
+            F.expr(f"count(*) * {one_in} AS count"), F.grouping_id().alias("_key_set")
+        )
         hot = sizes.where(f"count > {limit}")
         hottest = hot.orderBy(F.desc("count")).take(_FEW_KEYS + 1)
-        if not hottest:
-            return cls(tuple(keys))
-        if len(hottest) <= _FEW_KEYS:
-            return cls(tuple(keys), small_table(rows.sparkSession, hottest, hot.schema))
-        return cls(tuple(keys), materialize(hot, "hot-keys"))
+        stored = materialize(hot, "hot-keys") if len(hottest) > _FEW_KEYS else None
+
+        def of_set(keys: tuple[str, ...]) -> HotKeys:
+            number = sum(1 << bit for bit, name in enumerate(columns[::-1]) if name not in keys)
+            fields = [*keys, "count"]
+            if stored is not None:
+                found = stored.where(f"_key_set = {number}").select(*fields).dropna()
+                return cls(keys, None if found.isEmpty() else found)
+            own = ([row[name] for name in fields] for row in hottest if row["_key_set"] == number)
+            if not (whole := [values for values in own if None not in values]):
+                return cls(keys)
+            found = small_table(rows.sparkSession, whole, hot[fields].schema)
+            is_text = len(keys) == 1 and isinstance(whole[0][0], str)
+            return cls(keys, found, tuple(values[0] for values in whole if is_text))
+
+        return [of_set(tuple(keys)) for keys in key_sets]
 
     def __bool__(self) -> bool:
         return self.found is not None
@@ -105,8 +130,11 @@ class HotKeys:
             return skew_join(rows, other, on, how)
 
         def with_salt(side: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
-            hot = self.found.toDF(*keys, "_hot")
-            return skew_join(side, hot, list(keys), "left").selectExpr(*side.columns, salt)
+            if self.listed:
+                marked = side.withColumn("_hot", F.when(F.col(keys[0]).isin(*self.listed), True))
+            else:
+                marked = skew_join(side, self.found.toDF(*keys, "_hot"), list(keys), "left")
+            return marked.selectExpr(*side.columns, salt)
 
         salts = f"nvl2(_hot, {_SALTS}, 1)"
         scattered = with_salt(rows, self.keys, f"pmod(hash({spread_by}), {salts}) AS _salt")
@@ -130,6 +158,15 @@ def skew_join(
     return joined.coalesce(_ALL_PARTITIONS)
 
 
+def spread_join(
+    rows: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join on ``key`` that first finds the busy keys of ``rows``, to salt them."""
+    busy = HotKeys.find(rows, [key], window_limit(rows.sparkSession))
+    partners, on = other.withColumnRenamed(key, "_key"), F.expr(f"{key} = _key")
+    return busy.salted_join(rows, spread_by, partners, ["_key"], on, how).drop("_key")
+
+
 def without_matches(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows that equal no row of ``known`` in its columns, where null equals null.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.clock import epoch_seconds, plus_seconds
 from nightledger.functions.versions import INTERVAL_COLUMNS, is_live
 from nightledger.operators.ordered import Fold, Preceding, in_key_order, preceding_in_blocks
-from nightledger.operators.skew import HotKeys, group_limit, skew_join
+from nightledger.operators.skew import HotKeys, group_limit, skew_join, window_limit
 from nightledger.operators.time_grid import TimeGrid
 from nightledger.storage.scratch import materialize
 
@@ -43,9 +43,14 @@ class Timeline:
     busy: HotKeys = field(default_factory=HotKeys)
 
     @classmethod
-    def of(cls, history: DataFrame, key: str) -> Timeline:
-        """The versions of ``history`` that have a key and are valid at some time."""
-        versions = history.where(f"{key} IS NOT NULL AND effective_from <= effective_to")
+    def of(cls, history: DataFrame, key: str, keyless: bool = False) -> Timeline:
+        """The versions of ``history`` that are valid at some time, and have a key.
+
+        With ``keyless``, those without one stay too, though no look-up finds them.
+        """
+        versions = history.where("effective_from <= effective_to")
+        if not keyless:
+            versions = versions.where(f"{key} IS NOT NULL")
         return cls(versions, key, HotKeys.find(history, [key], group_limit(history.sparkSession)))
 
     @property
@@ -66,6 +71,11 @@ class Timeline:
         """This timeline written to scratch space, for use in many plans."""
         return replace(self, versions=materialize(self.versions, "timeline"))
 
+    def salted_for(self, rows: DataFrame, key: str | None = None) -> Timeline:
+        """This timeline with the keys that very many of ``rows`` have as ``busy``."""
+        limit = window_limit(rows.sparkSession)
+        return replace(self, busy=HotKeys.find(rows, [key or self.key], limit))
+
     def look_up(
         self, rows: DataFrame, at: str, key: str | None = None, how: str = "inner"
     ) -> DataFrame:

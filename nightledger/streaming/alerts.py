@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from nightledger.fraud import rules
 from nightledger.fraud.lookback import CARD_MOMENT
-from nightledger.fraud.ownership import Ownership
+from nightledger.fraud.ownership import Ownership, busy_cards
 from nightledger.functions.banking import ATTEMPT_ORDER, has_card_and_time, is_success
 from nightledger.history.cities import city_ranges
 from nightledger.storage.warehouse import Load, Table
@@ -17,6 +17,7 @@ DOCUMENT_ALERTS = Table(
     "document_alerts",
     "trans_id string, event_dt timestamp_ntz, client_id string, passport string, "
     "event_type smallint",
+    by_day="event_dt",
 )
 CARD_SIGHTINGS = Table(
     "card_sightings", f"{_ALERT}, terminal string, oper_result string", by_day="trans_date"
@@ -33,7 +34,8 @@ def document_alerts(ownership: Ownership, blacklist: DataFrame) -> BatchStep:
     owners = ownership.with_listings(blacklist).stored()
 
     def append_alerts(load: Load, batch: DataFrame) -> None:
-        hits = rules.rule_hits(rules.document_flags(batch, owners), blacklist)
+        flags = rules.document_flags(batch, owners.salted(busy_cards(batch)))
+        hits = rules.rule_hits(flags, blacklist)
         columns = ("trans_id", "trans_date AS event_dt", "client_id", "passport", "event_type")
         load.append(DOCUMENT_ALERTS, hits.selectExpr(*columns))
 

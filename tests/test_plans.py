@@ -1,24 +1,32 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger.analytics import exposure, turnover, wide
+from nightledger.audit.facts import blind_spots
 from nightledger.catalog import ready_made_queries
 from nightledger.defaults import SOURCE_MARK
-from nightledger.fraud import rules
+from nightledger.fraud import report, rules
+from nightledger.fraud.lookback import Traffic
 from nightledger.fraud.ownership import Ownership
+from nightledger.history.cities import city_ranges, successes_by_city
 from nightledger.model import CARDS, TERMINALS
+from nightledger.models.anomalies import anomaly_scores
+from nightledger.operators import graph
 from nightledger.operators.skew import MAX_WINDOW_ROWS, skew_join
 from nightledger.sources.bank_data import BankData
 from nightledger.sources.changes import changed_rows, present_keys
-from tests.support import MIDNIGHT, ledger
+from tests.support import DAY, MIDNIGHT, ledger
 
 READ_ONLY_QUERIES = {
     name: query
     for name, query in ready_made_queries().items()
-    if query.__module__.split(".")[1] in ("fraud", "history", "audit")
+    if query.__module__.split(".")[1] in ("fraud", "history", "audit", "analytics")
+    and name != "workbook_length_audit"
 }
 
 
@@ -47,6 +55,9 @@ def a_third_on_one_card(spark, seconds):
         "CAST(pmod(hash(id), 9999) AS decimal(18,2)) AS amt",
         "IF(id % 5 = 0, 'REJECT', 'SUCCESS') AS oper_result",
         "IF(id % 2 = 0, 'A', 'B') AS terminal",
+        "'PURCHASE' AS oper_type",
+        f"DATE '{DAY}' AS load_dt",
+        "id % 100 = 0 AS disputed",
     )
 
 
@@ -106,3 +117,77 @@ def test_a_join_between_aggregates_of_its_key_is_still_split(at_scale):
     totals = joined.groupBy("card_num").agg(F.max("trans_date"), F.max("amt"), F.max("count"))
     totals.collect()
     assert "skew=true" in plan_of(totals)
+
+
+def test_findings_scan_the_facts_three_times_when_a_card_day_is_hot(at_scale):
+    scanned = at_scale.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    payments = a_third_on_one_card(at_scale, seconds=7)
+    counted = payments.mapInArrow(counting, payments.schema)
+    book = replace(ledger(at_scale, []), transactions=counted)
+    assert report.findings(book, [DAY]).where("event_type = 3").count() == 40_000
+    assert scanned.value == 3 * 150_000
+
+
+def test_a_busy_terminal_is_spread_over_many_tasks(at_scale):
+    session = at_scale.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set(MAX_WINDOW_ROWS, "5000")
+    payments, terminals = a_third_on_one_card(session, 80_000), ledger(session, []).terminals
+    cities = replace(city_ranges(terminals), busy=Traffic.of(payments, 3600).terminals)
+    located = cities.look_up(payments, "trans_date", "terminal", how="left")
+    tasks = located.groupBy(F.spark_partition_id()).agg(F.count("least_city")).collect()
+    assert sum(rows for _, rows in tasks) == 150_000 and max(rows for _, rows in tasks) < 25_000
+    plan = plan_of(rules.behaviour_flags(payments, terminals))
+    assert len(re.findall(r"hashpartitioning\(terminal#\d+, _salt", plan)) == 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda rows, book: turnover.account_turnover(rows, book.cards),
+        lambda rows, book: turnover.city_turnover(rows, book.terminals),
+        lambda rows, book: successes_by_city(rows, book.terminals),
+        lambda rows, book: blind_spots(rows, book.terminals),
+        lambda rows, _: exposure.shared_purchase_points(rows),
+        lambda rows, _: anomaly_scores(rows),
+    ],
+)
+def test_joins_with_the_facts_salt_their_busy_keys(at_scale, job):
+    plan = plan_of(job(a_third_on_one_card(at_scale, seconds=86_399), ledger(at_scale, [])))
+    assert re.search(r"hashpartitioning\((card_num|terminal)#\d+, _salt", plan)
+
+
+def test_the_wide_mart_shuffles_the_facts_twice_with_salts(at_scale):
+    book, payments = ledger(at_scale, []), a_third_on_one_card(at_scale, seconds=86_399)
+    histories = book.cards, book.accounts, book.clients, book.terminals
+    rows = wide.widen_transactions(payments, *histories)
+    plan = rows._jdf.queryExecution().explainString(
+        at_scale._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    shuffles = re.findall(r"Exchange\nInput .*trans_id.*\nArguments: (.*)", plan)
+    assert len(shuffles) == 2 and all("_salt" in keys for keys in shuffles)
+    assert rows.selectExpr("count(*)", "count(client_id)").first() == (150_000, 50_000)
+
+
+def test_a_long_search_stops_reading_links_that_it_cannot_use(spark, monkeypatch):
+    chain = spark.range(20).selectExpr("id div 2 AS node", "(id + 1) div 2 AS token")
+    elsewhere = spark.range(100, 2100).selectExpr("id AS node", "id div 2 AS token")
+    links_read = []
+
+    def counting(rows, other, *how):
+        if other.columns == ["token", "source"]:
+            links_read.append(rows.count())
+        return skew_join(rows, other, *how)
+
+    monkeypatch.setattr(graph, "skew_join", counting)
+    found = graph.nearest_sources(chain.union(elsewhere), spark.range(1).toDF("node"))
+    assert sorted(found.collect()) == [(node, node, 0) for node in range(10)]
+    assert max(links_read[2:]) < 18 and links_read[-1] < 4

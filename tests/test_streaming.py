@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from nightledger.fraud.ownership import Ownership
 from nightledger.model import TRANSACTIONS
 from nightledger.storage.warehouse import Warehouse
 from nightledger.streaming import activity, alerts, loads
@@ -70,6 +71,20 @@ def test_a_batch_leaves_distant_days_alone(spark, tmp_path):
     assert feed.warehouse.read(activity.CARD_SESSIONS, [DAY]).inputFiles() == before
 
 
+def test_forty_batches_of_alerts_leave_an_earlier_day_alone(spark, warehouse):
+    book = ledger(spark, [], blacklist=[("P1", DAY)])
+    ownership = Ownership.of(book.cards, book.accounts, book.clients)
+    step, stored = alerts.document_alerts(ownership, book.blacklist), alerts.DOCUMENT_ALERTS
+    with warehouse.load() as load:
+        step(load, table(spark, "card_transactions", [payment(0), payment(86_400)]))
+        before = load.read(stored, [DAY]).inputFiles()
+        later = load.read(stored, [at(86_400).date()])
+        for _ in range(40):
+            load.append(stored, later)
+    assert warehouse.read(stored, [DAY]).inputFiles() == before
+    assert warehouse.read(stored).count() == 42
+
+
 def test_copies_are_dropped_even_without_a_time(spark, tmp_path):
     feed = Feed(spark, tmp_path, loads.keep_first_copies, loads.FIRST_COPIES)
     assert feed.deliver(payment(0), payment(0), payment(None, None)).count() == 2
