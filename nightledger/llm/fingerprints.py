@@ -33,7 +33,7 @@ class _Digests(NamedTuple):
 
 
 def fingerprint(text: Column | str, cells: int = 24) -> Column:
-    """A text's table in hexadecimal. It can tell about two differences for every three ``cells``."""
+    """A text's table in hexadecimal. It can tell about one difference for every two ``cells``."""
     _check(cells)
 
     def paragraph_table(column: pa.Array) -> pa.Array:
@@ -50,8 +50,8 @@ def fingerprint_changes(old: Column | str, new: Column | str, cells: int = 24) -
     """
     _check(cells)
     tables = [F.try_to_binary(side, F.lit("hex")) for side in (old, new)]
-    fit = (F.length(tables[0]) == cells * _CELL_BYTES) & (F.length(tables[1]) == F.length(tables[0]))
     blank = F.lit(bytes(cells * _CELL_BYTES))
+    fit = (F.length(tables[0]) == F.length(blank)) & (F.length(tables[1]) == F.length(blank))
     changes = text_function(_stored_changes, _CHANGES)(
         *(F.when(fit, table).otherwise(blank) for table in tables)
     )

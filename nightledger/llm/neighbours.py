@@ -59,8 +59,8 @@ def top_inner_products(
 
     groups, bounds = _plan(queries, data, sphere.pivots, k, queries_per_tile)
     asked = queries.join(F.broadcast(spark.createDataFrame(groups)), "cell")
-    needed = data.join(F.broadcast(spark.createDataFrame(bounds)), "cell").where("distance >= least")
-    asked, needed = _tiled(asked, needed, queries_per_tile)
+    offered = data.join(F.broadcast(spark.createDataFrame(bounds)), "cell")
+    asked, needed = _tiled(asked, offered.where("distance >= least"), queries_per_tile)
 
     def solve(own_queries: pa.Table, own_data: pa.Table) -> pa.Table:
         columns = np.hstack([np.zeros((3, 0), np.int64), *_best_in_tile(own_queries, own_data, k)])
@@ -102,7 +102,8 @@ def _scale_and_pivots(queries: DataFrame, data: DataFrame, count: int) -> tuple[
     norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
     width, greatest = data.selectExpr("max(size(vector))", f"max({norm})").first()
     chosen = queries.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(count)
-    return greatest or 1.0, _lifted(_matrix(chosen.toArrow()["vector"].combine_chunks(), width), None)
+    pivots = _matrix(chosen.toArrow()["vector"].combine_chunks(), width)
+    return greatest or 1.0, _lifted(pivots, None)
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -134,7 +135,8 @@ def _plan(
     summary = queries.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow().sort_by("cell")
     cells, counts, radii = (column.to_numpy() for column in summary.columns)
     # One more than k, because one of them may be the query's own row.
-    closest = top_rows(data.select("cell", "distance"), ["cell"], ["distance"], k + 1, "n").toArrow()
+    distances = data.select("cell", "distance")
+    closest = top_rows(distances, ["cell"], ["distance"], k + 1, "place").toArrow()
     apart = _distances(pivots[cells], pivots)
     reachable = np.sort(apart[:, closest["cell"].to_numpy()] + closest["distance"].to_numpy())
     farthest = radii + (reachable[:, k] if len(closest) > k else np.inf)

@@ -1,15 +1,16 @@
 """A SentencePiece vocabulary, and the weights that make its encoding the best path of a lattice.
 
 In a unigram model a piece weighs its score. A byte-pair model has no such sum, but its encoding is
-the only segmentation in which every two neighbours, encoded on their own, stay as they are (Berglund
-and van der Merwe, 2023). There a piece weighs 0 after such a neighbour and minus infinity after any
-other. So one max-plus recurrence gives SentencePiece's own result for both kinds of model.
+the only segmentation in which every two neighbours, encoded on their own, stay as they are
+(Berglund and van der Merwe, 2023). There a piece weighs 0 after such a neighbour and minus infinity
+after any other. So one max-plus recurrence gives SentencePiece's own result for both kinds.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -80,14 +81,14 @@ class PairWeights:
             crossed = (across > on_left) & (across >= on_right)
             apart[pair[crossed]] = False
             going = ~crossed & np.isfinite(np.maximum(on_left, on_right))
-            left, right = (left + (on_left >= on_right))[going], (right + (on_left < on_right))[going]
-            pair = pair[going]
+            left, right = left + (on_left >= on_right), right + (on_left < on_right)
+            pair, left, right = pair[going], left[going], right[going]
         return apart
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The pieces of a model by id: a trie of those that text can spell, and what each decodes to."""
+    """A model's pieces by id: a trie of those that text can spell, and what each decodes to."""
 
     trie: Trie
     weights: UnigramWeights | PairWeights
@@ -124,7 +125,8 @@ class Vocabulary:
         texts = normalised.cast(pa.binary())
         if not self.leading_space:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        shortened = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -156,6 +158,7 @@ def load_vocabulary(model_path: str) -> Vocabulary:
     else:
         scores[unknown] = scores[list(ids.values())].min() - _UNKNOWN_PENALTY
         weights = UnigramWeights(scores)
+    rewrites_text = rules.precompiled_charsmap or rules.remove_extra_whitespaces
     return Vocabulary(
         trie=Trie.of(ids),
         weights=weights,
@@ -164,7 +167,7 @@ def load_vocabulary(model_path: str) -> Vocabulary:
         unknown=unknown,
         byte_pieces=np.array(sorted(raw_bytes, key=raw_bytes.get), np.int32),
         leading_space=rules.add_dummy_prefix,
-        normaliser=content if rules.precompiled_charsmap or rules.remove_extra_whitespaces else None,
+        normaliser=content if rewrites_text else None,
     )
 
 
@@ -184,7 +187,7 @@ def _pair_weights(
         for step in range(len(text)):
             firsts[number, step] = ids.get(symbols[0], unknown)
             lasts[number, step] = ids.get(symbols[-1], unknown)
-            merges = [score_of.get(one + other, -np.inf) for one, other in zip(symbols, symbols[1:])]
+            merges = [score_of.get(one + other, -np.inf) for one, other in pairwise(symbols)]
             if (best := max(merges, default=-np.inf)) == -np.inf:
                 break
             steps[number, step], at = best, merges.index(best)

@@ -15,9 +15,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     known = known.where("doc_id IS NOT NULL AND label IN (0, 1)")
-    agreed = known.groupBy("doc_id").agg(F.expr("min(label) AS label"), F.expr("max(label) AS most"))
-    present = agreed.where("label = most").join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).drop("most")
+    agreed = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
+    present = agreed.where("label = top").join(docs.select("doc_id").distinct(), "doc_id")
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).drop("top")
     if max_rows <= _BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
     return docs.select("doc_id", "text").join(chosen, "doc_id")

@@ -51,7 +51,10 @@ class TemplateTree:
 
 
 def filter_urls(
-    pages: DataFrame, is_bad: Column, rules: Sequence[Rule] = (), tree: TemplateTree = TemplateTree()
+    pages: DataFrame,
+    is_bad: Column,
+    rules: Sequence[Rule] = (),
+    tree: TemplateTree = TemplateTree(),
 ) -> DataFrame:
     """Judge the ``url`` of every row. ``is_bad`` labels a row, and is null where that is unknown.
 

@@ -79,7 +79,8 @@ def windows_of(batch: pa.RecordBatch, tokenise: Tokeniser, width: int) -> Iterat
         pieces = -((starts - ends) // _TOKENS_AT_ONCE)
         row, starts = np.repeat(row, pieces), expand(starts, pieces, step=_TOKENS_AT_ONCE)
         lengths = np.minimum(np.repeat(ends, pieces) - starts, _TOKENS_AT_ONCE)
-        docs, firsts, sizes = part["doc"].to_numpy()[row], offsets[row] + starts, lengths + width - 1
+        docs = part["doc"].to_numpy()[row]
+        firsts, sizes = offsets[row] + starts, lengths + width - 1
         for some in portions(sizes, _TOKENS_AT_ONCE):
             covered = [tokens[at : at + size] for at, size in zip(firsts[some], sizes[some])]
             yield Windows(np.concatenate(covered), width, docs[some], starts[some], lengths[some])

@@ -33,7 +33,8 @@ def patchwork(seed, count=60):
     """Texts sewn from shared passages, runs, short cycles and odd white space, in no id order."""
     generator = random.Random(seed)
     passages = [prose(generator, generator.randint(3, 70)) for _ in range(12)]
-    passages += ["a " * 50, "a " * 36 + "b " * 20, "a b " * 30, "x y z " * 15, "é" * 60, "😀ü " * 40]
+    passages += ["a " * 50, "a " * 36 + "b " * 20, "a b " * 30, "x y z " * 15]
+    passages += ["é" * 60, "😀ü " * 40]
 
     def piece():
         passage = generator.choice(passages)

@@ -13,7 +13,8 @@ from tests.llm.support import keeps_clashing_columns, with_clashing_columns, wor
 
 
 def corpus(spark, rows):
-    return with_clashing_columns(small_table(spark, rows, "doc_id long, source string, text string"))
+    docs = small_table(spark, rows, "doc_id long, source string, text string")
+    return with_clashing_columns(docs)
 
 
 def test_weights_follow_code_point_order_across_partitions(hot_spark):

@@ -63,7 +63,7 @@ def test_odd_vectors_and_fewer_candidates_than_k(spark):
 
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
-    assert top_inner_products(some, none).collect() == top_inner_products(none, some).collect() == []
+    assert top_inner_products(some, none).isEmpty() and top_inner_products(none, some).isEmpty()
 
 
 def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):

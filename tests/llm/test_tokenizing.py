@@ -19,7 +19,7 @@ from nightledger.llm.tokenizing import decoded, encode_documents
 from nightledger.operators.rows import small_table
 from tests.llm.support import documents, with_clashing_columns
 
-FRAGMENTS = [" ", " " * 19, "a" * 21, "-" * 23, "the", "ation", "er", "\n", "é", "梦", "𐍈", "1", "▁"]
+FRAGMENTS = [" ", " " * 19, "a" * 21, "-" * 23, "the", "ation", "er", *"\né梦𐍈1▁"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)
 
 
@@ -32,7 +32,8 @@ def byte_pairs():
 @pytest.fixture(scope="module")
 def unigram(byte_pairs, tmp_path_factory):
     """The same pieces under made-up scores, as a unigram model that squeezes white space."""
-    model, generator = ModelProto.FromString(byte_pairs[1].serialized_model_proto()), random.Random(0)
+    generator = random.Random(0)
+    model = ModelProto.FromString(byte_pairs[1].serialized_model_proto())
     model.trainer_spec.model_type, model.trainer_spec.byte_fallback = TrainerSpec.UNIGRAM, False
     model.normalizer_spec.remove_extra_whitespaces = True
     del model.pieces[3:259]

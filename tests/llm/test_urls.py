@@ -38,7 +38,7 @@ def test_templates_generalise_merge_and_reject(large_spark):
     slugs = [a + b for a in "ghijk" for b in "lmnopqrs"]
     rows = [(f"http://a.org/news/{slug}", False) for slug in slugs]
     rows += [(f"http://a.org/{part}/{n}.html", True) for part in ("ads", "buy") for n in range(20)]
-    rows += [(f"http://b.org/{s}/{end}", end == "print") for s in slugs for end in ("view", "print")]
+    rows += [(f"http://b.org/{s}/{to}", to == "print") for s in slugs for to in ("view", "print")]
     rows += [(f"http://c.org/{part}/{n}", n == 0) for part in ("x", "y") for n in range(20)]
     rows += [("http://a.org/ads/999.html", None), ("http://b.org/unseen/print", None)]
     rows += [("http://c.org/z/1/deeper", True)]
