@@ -1,8 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents`` and
-``labels`` tables. All but the last return the columns that they were given, extra ones included,
-and an empty table stays empty throughout.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents``
+and ``labels`` tables. All but the last return the columns that they were given, extra ones
+included. Texts are read whole however long they are, and an empty table stays empty throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,28 +23,44 @@ from nightledger.llm.tokenizing import encode_documents
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects, among them all without words."""
+    """Drop the documents that the classifier rejects, among them all null and empty texts.
+
+    Only the text counts, so repeated rows fare alike and the other columns may be null.
+    """
     classifier = quality_classifier(docs, read_table(spark, sf_dir, "labels"))
     return classifier.accepted(docs, QUALITY_THRESHOLD)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near duplicates. Null ids stay."""
+    """Keep one row, with the smallest id, of each group of near duplicates.
+
+    Of repeated rows one stays. Rows without an id or without words are in no group, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the 50-byte strings of earlier documents, and bring ``n_chars`` up to date."""
+    """Cut out the 50-byte strings of earlier documents, and bring ``n_chars`` up to date.
+
+    A document that loses all of its text goes. Null and empty texts and rows without an id stay as
+    they are, and repeated rows are cut alike.
+    """
     return cut_earlier_strings(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows to meet the target of each source, null too. Copies keep their id."""
+    """Repeat or leave out rows to meet each source's target. Copies keep their id.
+
+    Null is a source like any other, a null text has no words, and repeated rows each count.
+    """
     return mix_sources(docs, standard_mix(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row, each copy too, into token ids, and check them by decoding."""
+    """Turn every row, each copy too, into token ids, and check them by decoding.
+
+    Null and empty texts have no tokens. Of the other columns only ``doc_id`` is kept, null or not.
+    """
     return encode_documents(docs, standard_vocabulary())
 
 
