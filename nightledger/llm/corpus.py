@@ -35,9 +35,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def smallest_hashes(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """A repeatable sample: the ``count`` rows whose distinct values of ``column`` hash lowest.
+
+    Rows that are too far above that mark to matter are dropped where they lie, so that the task
+    which takes the sample receives a bounded number of rows, from however many partitions.
+    """
+    hashed, share = F.xxhash64(column), (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed, column).limit(count)
+
+
 @dataclass(frozen=True)
 class Corpus:
-    """Documents with a ``doc_id`` and a ``text``, whose findings are sent back to them by id.
+    """Documents with an integer ``doc_id`` and a ``text``, which receive findings by their id.
 
     Rows that are equal in both are one document, and each of them receives its findings. A row
     whose id is null, or names several different texts, cannot be addressed: it is compared with
@@ -68,8 +78,9 @@ class Corpus:
         return cls(docs.withColumn(address, own_id), address, total_bytes or 0, bool(any_repeated))
 
     def texts(self) -> DataFrame:
-        """The addressable documents, as ``doc`` and ``text``."""
-        return self.rows.select(F.col(self.address).alias("doc"), "text").where("doc IS NOT NULL")
+        """Each addressable document once, as ``doc`` and ``text``."""
+        texts = self.rows.select(F.col(self.address).alias("doc"), "text").where("doc IS NOT NULL")
+        return texts.distinct() if self.has_repeated_rows else texts
 
     def with_findings(
         self, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.arrays import expand, list_lengths, owners, struct_array
-from nightledger.llm.corpus import finish_pass, shuffle_partitions
+from nightledger.llm.corpus import finish_pass, shuffle_partitions, smallest_hashes
 from nightledger.operators.ordered import top_rows
 from nightledger.operators.rows import small_table
 
@@ -101,7 +101,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _scale_and_pivots(queries: DataFrame, data: DataFrame, count: int) -> tuple[float, np.ndarray]:
     norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
     width, greatest = data.selectExpr("max(size(vector))", f"max({norm})").first()
-    chosen = queries.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(count)
+    chosen = smallest_hashes(queries.select("vector").distinct(), "vector", count)
     pivots = _matrix(chosen.toArrow()["vector"].combine_chunks(), width)
     return greatest or 1.0, _lifted(pivots, None)
 

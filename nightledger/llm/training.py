@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.llm.corpus import finish_pass, smallest_hashes
+
 # Ids and labels of up to this many documents are broadcast, which spares the texts a shuffle.
 _BROADCAST_ROWS = 1_000_000
 
@@ -17,7 +19,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
     known = known.where("doc_id IS NOT NULL AND label IN (0, 1)")
     agreed = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
     present = agreed.where("label = top").join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).drop("top")
+    chosen = smallest_hashes(finish_pass(present.drop("top"), "labels"), "doc_id", max_rows)
     if max_rows <= _BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
     return docs.select("doc_id", "text").join(chosen, "doc_id")
