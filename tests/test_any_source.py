@@ -1,7 +1,5 @@
 """History for source tables with any names and stamps, and what a merge leaves untouched."""
 
-from datetime import timedelta
-
 import pytest
 from pyspark.sql import functions as F
 
