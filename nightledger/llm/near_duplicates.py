@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.corpus import Corpus, finish_pass
 from nightledger.llm.minhash import MinHash
-from nightledger.llm.set_links import confirmed_links, merged_components
+from nightledger.llm.set_links import components_of_stars, confirmed_links, merged_components
 from nightledger.llm.texts import text_function
-from nightledger.operators.graph import components_of_links
 from nightledger.operators.rows import unused_name
 from nightledger.operators.skew import skew_join
 
@@ -50,7 +49,7 @@ def drop_near_duplicates(
     """The rows that ``near_duplicate_groups`` keeps, unchanged. Of repeated rows, one stays."""
     corpus = Corpus.of(docs)
     copies = _components(corpus, percent, minhash).where("doc != component")
-    copies = copies.select(F.col("doc").alias(corpus.address))
+    copies = copies.select(F.col("doc").alias(corpus.address)).hint("merge")
     kept = skew_join(corpus.rows, copies, corpus.address, "left_anti").drop(corpus.address)
     if not corpus.has_repeated_rows:
         return kept
@@ -66,24 +65,26 @@ def _components(corpus: Corpus, percent: int, minhash: MinHash) -> DataFrame:
     sign = text_function(minhash.signatures, "size long, digest binary, buckets array<long>")
     signed = texts.select("doc", sign("text").alias("signature")).select("doc", "signature.*")
     signed = finish_pass(_once(signed, corpus), "signatures")
-    firsts = signed.groupBy("digest").agg(F.expr("min(doc) AS first"))
-    twins = skew_join(signed.drop("buckets"), firsts, "digest")
-    twins = finish_pass(twins.selectExpr("doc", "size", "IF(size > 0, first, doc) AS node"), "twins")
+    firsts = signed.where("size > 0").groupBy("digest").agg(
+        F.expr("min(doc) AS doc"), F.expr("min(size) AS size"), F.expr("first(buckets) AS buckets")
+    )
+    firsts = finish_pass(firsts, "signatures")
 
-    distinct = signed.join(twins.where("doc = node AND size > 0"), "doc", "left_semi")
-    members = _bucket_members(distinct)
-    met = texts.join(members.select("doc", "size").distinct(), "doc")
+    members = _bucket_members(firsts)
+    met = texts.join(members.select("doc", "size").distinct().hint("merge"), "doc")
     shingles = text_function(minhash.shingle_sets, "binary")("text").alias("shingles")
     sets = finish_pass(_once(met.select("doc", "size", shingles), corpus), "sets")
 
-    edges = members.where(f"doc != centre AND 100 * centre_size >= {percent} * size")
+    near_in_size = f"100 * least(size, centre_size) >= {percent} * greatest(size, centre_size)"
+    edges = members.where(f"doc != centre AND {near_in_size}")
     links = confirmed_links(edges.select("doc", "centre").distinct(), sets, percent)
-    by_stars = components_of_links(links)
+    by_stars = components_of_stars(links)
     contested = finish_pass(sets.join(_unsettled(members, by_stars), "doc"), "contested")
     merged = merged_components(contested, percent)
 
-    placed = skew_join(twins, by_stars, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    placed = skew_join(signed, firsts.selectExpr("digest", "doc AS node"), "digest", "left")
+    placed = skew_join(placed, by_stars, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node", "doc"))
     placed = skew_join(placed, merged, "component", "left")
     return placed.selectExpr("doc", "size", "coalesce(merged, component) AS component")
 
@@ -95,14 +96,16 @@ def _once(rows: DataFrame, corpus: Corpus) -> DataFrame:
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """The members of the buckets that have several, each beside the bucket's ``centre``.
 
-    The centre is the smallest set, which has the least text besides what the members share.
+    The centre is the most typical member: the one that meets the most others over all its buckets.
+    Among edited copies that is the original, to which each is closer than to the others.
     """
     entries = signed.selectExpr("doc", "size", "explode(buckets) AS bucket")
     shared = entries.groupBy("bucket").agg(F.expr("count(*) AS members")).where("members > 1")
-    members = finish_pass(skew_join(entries, shared, "bucket"), "members")
-    centres = members.groupBy("bucket").agg(
-        F.expr("min_by(doc, (size, doc)) AS centre"), F.expr("min(size) AS centre_size")
-    )
+    meetings = F.sum("members").over(Window.partitionBy("doc"))
+    members = skew_join(entries, shared, "bucket").withColumn("meetings", meetings)
+    members = finish_pass(members, "members")
+    typical = "min_by(struct(doc AS centre, size AS centre_size), (-meetings, doc)) AS typical"
+    centres = members.groupBy("bucket").agg(F.expr(typical)).select("bucket", "typical.*")
     return finish_pass(skew_join(members, centres, "bucket"), "stars")
 
 
@@ -114,4 +117,5 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     placed = skew_join(members.where("members > 2"), components, F.expr("doc = node"), "left")
     placed = placed.selectExpr("bucket", "doc", "coalesce(component, doc) AS component")
     buckets = placed.groupBy("bucket").agg(F.expr("min(component) != max(component) AS mixed"))
-    return skew_join(placed, buckets.where("mixed"), "bucket", "left_semi").drop("bucket").distinct()
+    in_mixed = skew_join(placed, buckets.where("mixed"), "bucket", "left_semi")
+    return in_mixed.drop("bucket").distinct()

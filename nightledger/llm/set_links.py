@@ -15,24 +15,34 @@ from nightledger.llm.arrays import expand, owners
 from nightledger.llm.corpus import finish_pass
 from nightledger.llm.minhash import common_shingles, unpack_sets
 from nightledger.llm.texts import text_function, text_portions
-from nightledger.operators.graph import components_of_links
+from nightledger.operators.graph import connected_components
 from nightledger.operators.rows import union_all
 from nightledger.operators.skew import skew_join
 
 # Shingles are ordered by counters that they share by hash. This many take 4 MB in every task.
 _COUNTERS = 1 << 20
-# A round takes only so many centres that it expects this many comparisons for each prefix row.
-_COMPARISONS_PER_ROW = 16
+# A round takes only so many centres that it expects this many meetings for each prefix row.
+_MEETINGS_PER_ROW = 16
 _TURNS = 1 << 30
+_FITS = "size BETWEEN smallest AND largest AND smallest <= reach"
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of ``doc`` and ``centre`` whose full sets are similar enough, stored."""
+    """The rows of ``pairs`` whose ``doc`` and ``centre`` have similar enough full sets, stored."""
     centres = sets.selectExpr("doc AS centre", "size AS centre_size", "shingles AS centre_shingles")
-    both = skew_join(skew_join(pairs.select("doc", "centre"), sets, "doc"), centres, "centre")
+    both = skew_join(skew_join(pairs, sets.drop("component"), "doc"), centres, "centre")
     common = text_function(common_shingles, "long")("shingles", "centre_shingles")
     similar = (100 + percent) * common >= percent * (F.col("size") + F.col("centre_size"))
-    return finish_pass(both.where(similar).select("doc", "centre"), "links")
+    return finish_pass(both.where(similar).select(*pairs.columns), "links")
+
+
+def components_of_stars(links: DataFrame) -> DataFrame:
+    """The least node (``component``) that each other ``node`` reaches by links of node and centre.
+
+    Treating the centre as a token that its whole star holds settles every star in the first pass.
+    """
+    stars = links.toDF("member", "token")
+    return connected_components(stars.selectExpr("explode(array(member, token)) AS node", "token"))
 
 
 def merged_components(sets: DataFrame, percent: int) -> DataFrame:
@@ -45,19 +55,19 @@ def merged_components(sets: DataFrame, percent: int) -> DataFrame:
     a round takes only some centres, and what they join is not compared again.
     """
     prefixes, links = _prefixes(sets, percent), []
+    budget = _MEETINGS_PER_ROW * prefixes.count()
     merged = sets.selectExpr("component", "component AS merged").limit(0)
     done = 0
     while done < _TURNS:
-        prefixes, rows, comparisons = _contested(prefixes.withColumn("waits", _waits(done, _TURNS)))
-        if not rows:
+        prefixes = _contested(prefixes.withColumn("waits", _waits(done, _TURNS)))
+        if not (meetings := _meetings(prefixes)):
             break
-        share = (_TURNS - done) * _COMPARISONS_PER_ROW * rows // comparisons
-        until = done + max(share, done, 1)
-        found = confirmed_links(_stars(prefixes, prefixes.where(_waits(done, until))), sets, percent)
-        done = until
+        until = done + max(int((_TURNS - done) * budget / meetings), done, 1)
+        stars = _stars(prefixes, prefixes.where(_waits(done, until)))
+        found, done = confirmed_links(stars, sets, percent), until
         if not found.isEmpty():
-            links.append(found)
-            merged = _merged(links, sets)
+            links.append(found.select("component", "hub"))
+            merged = components_of_stars(union_all(links)).toDF("component", "merged")
             prefixes = skew_join(prefixes, merged, "component", "left")
             prefixes = prefixes.withColumn("component", F.coalesce("merged", "component"))
             prefixes = prefixes.drop("merged")
@@ -107,19 +117,24 @@ def _waits(start: int, end: int) -> Column:
     return F.expr(f"reach >= size AND pmod(xxhash64(doc), {_TURNS}) BETWEEN {start} AND {end - 1}")
 
 
-def _contested(prefixes: DataFrame) -> tuple[DataFrame, int, int]:
-    """The rows at shingles where a waiting centre meets another component, and the work there."""
+def _contested(prefixes: DataFrame) -> DataFrame:
+    """The rows that fit some waiting centre, at shingles that several components have."""
+    shingles = prefixes.groupBy("shingle").agg(
+        F.expr("min(size) FILTER (WHERE waits) AS smallest"),
+        F.expr("max(reach) FILTER (WHERE waits) AS largest"),
+        F.expr("min(component) != max(component) AS mixed"),
+    )
+    fitting = skew_join(prefixes, shingles.where("mixed"), "shingle").where(_FITS)
+    return finish_pass(fitting.select(*prefixes.columns), "prefixes")
+
+
+def _meetings(prefixes: DataFrame) -> float | None:
+    """How often a waiting centre and a row of another component have the same shingle."""
     groups = prefixes.groupBy("shingle", "component").agg(
-        F.expr("count_if(waits) AS centres"), F.expr("count(*) AS members")
+        F.expr("double(count_if(waits)) AS centres"), F.expr("count(*) AS members")
     )
-    meetings = "double(sum(centres)) * sum(members) - sum(double(centres) * members) AS meetings"
-    shingles = groups.groupBy("shingle").agg(F.expr(meetings), F.expr("sum(members) AS members"))
-    shingles = finish_pass(shingles.where("meetings > 0"), "shingles")
-    rows, comparisons = shingles.selectExpr("sum(members)", "sum(meetings)").first()
-    if not rows:
-        return prefixes, 0, 0
-    contested = skew_join(prefixes, shingles, "shingle", "left_semi")
-    return finish_pass(contested, "prefixes"), rows, int(comparisons)
+    meetings = F.expr("sum(centres) * sum(members) - sum(centres * members) AS meetings")
+    return groups.groupBy("shingle").agg(meetings).agg(F.sum("meetings")).first()[0]
 
 
 def _stars(prefixes: DataFrame, centres: DataFrame) -> DataFrame:
@@ -130,14 +145,7 @@ def _stars(prefixes: DataFrame, centres: DataFrame) -> DataFrame:
     hubs = centres.groupBy("shingle", "hub").agg(
         F.expr("min(smallest) AS smallest"), F.expr("max(largest) AS largest")
     )
-    fits = "size BETWEEN smallest AND largest AND smallest <= reach"
-    visits = skew_join(prefixes, hubs, "shingle").where(f"component != hub AND {fits}")
-    met = skew_join(visits.drop("smallest", "largest"), centres, ["shingle", "hub"]).where(fits)
-    return met.where("size > smallest OR doc > centre").select("doc", "centre").distinct()
-
-
-def _merged(links: list[DataFrame], sets: DataFrame) -> DataFrame:
-    ends = union_all(links)
-    for end in ("doc", "centre"):
-        ends = skew_join(ends, sets.selectExpr(f"doc AS {end}", f"component AS {end}_side"), end)
-    return components_of_links(ends.select("doc_side", "centre_side")).toDF("component", "merged")
+    visits = skew_join(prefixes, hubs, "shingle").where(f"component != hub AND {_FITS}")
+    met = skew_join(visits.drop("smallest", "largest"), centres, ["shingle", "hub"]).where(_FITS)
+    once = met.where("size > smallest OR doc > centre")
+    return once.select("doc", "centre", "component", "hub").distinct()

@@ -66,8 +66,8 @@ def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
 
 
 def test_the_exact_search_alone_finds_every_link_in_several_rounds(spark, monkeypatch):
-    monkeypatch.setattr(set_links, "_COMPARISONS_PER_ROW", 1)
-    rows = [(doc_id, text) for doc_id, text in families(3)]
+    monkeypatch.setattr(set_links, "_MEETINGS_PER_ROW", 1)
+    rows = families(3)
     packed = MinHash().shingle_sets(pa.array([text for _, text in rows])).to_pylist()
     sets = [(doc_id, doc_id, len(own) // 8, own) for (doc_id, _), own in zip(rows, packed)]
     table = small_table(spark, sets, "doc long, component long, size long, shingles binary")
