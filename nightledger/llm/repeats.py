@@ -89,7 +89,9 @@ def marked_spans(texts: DataFrame, matching: Matching, buckets: int, reach: int
     sent = texts.sortWithinPartitions("doc").mapInArrow(describe, _BLOCKS)
     marks = plan.relay(sent, matching.combine).groupBy("address").applyInArrow(decide, _BLOCKS)
     by_document = plan.relay(marks).groupBy("address")
-    return finish_pass(by_document.applyInArrow(report, f"doc long, spans {SPANS}"), "spans")
+    spans = finish_pass(by_document.applyInArrow(report, f"doc long, spans {SPANS}"), "spans")
+    # Spans grow with the corpus, and take far more memory than their files: never broadcast them.
+    return spans.hint("merge")
 
 
 def count_windows(spans: DataFrame) -> int:
