@@ -30,6 +30,7 @@ from nightledger.llm.arrays import (
     mix,
     offsets_of,
     owners,
+    portions,
 )
 from nightledger.llm.corpus import Corpus
 from nightledger.llm.repeats import Matching, by_name, count_windows, marked_spans
@@ -46,7 +47,7 @@ from nightledger.operators.rows import unused_name
 
 _ANCHORS_PER_BUCKET = 500_000
 _SUFFIXES_PER_BUCKET = 1_000_000
-_DIGIT_BYTES = 4
+_SUFFIXES_AT_ONCE = 20_000
 
 # An anchor with more occurrences than this has its windows spread over all tasks. Such anchors are
 # spotted in a share of the documents, and the most frequent are listed, which takes at most 8 MB.
@@ -104,33 +105,31 @@ def later_suffixes(
 ) -> np.ndarray:
     """The numbers of the suffixes whose first ``depth`` bytes also begin one of a smaller document.
 
-    ``docs`` must be in ascending order. Each pass sorts, stably, the groups in which the next digit
-    varies. So a group's smallest document always comes first, and a group within one document is
-    dropped at once.
+    Each pass sorts only the groups in which the next digit varies, and drops the suffixes that are
+    left alone. A digit has as many bytes as fit into a 64-bit key beside the number of its group.
     """
-    words = eight_bytes(data)
     order, starts = np.arange(len(starts)), starts.copy()
-    opens = order == 0
-    for offset in range(0, depth, _DIGIT_BYTES):
-        digits = words[offset:][starts] & LEADING_BYTES[min(depth - offset, _DIGIT_BYTES)]
-        splits = changes(digits) > opens
-        if not splits.any():
+    opens, size = order == 0, (64 - len(order).bit_length()) // 8
+    words = eight_bytes(data).byteswap()
+    for offset in range(0, depth, size):
+        digits = words[offset:].take(starts) >> 64 - 8 * min(depth - offset, size)
+        if not len(splits := np.flatnonzero(changes(digits) > opens)):
             continue
         edges = np.append(np.flatnonzero(opens), len(order))
-        mixed = np.flatnonzero(np.logical_or.reduceat(splits, edges[:-1]))
+        mixed = np.searchsorted(edges, splits) - 1
+        mixed = mixed[changes(mixed)]
         sizes = edges[mixed + 1] - edges[mixed]
         members = expand(edges[mixed], sizes)
-        keys = (owners(sizes) << 32) + digits[members].astype(np.uint32).byteswap()
+        keys = owners(sizes).view(np.uint64) << 8 * size | digits[members]
         ranking = np.argsort(keys, kind="stable")
         moved = members[ranking]
         order[members], starts[members] = order[moved], starts[moved]
         opens[members] = changes(keys[ranking])
-
-        edges = np.append(np.flatnonzero(opens), len(order))
-        shared = np.repeat(docs[order[edges[:-1]]] != docs[order[edges[1:] - 1]], np.diff(edges))
-        order, starts, opens = order[shared], starts[shared], opens[shared]
-    edges = np.append(np.flatnonzero(opens), len(order))
-    return order[docs[order] > np.repeat(docs[order[edges[:-1]]], np.diff(edges))]
+        together = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        order, starts, opens = order[together], starts[together], opens[together]
+    firsts, docs = np.flatnonzero(opens), docs[order]
+    smallest = np.repeat(np.minimum.reduceat(docs, firsts), np.diff(firsts, append=len(docs)))
+    return order[docs > smallest]
 
 
 def _covered_spans(corpus: Corpus, width: int) -> DataFrame:
@@ -210,7 +209,8 @@ def _text_records(windows: Windows, crowded: pd.Index) -> dict[str, np.ndarray |
     counts = (sizes + 7) // 8
     offsets, pieces = offsets_of(counts), words[expand(positions, counts, step=8)]
     pieces[offsets[1:] - 1] &= LEADING_BYTES[sizes - 8 * (counts - 1)]
-    return {**ranges, "route": routes[positions], "piece": binary_array(pieces, offsets)}
+    routes, pieces = routes[positions], binary_array(pieces, offsets)
+    return {**ranges, "route": routes, "part": (routes >> 56).astype(np.uint8), "piece": pieces}
 
 
 def _later_copies(records: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -225,12 +225,19 @@ def _later_copies(records: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _later_windows(records: pa.Table, width: int) -> pa.Table:
-    records = records.sort_by("doc")
+    """Sort a bucket a few parts at a time, which keeps the passes in the processor's cache."""
+    records = records.sort_by("part")
     pieces = Texts.of(records["piece"].combine_chunks())
     docs, starts, lengths = (records[name].to_numpy() for name in RANGE_COLUMNS)
-    suffixes = expand(pieces.offsets[:-1], lengths)
-    later = np.zeros(len(suffixes), bool)
-    later[later_suffixes(pieces.data, suffixes, np.repeat(docs, lengths), width)] = True
+    edges = np.append(np.flatnonzero(changes(records["part"].to_numpy())), len(records))
+    numbers = offsets_of(lengths)
+    later = np.zeros(numbers[-1], bool)
+    for parts in portions(np.diff(numbers[edges]), _SUFFIXES_AT_ONCE):
+        first, end = edges[parts.start], edges[parts.stop]
+        offsets, counts = pieces.offsets[first : end + 1], lengths[first:end]
+        suffixes, owner = expand(offsets[:-1] - offsets[0], counts), docs[first:end].repeat(counts)
+        found = later_suffixes(pieces.data[offsets[0] : offsets[-1]], suffixes, owner, width)
+        later[numbers[first] + found] = True
     positions, ranges = Windows(later, 1, docs, starts, lengths).runs(later)
     return pa.table(ranges).filter(later[positions])
 
