@@ -14,12 +14,12 @@ from nightledger.llm.arrays import struct_array
 from nightledger.llm.corpus import finish_pass
 from nightledger.llm.lattice import Chunk, best_overhangs, chunks_of, encode_texts, transfer_matrix
 from nightledger.llm.pieces import Vocabulary
-from nightledger.llm.texts import text_function
+from nightledger.llm.texts import text_function, text_portions
 
 _ENCODED = "token_ids array<int>, round_trip boolean"
 _CHUNKS = "row long, doc_id long, number long, text string, start long, stop long, intact boolean"
-# Larger portions share more of their words.
-_PORTION_BYTES = 4 << 20
+# Larger portions share more of their words, and take more memory.
+_PORTION_BYTES = 2 << 20
 _CHUNKS_PER_BATCH = 256
 
 
@@ -61,17 +61,20 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def _encode_whole(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A text of one chunk has no cut whose state must be found, and is traced back at once."""
+    """A text of one chunk has no cut whose state must be found, and is traced back at once.
 
-    def encode(column: pa.Array) -> pa.Array:
-        ids = encode_texts(vocabulary, vocabulary.normalise(column))
-        same = pc.equal(vocabulary.restore(vocabulary.spell(ids)), column.cast(pa.binary()))
-        return struct_array(token_ids=ids, round_trip=same)
+    Ids take more room than their text, so each portion is handed back as soon as it is done.
+    """
 
-    result = text_function(encode, _ENCODED, _PORTION_BYTES)(F.make_valid_utf8("text"))
-    return texts.withColumn("result", result).selectExpr(
-        "doc_id", "result.token_ids", "result.round_trip AND is_valid_utf8(text) AS round_trip"
-    )
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch[rows] for rows in text_portions(batch["text"], _PORTION_BYTES)):
+                ids = encode_texts(vocabulary, vocabulary.normalise(part["text"]))
+                same = _gives_text_back(vocabulary.restore(vocabulary.spell(ids)), part)
+                columns = {"doc_id": part["doc_id"], "token_ids": ids, "round_trip": same}
+                yield pa.record_batch(columns)
+
+    return _made_valid(texts).mapInArrow(encode, f"doc_id long, {_ENCODED}")
 
 
 def _encode_by_chunks(texts: DataFrame, vocabulary: Vocabulary, size: int) -> DataFrame:
@@ -116,9 +119,8 @@ def _stored_chunks(texts: DataFrame, vocabulary: Vocabulary, size: int) -> DataF
 
     def chunk_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         normalised = vocabulary.normalise(batch["text"])
-        same = pc.equal(vocabulary.restore(normalised), batch["text"].cast(pa.binary()))
-        columns = batch["row"], batch["doc_id"], normalised, pc.and_(same, batch["valid"])
-        for row, doc_id, text, intact in zip(*columns):
+        same = _gives_text_back(vocabulary.restore(normalised), batch)
+        for row, doc_id, text, intact in zip(batch["row"], batch["doc_id"], normalised, same):
             for number, chunk in enumerate(chunks_of(vocabulary, text.as_py(), size)):
                 yield row.as_py(), doc_id.as_py(), number, *chunk, intact.as_py()
 
@@ -128,11 +130,14 @@ def _stored_chunks(texts: DataFrame, vocabulary: Vocabulary, size: int) -> DataF
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     row_type = to_arrow_type(StructType.fromDDL(_CHUNKS))
-    numbered = texts.selectExpr(
-        "monotonically_increasing_id() AS row",
-        "doc_id",
-        "make_valid_utf8(text) AS text",
-        "is_valid_utf8(text) AS valid",
-    )
+    numbered = _made_valid(texts).withColumn("row", F.monotonically_increasing_id())
     chunks = finish_pass(numbered, "giants").mapInArrow(cut, _CHUNKS)
     return finish_pass(chunks.repartition("row", "number"), "chunks")
+
+
+def _made_valid(texts: DataFrame) -> DataFrame:
+    return texts.withColumns({"text": F.make_valid_utf8("text"), "valid": F.is_valid_utf8("text")})
+
+
+def _gives_text_back(restored: pa.Array, rows: pa.RecordBatch) -> pa.Array:
+    return pc.and_(pc.equal(restored, rows["text"].cast(pa.binary())), rows["valid"])
