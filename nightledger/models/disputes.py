@@ -55,9 +55,10 @@ def dispute_features(transactions: DataFrame, terminals: DataFrame) -> DataFrame
     return described.selectExpr(*SCORED_COLUMNS, *numbers)
 
 
-def outcomes_before(features: DataFrame, before: date) -> set[bool]:
-    """The labels that occur before a day. A model can only be learned if both do."""
-    return set(_examples(features, before).agg(F.collect_set("disputed")).first()[0])
+def count_outcomes(features: DataFrame, before: date) -> tuple[int, int]:
+    """The disputed and the undisputed rows before a day. Learning a model takes some of each."""
+    counts = _examples(features, before).selectExpr("count_if(disputed)", "count_if(NOT disputed)")
+    return tuple(counts.first())
 
 
 def train_dispute_model(features: DataFrame, before: date, model_path: str) -> None:

@@ -21,16 +21,18 @@ def dispute_classifier(
 ) -> DataFrame:
     """Learn from the disputes before ``start``, and score the successes from that day on.
 
-    Unless both outcomes occurred before, no model is saved and all rows score alike: 1 if every
-    labelled row was disputed, and otherwise 0.
+    Unless both outcomes occurred before, no model is saved, and every row gets the chance that the
+    rule of succession gives: one half without any label.
     """
     data = BankData(spark, data_dir)
     model_path = model_path or scratch_folder(spark, "model").path("disputes")
     described = disputes.dispute_features(data.transactions(), data.history(TERMINALS))
     features = materialize(described, "features")
     later = features.where(f"trans_date >= DATE '{start}'")
-    if len(outcomes := disputes.outcomes_before(features, start)) < 2:
-        return later.select(*disputes.SCORED_COLUMNS, F.lit(float(any(outcomes))).alias("score"))
+    disputed, undisputed = disputes.count_outcomes(features, start)
+    if not (disputed and undisputed):
+        chance = (disputed + 1) / (disputed + undisputed + 2)
+        return later.select(*disputes.SCORED_COLUMNS, F.lit(chance).alias("score"))
     disputes.train_dispute_model(features, start, model_path)
     return disputes.score_disputes(later, model_path)
 
