@@ -21,6 +21,8 @@ from nightledger.llm.arrays import (
 )
 from nightledger.llm.texts import Texts, shingles
 
+SIGNATURE = "size long, digest binary, buckets array<long>"
+
 
 @dataclass(frozen=True)
 class MinHash:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.llm.corpus import Corpus, finish_pass
-from nightledger.llm.minhash import MinHash
+from nightledger.llm.minhash import SIGNATURE, MinHash
 from nightledger.llm.set_links import components_of_stars, confirmed_links, merged_components
 from nightledger.llm.texts import text_function
 from nightledger.operators.rows import unused_name
@@ -62,18 +62,19 @@ def drop_near_duplicates(
 def _components(corpus: Corpus, percent: int, minhash: MinHash) -> DataFrame:
     """Each ``doc`` with the ``size`` of its set and its ``component``."""
     texts = corpus.texts()
-    sign = text_function(minhash.signatures, "size long, digest binary, buckets array<long>")
+    sign = text_function(minhash.signatures, SIGNATURE)
     signed = texts.select("doc", sign("text").alias("signature")).select("doc", "signature.*")
-    signed = finish_pass(_once(signed, corpus), "signatures")
+    signed = finish_pass(signed, "signatures")
     firsts = signed.where("size > 0").groupBy("digest").agg(
         F.expr("min(doc) AS doc"), F.expr("min(size) AS size"), F.expr("first(buckets) AS buckets")
     )
     firsts = finish_pass(firsts, "signatures")
 
     members = _bucket_members(firsts)
+    # Lists of ids grow with the corpus, so the texts meet them by a shuffle at every size.
     met = texts.join(members.select("doc", "size").distinct().hint("merge"), "doc")
     shingles = text_function(minhash.shingle_sets, "binary")("text").alias("shingles")
-    sets = finish_pass(_once(met.select("doc", "size", shingles), corpus), "sets")
+    sets = finish_pass(met.select("doc", "size", shingles), "sets")
 
     near_in_size = f"100 * least(size, centre_size) >= {percent} * greatest(size, centre_size)"
     edges = members.where(f"doc != centre AND {near_in_size}")
@@ -89,10 +90,6 @@ def _components(corpus: Corpus, percent: int, minhash: MinHash) -> DataFrame:
     return placed.selectExpr("doc", "size", "coalesce(merged, component) AS component")
 
 
-def _once(rows: DataFrame, corpus: Corpus) -> DataFrame:
-    return rows.distinct() if corpus.has_repeated_rows else rows
-
-
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """The members of the buckets that have several, each beside the bucket's ``centre``.
 
