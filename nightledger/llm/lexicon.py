@@ -16,6 +16,8 @@ STEM_MARK = "*"
 MAX_ENDING = 5
 # A word may have one edit for every so many letters; shorter words resemble too many others.
 LETTERS_PER_EDIT = 5
+# Each word can have hundreds of states.
+_WORDS_AT_ONCE = 2048
 
 
 class Matches(NamedTuple):
@@ -59,6 +61,10 @@ class Lexicon:
         branches of the trie that can still match are followed. The fewest edits win, and then the
         first term. Of several stems, the longest wins.
         """
+        starts = range(0, max(len(words), 1), _WORDS_AT_ONCE)
+        return Matches(*np.hstack([self._walk(words[at : at + _WORDS_AT_ONCE]) for at in starts]))
+
+    def _walk(self, words: pa.Array) -> Matches:
         letters, offsets = code_points(words)
         lengths, ends = np.diff(offsets), offsets[1:]
         start = _States(np.arange(len(words)), offsets[:-1], np.zeros(len(words), np.int64))

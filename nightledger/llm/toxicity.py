@@ -123,7 +123,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many clean and toxic documents each word and each stem occurs."""
     for batch in batches:
-        for rows in text_portions(batch["text"], 4 * _PORTION_BYTES):
+        for rows in text_portions(batch["text"], _PORTION_BYTES):
             reading, counts = Reading.of(batch["text"][rows]), (Counter(), Counter())
             forms = [_forms(word) for word in reading.distinct.to_pylist()]
             documents = np.split(reading.codes, reading.words.offsets[1:-1])
