@@ -92,9 +92,9 @@ def cut_earlier_strings(docs: DataFrame, min_length: int = 50) -> DataFrame:
     corpus, is_lost = Corpus.of(docs), unused_name(docs, "is_lost")
 
     def columns(found: Column) -> dict[str, Column]:
-        spans, size = _spans(found), F.octet_length("text")
-        covers_all = F.exists(spans, lambda span: span["end"] - span["start"] == size)
-        return {"text": _kept_text(spans), is_lost: covers_all}
+        first = F.get(found["spans"], 0)
+        covers_all = first["end"] - first["start"] == F.octet_length("text")
+        return {"text": _kept_text(_spans(found)), is_lost: F.coalesce(covers_all, F.lit(False))}
 
     cut = corpus.with_findings(_covered_spans(corpus, min_length), columns)
     return cut.where(~F.col(is_lost)).drop(is_lost)

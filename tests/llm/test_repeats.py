@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from nightledger.llm import queries, recompression, suffixes
 from nightledger.llm.arrays import mix
 from nightledger.llm.recompression import remove_repeated_passages
-from nightledger.llm.suffixes import later_suffixes, remove_earlier_strings
+from nightledger.llm.suffixes import cut_earlier_strings, later_suffixes, remove_earlier_strings
 from nightledger.llm.windows import Windows
 from tests.llm.support import (
     documents,
@@ -89,6 +89,14 @@ def test_a_character_that_loses_a_byte_leaves_the_text_whole(spark):
     assert (row.text, row.kept_bytes) == ("<>", b"<\xc4\xa8>")
 
 
+def test_cutting_drops_exactly_the_rows_that_lose_all_their_text(spark):
+    other_half = "x" * len(PASSAGE)
+    rows = [(1, PASSAGE), (2, PASSAGE), (3, PASSAGE + other_half), (4, ""), (5, None)]
+    cut = cut_earlier_strings(documents(spark, rows))
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert dict(cut.collect()) == {1: PASSAGE, 3: other_half, 4: "", 5: None}
+
+
 @pytest.mark.parametrize("remove", OPERATORS)
 def test_repeated_rows_are_one_document_and_unaddressable_rows_stay(spark, remove):
     other = prose(random.Random(2), 40)
