@@ -7,7 +7,7 @@ from functools import partial
 from nightledger.concurrency import in_parallel
 from nightledger.model import BLACKLIST, SOURCE_DIMENSIONS, TERMINALS, TRANSACTIONS, Dimension
 from nightledger.plans.control import advance_file_mark, advance_mark
-from nightledger.plans.reports import judge_delivered_days
+from nightledger.plans.reports import judge_while_copying
 from nightledger.sources.bank_data import HISTORY_TABLES, SCHEMAS, BankData
 from nightledger.storage.warehouse import Load, Warehouse
 
@@ -17,8 +17,8 @@ def adopt_warehouse(
 ) -> None:
     """Take over the tables, and store their findings so that later reports can repeat them."""
     with warehouse.load() as load:
-        adopt_tables(load, data, source_mark, file_mark)
-        judge_delivered_days(load)
+        take_over = partial(adopt_tables, load, data, source_mark, file_mark)
+        judge_while_copying(load, data.ledger(file_mark), take_over)
 
 
 def adopt_tables(load: Load, data: BankData, source_mark: datetime, file_mark: date) -> None:
@@ -54,4 +54,4 @@ def attach_transactions(load: Load, data: BankData) -> None:
 
 def adopt_blacklist(load: Load, data: BankData, through: date = date.max) -> None:
     """Fill the blacklist with the entries of the files up to and including ``through``."""
-    load.replace(BLACKLIST, data.blacklist().where(f"entry_dt <= DATE '{through}'"))
+    load.replace(BLACKLIST, data.blacklist(through))

@@ -15,10 +15,10 @@ from nightledger.model import BLACKLIST, DIMENSIONS, SOURCE_DIMENSIONS, TRANSACT
 from nightledger.operators.rows import union_all
 from nightledger.plans.control import advance_file_mark, advance_mark
 from nightledger.plans.dimensions import store_versions
-from nightledger.plans.reports import judge_delivered_days
+from nightledger.plans.reports import judge_while_copying
 from nightledger.sources.bank_data import BankData
 from nightledger.storage.scratch import materialize
-from nightledger.storage.warehouse import Table, Warehouse
+from nightledger.storage.warehouse import Load, Table, Warehouse
 
 MIGRATION_TOTALS = Table("migration_totals")
 
@@ -39,25 +39,17 @@ def migrate_warehouse(
     if warehouse.has(MIGRATION_TOTALS):
         return warehouse.read(MIGRATION_TOTALS)
     histories = {dimension.history: data.history(dimension) for dimension in DIMENSIONS}
-    entries = data.blacklist().where(F.col("entry_dt") <= file_mark)
-    facts = {TRANSACTIONS: data.transactions(), BLACKLIST: entries}
+    ledger = data.ledger(file_mark)
+    facts = {TRANSACTIONS: ledger.transactions, BLACKLIST: ledger.blacklist}
     if taken := [table.name for table in facts | histories if warehouse.has(table)]:
         raise ValueError(f"the warehouse is not empty: it has {', '.join(taken)}")
 
     with warehouse.load() as load:
-        steps = [partial(materialize, control_totals(facts | histories), "totals")]
-        steps += [partial(load.append, *table) for table in facts.items()]
-        steps += [partial(store_versions, load, *table) for table in histories.items()]
-        expected = in_parallel(load.spark, steps)[0]
-        copies = {table: load.read(table) for table in facts | histories}
-        written = load.append(MIGRATION_TOTALS, control_totals(copies)).read(MIGRATION_TOTALS)
-        if difference := written.exceptAll(expected).union(expected.exceptAll(written)).first():
-            raise TotalsDiffer(f"{difference.table_name} differs on {difference.business_dt}")
+        judge_while_copying(load, ledger, partial(_copy_and_compare, load, facts, histories))
         for dimension in SOURCE_DIMENSIONS:
             advance_mark(load, dimension.name, source_mark)
         advance_file_mark(load, file_mark)
-        judge_delivered_days(load)
-    return written
+    return warehouse.read(MIGRATION_TOTALS)
 
 
 def control_totals(tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -77,3 +69,16 @@ def control_totals(tables: Mapping[Table, DataFrame]) -> DataFrame:
             totals(BLACKLIST.name, BLACKLIST, "entry_dt", "passport_num"),
         ]
     )
+
+
+def _copy_and_compare(
+    load: Load, facts: dict[Table, DataFrame], histories: dict[Table, DataFrame]
+) -> None:
+    steps = [partial(materialize, control_totals(facts | histories), "totals")]
+    steps += [partial(load.append, *table) for table in facts.items()]
+    steps += [partial(store_versions, load, *table) for table in histories.items()]
+    expected = in_parallel(load.spark, steps)[0]
+    copies = {table: load.read(table) for table in facts | histories}
+    written = load.append(MIGRATION_TOTALS, control_totals(copies)).read(MIGRATION_TOTALS)
+    if difference := written.exceptAll(expected).union(expected.exceptAll(written)).first():
+        raise TotalsDiffer(f"{difference.table_name} differs on {difference.business_dt}")

@@ -5,12 +5,13 @@ under each later day, and a day that has been published is not changed by later
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.concurrency import in_parallel
 from nightledger.fraud import report
 from nightledger.fraud.rules import STANDARD_LOOKBACKS, Rule
 from nightledger.functions.clock import days_reached
@@ -53,15 +54,17 @@ def read_ledger(state: Snapshot, days: Collection[date] | None = None) -> Ledger
 def write_findings(load: Load, days: Collection[date], *, as_delivered: bool = False) -> None:
     """Judge ``days`` and replace their stored findings, even where none remain."""
     found = report.findings(read_ledger(load, days), days, as_delivered=as_delivered)
-    load.replace(FINDINGS, found, days)
-    last_delivery = max([*control.loaded_days(load), *days], default=None)
-    for day in days:
-        load.record(DELIVERIES_SEEN, day, str(day if as_delivered else last_delivery))
+    _store_findings(load, found, days, own_day=as_delivered)
+
+
+def judge_while_copying(load: Load, ledger: Ledger, copy: Callable[[], None]) -> None:
+    """Store the findings of every delivery day of ``ledger``, while ``copy`` takes it over."""
 
+    def judge() -> None:
+        days = distinct_days(ledger.transactions, "load_dt")
+        _store_findings(load, report.findings(ledger, days), days, own_day=False)
 
-def judge_delivered_days(load: Load) -> None:
-    """Store the findings of every day on which the stored facts were delivered."""
-    write_findings(load, distinct_days(load.read(TRANSACTIONS), "load_dt"))
+    in_parallel(load.spark, [copy, judge])
     _confirm_up_to_date(load)
 
 
@@ -146,6 +149,14 @@ def report_summary(state: Snapshot) -> DataFrame:
     return completed.join(counts, "report_dt", "left").fillna(0)
 
 
+def _store_findings(load: Load, found: DataFrame, days: Collection[date], own_day: bool) -> None:
+    """Store findings that took in the deliveries up to their ``own_day``, or else all so far."""
+    load.replace(FINDINGS, found, days)
+    last_delivery = max([*control.loaded_days(load), *days], default=None)
+    for day in days:
+        load.record(DELIVERIES_SEEN, day, str(day if own_day else last_delivery))
+
+
 def _confirm_up_to_date(load: Load) -> None:
     """Note that no judged day is outdated, so the next check reads only newer deliveries."""
     seen = load.control(DELIVERIES_SEEN)

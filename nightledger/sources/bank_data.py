@@ -1,6 +1,7 @@
 """A bank's tables: a folder of ``<name>.parquet``, or a warehouse that the jobs have filled."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,17 +87,18 @@ class BankData:
             return self._warehouse.read(TRANSACTIONS)
         return self.table("card_transactions")
 
-    def blacklist(self) -> DataFrame:
-        """The entries that the blacklist files have brought."""
+    def blacklist(self, through: date = date.max) -> DataFrame:
+        """The entries that the blacklist files up to and including ``through`` have brought."""
         if self._warehouse.has(BLACKLIST):
-            return self._warehouse.read(BLACKLIST)
-        return blacklist_entries(self.table("blacklist_drops"))
+            entries = self._warehouse.read(BLACKLIST)
+        else:
+            entries = blacklist_entries(self.table("blacklist_drops"))
+        return entries.where(f"entry_dt <= DATE '{through}'")
 
-    def ledger(self) -> Ledger:
+    def ledger(self, listed_through: date = date.max) -> Ledger:
         """All the tables that the fraud rules read."""
-        return Ledger(
-            self.transactions(), *self.owner_histories(), self.history(TERMINALS), self.blacklist()
-        )
+        histories = *self.owner_histories(), self.history(TERMINALS)
+        return Ledger(self.transactions(), *histories, self.blacklist(listed_through))
 
     @cached_property
     def _warehouse(self) -> Warehouse:

@@ -174,9 +174,10 @@ def test_a_report_day_scans_only_its_own_adopted_facts_and_the_day_before(spark,
 
 
 def test_the_search_for_late_rows_reads_only_days_with_new_facts(spark, warehouse, monkeypatch):
-    fill(warehouse, ledger(spark, [payment(n * 86_400) for n in range(3)]))
+    book = ledger(spark, [payment(n * 86_400) for n in range(3)])
     with warehouse.load() as load:
-        reports.judge_delivered_days(load)
+        copy = partial(load.append, model.TRANSACTIONS, book.transactions)
+        reports.judge_while_copying(load, book, copy)
         late = table(spark, "card_transactions", [payment(5, loaded=DAYS[3])])
         load.append(model.TRANSACTIONS, late)
     opened, read = [], Snapshot.read
