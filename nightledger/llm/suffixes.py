@@ -7,8 +7,9 @@ and the groups that are left at that depth are exactly the repeated windows.
 The suffix array is split over tasks by each window's *anchor*, a stretch of half its length that is
 chosen by the window's own bytes. Equal windows thus meet in one task, and neighbouring windows
 mostly share an anchor and travel as one piece of text. A first pass over the anchors alone sets
-aside the windows whose anchor no other document has. Hashes only choose the task: whether two
-windows are equal is decided on their bytes.
+aside the windows whose anchor no other document has. Identical pieces are sorted only once, so a
+sort grows with the distinct text of its task and not with how often that text is repeated. Hashes
+only choose the task: whether two windows are equal is decided on their bytes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -48,6 +49,8 @@ from nightledger.operators.rows import unused_name
 _ANCHORS_PER_BUCKET = 500_000
 _SUFFIXES_PER_BUCKET = 1_000_000
 _SUFFIXES_AT_ONCE = 20_000
+# Only periodic text keeps one anchor for longer than this, and cutting it gives identical pieces.
+_WINDOWS_PER_PIECE = 256
 
 # An anchor with more occurrences than this has its windows spread over all tasks. Such anchors are
 # spotted in a share of the documents, and the most frequent are listed, which takes at most 8 MB.
@@ -205,6 +208,7 @@ def _text_records(windows: Windows, crowded: pd.Index) -> dict[str, np.ndarray |
         singles = expand(positions[spread], ranges["length"][spread])
         routes[singles] = _hashes(words, singles, windows.width)
         positions, ranges = windows.runs(routes)
+    positions, ranges = _in_short_pieces(positions, ranges)
     sizes = ranges["length"] + windows.width - 1
     counts = (sizes + 7) // 8
     offsets, pieces = offsets_of(counts), words[expand(positions, counts, step=8)]
@@ -213,22 +217,57 @@ def _text_records(windows: Windows, crowded: pd.Index) -> dict[str, np.ndarray |
     return {**ranges, "route": routes, "part": (routes >> 56).astype(np.uint8), "piece": pieces}
 
 
-def _later_copies(records: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Of identical pieces, only those of the smallest document need to be sorted."""
+def _in_short_pieces(
+    positions: np.ndarray, ranges: dict[str, np.ndarray]
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    counts = -(-ranges["length"] // _WINDOWS_PER_PIECE)
+    run, skipped = owners(counts), expand(0, counts, step=_WINDOWS_PER_PIECE).astype(np.int32)
+    return positions[run] + skipped, {
+        "doc": ranges["doc"][run],
+        "start": ranges["start"][run] + skipped,
+        "length": np.minimum(ranges["length"][run] - skipped, _WINDOWS_PER_PIECE),
+    }
+
+
+def _distinct_pieces(records: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each record's piece, numbered by first appearance, and each piece's smallest document."""
     contents = records["piece"].combine_chunks().dictionary_encode().indices.to_numpy()
     codes, pieces = pd.factorize((contents.astype(np.int64) << 32) + records["length"].to_numpy())
-    docs = records["doc"].to_numpy()
     smallest = np.full(len(pieces), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, codes, docs)
-    later = docs > smallest[codes]
+    np.minimum.at(smallest, codes, records["doc"].to_numpy())
+    return codes, smallest
+
+
+def _later_copies(records: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Of identical pieces, only those of the smallest document need to travel on."""
+    codes, smallest = _distinct_pieces(records)
+    later = records["doc"].to_numpy() > smallest[codes]
     return later, ~later
 
 
 def _later_windows(records: pa.Table, width: int) -> pa.Table:
-    """Sort a bucket a few parts at a time, which keeps the passes in the processor's cache."""
+    """Sort each distinct piece for its smallest document. Later ones lose the piece whole."""
     records = records.sort_by("part")
-    pieces = Texts.of(records["piece"].combine_chunks())
-    docs, starts, lengths = (records[name].to_numpy() for name in RANGE_COLUMNS)
+    codes, smallest = _distinct_pieces(records)
+    examples = np.empty(len(smallest), np.int64)
+    examples[codes] = np.arange(len(codes))
+    piece, skipped, lengths = _later_runs(records.take(examples), smallest, width)
+
+    docs, starts = records["doc"].to_numpy(), records["start"].to_numpy()
+    is_copy, runs = docs > smallest[codes], np.bincount(piece, minlength=len(smallest))
+    counts = np.where(is_copy, 0, runs[codes])
+    record, run = owners(counts), expand(offsets_of(runs)[codes], counts)
+    partly = pa.table([docs[record], starts[record] + skipped[run], lengths[run]], RANGE_COLUMNS)
+    return pa.concat_tables([partly, records.select(RANGE_COLUMNS).filter(is_copy)])
+
+
+def _later_runs(records: pa.Table, docs: np.ndarray, width: int) -> list[np.ndarray]:
+    """The record, first window and length of each run of windows that a smaller document has.
+
+    The records are in order of their parts, and are sorted a few parts at a time, which keeps the
+    passes in the processor's cache.
+    """
+    pieces, lengths = Texts.of(records["piece"].combine_chunks()), records["length"].to_numpy()
     edges = np.append(np.flatnonzero(changes(records["part"].to_numpy())), len(records))
     numbers = offsets_of(lengths)
     later = np.zeros(numbers[-1], bool)
@@ -238,8 +277,9 @@ def _later_windows(records: pa.Table, width: int) -> pa.Table:
         suffixes, owner = expand(offsets[:-1] - offsets[0], counts), docs[first:end].repeat(counts)
         found = later_suffixes(pieces.data[offsets[0] : offsets[-1]], suffixes, owner, width)
         later[numbers[first] + found] = True
-    positions, ranges = Windows(later, 1, docs, starts, lengths).runs(later)
-    return pa.table(ranges).filter(later[positions])
+    numbered = Windows(later, 1, np.arange(len(records)), np.zeros_like(lengths), lengths)
+    positions, ranges = numbered.runs(later)
+    return [ranges[name][later[positions]] for name in RANGE_COLUMNS]
 
 
 def _spans(found: Column) -> Column:

@@ -1,9 +1,12 @@
 """Removal of repeated word passages and of earlier byte strings, against brute force."""
 
 import random
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +15,7 @@ from nightledger.llm import queries, recompression, suffixes
 from nightledger.llm.arrays import mix
 from nightledger.llm.recompression import remove_repeated_passages
 from nightledger.llm.suffixes import cut_earlier_strings, later_suffixes, remove_earlier_strings
-from nightledger.llm.windows import Windows
+from nightledger.llm.windows import Windows, merge_ranges, windows_of
 from tests.llm.support import (
     documents,
     keeps_clashing_columns,
@@ -72,6 +75,36 @@ def test_very_long_texts_are_read_to_their_end(spark):
     assert_strings_removed(spark, rows, 50)
 
 
+def test_periodic_runs_of_any_length_match_brute_force(large_spark):
+    generator = random.Random(4)
+
+    def run():
+        return generator.choice(["=", "-+", "abc", "é"]) * generator.randrange(1500)
+
+    rows = [(doc_id, f"{run()} {run()} {prose(generator, 9)} {run()}") for doc_id in range(40)]
+    rows += [(40, PASSAGE[:70]), (41, f"{PASSAGE} " * 30)]
+    assert_strings_removed(large_spark, rows, 50)
+
+
+@pytest.mark.parametrize("giant_id", [1, 3])
+def test_a_giant_run_of_one_sign_is_sorted_in_little_memory(giant_id):
+    sizes = {2: 60, giant_id: 10_000_000}
+    batch = pa.record_batch({"doc": list(sizes), "text": ["=" * size for size in sizes.values()]})
+    records = pa.concat_tables(
+        pa.table(suffixes._text_records(windows, pd.Index([], np.uint64)))
+        for windows in windows_of(batch, suffixes._as_bytes, 50)
+    )
+    tracemalloc.start()
+    try:
+        later = suffixes._later_windows(records, 50)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    whole = {"doc": max(sizes), "start": 0, "length": sizes[max(sizes)]}
+    assert merge_ranges(later, reach=49).to_pylist() == [whole]
+    assert peak < sizes[giant_id]
+
+
 def test_repeats_one_short_of_the_threshold_stay(spark):
     words = PASSAGE.split()
     rows = [(1, PASSAGE), (2, " ".join(words[:34])), (3, " ".join(words[5:]))]
