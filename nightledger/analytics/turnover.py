@@ -1,5 +1,7 @@
 """Money and volume by account and by place."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,16 @@ from nightledger.functions.clock import day_of
 from nightledger.functions.versions import is_live
 from nightledger.model import CARDS
 from nightledger.operators.rows import union_all
+from nightledger.operators.skew import HotKeys, shuffle_by, task_count, window_limit
 from nightledger.operators.timeline import Timeline
 
 # The operations that bring money into an account. All others take it out.
 INFLOW_TYPES = ("CASHIN", "REFUND")
 
+# Detail level n groups by the first n of these columns.
+_LEVELS = ("terminal_city", "terminal_type", "trans_dt")
+_NEW_CARDS = tuple(f"new_cards_{level}" for level in range(len(_LEVELS) + 1))
+
 
 def account_turnover(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     """Each account's daily inflow, outflow and running net, following cards between accounts."""
@@ -38,33 +45,60 @@ def account_turnover(transactions: DataFrame, cards: DataFrame) -> DataFrame:
 def city_turnover(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """Totals by city, terminal type and day, with subtotals; ``detail_level`` 0 is the grand total.
 
-    The facts are reduced to one row per card and finest group before the rollup copies each row
-    into its four levels.
+    The facts are reduced to sums for the finest groups, those of distinct cards included, before
+    the rollup copies each row into its four levels.
     """
-    levels = ("terminal_city", "terminal_type", "trans_dt")
-    states = terminal_states(terminals).salted_for(transactions, "terminal")
-    placed = states.look_up(transactions, "trans_date", "terminal", how="left")
-    totals = (
-        placed.withColumn("trans_dt", day_of("trans_date"))
-        .groupBy(*levels, "card_num")
-        .agg(
-            F.expr("count(*) AS transactions"),
-            F.count_if(is_failure()).alias("failures"),
-            money_total(where=is_success()).alias("turnover"),
-        )
+    spark = transactions.sparkSession
+    busy_cards, busy_terminals = HotKeys.find_each(
+        transactions, [["card_num"], ["terminal"]], window_limit(spark)
     )
+    states = replace(terminal_states(terminals), busy=busy_terminals)
+    placed = states.look_up(transactions, "trans_date", "terminal", how="left")
+    totals = _finest_totals(placed.withColumn("trans_dt", day_of("trans_date")), busy_cards)
     # A rollup of no rows has no grand total, so an empty group is added and only that level kept.
-    nothing = transactions.sparkSession.sql("SELECT 0L AS transactions, 0L AS failures")
+    nothing = spark.sql("SELECT 0L AS transactions, 0L AS failures")
     return (
         union_all([totals, nothing])
-        .rollup(*levels)
+        .rollup(*_LEVELS)
         .agg(
-            F.expr(f"CAST({len(levels)} - bit_count(grouping_id()) AS int) AS detail_level"),
+            F.expr(f"CAST({len(_LEVELS)} - bit_count(grouping_id()) AS int) AS detail_level"),
             F.expr("sum(transactions) AS transactions"),
             F.expr("sum(failures) AS failures"),
-            F.expr("count(DISTINCT card_num) AS cards"),
+            F.array(*(F.sum(name) for name in _NEW_CARDS)).alias("new_cards"),
+            F.expr("count(DISTINCT busy_card) AS busy_cards"),
             money_total("turnover").alias("turnover"),
         )
-        .select("detail_level", *levels, "transactions", "failures", "cards", "turnover")
+        .withColumn("cards", F.expr("coalesce(new_cards[detail_level], 0) + busy_cards"))
+        .select("detail_level", *_LEVELS, "transactions", "failures", "cards", "turnover")
         .where("transactions > 0 OR detail_level = 0")
     )
+
+
+def _finest_totals(placed: DataFrame, busy_cards: HotKeys) -> DataFrame:
+    """Totals by finest group and ``busy_card``, which is null for all other cards.
+
+    An ordinary card's rows are sorted by group. At each level the card is new only in its first
+    row of a group, so the counts of new cards add up to exact distinct counts. Rows with a busy
+    card or none are scattered over all tasks instead, and are never new.
+    """
+    salt = "IF(_hot IS NULL AND card_num IS NOT NULL, NULL, hash(trans_date, amt, terminal))"
+    rows = busy_cards.mark(placed, ["card_num"]).select(
+        *_LEVELS, "card_num", F.expr(salt).alias("salt"), is_failure().alias("failed"), "amt"
+    )
+    by_group = Window.partitionBy("card_num", "salt").orderBy(*_LEVELS)
+    new_from = F.when(F.isnull("previous"), 0)
+    for level, name in enumerate(_LEVELS, start=1):
+        new_from = new_from.when(F.expr(f"previous.{name} IS DISTINCT FROM {name}"), level)
+    tasks = task_count(placed.sparkSession, busy_cards.total_rows)
+    return (
+        shuffle_by(rows, ["card_num", "salt"], tasks)
+        .withColumn("previous", F.lag(F.struct(*_LEVELS)).over(by_group))
+        .withColumn("new_from", F.when(F.isnull("salt"), new_from))
+        .groupBy(*_LEVELS, F.expr("nvl2(salt, card_num, NULL) AS busy_card"))
+        .agg(
+            F.expr("count(*) AS transactions"),
+            F.expr("count_if(failed) AS failures"),
+            money_total(where=~F.col("failed")).alias("turnover"),
+            *(F.expr(f"count_if(new_from <= {n}) AS {name}") for n, name in enumerate(_NEW_CARDS)),
+        )
+    )

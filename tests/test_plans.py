@@ -17,7 +17,7 @@ from nightledger.history.cities import city_ranges, successes_by_city
 from nightledger.model import CARDS, TERMINALS
 from nightledger.models.anomalies import anomaly_scores
 from nightledger.operators import graph
-from nightledger.operators.skew import MAX_WINDOW_ROWS, skew_join
+from nightledger.operators.skew import MAX_WINDOW_ROWS, ROWS_PER_TASK, skew_join
 from nightledger.sources.bank_data import BankData
 from nightledger.sources.changes import changed_rows, present_keys
 from tests.support import DAY, MIDNIGHT, ledger
@@ -42,6 +42,30 @@ def at_scale(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def two_partitions(spark):
+    """A session with far too few shuffle partitions for tasks that should get 5,000 rows each."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(MAX_WINDOW_ROWS, "1000")
+    session.conf.set(ROWS_PER_TASK, "5000")
+    return session
+
+
+def rows_per_task(rows):
+    """The most rows per partition in any shuffle of a collected plan that is not adaptive."""
+
+    def most(node):
+        shares = [most(node.children().apply(n)) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            shares.append(written / node.numPartitions())
+        return max(shares, default=0)
+
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 def plan_of(rows):
     """The physical plan as text. Once the rows are collected, it is the plan that was executed."""
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -165,6 +189,14 @@ def test_joins_with_the_facts_salt_their_busy_keys(at_scale, job):
     assert re.search(r"hashpartitioning\((card_num|terminal)#\d+, _salt", plan)
 
 
+def test_the_city_rollup_counts_cards_in_tasks_of_bounded_size(two_partitions):
+    payments = a_third_on_one_card(two_partitions, seconds=86_399)
+    totals = turnover.city_turnover(payments, ledger(two_partitions, []).terminals)
+    cards = {(row.detail_level, row.cards) for row in totals.collect()}
+    assert cards == {(0, 100_001), (1, 50_001), (2, 50_001), (3, 50_001)}
+    assert 0 < rows_per_task(totals) <= 5000
+
+
 def test_the_wide_mart_shuffles_the_facts_twice_with_salts(at_scale):
     book, payments = ledger(at_scale, []), a_third_on_one_card(at_scale, seconds=86_399)
     histories = book.cards, book.accounts, book.clients, book.terminals
