@@ -10,13 +10,14 @@ from nightledger.analytics import exposure, turnover, wide
 from nightledger.audit.facts import blind_spots
 from nightledger.catalog import ready_made_queries
 from nightledger.defaults import SOURCE_MARK
-from nightledger.fraud import report, rules
+from nightledger.fraud import evidence, report, rules
 from nightledger.fraud.lookback import Traffic
 from nightledger.fraud.ownership import Ownership
 from nightledger.history.cities import city_ranges, successes_by_city
 from nightledger.model import CARDS, TERMINALS
 from nightledger.models.anomalies import anomaly_scores
 from nightledger.operators import graph
+from nightledger.operators.ordered import in_key_order
 from nightledger.operators.skew import MAX_WINDOW_ROWS, ROWS_PER_TASK, skew_join
 from nightledger.sources.bank_data import BankData
 from nightledger.sources.changes import changed_rows, present_keys
@@ -197,6 +198,31 @@ def test_the_city_rollup_counts_cards_in_tasks_of_bounded_size(two_partitions):
     assert 0 < rows_per_task(totals) <= 5000
 
 
+@pytest.mark.parametrize("cards", [1, 1000])
+def test_streaks_are_found_in_tasks_of_bounded_size(two_partitions, cards):
+    payments = two_partitions.range(60_000).selectExpr(
+        "string(id) AS trans_id",
+        f"TIMESTAMP_NTZ '{MIDNIGHT}' + INTERVAL 1 SECOND * id AS trans_date",
+        f"string(id % {cards}) AS card_num",
+        "CAST(1 AS decimal(18,2)) AS amt",
+        f"IF(id div {cards} % 20 < 3, 'REJECT', 'SUCCESS') AS oper_result",
+    )
+    streaks = evidence.failure_streaks(payments)
+    found = sorted((int(row.card_num), row.streak_no, row.failures) for row in streaks.collect())
+    assert found == [(card, n + 1, 3) for card in range(cards) for n in range(3000 // cards)]
+    assert 0 < rows_per_task(streaks) <= 5000
+
+
+@pytest.mark.parametrize("size", [20_000, 80_000])
+def test_a_hot_key_is_cut_into_more_blocks_as_it_grows(two_partitions, size):
+    def job(part, preceding):
+        return preceding(part, ["id"], earlier=(F.sum, F.lit(1)))
+
+    numbered = in_key_order(two_partitions.range(size).selectExpr("id", "0 AS key"), ["key"], job)
+    assert {row.id: row.earlier or 0 for row in numbered.collect()} == {n: n for n in range(size)}
+    assert 0 < rows_per_task(numbered) <= 5000
+
+
 def test_the_wide_mart_shuffles_the_facts_twice_with_salts(at_scale):
     book, payments = ledger(at_scale, []), a_third_on_one_card(at_scale, seconds=86_399)
     histories = book.cards, book.accounts, book.clients, book.terminals
