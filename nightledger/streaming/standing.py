stream_multi_city_alerts: judge new days straight from their files

Symptom: Every batch read its own rows again and again, 24.1M rows in all for 2.6M transactions.
Evidence: Listing the batch's cards and days, joining the stored rows to that list and copying them to scratch space took 8.7M rows read and 223 of 581 MB shuffled, though on a new day the join keeps every row.
Fix: Derive new days whole from their stored files, plus the look-back before midnight. Only the other days are patched card by card, and one join now picks both renewed and kept alerts. Probing alerts and decline spikes share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1352 -> 995 s, shuffle 5.05 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 3.74 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5853 -> 3760 s, shuffle 38.60 -> 21.34 GB, spill 0.00 -> 0.00 GB, read 33.34 -> 23.02 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1451 -> 1234 s, shuffle 5.88 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 4.00 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 973 -> 1074 MB.

@@ -1,14 +1,17 @@
 """Results that stay right however late their evidence arrives."""
 
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.clock import day_of, days_reached, whole_days
+from nightledger.functions.clock import DAY_SECONDS, day_of, days_reached, on_days, whole_days
 from nightledger.operators.skew import Step, skew_join
 from nightledger.storage.scratch import materialize
-from nightledger.storage.warehouse import Load, Table
+from nightledger.storage.warehouse import Load, Snapshot, Table
 
 
 @dataclass(frozen=True)
@@ -30,19 +33,51 @@ class StandingQuery:
     def __call__(self, load: Load, batch: DataFrame) -> None:
         """Store the batch's evidence, and derive again the keys and days that it can affect.
 
-        Their old results are dropped, which withdraws whatever the new rows disprove.
+        Their old results are dropped, which withdraws whatever the new rows disprove. A new day is
+        derived whole, straight from its files. The other days are patched key by key.
         """
+        known = load.days(self.evidence)
         added = load.append(self.evidence, self.summarise(batch))
         days = days_reached(added.days(self.evidence), self.reach)
         if not days:
             return
-        scope = materialize(self._scope(added.read(self.evidence)), "scope")
-        affected = scope.where("affected")
+        new = added.days(self.evidence) - known
+        whole = new | (days - days_reached(known, self.reach))
+        if patched := days - whole:
+            rows = self._derive_with_patches(load, added, whole, patched)
+        else:
+            rows = self._derive_whole(load, whole)
+        load.replace(self.result, rows, days)
+
+    def _derive_whole(self, load: Load, days: set[date]) -> DataFrame:
+        """All results of ``days``."""
         stored = load.read(self.evidence, days_reached(days, -self.reach))
-        context = materialize(self._select(stored, self.evidence, scope, "left_semi"), "context")
-        fresh = self._select(self.derive(context), self.result, affected, "left_semi")
-        kept = self._select(load.read(self.result, days), self.result, affected, "left_anti")
-        load.replace(self.result, kept.unionByName(fresh), days)
+        derived = self.derive(stored.where(self._reaches(days)))
+        return derived.where(on_days(self.result.by_day, days))
+
+    def _derive_with_patches(
+        self, load: Load, added: Snapshot, whole: set[date], patched: set[date]
+    ) -> DataFrame:
+        """All results of both sets of days. On ``patched`` days, unaffected keys keep theirs."""
+        patches = added.read(self.evidence, days_reached(patched, -self.reach))
+        scope = materialize(self._scope(patches.where(self._reaches(patched))), "scope")
+
+        around = load.read(self.evidence, days_reached(whole | patched, -self.reach) - whole)
+        is_needed = F.col("affected").isNotNull() | self._reaches(whole)
+        needed = self._mark(around, self.evidence, scope).where(is_needed).drop("affected")
+        context = load.read(self.evidence, whole).unionByName(materialize(needed, "context"))
+
+        fresh = self.derive(context).withColumn("fresh", F.lit(True))
+        old = load.read(self.result, patched).withColumn("fresh", F.lit(False))
+        both = self._mark(fresh.unionByName(old), self.result, scope.where("affected"))
+        is_renewed = F.col("affected").isNotNull() | on_days(self.result.by_day, whole)
+        return both.where(F.col("fresh") == is_renewed).drop("fresh", "affected")
+
+    def _reaches(self, days: set[date]) -> Column:
+        """Whether a row of evidence can affect the results of one of ``days``."""
+        at, day = self.evidence.by_day, DAY_SECONDS if self.reach > 0 else -DAY_SECONDS
+        steps = (*range(0, self.reach, day), self.reach)
+        return reduce(or_, (on_days(f"{at} + INTERVAL {step} SECONDS", days) for step in steps))
 
     def _scope(self, added: DataFrame) -> DataFrame:
         """Each key's days whose results are ``affected``, and the days that those look into."""
@@ -59,6 +94,7 @@ class StandingQuery:
             .agg(F.expr(f"bool_or({is_affected}) AS affected"))
         )
 
-    def _select(self, rows: DataFrame, table: Table, scope: DataFrame, how: str) -> DataFrame:
+    def _mark(self, rows: DataFrame, table: Table, scope: DataFrame) -> DataFrame:
+        """Add ``affected`` for each row's key and day. It is null outside the scope."""
         dated = rows.withColumn("key_day", day_of(table.by_day))
-        return skew_join(dated, scope, [self.key, "key_day"], how).drop("key_day")
+        return skew_join(dated, scope, [self.key, "key_day"], "left").drop("key_day")

@@ -6,8 +6,9 @@ import pytest
 
 from nightledger.fraud.ownership import Ownership
 from nightledger.model import TRANSACTIONS
+from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Warehouse
-from nightledger.streaming import activity, alerts, loads
+from nightledger.streaming import activity, alerts, loads, standing
 from nightledger.streaming.runner import follow
 from tests.support import DAY, at, bag, ledger, payment, stopping_at, table
 
@@ -30,6 +31,20 @@ class Feed:
         return self.warehouse.read(self.result)
 
 
+@pytest.fixture
+def copied_cards(monkeypatch):
+    """The cards whose keys or rows a standing query has written to scratch space."""
+    cards = set()
+
+    def noting(rows, label):
+        stored = materialize(rows, label)
+        cards.update(row.card_num for row in stored.collect())
+        return stored
+
+    monkeypatch.setattr(standing, "materialize", noting)
+    return cards
+
+
 def test_a_late_row_reveals_an_alert_on_the_next_day(spark, tmp_path):
     step = alerts.multi_city_alerts(ledger(spark, []).terminals)
     feed = Feed(spark, tmp_path, step, alerts.MULTI_CITY_ALERTS)
@@ -39,6 +54,43 @@ def test_a_late_row_reveals_an_alert_on_the_next_day(spark, tmp_path):
     assert bag(revealed) == bag([("c2", at(2), "t2"), ("c1", at(600), "t600")])
 
 
+def test_new_days_are_judged_straight_from_their_files(either_spark, tmp_path, copied_cards):
+    step = alerts.multi_city_alerts(ledger(either_spark, []).terminals)
+    feed = Feed(either_spark, tmp_path, step, alerts.MULTI_CITY_ALERTS)
+    settled = [payment(-3700, card="c2"), payment(-3500, card="c2", terminal="B")]
+    feed.deliver(payment(-3600), payment(-5000, card="c3"), *settled)
+    expected = [("c2", at(-3500), "t-3500"), ("c1", at(0), "t0")]
+    second_day = [payment(0, terminal="B"), payment(82_800, card="c4")]
+    assert bag(feed.deliver(*second_day)) == bag(expected)
+    assert not copied_cards
+
+    late = payment(-5001, card="c3", terminal="B")
+    third_day = [payment(86_400, card="c4", terminal="B"), payment(90_000, card="c5")]
+    expected += [("c3", at(-5000), "t-5000"), ("c4", at(86_400), "t86400")]
+    assert bag(feed.deliver(late, *third_day)) == bag(expected)
+    assert copied_cards == {"c3", "c4"}
+
+
+def test_city_alerts_cope_with_nulls_and_repeats_in_any_batch(spark, tmp_path):
+    step = alerts.multi_city_alerts(ledger(spark, []).terminals)
+    feed = Feed(spark, tmp_path, step, alerts.MULTI_CITY_ALERTS)
+    ignored = [payment(None), payment(1, card=None), payment(2, card=None, terminal="B")]
+    assert feed.deliver(*ignored, payment(3, result=None)).isEmpty()
+    without_id = (None, *payment(10, terminal="B")[1:])
+    assert feed.deliver(without_id, without_id, payment(20, terminal=None)).isEmpty()
+    expected = bag([("c1", at(10), None), ("c1", at(20), "t20")])
+    assert bag(feed.deliver(payment(-5), *ignored)) == expected
+    assert bag(feed.deliver(payment(-5), without_id)) == expected
+
+
+def test_a_look_back_of_several_days_reaches_the_days_between(spark, tmp_path):
+    step = alerts.multi_city_alerts(ledger(spark, []).terminals, lookback=3 * 86_400)
+    feed = Feed(spark, tmp_path, step, alerts.MULTI_CITY_ALERTS)
+    feed.deliver(payment(0), payment(300_000))
+    found = feed.deliver(payment(90_000, terminal="B"))
+    assert bag(found.select("trans_id")) == bag([("t90000",), ("t300000",)])
+
+
 def test_late_rows_raise_and_then_withdraw_a_probing_alert(spark, tmp_path):
     feed = Feed(spark, tmp_path, alerts.probing_alerts(), alerts.PROBING_ALERTS)
     two_failures = [payment(-30, 400, "REJECT"), payment(5, 200, None)]
