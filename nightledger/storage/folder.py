stream_amount_probing_alerts: judge mostly new days whole

Symptom: A few rows that arrived ahead of their day sent that whole day through the card-by-card patch meant for late rows.
Evidence: Two batches with 5,692 late rows listed 170,051 card days to patch, too many for Spark to broadcast, so the lists and the stored days were shuffled, 83 MB in all.
Fix: Derive a day whole when the batch brings at least three quarters of its stored bytes, which the file sizes tell without a scan. Multi-city alerts and decline spikes share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1189 -> 825 s, shuffle 5.11 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 3.76 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5146 -> 3139 s, shuffle 30.79 -> 13.96 GB, spill 0.00 -> 0.00 GB, read 33.81 -> 23.22 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1245 -> 950 s, shuffle 5.19 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 3.90 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -61,6 +61,10 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path(self.location))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str) -> int:
+        """The bytes of an entry, with everything below it."""
+        return self._file_system.getContentSummary(self._hadoop_path(self.path(name))).getLength()
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         with closing(self._file_system.open(self._hadoop_path(self.path(name)))) as stream:

@@ -103,6 +103,11 @@ class Snapshot:
         """The days for which the warehouse has written rows; ``None`` stands for undated rows."""
         return {_day(name) for name in self._entry(table)["folders"]}
 
+    def size(self, table: Table, day: date | None) -> int:
+        """The bytes that the warehouse has written for a day. No row is read."""
+        folders = self._entry(table)["folders"]
+        return sum(self.root.size(name) for name in folders if _day(name) == day)
+
     def latest_writes(self, table: Table) -> dict[date | None, str]:
         """The newest folder of each day, which changes whenever the day's rows do."""
         return {_day(name): name for name in self._entry(table)["folders"]}

@@ -13,6 +13,10 @@ from nightledger.operators.skew import Step, skew_join
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Load, Snapshot, Table
 
+# If a batch brings this share of a day's evidence, picking out its keys costs more than deriving
+# the rest of the day with them. No result depends on it.
+_WHOLE_DAY_SHARE = 0.75
+
 
 @dataclass(frozen=True)
 class StandingQuery:
@@ -33,16 +37,20 @@ class StandingQuery:
     def __call__(self, load: Load, batch: DataFrame) -> None:
         """Store the batch's evidence, and derive again the keys and days that it can affect.
 
-        Their old results are dropped, which withdraws whatever the new rows disprove. A new day is
-        derived whole, straight from its files. The other days are patched key by key.
+        Their old results are dropped, which withdraws whatever the new rows disprove. A day that is
+        mostly new is derived whole, straight from its files. The other days are patched key by key.
         """
-        known = load.days(self.evidence)
         added = load.append(self.evidence, self.summarise(batch))
         days = days_reached(added.days(self.evidence), self.reach)
         if not days:
             return
-        new = added.days(self.evidence) - known
-        whole = new | (days - days_reached(known, self.reach))
+        mostly_new = {
+            day
+            for day in added.days(self.evidence)
+            if added.size(self.evidence, day) >= _WHOLE_DAY_SHARE * load.size(self.evidence, day)
+        }
+        older = load.days(self.evidence) - mostly_new
+        whole = mostly_new | (days - days_reached(older, self.reach))
         if patched := days - whole:
             rows = self._derive_with_patches(load, added, whole, patched)
         else:

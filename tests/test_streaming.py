@@ -99,6 +99,37 @@ def test_late_rows_raise_and_then_withdraw_a_probing_alert(spark, tmp_path):
     assert feed.deliver(payment(-40, 50)).isEmpty()
 
 
+def probing(card, start):
+    """Three failures at falling amounts, and a success for less three seconds after ``start``."""
+    failures = [payment(start + n, 400 - 100 * n, "REJECT", card=card) for n in range(3)]
+    return [*failures, payment(start + 3, 100, card=card)]
+
+
+def test_a_few_early_rows_do_not_get_a_day_patched(either_spark, tmp_path, copied_cards):
+    feed = Feed(either_spark, tmp_path, alerts.probing_alerts(), alerts.PROBING_ALERTS)
+    *failures, success = probing("raised", -2)
+    assert feed.deliver(*probing("kept", 10), *probing("disproved", 10), *failures).count() == 2
+    crowd = [payment(n, n, card=f"card{n}") for n in range(5000)]
+    found = feed.deliver(*crowd, success, payment(9, 50, card="disproved"))
+    assert bag(found) == bag([("kept", at(13), "t13", 100), ("raised", at(1), "t1", 100)])
+    assert not copied_cards
+
+    assert bag(feed.deliver(payment(9, 50, card="kept"))) == bag([("raised", at(1), "t1", 100)])
+    assert copied_cards == {"kept"}
+
+
+@pytest.mark.parametrize("others", [0, 5000])
+def test_probing_alerts_cope_with_nulls_and_repeats_in_any_batch(spark, tmp_path, others):
+    feed = Feed(spark, tmp_path, alerts.probing_alerts(), alerts.PROBING_ALERTS)
+    ignored = [payment(None), *probing(None, 0)]
+    without_id, blank = (None, *payment(9)[1:]), payment(2, None, None)
+    first = feed.deliver(*ignored, payment(1, 400, "REJECT"), without_id, *probing("c2", 0))
+    assert bag(first) == bag([("c2", at(3), "t3", 100)])
+    crowd = [payment(n, n, card=f"card{n}") for n in range(others)]
+    found = feed.deliver(*crowd, *ignored, blank, blank, without_id, *probing("c2", 0))
+    assert bag(found) == bag([("c1", at(9), None, 100)])
+
+
 def test_a_spike_lapses_when_late_successes_outweigh_it(spark, tmp_path):
     feed = Feed(spark, tmp_path, activity.decline_spikes(), activity.DECLINE_SPIKES)
     spikes = feed.deliver(*(payment(second, 10, "REJECT") for second in (0, 1, 899)))
