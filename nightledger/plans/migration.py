@@ -1,6 +1,7 @@
 """Moving an existing warehouse into a new one, with control totals as proof."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -11,8 +12,8 @@ from nightledger.concurrency import in_parallel
 from nightledger.functions.banking import money_total
 from nightledger.functions.clock import day_of
 from nightledger.functions.versions import is_current
-from nightledger.model import BLACKLIST, DIMENSIONS, SOURCE_DIMENSIONS, TRANSACTIONS
-from nightledger.operators.rows import union_all
+from nightledger.model import BLACKLIST, DIMENSIONS, SOURCE_DIMENSIONS, TRANSACTIONS, Ledger
+from nightledger.operators.rows import distinct_days, union_all
 from nightledger.plans.control import advance_file_mark, advance_mark
 from nightledger.plans.dimensions import store_versions
 from nightledger.plans.reports import judge_while_copying
@@ -45,7 +46,11 @@ def migrate_warehouse(
         raise ValueError(f"the warehouse is not empty: it has {', '.join(taken)}")
 
     with warehouse.load() as load:
-        judge_while_copying(load, ledger, partial(_copy_and_compare, load, facts, histories))
+        delivered = _copy_facts(load, ledger)
+        # Every blacklist file repeats the whole list, so the copied entries are far less to read.
+        ledger = replace(ledger, blacklist=load.read(BLACKLIST))
+        finish = partial(_copy_and_compare, load, facts, histories)
+        judge_while_copying(load, ledger, finish, delivered)
         for dimension in SOURCE_DIMENSIONS:
             advance_mark(load, dimension.name, source_mark)
         advance_file_mark(load, file_mark)
@@ -71,14 +76,29 @@ def control_totals(tables: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
+def _copy_facts(load: Load, ledger: Ledger) -> list[date]:
+    """Copy the transactions and the blacklist. Returns the days that delivered transactions."""
+
+    def copy(transactions: DataFrame) -> bool:
+        return bool(load.append(TRANSACTIONS, transactions).days(TRANSACTIONS))
+
+    steps = [
+        partial(distinct_days, ledger.transactions, "load_dt", during=copy),
+        partial(load.append, BLACKLIST, ledger.blacklist),
+    ]
+    return in_parallel(load.spark, steps)[0]
+
+
 def _copy_and_compare(
     load: Load, facts: dict[Table, DataFrame], histories: dict[Table, DataFrame]
 ) -> None:
+    """Copy the histories, and hold their totals and those of the copied facts against the input."""
     steps = [partial(materialize, control_totals(facts | histories), "totals")]
-    steps += [partial(load.append, *table) for table in facts.items()]
     steps += [partial(store_versions, load, *table) for table in histories.items()]
     expected = in_parallel(load.spark, steps)[0]
     copies = {table: load.read(table) for table in facts | histories}
     written = load.append(MIGRATION_TOTALS, control_totals(copies)).read(MIGRATION_TOTALS)
-    if difference := written.exceptAll(expected).union(expected.exceptAll(written)).first():
+    # Each side has one row for a table and day, so totals that agree occur exactly twice.
+    occurrences = written.unionByName(expected).groupBy(*written.columns).count()
+    if difference := occurrences.where("count != 2").first():
         raise TotalsDiffer(f"{difference.table_name} differs on {difference.business_dt}")

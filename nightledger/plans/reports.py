@@ -57,11 +57,16 @@ def write_findings(load: Load, days: Collection[date], *, as_delivered: bool = F
     _store_findings(load, found, days, own_day=as_delivered)
 
 
-def judge_while_copying(load: Load, ledger: Ledger, copy: Callable[[], None]) -> None:
-    """Store the findings of every delivery day of ``ledger``, while ``copy`` takes it over."""
+def judge_while_copying(
+    load: Load, ledger: Ledger, copy: Callable[[], None], delivered: Collection[date] | None = None
+) -> None:
+    """Store the findings of every delivery day of ``ledger``, while ``copy`` takes it over.
+
+    Those days are found here unless given as ``delivered``.
+    """
 
     def judge() -> None:
-        days = distinct_days(ledger.transactions, "load_dt")
+        days = distinct_days(ledger.transactions, "load_dt") if delivered is None else delivered
         _store_findings(load, report.findings(ledger, days), days, own_day=False)
 
     in_parallel(load.spark, [copy, judge])

@@ -1,5 +1,6 @@
 """Each warehouse job can be repeated, and touches only what it must."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -7,11 +8,13 @@ import pytest
 
 from nightledger import model
 from nightledger.defaults import FILE_MARK, RUN_TIME, SOURCE_MARK
+from nightledger.functions.clock import moment
 from nightledger.functions.versions import OPEN_END
 from nightledger.operators.rows import distinct_days, small_table
 from nightledger.plans import adoption, control, dimensions, facts, feeds, migration, reports
 from nightledger.sources.bank_data import BankData
 from nightledger.storage.warehouse import SchemaDrift, Snapshot, Warehouse
+from tests.messy_bank import write_tables
 from tests.support import DAY, at, bag, feed_line, ledger, payment, stopping_at, table
 
 CLIENTS = model.CLIENTS
@@ -207,3 +210,53 @@ def test_a_migration_that_loses_rows_publishes_nothing(spark, warehouse, data, m
         migration.migrate_warehouse(warehouse, data, SOURCE_MARK, FILE_MARK)
     stored = Warehouse(spark, warehouse.root.location)
     assert not stored.has(model.TRANSACTIONS) and not stored.control(control.LOAD_MARKS)
+
+
+@pytest.mark.parametrize("fault", ["a day is lost", "a day is added"])
+def test_a_day_on_one_side_only_fails_a_migration(warehouse, data, monkeypatch, fault):
+    def faulty(load, history, versions):
+        stray = versions.limit(1).withColumn("effective_from", moment(date(1999, 1, 1)))
+        rows = versions.limit(0) if fault == "a day is lost" else versions.union(stray)
+        dimensions.store_versions(load, history, rows)
+
+    monkeypatch.setattr(migration, "store_versions", faulty)
+    with pytest.raises(migration.TotalsDiffer):
+        migration.migrate_warehouse(warehouse, data, SOURCE_MARK, FILE_MARK)
+
+
+def test_a_migration_scans_old_facts_four_times_and_the_list_twice(warehouse, data, monkeypatch):
+    def counted(rows):
+        scanned = rows.sparkSession.sparkContext.accumulator(0)
+
+        def counting(batches):
+            for batch in batches:
+                scanned.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(counting, rows.schema), scanned
+
+    book = data.ledger(FILE_MARK)
+    transactions, facts_read = counted(book.transactions)
+    blacklist, entries_read = counted(book.blacklist)
+    watched = replace(book, transactions=transactions, blacklist=blacklist)
+    monkeypatch.setattr(BankData, "ledger", lambda *_: watched)
+    migration.migrate_warehouse(warehouse, data, SOURCE_MARK, FILE_MARK)
+    assert facts_read.value == 4 * book.transactions.count()
+    assert entries_read.value == 2 * book.blacklist.count() > 0
+
+
+@pytest.mark.parametrize(
+    ("payments", "delivered"),
+    [
+        ([], []),
+        ([payment(None, card=None, loaded=DAYS[1])], [DAYS[1]]),
+        ([*(payment(0, loaded=day) for day in DAYS), (*payment(5)[:-2], None, None)], DAYS),
+    ],
+    ids=["no rows", "an undated row", "a repeated id and a null delivery day"],
+)
+def test_a_migration_notes_every_delivery_day(spark, warehouse, tmp_path, payments, delivered):
+    data = BankData(spark, write_tables(tmp_path, {"card_transactions": payments}))
+    totals = migration.migrate_warehouse(warehouse, data, SOURCE_MARK, FILE_MARK)
+    assert sum(row.row_count for row in totals.collect()) == len(payments)
+    seen = warehouse.control(reports.DELIVERIES_SEEN)
+    assert seen == {str(day): str(delivered[-1]) for day in delivered}
